@@ -1,0 +1,41 @@
+"""How likely a session is to order, judged by what is known at the moment it lands."""
+
+from datetime import date
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.functions.dates import midnight
+from tillbook.models import event_rate
+from tillbook.operators.star import fact_sessions
+
+FEATURES = (
+    "is_repeat_session",
+    "device_type",
+    "utm_source",
+    "utm_campaign",
+    "utm_content",
+    "http_referer",
+    "landing_page",
+)
+
+# Conversion drifts as the site changes, so recent months say the most.
+_HALF_LIFE_DAYS = 180
+
+
+def fit_conversion_model(
+    sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, before: date
+) -> PipelineModel:
+    """Learn from the sessions, pageviews and orders that were created before a day.
+
+    Keep the result with its ``save`` method; ``PipelineModel.load`` brings it back.
+    """
+    known = F.col("created_at") < midnight(before)
+    history = fact_sessions(sessions.where(known), pageviews.where(known), orders.where(known))
+    return event_rate.fit(history, FEATURES, "is_converted", "session_date", _HALF_LIFE_DAYS)
+
+
+def score_sessions(sessions: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the chance of an order as ``score`` to sessions that have a ``landing_page`` column."""
+    return event_rate.with_score(sessions, model)
