@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.rules import any_of
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _NO_PARTITION_LIMIT = 2**31 - 1
 _MAX_ID_RANGES = 16
 
@@ -76,6 +78,11 @@ def splittable(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_NO_PARTITION_LIMIT)
 
 
+def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
+    """The lookup side of a join: broadcast if it was measured to be small, or else shuffled."""
+    return F.broadcast(frame) if measured_bytes <= MAX_BROADCAST_BYTES else splittable(frame)
+
+
 def id_ranges(frame: DataFrame, column: str) -> list[tuple[int, int]]:
     """A few ranges that together hold all ids in ``column`` and leave out the widest gaps."""
     # Cells on a logarithmic scale: fewer than 3,000 of them cover all 64-bit values.

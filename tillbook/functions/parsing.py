@@ -64,7 +64,8 @@ def parse_text(text: Column) -> Column:
 
 def is_null_token(text: Column) -> Column:
     """Whether a marketing field spells out a missing value instead of being null."""
-    return text.rlike(_NULL_TOKEN)
+    could_be_token = F.octet_length(F.rtrim(text)) <= len("NULL")
+    return could_be_token & text.rlike(_NULL_TOKEN)
 
 
 def normalize_null_tokens(text: Column) -> Column:

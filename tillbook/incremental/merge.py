@@ -5,12 +5,13 @@ result equals a full rebuild. A child that arrives before its parent waits in th
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.frames import cached
+from tillbook.functions.arithmetic import or_zero
 from tillbook.sources.store import Change, Store
 
 log = logging.getLogger(__name__)
@@ -35,34 +36,42 @@ def apply_once(
     return True
 
 
-def accumulate(
+def stored(column: str) -> Column:
+    """A column of the stored row that a batch row meets in :func:`merge_into`."""
+    return F.col(f"_stored.{column}")
+
+
+def summed(*columns: str) -> dict[str, Column]:
+    """The ``when_matched`` rules of columns that add up."""
+    return {column: or_zero(column) + or_zero(stored(column)) for column in columns}
+
+
+def merge_into(
     change: Change,
     name: str,
-    partials: DataFrame,
-    key: Sequence[str],
-    combine: Mapping[str, Column],
+    rows: DataFrame,
+    key: list[str],
+    when_matched: Mapping[str, Column],
 ) -> DataFrame:
-    """Fold a batch into the stored table ``name``, and return the rows that it inserted or changed.
+    """Upsert ``rows``, one per key, into the table ``name``; return them as they are now stored.
 
-    ``partials`` has the table's columns and only a few rows per key. ``combine`` gives the
-    aggregate of a column over those rows and the stored one; other columns keep their non-null
-    value. Only the rows of the batch's keys are read and written.
+    Where a key is already stored, ``when_matched`` computes a column from the batch's value and
+    the :func:`stored` one. Any other column takes the batch's value unless that is null. Only the
+    rows of the batch's keys are read and written.
     """
-    aggregates = [
-        combine.get(column, F.max(column)).cast(partials.schema[column].dataType).alias(column)
-        for column in partials.columns
-        if column not in key
-    ]
     if name not in change.store.names:
-        return change.upsert(name, partials.groupBy(*key).agg(*aggregates), key)
-    with cached(partials):
-        rows = partials.unionByName(change.store.lookup(name, partials))
-        return change.upsert(name, rows.groupBy(*key).agg(*aggregates), key)
-
-
-def summed(*columns: str) -> dict[str, Column]:
-    """The ``combine`` rules of columns that add up."""
-    return {column: F.sum(column) for column in columns}
+        return change.upsert(name, rows, key)
+
+    def merged(column: str) -> Column:
+        update = when_matched.get(column, F.coalesce(column, stored(column)))
+        value = F.when(F.isnull("_stored"), F.col(column)).otherwise(update)
+        return value.cast(rows.schema[column].dataType)
+
+    values = [column for column in rows.columns if column not in key]
+    with cached(rows):
+        before = change.store.lookup(name, rows).select(*key, F.struct(*values).alias("_stored"))
+        after = rows.join(before, key, "left").withColumns({c: merged(c) for c in values})
+        return change.upsert(name, after.select(*rows.columns), key)
 
 
 def batch_number_of(change: Change) -> Column:

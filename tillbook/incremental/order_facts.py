@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.frames import near_ids, union_all
+from tillbook.frames import near_ids
 from tillbook.functions.arithmetic import money
-from tillbook.incremental.merge import accumulate, apply_once, batch_number_of, merge_action
+from tillbook.incremental.merge import apply_once, batch_number_of, merge_action, merge_into, summed
 from tillbook.operators.star import order_fact_columns, refunds_per, with_session_columns
 from tillbook.sources.store import Change, Store
 
@@ -27,11 +27,10 @@ def merge_orders(
         money("refunded_usd").alias("refunded_usd"),
         money("refunded_usd").alias("newly_refunded_usd"),
     )
-    partials = union_all([sales.withColumn("inserted_in", batch), payments])
-    in_this_batch = F.when(F.col("changed_in") == batch, F.col("newly_refunded_usd"))
-    combine = {"refunded_usd": F.sum("refunded_usd"), "newly_refunded_usd": F.sum(in_this_batch)}
-    return accumulate(
-        change, TABLE, partials.withColumn("changed_in", batch), ["order_id"], combine
+    rows = sales.withColumn("inserted_in", batch).join(payments, "order_id", "full")
+    when_matched = {**summed("refunded_usd"), "newly_refunded_usd": F.col("newly_refunded_usd")}
+    return merge_into(
+        change, TABLE, rows.withColumn("changed_in", batch), ["order_id"], when_matched
     )
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.frames import union_all
 from tillbook.incremental.merge import (
-    accumulate,
     apply_once,
     batch_number_of,
     merge_action,
+    merge_into,
+    stored,
     summed,
 )
 from tillbook.operators.star import orders_per_session, pageviews_per_session, session_fact_columns
@@ -16,6 +16,8 @@ from tillbook.sources.store import Change, Store
 
 TABLE = "session_facts"
 
+_KEY = ["website_session_id"]
+
 
 def merge_sessions(
     change: Change, sessions: DataFrame, pageviews: DataFrame, orders: DataFrame
@@ -26,19 +28,17 @@ def merge_sessions(
     landing page without any earlier pageview being read again.
     """
     batch = batch_number_of(change)
-    partials = union_all(
-        [
-            sessions.withColumn("inserted_in", batch),
-            pageviews_per_session(pageviews),
-            orders_per_session(orders),
-        ]
-    ).withColumn("changed_in", batch)
-    combine = {
+    activity = pageviews_per_session(pageviews).join(orders_per_session(orders), _KEY, "full")
+    rows = sessions.withColumn("inserted_in", batch).join(activity, _KEY, "full")
+
+    landing_id = F.least("landing_pageview_id", stored("landing_pageview_id"))
+    lands_anew = F.col("landing_pageview_id") == landing_id
+    when_matched = {
         **summed("pageview_count", "order_count", "ordered_usd"),
-        "landing_pageview_id": F.min("landing_pageview_id"),
-        "landing_page": F.min_by("landing_page", "landing_pageview_id"),
+        "landing_pageview_id": landing_id,
+        "landing_page": F.when(lands_anew, F.col("landing_page")).otherwise(stored("landing_page")),
     }
-    accumulate(change, TABLE, partials, ["website_session_id"], combine)
+    merge_into(change, TABLE, rows.withColumn("changed_in", batch), _KEY, when_matched)
 
 
 def merge_session_batch(

@@ -1,6 +1,7 @@
 """The chance of a yes-or-no event, learned from categorical features by logistic regression."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -21,6 +22,7 @@ _HASH_BUCKETS = 2**16
 _PRIOR_VARIANCE = 0.5
 
 _MAX_ITERATIONS = 25
+_MIN_ROWS_PER_TASK = 100_000
 
 
 def fit(
@@ -39,7 +41,9 @@ def fit(
         F.col("id").alias(label), F.lit(0.5).alias("weight")
     )
     training = checkpoint(union_all([combinations, prior]))
-    total_weight = training.agg(F.sum("weight")).first()[0]
+    rows, total_weight = training.agg(F.count("*"), F.sum("weight")).first()
+    # Every partition sends a whole gradient in every pass, so small ones are not worth keeping.
+    training = training.coalesce(ceil(rows / _MIN_ROWS_PER_TASK))
 
     hasher = FeatureHasher(
         inputCols=list(features),

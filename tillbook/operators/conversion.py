@@ -52,3 +52,15 @@ def malformed_fields(raw: Tables) -> DataFrame:
         .groupBy(EXPORT, "table_name", "column_name", "raw_value")
         .agg(F.count("*").alias("row_count"))
     )
+
+
+def ragged_records(raw: Tables) -> DataFrame:
+    """Every distinct CSV record with too few or too many fields, and how often it occurs."""
+    # Spark refuses to read a bad record's text alone, so its first field is part of the grouping.
+    columns = [EXPORT, "table_name", "first_field", RAGGED_RECORD]
+    records = union_all(
+        raw[table].select(EXPORT, F.lit(table.name), table.key, RAGGED_RECORD).toDF(*columns)
+        for table in TABLES
+    )
+    ragged = records.where(F.isnotnull(RAGGED_RECORD))
+    return ragged.groupBy(*columns).agg(F.count("*").alias("row_count"))

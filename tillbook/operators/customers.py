@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import labels, measures
-from tillbook.functions.arithmetic import money, ratio
+from tillbook.functions.arithmetic import money, or_zero, ratio
 from tillbook.functions.dates import month_index, month_start
+from tillbook.operators.star import refunds_per
 from tillbook.operators.totals import add_up, order_totals, sums_of
 
 
@@ -50,22 +51,28 @@ def buyer_cohorts(fact_orders: DataFrame) -> DataFrame:
     )
 
 
-def first_touch_revenue(fact_orders: DataFrame, sessions: DataFrame) -> DataFrame:
+def first_touch_revenue(orders: DataFrame, sessions: DataFrame, refunds: DataFrame) -> DataFrame:
     """Revenue by the source that first brought the visitor and the source of the ordering session.
 
-    The visitor is the user of the ordering session, which may differ from the order's own user.
+    The visitor is the user of the ordering session, which the order fact does not hold: an order's
+    own user may differ.
     """
     arrival = F.struct("created_at", "website_session_id")
-    first_touch = sessions.groupBy(F.col("user_id").alias("visitor_id")).agg(
+    first_touch = sessions.groupBy("user_id").agg(
         F.min_by(labels.traffic_source(), arrival).alias("first_source")
     )
-    visitors = sessions.select("website_session_id", F.col("user_id").alias("visitor_id"))
-    closings = order_totals(
-        fact_orders.join(visitors, "website_session_id"),
-        "visitor_id",
-        labels.traffic_source().alias("closing_source"),
+    closings = (
+        orders.drop("user_id")
+        .join(refunds_per(refunds, "order_id"), "order_id", "left")
+        .join(sessions, "website_session_id")
+        .groupBy("user_id", labels.traffic_source().alias("closing_source"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("price_usd").alias("order_revenue_usd"),
+            F.sum(or_zero("refunded_usd")).alias("order_refunds_usd"),
+        )
     )
     sources = ["first_source", "closing_source"]
-    return add_up(closings.join(first_touch, "visitor_id"), *sources).select(
+    return add_up(closings.join(first_touch, "user_id"), *sources).select(
         *sources, "orders", measures.gross_revenue(), measures.net_revenue()
     )

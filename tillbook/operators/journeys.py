@@ -12,61 +12,85 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.frames import literal_rows, splittable, union_all
+from tillbook.frames import broadcast_if_small, literal_rows, splittable, union_all
 from tillbook.functions.arithmetic import or_zero, ratio
+from tillbook.functions.rules import holds
 from tillbook.operators.star import orders_per_session
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import checkpoint, materialize
 
 SESSION = "website_session_id"
+VIEW = "website_pageview_id"
 
 # The way to an order, as LIKE patterns of URLs.
 CHECKOUT_STEPS = ("/product/%", "/basket", "/delivery", "/payment", "/confirmation")
 
 # No group holds more than about a million pageviews or summaries.
 _MAX_BLOCK_BITS = 20
+
 _MOVES_PER_CHECKPOINT = 5
+_ROW_OVERHEAD_BYTES = 48
 
 
-def _blocks(pageviews: DataFrame) -> list[Column]:
-    """For each level, the block that a ``position`` of the level below lies in.
+def _block_levels(pageviews: DataFrame) -> list[Column]:
+    """For each level below the whole session, the block that a ``position`` lies in.
 
-    Two levels cover a trillion consecutive ids; ids scattered over 64 bits take four.
+    One level covers a trillion consecutive ids; ids scattered over 64 bits take three.
     """
-    low, high = pageviews.agg(F.min("website_pageview_id"), F.max("website_pageview_id")).first()
+    low, high = pageviews.agg(F.min(VIEW), F.max(VIEW)).first()
     bits = (high - low).bit_length() if low is not None else 0
     levels = max(2, ceil(bits / _MAX_BLOCK_BITS))
-    block = F.shiftright("position", ceil(bits / levels))
-    return [block] * (levels - 1) + [F.lit(0)]
+    return [F.shiftright("position", ceil(bits / levels))] * (levels - 1)
 
 
-def furthest_steps(pageviews: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """Per session with a pageview: how many of ``steps`` it took in order, without skipping one.
+def _steps_from_extremes(pageviews: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Each session's ``furthest_step``, or null where its first and last views cannot tell.
+
+    Nearly all visitors first see the steps in their order. Only if a step was seen both before and
+    after the one leading to it does the exact view that took it have to be searched for.
+    """
+    views = [F.when(F.col("pageview_url").like(pattern), F.col(VIEW)) for pattern in steps]
+    firsts, lasts = list(map(F.min, views)), list(map(F.max, views))
+    furthest = F.when(firsts[0].isNull(), 0)
+    for taken in range(1, len(steps)):
+        arrival = firsts[taken - 1]
+        furthest = furthest.when(~holds(lasts[taken] > arrival), taken)
+        furthest = furthest.when(firsts[taken] <= arrival, None)
+    return pageviews.groupBy(SESSION).agg(furthest.otherwise(len(steps)).alias("furthest_step"))
+
+
+def _steps_from_blocks(
+    pageviews: DataFrame, steps: Sequence[str], levels: Sequence[Column]
+) -> DataFrame:
+    """Each session's ``furthest_step``, in whatever order it saw the pages.
 
     The summary of a block is an array that says, for each step at which a visitor may enter the
     block, at which step they leave it. Chaining two such arrays gives the array for both blocks.
     """
-    entries = range(len(steps) + 1)
-    takes_step = [F.col("pageview_url").like(pattern).cast("int") for pattern in steps] + [F.lit(0)]
-    summaries = pageviews.select(
-        SESSION,
-        F.col("website_pageview_id").alias("position"),
-        F.array(*[(takes_step[entry] + entry).cast("tinyint") for entry in entries]).alias("exits"),
+    entries = list(range(len(steps) + 1))
+    advances = [F.col("pageview_url").like(pattern).cast("int") for pattern in steps] + [F.lit(0)]
+    exits = F.array(*[advance + entry for entry, advance in zip(entries, advances)])
+    summaries = pageviews.select(SESSION, F.col(VIEW).alias("position"), exits.alias("exits"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "exits"))).alias("in_order")
+    chained = F.transform(
+        F.lit(entries),
+        lambda entry: F.aggregate("in_order", entry, lambda step, summary: summary.exits[step]),
     )
-
-    def exit_step(entry: int) -> Column:
-        start = F.lit(entry).cast("tinyint")
-        return F.aggregate("in_order", start, lambda step, summary: summary.exits[step])
-
-    for block in _blocks(pageviews):
-        summaries = (
-            summaries.groupBy(SESSION, block.alias("block"))
-            .agg(F.sort_array(F.collect_list(F.struct("position", "exits"))).alias("in_order"))
-            .select(SESSION, "block", F.array(*map(exit_step, entries)))
-            .toDF(SESSION, "position", "exits")
-        )
+    for block in [*levels, F.lit(0)]:
+        blocks = summaries.groupBy(SESSION, block.alias("position")).agg(in_order)
+        summaries = blocks.select(SESSION, "position", chained.alias("exits"))
     return summaries.select(SESSION, F.col("exits")[0].alias("furthest_step"))
 
 
+def furthest_steps(pageviews: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Per session with a pageview: how many of ``steps`` it took in order, without skipping one."""
+    sessions = materialize(_steps_from_extremes(pageviews, steps))
+    unclear = sessions.where(F.isnull("furthest_step")).select(SESSION)
+    unclear = broadcast_if_small(unclear, unclear.count() * _ROW_OVERHEAD_BYTES)
+    their_views = pageviews.join(unclear, SESSION, "left_semi")
+    traced = _steps_from_blocks(their_views, steps, _block_levels(pageviews))
+    return sessions.where(F.isnotnull("furthest_step")).unionByName(traced)
+
+
 def checkout_funnel(
     sessions: DataFrame, pageviews: DataFrame, steps: Sequence[str] = CHECKOUT_STEPS
 ) -> DataFrame:
@@ -91,30 +115,29 @@ def page_moves(pageviews: DataFrame, sessions: DataFrame, orders: DataFrame) ->
     A null ``next_url`` is the end of a session; ``purchases`` counts the ends of those sessions
     that have an order. The summary of a block is its first and its last URL.
     """
-    url = F.col("pageview_url")
-    summaries = splittable(pageviews.join(sessions, SESSION, "left_semi")).select(
-        SESSION,
-        F.col("website_pageview_id").alias("position"),
-        url.alias("first_url"),
-        url.alias("last_url"),
-    )
-    in_block = Window.partitionBy(SESSION, "block").orderBy("position")
+    rows = splittable(pageviews.join(sessions, SESSION, "left_semi"))
+    rows = rows.select(SESSION, F.col(VIEW).alias("position"), "pageview_url")
+    first_url = last_url = "pageview_url"
+
+    def onward_moves(rows: DataFrame, *within: str) -> DataFrame:
+        next_url = F.lead(first_url).over(Window.partitionBy(*within).orderBy("position"))
+        return rows.select(SESSION, last_url, next_url).toDF(SESSION, "pageview_url", "next_url")
+
     moves = []
-    for block in _blocks(pageviews):
-        linked = summaries.withColumn("block", block).select(
-            SESSION,
-            F.col("block").alias("position"),
-            F.first("first_url").over(in_block).alias("first_url"),
-            "last_url",
-            F.lead("first_url").over(in_block).alias("next_url"),
-        )
-        moves.append(linked.where(F.isnotnull("next_url")))
-        summaries = linked.where(F.isnull("next_url"))
-    moves.append(summaries.join(orders_per_session(orders), SESSION, "left"))
+    for block in _block_levels(pageviews):
+        # One shuffle serves both the moves inside the blocks and their summaries.
+        blocks = rows.withColumn("block", block).repartition(SESSION, "block")
+        moves.append(onward_moves(blocks, SESSION, "block").where(F.isnotnull("next_url")))
+        ends = F.min_by(first_url, "position"), F.max_by(last_url, "position")
+        first_url, last_url = "first_url", "last_url"
+        rows = blocks.groupBy(SESSION, "block").agg(*ends)
+        rows = rows.toDF(SESSION, "position", first_url, last_url)
+    moves.append(onward_moves(rows, SESSION).join(orders_per_session(orders), SESSION, "left"))
+    is_purchase = F.isnull("next_url") & F.isnotnull("order_count")
     return (
         union_all(moves)
-        .groupBy(F.col("last_url").alias("pageview_url"), "next_url")
-        .agg(F.count("*").alias("moves"), F.count("order_count").alias("purchases"))
+        .groupBy("pageview_url", "next_url")
+        .agg(F.count("*").alias("moves"), F.count_if(is_purchase).alias("purchases"))
     )
 
 
@@ -128,18 +151,21 @@ def purchase_probability(moves: DataFrame, horizon: int = 20) -> DataFrame:
     if horizon < 1:
         raise ValueError("The horizon must be at least one move")
     moves = checkpoint(moves)
+    page_bytes = F.octet_length("pageview_url") + _ROW_OVERHEAD_BYTES
+    (size,) = moves.select("pageview_url").distinct().agg(or_zero(F.sum(page_bytes))).first()
+    # With a broadcast, every step then works on these partitions and needs no shuffle of its own.
+    moves = moves.repartition("pageview_url")
 
-    def chances(steps: DataFrame, successes: Column) -> DataFrame:
-        return steps.groupBy("pageview_url").agg(
-            F.sum("moves").alias("moves"),
-            ratio(F.sum(successes), F.sum("moves")).alias("purchase_probability"),
-        )
+    def chances(successes: Column) -> list[Column]:
+        chance = ratio(F.sum(successes), F.sum("moves"))
+        return [F.sum("moves").alias("moves"), chance.alias("purchase_probability")]
 
-    pages = chances(moves, F.col("purchases"))
+    pages = moves.groupBy("pageview_url").agg(*chances(F.col("purchases")))
+    one_move_more = chances(F.col("purchases") + F.col("moves") * or_zero("onward"))
     for taken in range(1, horizon):
         onward = pages.select("pageview_url", "purchase_probability").toDF("next_url", "onward")
         if taken % _MOVES_PER_CHECKPOINT == 0:
             onward = checkpoint(onward)
-        steps = moves.join(splittable(onward), "next_url", "left")
-        pages = chances(steps, F.col("purchases") + F.col("moves") * or_zero("onward"))
+        steps = moves.join(broadcast_if_small(onward, size), "next_url", "left")
+        pages = steps.groupBy("pageview_url").agg(*one_move_more)
     return pages

@@ -26,16 +26,10 @@ from tillbook.functions.dates import ALL_GRAINS, calendar_attributes, every_day,
 from tillbook.functions.labels import item_labels, session_labels
 from tillbook.functions.measures import key_measures
 from tillbook.operators import totals
-from tillbook.operators.star import Star
+from tillbook.operators.star import DATE_KEYS, Star
 
 Condition = Column | str
 
-_DATE_KEYS = {
-    "fact_orders": "order_date",
-    "fact_order_items": "order_date",
-    "fact_refunds": "refund_date",
-    "fact_sessions": "session_date",
-}
 _TOTALS = {
     "fact_orders": totals.order_totals,
     "fact_order_items": totals.item_totals,
@@ -96,8 +90,8 @@ def slice_by_date(star: Star, condition: Condition) -> Star:
     Calendar columns follow from the date alone, so this needs no join and reaches the scans.
     """
     facts = {
-        fact: _where(star[fact], calendar_attributes(day), condition)
-        for fact, day in _DATE_KEYS.items()
+        fact: _where(star[fact], calendar_attributes(DATE_KEYS[fact]), condition)
+        for fact in _ALL_FACTS
     }
     return star.replace(dim_date=star.dim_date.where(condition), **facts)
 
@@ -142,7 +136,7 @@ def _with_attributes(star: Star, fact: str, attributes: Sequence[str]) -> DataFr
     rows = star[fact]
     missing = set(attributes) - set(rows.columns)
     if missing.intersection(_DATE_ATTRIBUTES):
-        rows = rows.withColumns(calendar_attributes(_DATE_KEYS[fact]))
+        rows = rows.withColumns(calendar_attributes(DATE_KEYS[fact]))
     if missing.intersection(_SESSION_LABELS):
         rows = rows.withColumns(session_labels())
     if "item_type" in missing:

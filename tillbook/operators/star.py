@@ -20,6 +20,15 @@ DIMENSIONS = ("dim_product", "dim_user", "dim_date")
 FACTS = ("fact_orders", "fact_order_items", "fact_refunds", "fact_sessions", "fact_pageviews")
 RELATIONS = DIMENSIONS + FACTS
 
+# The column by which each fact is placed on the calendar.
+DATE_KEYS = {
+    "fact_orders": "order_date",
+    "fact_order_items": "order_date",
+    "fact_refunds": "refund_date",
+    "fact_sessions": "session_date",
+    "fact_pageviews": "pageview_date",
+}
+
 # What an order takes over from the session in which it was placed.
 ORDER_SESSION_COLUMNS = (
     "device_type",

@@ -23,35 +23,32 @@ def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     return counts.where("count > 1").drop("count")
 
 
-def _surplus_copies(valid: DataFrame, table: Table, repeated: DataFrame) -> DataFrame:
-    """All rows of a key whose rows differ, and all but one row of a key whose rows are equal."""
+def compare_copies(rows: DataFrame, table: Table, repeated: DataFrame) -> DataFrame:
+    """For each of the :func:`repeated_keys`: whether its rows ``differ``, and which one to keep."""
     key, content = [EXPORT, table.key], F.struct(*table.columns)
-    copies = splittable(valid.join(repeated, key, "left_semi"))
-    verdicts = copies.groupBy(*key).agg(
+    copies = splittable(rows.where("is_valid").join(repeated, key, "left_semi"))
+    return copies.groupBy(*key).agg(
         (F.min(content) != F.max(content)).alias("differ"), F.min("row_id").alias("kept_row_id")
     )
-    outcome = F.when(F.col("differ"), "conflicting").otherwise("duplicate")
-    return (
-        copies.join(splittable(verdicts), key)
-        .where(F.col("differ") | (F.col("row_id") != F.col("kept_row_id")))
-        .select("row_id", outcome.alias("outcome"))
-    )
 
 
 def rejected_rows(
-    rows: DataFrame, table: Table, repeated: DataFrame, loaded_rows: Callable[[Table], DataFrame]
+    rows: DataFrame, table: Table, copies: DataFrame, loaded_rows: Callable[[Table], DataFrame]
 ) -> DataFrame:
     """``(row_id, outcome)`` for every row that must be set aside.
 
-    ``repeated`` holds the table's :func:`repeated_keys`. ``loaded_rows`` gives the accepted rows
-    of a parent table, so the rejection of a parent passes on to its children.
+    ``copies`` is the result of :func:`compare_copies`. ``loaded_rows`` gives the accepted rows of
+    a parent table, so the rejection of a parent passes on to its children.
     """
     valid = rows.where("is_valid")
+    repeats = valid.join(copies, [EXPORT, table.key])
+    surplus = repeats.where(F.col("differ") | (F.col("row_id") != F.col("kept_row_id")))
+    kind_of_repeat = F.when(F.col("differ"), "conflicting").otherwise("duplicate")
     orphans = with_orphan_flag(valid, table, loaded_rows).where("is_orphan")
     reasons = union_all(
         [
             rows.where("NOT is_valid").select("row_id", F.lit("invalid").alias("outcome")),
-            _surplus_copies(valid, table, repeated),
+            surplus.select("row_id", kind_of_repeat.alias("outcome")),
             orphans.select("row_id", F.lit("orphan").alias("outcome")),
         ]
     )

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.labels import item_labels, session_labels
 from tillbook.operators import products, refunds, sales, traffic
-from tillbook.operators.star import DIMENSIONS, Star
+from tillbook.operators.star import RELATIONS, Star
+from tillbook.plans.star_schema import storage_order
 from tillbook.sources.store import Store
 
 
 def model_tables(star: Star) -> dict[str, DataFrame]:
     """The dimensions and the four measured facts, with the labels that slicers show."""
-    return {
-        **{name: star[name] for name in DIMENSIONS},
-        "fact_orders": star.fact_orders,
-        "fact_order_items": star.fact_order_items.withColumns(item_labels()),
-        "fact_refunds": star.fact_refunds,
-        "fact_sessions": star.fact_sessions.withColumns(session_labels()),
-    }
+    labelled = star.replace(
+        fact_order_items=star.fact_order_items.withColumns(item_labels()),
+        fact_sessions=star.fact_sessions.withColumns(session_labels()),
+    )
+    return {name: storage_order(labelled, name) for name in RELATIONS if name != "fact_pageviews"}
 
 
 def page_tables(model: Star) -> dict[str, DataFrame]:

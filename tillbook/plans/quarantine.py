@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.frames import small_frame, union_all
 from tillbook.operators.conversion import convert
-from tillbook.operators.triage import REJECTIONS, rejected_rows, repeated_keys
+from tillbook.operators.triage import REJECTIONS, compare_copies, rejected_rows, repeated_keys
 from tillbook.plans.staging import Staging, is_already_loaded
 from tillbook.schema import EXPORT, TABLES, TABLES_BY_NAME, Table
 from tillbook.session import concurrently
@@ -47,7 +47,7 @@ class _Triage:
         self._raw = raw
         self._staging = staging
         self._rows: dict[Table, DataFrame] = {}
-        self._repeated: dict[Table, DataFrame] = {}
+        self._copies: dict[Table, DataFrame] = {}
         self._rejected: dict[Table, DataFrame] = {}
 
     def stage(self, table: Table) -> None:
@@ -56,11 +56,13 @@ class _Triage:
         delivered = F.struct(*raw.drop(EXPORT).columns)
         rows = raw.withColumns({"delivered": delivered, "row_id": F.monotonically_increasing_id()})
         rows = self._rows[table] = self._staging.write(f"rows/{table.name}", convert(rows, table))
-        repeated = repeated_keys(rows, table)
-        self._repeated[table] = self._staging.write(f"repeated/{table.name}", repeated)
+        # Once written, these usually tiny tables have a known size and can be broadcast.
+        repeated = self._staging.write(f"repeated/{table.name}", repeated_keys(rows, table))
+        copies = compare_copies(rows, table, repeated)
+        self._copies[table] = self._staging.write(f"copies/{table.name}", copies)
 
     def judge(self, table: Table) -> None:
-        rejected = rejected_rows(self._rows[table], table, self._repeated[table], self.loaded)
+        rejected = rejected_rows(self._rows[table], table, self._copies[table], self.loaded)
         self._rejected[table] = self._staging.write(f"rejected/{table.name}", rejected)
 
     def loaded(self, table: Table) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.frames import union_all
 from tillbook.functions.arithmetic import money, or_zero
-from tillbook.operators.star import RELATIONS, Star
+from tillbook.operators.star import DATE_KEYS, RELATIONS, Star
 from tillbook.sources.files import literal_path
 from tillbook.sources.store import Store, publish
 from tillbook.sources.tables import Tables, open_tables
@@ -22,10 +22,18 @@ def open_star(spark: SparkSession, folder: str) -> Star:
     return stored_star(store) if "fact_orders" in store.names else Star(open_tables(spark, folder))
 
 
+def storage_order(star: Star, name: str) -> DataFrame:
+    """A relation as it is written: facts by date within each file, so date filters skip the rest.
+
+    Unlike a folder per month, this needs no further shuffle and makes no small files.
+    """
+    return star[name].sortWithinPartitions(DATE_KEYS[name]) if name in DATE_KEYS else star[name]
+
+
 def publish_star(spark: SparkSession, tables: Tables, target: str) -> Store:
     """Write the three dimensions and five facts; together they replace any earlier ones."""
     star = Star(tables)
-    return publish(spark, target, {name: star[name] for name in RELATIONS})
+    return publish(spark, target, {name: storage_order(star, name) for name in RELATIONS})
 
 
 def register_views(star: Star) -> None:

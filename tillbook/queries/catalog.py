@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,11 +43,11 @@ _MODULES = (
 )
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules, by name."""
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
     return {
         name: value
-        for module in _MODULES
+        for module in modules
         for name, value in vars(module).items()
         if inspect.isfunction(value)
         and value.__module__ == module.__name__
@@ -54,6 +55,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def all_queries() -> dict[str, Query]:
+    """Every ready-to-run query, by name."""
+    return queries_in(*_MODULES)
+
+
 def sql_of(query: Query) -> str | None:
     """The DuckDB statement of what a query returns with its default arguments, if there is one."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

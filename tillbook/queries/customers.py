@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import customers
-from tillbook.operators.star import Star
 from tillbook.plans.star_schema import open_star
 from tillbook.queries.sql import WITH_ACTIVITY
 from tillbook.sources.tables import open_tables
@@ -40,7 +39,7 @@ FROM sale JOIN buyer USING (user_id) GROUP BY cohort_month, months_since, cohort
 def first_touch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the source that first brought the buyer and that of the ordering session."""
     tables = open_tables(spark, data_dir)
-    return customers.first_touch_revenue(Star(tables).fact_orders, tables.sessions)
+    return customers.first_touch_revenue(tables.orders, tables.sessions, tables.refunds)
 
 
 FIRST_TOUCH_REVENUE_SQL = f"""{WITH_ACTIVITY}, touch AS (

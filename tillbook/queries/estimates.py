@@ -1,4 +1,4 @@
-"""Estimated distinct counts and quantiles."""
+"""Estimated distinct counts and quantiles, each with SQL for the exact figures it approaches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,11 @@ def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.page_reach(tables.pageviews, tables.sessions)
 
 
+EXACT_PAGE_REACH_SQL = """
+SELECT pageview_url, count(*), count(DISTINCT website_session_id), count(DISTINCT user_id)
+FROM website_pageviews LEFT JOIN website_sessions USING (website_session_id) GROUP BY ALL"""
+
+
 def approx_active_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The estimated daily, 7-day and 30-day active users.
 
@@ -26,6 +31,25 @@ def approx_active_users(spark: SparkSession, data_dir: str, target: str | None =
     return sketches.rolling_active_users(store.read("daily_users"))
 
 
+EXACT_ACTIVE_USERS_SQL = """
+WITH calendar AS (
+    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE,
+                                  INTERVAL 1 DAY))::DATE AS day
+    FROM website_sessions
+), seen AS (
+    SELECT day, user_id, day - created_at::DATE AS days_ago
+    FROM calendar LEFT JOIN website_sessions ON created_at::DATE BETWEEN day - 29 AND day
+)
+SELECT day, count(*) FILTER (days_ago = 0), count(DISTINCT user_id) FILTER (days_ago = 0),
+       count(DISTINCT user_id) FILTER (days_ago < 7), count(DISTINCT user_id)
+FROM seen GROUP BY day"""
+
+
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value per year and device."""
     return sketches.order_value_quantiles(open_star(spark, data_dir).fact_orders)
+
+
+SORTED_ORDER_VALUES_SQL = """
+SELECT year(o.created_at), device_type, list(price_usd ORDER BY price_usd)
+FROM shop_orders o JOIN website_sessions USING (website_session_id) GROUP BY ALL"""

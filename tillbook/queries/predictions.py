@@ -1,6 +1,7 @@
 """Models learned up to a cut-off day and applied to the time after it, beside what really happened.
 
 A fitted model is saved to ``model_path``, which must not exist yet, or else to a scratch folder.
+The SQL beside each query gives the true outcomes, or a simple rule that the model has to beat.
 """
 
 from datetime import date
@@ -32,6 +33,15 @@ def conversion_propensity(
     return scored.select("website_session_id", "is_converted", "score")
 
 
+CONVERSION_BY_DEVICE_SQL = f"""
+SELECT website_session_id, bought,
+       coalesce(avg(bought) FILTER (created_at < '{_CUT_OFF}') OVER (PARTITION BY device_type), 0)
+FROM (SELECT *, (website_session_id IN (SELECT website_session_id FROM shop_orders))::INT AS bought
+      FROM website_sessions)
+QUALIFY created_at >= '{_CUT_OFF}'
+"""
+
+
 def refund_risk(
     spark: SparkSession,
     data_dir: str,
@@ -51,6 +61,14 @@ def refund_risk(
     return scored.select("order_item_id", risk.LABEL, "score")
 
 
+REFUND_LABELS_SQL = f"""
+SELECT order_item_id,
+       EXISTS (FROM order_item_refunds r WHERE r.order_item_id = i.order_item_id
+               AND r.created_at < o.created_at + INTERVAL 60 DAY)::INT
+FROM order_items i JOIN shop_orders o USING (order_id) WHERE o.created_at >= '{_CUT_OFF}'
+"""
+
+
 def product_demand_forecast(
     spark: SparkSession, data_dir: str, first_month: date = _CUT_OFF, months: int = 3
 ) -> DataFrame:
@@ -60,9 +78,29 @@ def product_demand_forecast(
     return demand.with_actual_units(demand.forecast_demand(units, first_month, months), units)
 
 
+_WITH_SOLD = """
+WITH sold AS (
+    SELECT order_id, product_id, is_primary_item, date_trunc('month', o.created_at)::DATE AS sold_in
+    FROM order_items JOIN shop_orders o USING (order_id) SEMI JOIN products USING (product_id)
+)"""
+
+FLAT_FORECAST_SQL = f"""{_WITH_SOLD}
+SELECT product_id, month_start, count(*) FILTER (sold_in = month_start),
+       count(*) FILTER (date_diff('month', sold_in, DATE '{_CUT_OFF}') BETWEEN 1 AND 3) / 3
+FROM (SELECT *, (DATE '{_CUT_OFF}' + to_months(unnest([0, 1, 2])))::DATE AS month_start FROM sold)
+GROUP BY product_id, month_start HAVING min(sold_in) < '{_CUT_OFF}'
+"""
+
+
 def add_on_recommendations(
     spark: SparkSession, data_dir: str, cut_off: date = _CUT_OFF
 ) -> DataFrame:
     """The three add-ons to offer with each product, learned from earlier orders."""
     star = open_star(spark, data_dir)
     return add_ons.recommend_add_ons(star.fact_order_items, star.dim_product, before=cut_off)
+
+
+ADD_ON_CASES_SQL = f"""{_WITH_SOLD}
+SELECT DISTINCT order_id, lead.product_id, extra.product_id, lead.sold_in >= '{_CUT_OFF}'
+FROM sold lead JOIN sold extra USING (order_id)
+WHERE lead.is_primary_item > extra.is_primary_item AND lead.product_id <> extra.product_id"""

@@ -17,6 +17,10 @@ RECOMMENDED_SETTINGS = {
     # One session, order or product can hold a large part of a table, so splitting its join
     # partition pays even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition of one side proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load writes each task's rows to a few folders; keep them open instead of sorting the rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Lets a small cached batch shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every column expression slows down plan building.

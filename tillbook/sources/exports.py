@@ -8,6 +8,8 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
+from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,11 +74,12 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = F
 
 def _paths_with_line_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
     """The paths in which some line leaves a quote open, found without parsing any field."""
-    lines = union_all(
-        spark.read.text(literal_path(path)).withColumn("path", F.lit(path)) for path in paths
-    )
     has_open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return {row.path for row in lines.where(has_open_quote).select("path").distinct().collect()}
+    lines = spark.read.text([literal_path(path) for path in paths]).where(has_open_quote)
+    uris = lines.select("_metadata.file_path").distinct().collect()
+    files = {FileSystem(spark, uri).absolute(unquote(uri)) for (uri,) in uris}
+    places = files | set(map(dirname, files))
+    return {path for path in paths if places and FileSystem(spark, path).absolute(path) in places}
 
 
 def read_exports(

@@ -71,7 +71,7 @@ class Store:
         if isinstance(rows.schema[entry.key[0]].dataType, LongType):
             rows = near_ids(rows, wanted, entry.key[0])
         rows = rows.join(wanted.select(*entry.key), entry.key, "left_semi")
-        return _newest(rows, entry.key) if len(entry.parts) > 1 else rows.drop("_part")
+        return _newest(rows, entry.key, len(entry.parts))
 
     def change(self) -> "Change":
         """Begin the next version. Use it in a ``with`` block, which commits it or drops it."""
@@ -121,7 +121,7 @@ class Store:
         oldest, *newer = entry.parts
         changed = self._history(entry, newer)
         unchanged = self._scan(entry, [oldest]).join(changed, entry.key, "left_anti")
-        return _newest(changed, entry.key).unionByName(unchanged)
+        return _newest(changed, entry.key, len(newer)).unionByName(unchanged)
 
 
 class Change:
@@ -195,8 +195,10 @@ class Change:
         return replace(entry, parts=dict(parts[:first]) | self._write_part(f"{name}-folded", rows))
 
 
-def _newest(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's row from the newest part. A key has at most one row per part."""
+def _newest(history: DataFrame, key: Sequence[str], parts: int) -> DataFrame:
+    """Each key's row from the newest of ``parts`` parts. A key has at most one row in each."""
+    if parts == 1:
+        return history.drop("_part")
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_part")))
     return history.withColumn("_age", age).where("_age = 1").drop("_age", "_part")
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.arithmetic import money, or_zero
 from tillbook.functions.dates import day_of
-from tillbook.incremental.merge import accumulate, batch_number_of, summed
+from tillbook.incremental.merge import batch_number_of, merge_into, summed
 from tillbook.incremental.order_facts import merge_orders
 from tillbook.sources.store import Change, Store
 from tillbook.streaming.runner import start_merging
@@ -26,8 +26,8 @@ def _merge(change: Change, orders: DataFrame, refunds: DataFrame, sessions: Data
         money(or_zero(F.sum(F.when(is_new, F.col("price_usd"))))).alias("gross_revenue_usd"),
         money(or_zero(F.sum(refunded))).alias("refunds_usd"),
     )
-    combine = summed("orders", "gross_revenue_usd", "refunds_usd")
-    accumulate(change, TABLE, added, ["order_date"], combine)
+    when_matched = summed("orders", "gross_revenue_usd", "refunds_usd")
+    merge_into(change, TABLE, added, ["order_date"], when_matched)
 
 
 def start_daily_revenue(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import hour_start
-from tillbook.incremental.merge import accumulate, batch_number_of, summed
+from tillbook.incremental.merge import batch_number_of, merge_into, stored, summed
 from tillbook.sources.store import Change, Store
 from tillbook.streaming.runner import start_merging
 
@@ -22,21 +22,17 @@ def _merge(change: Change, pageviews: DataFrame) -> None:
         pageviews.withColumn("hour_start", hour_start("created_at"))
         .groupBy(*key)
         .agg(F.count("*").alias("new_pageviews"))
-        .withColumns({"inserted_in": batch, "changed_in": batch})
+        .withColumn("inserted_in", batch)
     )
-    combine = {
-        "inserted_in": F.min("inserted_in"),
-        "new_pageviews": F.max_by("new_pageviews", "changed_in"),
-    }
     added = (
-        accumulate(change, _SESSION_HOURS, visits, key, combine)
+        merge_into(change, _SESSION_HOURS, visits, key, {"inserted_in": stored("inserted_in")})
         .groupBy("hour_start")
         .agg(
             F.sum("new_pageviews").alias("pageviews"),
             F.count_if(F.col("inserted_in") == batch).alias("active_sessions"),
         )
     )
-    accumulate(change, TABLE, added, ["hour_start"], summed("pageviews", "active_sessions"))
+    merge_into(change, TABLE, added, ["hour_start"], summed("pageviews", "active_sessions"))
 
 
 def start_hourly_traffic(

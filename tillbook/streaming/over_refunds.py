@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.frames import near_ids
 from tillbook.functions.arithmetic import money
-from tillbook.incremental.merge import accumulate, summed
+from tillbook.incremental.merge import merge_into, stored, summed
 from tillbook.operators.star import refunds_per
 from tillbook.sources.store import Change, Store
 from tillbook.streaming.runner import start_merging
@@ -21,7 +21,7 @@ _KEY = ["order_item_id"]
 
 
 def _merge(change: Change, refunds: DataFrame, items: DataFrame) -> None:
-    partials = (
+    added = (
         refunds_per(refunds, "order_item_id")
         .join(near_ids(items, refunds, "order_item_id"), _KEY)
         .select(
@@ -32,9 +32,12 @@ def _merge(change: Change, refunds: DataFrame, items: DataFrame) -> None:
             "last_refund_at",
         )
     )
-    totals = accumulate(
-        change, _ITEM_REFUNDS, partials, _KEY, summed("refunded_usd", "refund_events")
-    ).withColumn("is_open", F.col("refunded_usd") > F.col("price_usd"))
+    when_matched = {
+        **summed("refunded_usd", "refund_events"),
+        "last_refund_at": F.greatest("last_refund_at", stored("last_refund_at")),
+    }
+    totals = merge_into(change, _ITEM_REFUNDS, added, _KEY, when_matched)
+    totals = totals.withColumn("is_open", F.col("refunded_usd") > F.col("price_usd"))
 
     alerts = totals.where("is_open")
     if ALERTS in change.store.names:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.incremental.merge import accumulate
+from tillbook.incremental.merge import merge_into, stored
 from tillbook.operators.conversion import convert
 from tillbook.schema import EXPORT, PAGEVIEWS
 from tillbook.sources.store import Change, Store
@@ -21,10 +21,10 @@ def _merge(change: Change, raw: DataFrame) -> None:
     change.append(QUARANTINE, rows.where("NOT is_valid").select("delivered.*"))
 
     values = PAGEVIEWS.columns[1:]
-    first = F.min(F.struct(*values))
-    combine = {column: first[column].alias(column) for column in values}
-    partials = rows.where("is_valid").groupBy(*_KEY).agg(*combine.values())
-    accumulate(change, TABLE, partials, _KEY, combine)
+    firsts = rows.where("is_valid").groupBy(*_KEY).agg(F.min(F.struct(*values)).alias("first"))
+    winner = F.least(F.struct(*values), F.struct(*map(stored, values)))
+    when_matched = {column: winner[column] for column in values}
+    merge_into(change, TABLE, firsts.select(*_KEY, "first.*"), _KEY, when_matched)
 
 
 def start_pageview_ingest(raw: DataFrame, target: str, every: str | None = None) -> StreamingQuery:

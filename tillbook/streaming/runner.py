@@ -1,6 +1,8 @@
 """Reading arriving files, and merging every micro-batch into a store."""
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +39,16 @@ def start_merging(
     has caught up. Its progress is kept inside ``target``, so the two cannot drift apart, and a
     batch that is replayed after a failure is recognized by its number.
     """
-    tagged = union_all(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    tagged = union_all(rows.withColumn("_stream", F.lit(name)) for name, rows in streams.items())
 
     def merge_batch(batch: DataFrame, batch_number: int) -> None:
-        with cached(batch):
-            rows = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in streams}
-            apply_once(batch.sparkSession, target, batch_number, lambda c: merge(c, **rows))
+        rows = {
+            name: batch.where(F.col("_stream") == name).select(*stream.columns)
+            for name, stream in streams.items()
+        }
+        # Picking out one stream's rows would otherwise read the files of all streams again.
+        with cached(batch) if len(streams) > 1 else nullcontext():
+            apply_once(batch.sparkSession, target, batch_number, partial(merge, **rows))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
