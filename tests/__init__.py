@@ -1,0 +1 @@
+"""Tests of the library, with the small shops and comparisons that they share."""

@@ -51,6 +51,11 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    with duckdb_over(folder) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     with duckdb_over(folder) as connection:
         result = connection.execute(sql)
