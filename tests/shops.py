@@ -251,7 +251,7 @@ _ODD_FIELDS = {
     Kind.FLAG: [" TRUE ", "False", "yes", "2", "01"],
     Kind.AMOUNT: ["5.", ".005", "-0.004", "-0.005", "1e2", "12,50", ".", "9999999999.995", "NaN"],
     Kind.TEXT: ["NULL", " ", 'a "b", c', "\\", "two\nlines", "a\r\nb", "x" * 21, "\U0001f388" * 20],
-    Kind.MARKETING: ["null  ", " NULL", "\\n", "   ", "\t", '"', "end\r", "y" * 101, "NULL".ljust(101)],
+    Kind.MARKETING: ["null  ", " NULL", "\\n", "   ", "\t", '"', "end\r", "y" * 101, " " * 101],
 }
 
 

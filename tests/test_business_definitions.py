@@ -20,7 +20,10 @@ ANALYSIS_ROWS = {
         (date(2024, 1, 1), 1, 50, 125, -60),
         (date(2024, 3, 1), 1, 80, 50, 60),
     ],
-    "product_performance": [("Alpha", 3, 3, 150, 125, 65, 200 / 3), ("Beta", 4, 3, 105, 75, 33, 25)],
+    "product_performance": [
+        ("Alpha", 3, 3, 150, 125, 65, 200 / 3),
+        ("Beta", 4, 3, 105, 75, 33, 25),
+    ],
     "traffic_conversion": [
         ("search", "brand", "desktop", 2, 2, 3, 100, 102.5),
         (None, None, "desktop", 1, 0, 0, 0, 0),
@@ -68,7 +71,11 @@ def test_item_fact_uses_the_order_date_and_counts_a_zero_refund(sound_star):
     columns = ["order_item_id", "order_date", "refund_event_count", "margin_after_refunds_usd"]
     assert_rows(
         refunded.select(*columns),
-        [(1, date(2023, 12, 30), 2, 5), (5, date(2024, 1, 1), 1, 30), (7, date(2024, 3, 10), 1, -12)],
+        [
+            (1, date(2023, 12, 30), 2, 5),
+            (5, date(2024, 1, 1), 1, 30),
+            (7, date(2024, 3, 10), 1, -12),
+        ],
     )
 
 
@@ -102,7 +109,12 @@ def test_growth_needs_a_year_before_with_a_figure_other_than_zero(spark):
     growth = sales.yearly_sales_growth(star.fact_orders)
     assert_rows(
         growth.select("order_year", "revenue_growth", "order_growth", "order_value_growth"),
-        [(2020, None, None, None), (2021, None, 0, None), (2023, None, None, None), (2024, 2, 1, 0.5)],
+        [
+            (2020, None, None, None),
+            (2021, None, 0, None),
+            (2023, None, None, None),
+            (2024, 2, 1, 0.5),
+        ],
     )
     best = sales.peak_months(star.fact_orders, star.fact_refunds).where("peak_kind = 'sales'")
     assert rows_of(best) == [("sales", date(2021, 5, 1), 30, 1)]

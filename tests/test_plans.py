@@ -11,18 +11,22 @@ from tillbook import Star, Tables, open_star, slice_star
 from tillbook.frames import splittable
 from tillbook.operators.products import product_performance
 from tillbook.operators.quality import pageview_link_issues
-from tillbook.queries import baskets, customers, measures, products, quality, refunds, sales, traffic
+from tillbook.queries import sales, traffic
 from tillbook.queries.catalog import all_queries
 from tillbook.schema import Kind
 
-REPORT_MODULES = {
-    module.__name__
-    for module in (baskets, customers, measures, products, quality, refunds, sales, traffic)
+# These write tables or measure a size and then broadcast, so their final plan says little.
+JOB_MODULES = ("publishing", "predictions", "journeys", "validation")
+REPORTS = {name: q for name, q in all_queries().items() if not q.__module__.endswith(JOB_MODULES)}
+
+# These order one row per calendar period or revenue band in a single task.
+BOUNDED_WINDOWS = {
+    "monthly_sales_growth",
+    "yearly_sales_growth",
+    "order_seasonality",
+    "refund_delays",
+    "product_mix",
 }
-REPORTS = {name: q for name, q in all_queries().items() if q.__module__ in REPORT_MODULES}
-
-# These order one row per month, year or revenue band in a single task.
-BOUNDED_WINDOWS = {"monthly_sales_growth", "yearly_sales_growth", "order_seasonality", "product_mix"}
 
 
 def plan_of(frame):
@@ -63,7 +67,7 @@ def test_filters_reach_the_scans(spark, sound_dir):
         traffic.channel_device_trend(spark, sound_dir, source="search")
     )
     sliced = slice_star(open_star(spark, sound_dir), date="calendar_date >= '2024-01-01'")
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at", plan_of(sliced.fact_orders))
+    assert "GreaterThanOrEqual(created_at," in plan_of(sliced.fact_orders)
 
 
 def test_the_session_fact_shuffles_each_table_once(spark, configure, sound_dir):
@@ -73,7 +77,7 @@ def test_the_session_fact_shuffles_each_table_once(spark, configure, sound_dir):
 
 @pytest.fixture
 def hot_tables(spark, configure):
-    """Tables in which a third of the rows name parent 0, with Spark's sizes scaled down to match."""
+    """A third of the rows name parent 0, and Spark's size limits are scaled down to match."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

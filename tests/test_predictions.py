@@ -154,4 +154,5 @@ def test_forecasts_and_offers_ignore_later_sales(spark, odd_dir, tmp_path):
 
     forecast = rows_of(predictions.product_demand_forecast(spark, odd_dir).drop("actual_units"))
     assert forecast and all(isfinite(units) and units >= 0 for *_, units in forecast)
-    assert_rows(predictions.product_demand_forecast(spark, blind_dir).drop("actual_units"), forecast)
+    blind = predictions.product_demand_forecast(spark, blind_dir)
+    assert_rows(blind.drop("actual_units"), forecast)

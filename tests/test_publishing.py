@@ -4,7 +4,7 @@ import pytest
 
 from tests import shops
 from tests.comparison import assert_rows, rows_of
-from tillbook import Star, Store, open_star, open_tables
+from tillbook import Star, Store, open_star
 from tillbook.operators.star import RELATIONS
 from tillbook.plans.dashboard import refresh_dashboard
 from tillbook.plans.end_to_end import run_folder

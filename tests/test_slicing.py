@@ -7,35 +7,19 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
 from tillbook import evaluate, slice_star
-from tillbook.frames import union_all
 from tillbook.operators.slicing import monthly_measures, user_measures
 from tillbook.operators.star import FACTS
 
-EVERYTHING = {
-    "fact_orders": {1, 2, 3, 4},
-    "fact_order_items": {1, 2, 3, 4, 5, 6, 7},
-    "fact_refunds": {1, 2, 3, 4},
-    "fact_sessions": {1, 2, 3, 4, 5},
-    "fact_pageviews": {1, 2, 3, 4, 5},
-}
+ORDERS, ITEMS, REFUNDS, SESSIONS, PAGEVIEWS = (range(1, last + 1) for last in (4, 7, 4, 5, 5))
 
-# Filters, with the ids that remain in the facts they reach.
+# Filters, with the ids of the orders, items, refunds and sessions that remain.
 SLICES = {
-    "date": (
-        {"date": "year_month = '2024-01'"},
-        {"fact_orders": {3}, "fact_order_items": {5}, "fact_refunds": {1, 2}, "fact_sessions": {3, 4}},
-    ),
-    "product": (
-        {"product": "product_name = 'Beta'"},
-        {"fact_order_items": {2, 3, 4, 7}, "fact_refunds": {4}},
-    ),
-    "user": (
-        {"user": "year(first_observed_session_at) = 2024"},
-        {"fact_orders": {4}, "fact_order_items": {6, 7}, "fact_refunds": {4}, "fact_sessions": {4, 5}},
-    ),
+    "date": ({"date": "year_month = '2024-01'"}, [3], [5], [1, 2], [3, 4]),
+    "product": ({"product": "product_name = 'Beta'"}, ORDERS, [2, 3, 4, 7], [4], SESSIONS),
+    "user": ({"user": "year(first_observed_session_at) = 2024"}, [4], [6, 7], [4], [4, 5]),
     "marketing": (
         {"marketing": "traffic_source = 'No UTM' AND device_type = 'mobile'"},
-        {"fact_sessions": {2}},
+        *(ORDERS, ITEMS, REFUNDS, [2]),
     ),
     "all four": (
         {
@@ -44,18 +28,18 @@ SLICES = {
             "user": "user_id <> 20",
             "marketing": "visitor_type = 'Repeat'",
         },
-        {"fact_orders": {4}, "fact_order_items": {6}, "fact_refunds": {1, 2}, "fact_sessions": {3, 5}},
+        *([4], [6], [1, 2], [3, 5]),
     ),
 }
 
 
 @pytest.mark.parametrize("name", SLICES)
 def test_filters_reach_only_their_own_facts(sound_star, name):
-    filters, narrowed = SLICES[name]
+    filters, *remaining = SLICES[name]
     sliced = slice_star(sound_star, **filters)
-    ids = union_all(sliced[f].select(F.lit(f), sliced[f].columns[0]).toDF("f", "id") for f in FACTS)
-    assert_rows(ids, [(fact, key) for fact, keys in (EVERYTHING | narrowed).items() for key in keys])
-    assert all(sliced[fact].columns == sound_star[fact].columns for fact in FACTS)
+    for fact, ids in zip(FACTS, [*remaining, PAGEVIEWS], strict=True):
+        assert sliced[fact].columns == sound_star[fact].columns
+        assert sorted(row[0] for row in rows_of(sliced[fact])) == list(ids)
 
 
 def test_an_unreached_fact_repeats_its_total(sound_star):

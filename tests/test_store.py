@@ -60,8 +60,8 @@ def test_upserts_keep_the_newest_row_and_fold_without_rewriting_a_large_base(spa
     assert_rows(store.read("table"), expected.items())
     wanted = pairs(spark, [(1, None), (4999, None), (7000, None)])
     assert_rows(store.lookup("table", wanted), [(1, expected[1]), (4999, expected[4999])])
-    versions_read = {Path(file).parts[-3].split("-")[0] for file in store.read("table").inputFiles()}
-    assert "v1" in versions_read and len(versions_read) == 4
+    versions = {Path(file).parts[-3].split("-")[0] for file in store.read("table").inputFiles()}
+    assert "v1" in versions and len(versions) == 4
 
 
 def test_id_ranges_hold_every_id_and_skip_wide_gaps(spark):

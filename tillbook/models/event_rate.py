@@ -22,7 +22,7 @@ _HASH_BUCKETS = 2**16
 _PRIOR_VARIANCE = 0.5
 
 _MAX_ITERATIONS = 25
-_MIN_ROWS_PER_TASK = 100_000
+_ROWS_PER_TASK = 500_000
 
 
 def fit(
@@ -34,7 +34,8 @@ def fit(
     the optimizer run over combinations of values and not over sessions or items.
     """
     age = F.datediff(grand_total(examples, F.max(day)), day)
-    weighted = examples.withColumn("weight", F.pow(0.5, age / half_life_days))
+    weight = F.pow(0.5, age / half_life_days).cast("decimal(8,7)")
+    weighted = examples.withColumn("weight", weight)
     combinations = weighted.groupBy(*features, label).agg(F.sum("weight").alias("weight"))
     # Half an example of either outcome keeps the fit defined when history has none or only one.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
@@ -43,7 +44,9 @@ def fit(
     training = checkpoint(union_all([combinations, prior]))
     rows, total_weight = training.agg(F.count("*"), F.sum("weight")).first()
     # Every partition sends a whole gradient in every pass, so small ones are not worth keeping.
-    training = training.coalesce(ceil(rows / _MIN_ROWS_PER_TASK))
+    # Exact weights and a fixed order keep the layout of the input files out of the model.
+    tasks = ceil(rows / _ROWS_PER_TASK)
+    training = training.repartition(tasks, *features).sortWithinPartitions(*training.columns)
 
     hasher = FeatureHasher(
         inputCols=list(features),

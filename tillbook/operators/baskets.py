@@ -5,7 +5,7 @@ products, normally one, and its distinct add-ons, and only these two sets are jo
 items an order has, it therefore yields no more pairs than the result has rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.frames import grand_total, splittable
@@ -13,6 +13,9 @@ from tillbook.functions.arithmetic import ratio
 from tillbook.operators.graph import connected_components
 from tillbook.operators.totals import with_product_name
 
+_PRIMARIES_PER_LANE = 16
+_MAX_LANES = 1024
+
 
 def of_known_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """The items whose product exists."""
@@ -26,9 +29,22 @@ def _in_role(items: DataFrame, product: str, role: str) -> DataFrame:
 
 
 def basket_pairs(items: DataFrame, product: str = "product_id") -> DataFrame:
-    """One ``(order_id, primary, add_on)`` row per order and pair of values of ``product``."""
+    """One ``(order_id, primary, add_on)`` row per order and pair of values of ``product``.
+
+    A faulty order with many primary products has few rows but many pairs, which Spark does not
+    recognize as skew. Its primary products are dealt into lanes that each meet all its add-ons.
+    """
     primaries, add_ons = _in_role(items, product, "primary"), _in_role(items, product, "add_on")
-    return splittable(primaries.join(add_ons, "order_id"))
+    needed = F.least(F.ceil(F.count("primary") / _PRIMARIES_PER_LANE), F.lit(_MAX_LANES))
+    crowded = primaries.groupBy("order_id").agg(needed.alias("lanes")).where("lanes > 1")
+    lanes = F.coalesce("lanes", F.lit(1))
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        return rows.join(crowded, "order_id", "left").select(*rows.columns, lane.alias("lane"))
+
+    own_lane = in_lanes(primaries, F.pmod(F.xxhash64("primary"), lanes))
+    every_lane = in_lanes(add_ons, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return own_lane.join(every_lane, ["order_id", "lane"]).drop("lane")
 
 
 def pair_counts(items: DataFrame, product: str = "product_id") -> DataFrame:

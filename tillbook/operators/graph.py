@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = checkpoint(_leaders(edges, seed))
         contractions.append(leaders)
         contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where("a != b")
-        undirected = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        undirected = contracted.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
         edges = checkpoint(undirected.distinct())
         if edges.isEmpty():
             break

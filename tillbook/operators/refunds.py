@@ -45,6 +45,23 @@ def refunds_by_month(fact_refunds: DataFrame) -> DataFrame:
     )
 
 
+def refund_delays(fact_refunds: DataFrame) -> DataFrame:
+    """Refunds by whole weeks since the sale, with the share of all refunds paid by then.
+
+    This tells how long a sale period's refund rate keeps rising. A refund dated before its order
+    has a negative week. The windows run over one row per week.
+    """
+    weeks = F.floor(F.datediff("refund_date", "order_date") / 7).cast("int")
+    paid_so_far = F.sum("refund_events").over(Window.orderBy("weeks_since_sale"))
+    all_refunds = F.sum("refund_events").over(Window.partitionBy())
+    return refund_totals(fact_refunds, weeks.alias("weeks_since_sale")).select(
+        "weeks_since_sale",
+        "refund_events",
+        measures.refunds_by_refund_date().alias("refunds_usd"),
+        ratio(paid_so_far, all_refunds).alias("cumulative_share"),
+    )
+
+
 def product_refund_trend(
     fact_refunds: DataFrame, products: DataFrame, grain: str = "month"
 ) -> DataFrame:

@@ -70,7 +70,7 @@ def kpi_summary(
         measures.converted_sessions(),
         measures.conversion_rate(),
         measures.bounce_rate(),
-        measures.revenue_per_session(),
+        ratio("order_revenue_usd", "sessions").alias("revenue_per_session_usd"),
         "refund_events",
         measures.refunds_by_refund_date(),
     )

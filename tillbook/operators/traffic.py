@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.frames import grand_total
+from tillbook.frames import grand_total, splittable
 from tillbook.functions import labels, measures
 from tillbook.functions.arithmetic import percent, ratio
 from tillbook.functions.dates import REPORT_GRAINS, period_start
-from tillbook.operators.totals import per_period, session_totals, sums_of
+from tillbook.operators.totals import add_up, per_period, session_totals, sums_of
+from tillbook.sources.scratch import checkpoint
 
 MARKETING_SLICERS = ("traffic_source", "campaign", "device_type", "visitor_type")
 
@@ -77,6 +78,34 @@ def landing_page_device_mix(fact_sessions: DataFrame) -> DataFrame:
     )
 
 
+def landing_page_lift(fact_sessions: DataFrame) -> DataFrame:
+    """Each landing page's conversions against those expected from its mix of devices alone.
+
+    A ``lift`` of 1 is an average page. ``z_score`` is the difference in standard deviations, so a
+    page with few sessions does not stand out by chance; beyond about 2 it is worth a look.
+    """
+    cells = checkpoint(
+        _landing_totals(fact_sessions).select(
+            "landing_page", "device_type", "sessions", "converted_sessions"
+        )
+    )
+    devices = add_up(cells, "device_type").select("device_type", measures.conversion_rate())
+    expected = F.col("sessions") * F.col("conversion_rate")
+    surplus = F.col("converted_sessions") - F.col("expected_conversions")
+    return (
+        cells.join(splittable(devices), "device_type")
+        .groupBy("landing_page")
+        .agg(
+            *sums_of(cells),
+            F.sum(expected).alias("expected_conversions"),
+            F.sum(expected * (1 - F.col("conversion_rate"))).alias("variance"),
+        )
+        .withColumn("lift", ratio("converted_sessions", "expected_conversions"))
+        .withColumn("z_score", ratio(surplus, F.sqrt("variance")))
+        .drop("variance")
+    )
+
+
 def repeat_vs_new(fact_sessions: DataFrame) -> DataFrame:
     """The conversion of repeat and new sessions, by the flag as supplied."""
     return session_totals(fact_sessions, "is_repeat_session").select(

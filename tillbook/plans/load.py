@@ -60,7 +60,7 @@ class Load:
         return self
 
     def stage(self) -> None:
-        """Convert the files into typed tables outside the targets, and validate what was written."""
+        """Write the files as typed tables outside the targets, and validate what was written."""
         self.status = dict(zip(self.status, concurrently(self._spark, self._admit, self._exports)))
         pending = self._with_status(Status.PENDING)
         if not pending:
@@ -93,7 +93,7 @@ class Load:
         concurrently(self._spark, publish_export, self._with_status(Status.STAGED))
 
     def report(self) -> DataFrame:
-        """Six rows per export: what this attempt read and refused, and what the target now holds."""
+        """Six rows per export: what this attempt read and refused, and what the target holds."""
         attempt = small_frame(
             self._spark,
             [

@@ -62,7 +62,7 @@ class Staging:
         share = f"{EXPORT}={self.exports.index(export)}/{subfolder}"
         with Store(self._spark, self._targets[export]).change() as change:
             for name, schema in tables.items():
-                change.adopt(name, schema, f"{self._folder.path}/{name}/{share}")
+                change.adopt(name, schema, self._folder, f"{name}/{share}")
 
     def remove(self) -> None:
         self._folder.remove()

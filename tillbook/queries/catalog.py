@@ -7,6 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.queries import (
+    anomalies,
     baskets,
     customers,
     estimates,
@@ -28,6 +29,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = (
     validation,
     quality,
+    anomalies,
     star,
     publishing,
     sales,

@@ -34,7 +34,7 @@ FROM reached"""
 
 
 def page_purchase_probability(spark: SparkSession, data_dir: str, horizon: int = 20) -> DataFrame:
-    """Every page valued by the chance that a visitor there, moving as visitors do, goes on to buy."""
+    """Every page valued by the chance that a visitor there, moving as visitors do, will buy."""
     tables = open_tables(spark, data_dir)
     moves = journeys.page_moves(tables.pageviews, tables.sessions, tables.orders)
     return journeys.purchase_probability(moves, horizon)

@@ -63,7 +63,7 @@ FROM website_pageviews ANTI JOIN website_sessions USING (website_session_id)"""
 
 
 def refund_link_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refunds with a missing item or order, another order than their item's, or too early a time."""
+    """Refunds with a missing item or order, another order than their item's, or an early time."""
     tables = open_tables(spark, data_dir)
     return quality.refund_link_issues(tables.refunds, tables.items, tables.orders)
 
@@ -134,7 +134,10 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _OFFENDERS = {
-    Check.ORDER_LINKS: (ORDER_LINK_ISSUES_SQL, "missing_session OR missing_product OR user_mismatch"),
+    Check.ORDER_LINKS: (
+        ORDER_LINK_ISSUES_SQL,
+        "missing_session OR missing_product OR user_mismatch",
+    ),
     Check.ORDER_BEFORE_SESSION: (ORDER_LINK_ISSUES_SQL, "before_session"),
     Check.ITEM_LINKS: (ITEM_ISSUES_SQL, "missing_order OR missing_product"),
     Check.OVER_REFUND: (ITEM_ISSUES_SQL, "over_refunded"),

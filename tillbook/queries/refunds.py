@@ -21,6 +21,21 @@ SELECT strftime(day, '%Y-%m') AS refund_month, count(day) AS refund_events,
 FROM payback GROUP BY ALL"""
 
 
+def refund_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds by weeks since the sale, to tell when a period's refund rate is final."""
+    return refunds.refund_delays(open_star(spark, data_dir).fact_refunds)
+
+
+REFUND_DELAYS_SQL = f"""{WITH_ACTIVITY}, delay AS (
+    SELECT floor((day - sale_day) / 7)::INT AS weeks_since_sale, refund_amount_usd,
+           cume_dist() OVER (ORDER BY weeks_since_sale) AS cumulative_share
+    FROM payback
+)
+SELECT weeks_since_sale, count(*) AS refund_events, sum(refund_amount_usd) AS refunds_usd,
+       cumulative_share
+FROM delay GROUP BY ALL"""
+
+
 def product_refund_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund counts and amounts per product, by the month the refund was paid."""
     star = open_star(spark, data_dir)

@@ -47,7 +47,7 @@ SELECT * FROM (
 ) POSITIONAL JOIN (
     SELECT count(*) AS total_sessions, count(*) FILTER (bought = 1) AS converted_sessions,
            avg(bought) AS conversion_rate, avg(bounced) AS bounce_rate,
-           avg(spent) AS revenue_per_session_usd
+           (SELECT sum(price_usd) FROM sale) / nullif(count(*), 0) AS revenue_per_session_usd
     FROM visit
 ) POSITIONAL JOIN (
     SELECT count(*) AS refund_events, sum(refund_amount_usd) AS refunds_by_refund_date_usd
@@ -167,7 +167,7 @@ FROM {by_period("event")} GROUP BY fact_name, grain"""
 
 
 def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quarter's revenue change on the year before, split into traffic, conversion and value."""
+    """Each quarter's yearly revenue change, split into traffic, conversion and basket value."""
     return sales.growth_drivers(open_star(spark, data_dir).fact_sessions)
 
 

@@ -52,6 +52,19 @@ FROM visit JOIN page USING (landing_page)
 GROUP BY landing_page, device_type, page_sessions, page_conversion_rate"""
 
 
+def landing_page_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each landing page converts above what its mix of devices would explain."""
+    return traffic.landing_page_lift(open_star(spark, data_dir).fact_sessions)
+
+
+LANDING_PAGE_LIFT_SQL = f"""{WITH_ACTIVITY}
+SELECT landing_page, count(*) AS sessions, sum(bought)::BIGINT AS converted_sessions,
+       sum(chance) AS expected_conversions, sum(bought) / nullif(sum(chance), 0) AS lift,
+       sum(bought - chance) / nullif(sqrt(sum(chance * (1 - chance))), 0) AS z_score
+FROM (SELECT *, avg(bought) OVER (PARTITION BY device_type) AS chance FROM visit WHERE pages > 0)
+GROUP BY landing_page"""
+
+
 def repeat_vs_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion of repeat and new sessions."""
     return traffic.repeat_vs_new(open_star(spark, data_dir).fact_sessions)

@@ -30,7 +30,7 @@ class Export:
 
 
 def find_exports(spark: SparkSession, source: str, target: str) -> list[Export]:
-    """The export in ``source``, or else one per subfolder, each with its own folder in ``target``."""
+    """The export in ``source``, or else one per subfolder, each with a folder in ``target``."""
     source, target = source.rstrip("/"), target.rstrip("/")
     if len(missing_files(spark, source)) < len(TABLES):
         return [Export(source.rpartition("/")[2], source, target)]

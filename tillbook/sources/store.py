@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructType
 
 from tillbook.frames import near_ids, union_all
 from tillbook.session import concurrently
-from tillbook.sources.files import FileSystem, literal_path
+from tillbook.sources.files import FileSystem, WorkFolder, literal_path
 
 # This many recent parts of comparable size are rewritten as one. That keeps the number of parts,
 # and the number of times a row is rewritten, logarithmic in the size of the table.
@@ -143,11 +143,11 @@ class Change:
         self._entries |= written
         return {name: self.store._current(entry) for name, entry in written.items()}
 
-    def adopt(self, name: str, schema: StructType, folder: str) -> None:
-        """Create or replace a table by moving in a folder of Parquet files, if there is one."""
-        part = f"{self._folder.path}/{name}"
-        if self._files.exists(folder):
-            self._files.move(folder, part)
+    def adopt(self, name: str, schema: StructType, staged_in: WorkFolder, subfolder: str) -> None:
+        """Create or replace a table by moving in Parquet files that this run has staged."""
+        staged, part = f"{staged_in.path}/{subfolder}", f"{self._folder.path}/{name}"
+        if self._files.exists(staged):
+            self._files.move(staged, part)
         else:
             self._files.make_folder(part)
         self._entries[name] = _Entry(schema.jsonValue(), [], self._describe_part(name))
