@@ -15,8 +15,6 @@ from tillbook import Star, Tables, build_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never run long enough to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving exposes any shop time that is not kept zone-free.
         "spark.sql.session.timeZone": "America/New_York",
