@@ -66,7 +66,7 @@ def test_page_moves(spark, sound_tables, views):
 
 @pytest.mark.parametrize("broadcast_limit", [0, 2**20])
 def test_the_horizon_includes_the_buying_move(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("tillbook.frames.MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr("tillbook.joins.MAX_BROADCAST_BYTES", broadcast_limit)
     corridor = [(f"{n}", f"{n - 1}", 1, 0) for n in range(2, 9)] + [("1", None, 4, 1)]
     loop = [("loop", "loop", 1, 0), ("loop", None, 1, 1)]
     columns = "pageview_url string, next_url string, moves long, purchases long"

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook import Star, Tables, open_star, slice_star
-from tillbook.frames import splittable
+from tillbook.joins import splittable
 from tillbook.operators.products import product_performance
 from tillbook.operators.quality import pageview_link_issues
 from tillbook.queries import sales, traffic
@@ -107,9 +107,15 @@ def split_join_keys(frame):
     return set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(frame)))
 
 
-def test_a_hot_session_is_split_in_a_row_level_join(hot_tables):
+def test_the_pageviews_of_a_hot_session_are_checked_by_many_tasks(hot_tables):
     issues = pageview_link_issues(hot_tables.pageviews, hot_tables.sessions)
-    assert split_join_keys(issues) == {"website_session_id"}
+    placed = issues.select("website_session_id", F.spark_partition_id()).collect()
+    assert len({task for session, task in placed if session == 0}) > 8
+
+
+def test_the_orders_of_a_hot_session_are_split(hot_tables):
+    revenue = Star(hot_tables).fact_orders.agg(F.sum("net_revenue_usd"))
+    assert split_join_keys(revenue) == {"website_session_id"}
 
 
 def test_a_hot_order_and_a_hot_product_are_split(hot_tables):

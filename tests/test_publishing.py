@@ -73,10 +73,11 @@ def test_each_export_stops_at_its_first_failed_stage_and_a_rerun_skips_the_load(
         )
 
     def versions(export):
-        stages = ("tables", "quality", "star", "analyses")
-        return [Store(spark, f"{tmp_path}/out/{export}/{stage}").version for stage in stages]
+        stages = ("", "/quality", "/star", "/analyses")
+        return [Store(spark, f"{tmp_path}/out/{export}{stage}").version for stage in stages]
 
     assert versions("good") == [1, 2, 2, 2]
     assert versions("blank") == [1, 2, 0, 0]
     assert versions("broken") == [0, 0, 0, 0]
     assert len(Store(spark, f"{tmp_path}/out/good/analyses").names) == 10
+    assert Store(spark, f"{tmp_path}/out/good").superseded_folders() == []

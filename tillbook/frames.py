@@ -1,4 +1,4 @@
-"""Building blocks that several operators share, each safe for tables of any size."""
+"""Small helpers for building and combining DataFrames."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,13 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.functions.rules import any_of
-
-MAX_BROADCAST_BYTES = 32 * 2**20
-
-_NO_PARTITION_LIMIT = 2**31 - 1
-_MAX_ID_RANGES = 16
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -66,44 +59,3 @@ def grand_total(frame: DataFrame, total: Column) -> Column:
     This is a scalar subquery; a window without partitions would move every row to one task.
     """
     return frame.agg(total).scalar()
-
-
-def splittable(frame: DataFrame) -> DataFrame:
-    """Let Spark split the hot keys of the join next to ``frame``.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
-    nothing later relies on the join's partitioning. Grouping by the join key just before or after
-    the join rules that out. This keeps the partitions as they are but hides how they were formed.
-    """
-    return frame.coalesce(_NO_PARTITION_LIMIT)
-
-
-def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
-    """The lookup side of a join: broadcast if it was measured to be small, or else shuffled."""
-    return F.broadcast(frame) if measured_bytes <= MAX_BROADCAST_BYTES else splittable(frame)
-
-
-def id_ranges(frame: DataFrame, column: str) -> list[tuple[int, int]]:
-    """A few ranges that together hold all ids in ``column`` and leave out the widest gaps."""
-    # Cells on a logarithmic scale: fewer than 3,000 of them cover all 64-bit values.
-    value = F.col(column).cast("double")
-    cell = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 32)
-    bounds = frame.groupBy(cell).agg(F.min(column).alias("low"), F.max(column).alias("high"))
-    cells = sorted((row.low, row.high) for row in bounds.collect())
-    if not cells:
-        return []
-    gaps = [(below[1], above[0]) for below, above in zip(cells, cells[1:])]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_ID_RANGES - 1])
-    lows = [cells[0][0], *(end for _, end in widest)]
-    highs = [*(start for start, _ in widest), cells[-1][1]]
-    return list(zip(lows, highs))
-
-
-def near_ids(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The part of a large stored table that can hold the ids of a much smaller batch.
-
-    The batch's id ranges are pushed into the scan. Ids follow arrival, so a join with the result
-    skips most of the table instead of reading all of it for every batch.
-    """
-    ranges = [F.col(column).between(low, high) for low, high in id_ranges(batch, column)]
-    return table.where(any_of(ranges) if ranges else F.lit(False))

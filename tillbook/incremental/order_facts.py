@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.frames import near_ids
 from tillbook.functions.arithmetic import money
 from tillbook.incremental.merge import apply_once, batch_number_of, merge_action, merge_into, summed
+from tillbook.joins import near_ids
 from tillbook.operators.star import order_fact_columns, refunds_per, with_session_columns
 from tillbook.sources.store import Change, Store
 

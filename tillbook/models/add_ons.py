@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.frames import grand_total, splittable, union_all
+from tillbook.frames import grand_total, union_all
 from tillbook.functions.arithmetic import or_zero, ratio
+from tillbook.joins import splittable
 from tillbook.operators.baskets import of_known_products, pair_counts
 from tillbook.sources.scratch import checkpoint
 

@@ -8,8 +8,9 @@ items an order has, it therefore yields no more pairs than the result has rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.frames import grand_total, splittable
+from tillbook.frames import grand_total
 from tillbook.functions.arithmetic import ratio
+from tillbook.joins import splittable
 from tillbook.operators.graph import connected_components
 from tillbook.operators.totals import with_product_name
 

@@ -9,10 +9,11 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.frames import literal_rows, splittable, union_all
+from tillbook.frames import literal_rows, union_all
 from tillbook.functions.arithmetic import or_zero
 from tillbook.functions.parsing import is_missing, parse_field, parse_id
 from tillbook.functions.rules import is_out_of_range, is_too_long
+from tillbook.joins import splittable
 from tillbook.schema import EXPORT, TABLES, TABLES_BY_NAME, Field, Kind, Table
 from tillbook.sources.tables import Tables
 
@@ -136,15 +137,19 @@ def count_bad_rows(typed: Tables) -> DataFrame:
         return typed[parent].select(EXPORT, parent.key).distinct()
 
     def verdicts(table: Table) -> DataFrame:
+        parents = [field.name for field in table.foreign_keys]
         # All copies of a repeated key are bad anyway, so only a single row's parents matter.
-        per_key = typed[table].groupBy(EXPORT, table.key).agg(
-            F.count("*").alias("rows"),
-            F.bool_and("is_valid").alias("is_valid"),
-            *[F.min(field.name).alias(field.name) for field in table.foreign_keys],
-        )
-        is_bad = (F.col("rows") > 1) | ~F.col("is_valid") | F.col("is_orphan")
-        return with_orphan_flag(per_key, table, keys_of).select(
-            EXPORT, F.lit(table.name).alias("table_name"), "rows", is_bad.alias("is_bad")
+        is_sound = (F.count("*") == 1) & F.bool_and("is_valid")
+        counts = [F.count("*").alias("rows"), is_sound.cast("long").alias("sound_rows")]
+        groups = typed[table].groupBy(EXPORT, table.key)
+        groups = groups.agg(*counts, *[F.min(name).alias(name) for name in parents])
+        if len(parents) == 1:
+            # The children of one parent share its fate, so they are looked up as one.
+            sums = [F.sum(name).alias(name) for name in ("rows", "sound_rows")]
+            groups = groups.groupBy(EXPORT, *parents).agg(*sums)
+        good_rows = F.when(F.col("is_orphan"), 0).otherwise(F.col("sound_rows"))
+        return with_orphan_flag(groups, table, keys_of).select(
+            EXPORT, F.lit(table.name).alias("table_name"), "rows", good_rows.alias("good_rows")
         )
 
     return (
@@ -152,6 +157,6 @@ def count_bad_rows(typed: Tables) -> DataFrame:
         .groupBy(EXPORT, "table_name")
         .agg(
             F.sum("rows").alias("staged_rows"),
-            F.sum(F.when(F.col("is_bad"), F.col("rows")).otherwise(0)).alias("bad_rows"),
+            (F.sum("rows") - F.sum("good_rows")).alias("bad_rows"),
         )
     )

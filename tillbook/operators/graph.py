@@ -10,7 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.frames import literal_rows, splittable
+from tillbook.frames import literal_rows
+from tillbook.joins import splittable
 from tillbook.sources.scratch import checkpoint
 
 

@@ -12,9 +12,10 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.frames import broadcast_if_small, literal_rows, splittable, union_all
+from tillbook.frames import literal_rows, union_all
 from tillbook.functions.arithmetic import or_zero, ratio
 from tillbook.functions.rules import holds
+from tillbook.joins import broadcast_if_small, salted_join
 from tillbook.operators.star import orders_per_session
 from tillbook.sources.scratch import checkpoint, materialize
 
@@ -109,30 +110,34 @@ def checkout_funnel(
     )
 
 
+def _moves(rows: DataFrame, leaves_by: str, enters_by: str, within: Sequence[str]) -> DataFrame:
+    """From each row to the next of its group by ``position``; the last has a null ``next_url``."""
+    next_url = F.lead(enters_by).over(Window.partitionBy(*within).orderBy("position"))
+    return rows.select(SESSION, leaves_by, next_url).toDF(SESSION, "pageview_url", "next_url")
+
+
 def page_moves(pageviews: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """How often visitors went from ``pageview_url`` to ``next_url``, over existing sessions.
 
     A null ``next_url`` is the end of a session; ``purchases`` counts the ends of those sessions
     that have an order. The summary of a block is its first and its last URL.
     """
-    rows = splittable(pageviews.join(sessions, SESSION, "left_semi"))
+    rows = salted_join(pageviews, sessions.select(SESSION), SESSION, "left_semi")
     rows = rows.select(SESSION, F.col(VIEW).alias("position"), "pageview_url")
     first_url = last_url = "pageview_url"
-
-    def onward_moves(rows: DataFrame, *within: str) -> DataFrame:
-        next_url = F.lead(first_url).over(Window.partitionBy(*within).orderBy("position"))
-        return rows.select(SESSION, last_url, next_url).toDF(SESSION, "pageview_url", "next_url")
+    in_block = [SESSION, "block"]
 
     moves = []
     for block in _block_levels(pageviews):
         # One shuffle serves both the moves inside the blocks and their summaries.
-        blocks = rows.withColumn("block", block).repartition(SESSION, "block")
-        moves.append(onward_moves(blocks, SESSION, "block").where(F.isnotnull("next_url")))
+        blocks = rows.withColumn("block", block).repartition(*in_block)
+        moves.append(_moves(blocks, last_url, first_url, in_block).where(F.isnotnull("next_url")))
         ends = F.min_by(first_url, "position"), F.max_by(last_url, "position")
         first_url, last_url = "first_url", "last_url"
-        rows = blocks.groupBy(SESSION, "block").agg(*ends)
-        rows = rows.toDF(SESSION, "position", first_url, last_url)
-    moves.append(onward_moves(rows, SESSION).join(orders_per_session(orders), SESSION, "left"))
+        rows = blocks.groupBy(*in_block).agg(*ends).toDF(SESSION, "position", first_url, last_url)
+    between_blocks = _moves(rows, last_url, first_url, [SESSION])
+    moves.append(between_blocks.join(orders_per_session(orders), SESSION, "left"))
+
     is_purchase = F.isnull("next_url") & F.isnotnull("order_count")
     return (
         union_all(moves)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.frames import grand_total, splittable
+from tillbook.frames import grand_total
 from tillbook.functions import labels, measures
 from tillbook.functions.arithmetic import money, percent, ratio
 from tillbook.functions.dates import period_start
+from tillbook.joins import splittable
 from tillbook.operators.ranking import with_rank
 from tillbook.operators.totals import item_totals, per_product_name, sums_of, with_product_name
 from tillbook.sources.scratch import checkpoint

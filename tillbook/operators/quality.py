@@ -4,7 +4,7 @@ A check counts the very rows that its listing returns, so a failed check can alw
 Equal times pass, and a row with several faults counts once per check.
 """
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from tillbook.functions.arithmetic import money, or_zero
 from tillbook.functions.dates import seconds_between
 from tillbook.functions.parsing import is_null_token
 from tillbook.functions.rules import any_of, holds, is_blank, is_out_of_range
+from tillbook.joins import salted_join
 from tillbook.operators.star import refunds_per
 from tillbook.schema import Kind, Table
 from tillbook.sources.tables import Tables
@@ -78,10 +79,11 @@ def item_issues(
 
 def pageview_link_issues(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """Pageviews that have no session or are dated before it, and by how many seconds."""
-    viewed_at, started_at = F.col("created_at"), F.col("session_created_at")
-    is_orphan = F.isnull("session_key")
+    starts = sessions.select("website_session_id", F.col("created_at").alias("started_at"))
+    viewed_at, started_at = F.col("created_at"), F.col("started_at")
+    is_orphan = started_at.isNull()
     return (
-        _with_parent(pageviews, "website_session_id", sessions, "session")
+        salted_join(pageviews, starts, "website_session_id", "left")
         .where(is_orphan | (viewed_at < started_at))
         .select(
             "website_pageview_id",
@@ -167,33 +169,31 @@ def value_issues(tables: Tables) -> DataFrame:
     )
 
 
-def _findings(tables: Tables) -> Iterator[tuple[DataFrame, Mapping[Check, str]]]:
-    """Each listing with the checks that it answers and the rows that count for them."""
-    yield (
-        order_link_issues(tables.orders, tables.sessions, tables.products),
+# Each listing, with the checks that it answers and the rows that count for them.
+_FINDINGS: list[tuple[Callable[[Tables], DataFrame], dict[Check, str]]] = [
+    (
+        lambda t: order_link_issues(t.orders, t.sessions, t.products),
         {
             Check.ORDER_LINKS: "missing_session OR missing_product OR user_mismatch",
             Check.ORDER_BEFORE_SESSION: "before_session",
         },
-    )
-    yield (
-        item_issues(tables.items, tables.orders, tables.products, tables.refunds),
+    ),
+    (
+        lambda t: item_issues(t.items, t.orders, t.products, t.refunds),
         {Check.ITEM_LINKS: "missing_order OR missing_product", Check.OVER_REFUND: "over_refunded"},
-    )
-    yield pageview_link_issues(tables.pageviews, tables.sessions), {Check.PAGEVIEW_LINKS: "true"}
-    yield (
-        refund_link_issues(tables.refunds, tables.items, tables.orders),
-        {Check.REFUND_LINKS: "true"},
-    )
-    yield order_rollup_mismatches(tables.orders, tables.items), {Check.ORDER_ROLLUP: "true"}
-    yield (
-        value_issues(tables),
+    ),
+    (lambda t: pageview_link_issues(t.pageviews, t.sessions), {Check.PAGEVIEW_LINKS: "true"}),
+    (lambda t: refund_link_issues(t.refunds, t.items, t.orders), {Check.REFUND_LINKS: "true"}),
+    (lambda t: order_rollup_mismatches(t.orders, t.items), {Check.ORDER_ROLLUP: "true"}),
+    (
+        value_issues,
         {
             Check.NEGATIVE_AMOUNTS: "issue = 'bad_amount'",
             Check.NULL_TOKENS: "issue = 'null_token'",
             Check.BLANK_TEXT: "issue = 'blank_text'",
         },
-    )
+    ),
+]
 
 
 def quality_report(tables: Tables, checks: Collection[Check] = tuple(Check)) -> DataFrame:
@@ -202,10 +202,10 @@ def quality_report(tables: Tables, checks: Collection[Check] = tuple(Check)) ->
     Checks that share a listing are counted in one pass over it.
     """
     counts = []
-    for listing, conditions in _findings(tables):
+    for listing, conditions in _FINDINGS:
         wanted = [check for check in conditions if check in checks]
         if wanted:
-            counted = listing.agg(
+            counted = listing(tables).agg(
                 *[F.count_if(F.expr(conditions[check])).alias(check.name) for check in wanted]
             )
             rows = [(check.value, F.col(check.name)) for check in wanted]

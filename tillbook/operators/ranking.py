@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.frames import splittable
+from tillbook.joins import splittable
 
 # A band holds at most 100,000 different amounts in cents. Filling n bands takes about 250 * n * n
 # dollars, so even trillions in sales leave the list of bands short.

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.frames import grand_total, splittable
+from tillbook.frames import grand_total
 from tillbook.functions import measures
 from tillbook.functions.arithmetic import money, ratio
 from tillbook.functions.dates import REPORT_GRAINS, month_start, period_start, year_month
+from tillbook.joins import splittable
 from tillbook.operators.totals import (
     item_totals,
     per_period,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.frames import union_all
 from tillbook.functions.arithmetic import or_zero
 from tillbook.functions.dates import day_of, every_day
+from tillbook.joins import salted_join
 
 # HyperLogLog with 2**14 registers: a standard error below 1%, and nearly exact for small sets.
 _REGISTER_BITS = 14
@@ -29,7 +30,7 @@ def page_reach(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each URL's exact views with its estimated distinct sessions and users."""
     users = sessions.select("website_session_id", "user_id")
     return (
-        pageviews.join(users, "website_session_id", "left")
+        salted_join(pageviews, users, "website_session_id", "left")
         .groupBy("pageview_url")
         .agg(
             F.count("*").alias("pageviews"),

@@ -21,10 +21,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.frames import side_by_side, splittable, union_all
+from tillbook.frames import side_by_side, union_all
 from tillbook.functions.dates import ALL_GRAINS, calendar_attributes, every_day, year_month
 from tillbook.functions.labels import item_labels, session_labels
 from tillbook.functions.measures import key_measures
+from tillbook.joins import splittable
 from tillbook.operators import totals
 from tillbook.operators.star import DATE_KEYS, Star
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.frames import grand_total, splittable
+from tillbook.frames import grand_total
 from tillbook.functions import labels, measures
 from tillbook.functions.arithmetic import percent, ratio
 from tillbook.functions.dates import REPORT_GRAINS, period_start
+from tillbook.joins import splittable
 from tillbook.operators.totals import add_up, per_period, session_totals, sums_of
 from tillbook.sources.scratch import checkpoint
 

@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.frames import splittable, union_all
+from tillbook.frames import union_all
+from tillbook.joins import splittable
 from tillbook.operators.constraints import with_orphan_flag
 from tillbook.schema import EXPORT, Table
 

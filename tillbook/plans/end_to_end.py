@@ -1,8 +1,8 @@
 """From CSV files to business results: load, quality gate, star schema, analyses.
 
-Each stage publishes into its own folder of the export's target::
+Each stage publishes on its own, within the export's target::
 
-    <target>/tables     the six typed tables
+    <target>            the six typed tables
     <target>/quality    the quality report and the reconciliation totals
     <target>/star       the dimensions and facts
     <target>/analyses   the ten standard analyses
@@ -10,7 +10,6 @@ Each stage publishes into its own folder of the export's target::
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -44,7 +43,7 @@ _OUTCOME_COLUMNS = (
 
 
 def _certify_and_publish(spark: SparkSession, export: Export) -> _Outcome:
-    tables = open_tables(spark, f"{export.target}/tables")
+    tables = open_tables(spark, export.target)
     try:
         quality = run_quality_gate(spark, tables, f"{export.target}/quality")
     except QualityGateError as error:
@@ -63,7 +62,7 @@ def run_exports(spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
     The outcome is ``load_failed``, ``gate_failed`` or ``published``. A failed gate keeps the loaded
     tables and its report. A rerun skips finished loads and redoes the later stages.
     """
-    load = Load(spark, [replace(e, target=f"{e.target}/tables") for e in exports]).run()
+    load = Load(spark, exports).run()
 
     def finish(export: Export) -> _Outcome:
         if load.status[export.name] is Status.FAILED:

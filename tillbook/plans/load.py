@@ -56,7 +56,7 @@ class Load:
             self.publish()
         finally:
             if self._staging:
-                self._staging.remove()
+                self._staging.close()
         return self
 
     def stage(self) -> None:

@@ -5,6 +5,7 @@ A target receives the six typed tables, which keep every key and column rule, an
 """
 
 from collections.abc import Iterator, Mapping
+from contextlib import closing
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tillbook.operators.triage import REJECTIONS, compare_copies, rejected_rows,
 from tillbook.plans.staging import Staging, is_already_loaded
 from tillbook.schema import EXPORT, TABLES, TABLES_BY_NAME, Table
 from tillbook.session import concurrently
+from tillbook.sources.scratch import materialize, work_folder
 from tillbook.sources.tables import Tables
 
 OUTCOMES = (*REJECTIONS, "loaded")
@@ -43,27 +45,27 @@ def _generations() -> Iterator[list[Table]]:
 class _Triage:
     """The staged rows of each table and, once it was judged, the ids of those that are rejected."""
 
-    def __init__(self, raw: Tables, staging: Staging):
+    def __init__(self, raw: Tables, folder: str):
         self._raw = raw
-        self._staging = staging
+        self._folder = folder
         self._rows: dict[Table, DataFrame] = {}
         self._copies: dict[Table, DataFrame] = {}
         self._rejected: dict[Table, DataFrame] = {}
 
     def stage(self, table: Table) -> None:
         """Write the rows down with ids, which then stay the same whichever task is retried."""
-        raw = self._staging.numbered(self._raw[table])
+        raw = self._raw[table]
         delivered = F.struct(*raw.drop(EXPORT).columns)
         rows = raw.withColumns({"delivered": delivered, "row_id": F.monotonically_increasing_id()})
-        rows = self._rows[table] = self._staging.write(f"rows/{table.name}", convert(rows, table))
+        rows = self._rows[table] = self._keep(table, "rows", convert(rows, table))
         # Once written, these usually tiny tables have a known size and can be broadcast.
-        repeated = self._staging.write(f"repeated/{table.name}", repeated_keys(rows, table))
+        repeated = self._keep(table, "repeated", repeated_keys(rows, table))
         copies = compare_copies(rows, table, repeated)
-        self._copies[table] = self._staging.write(f"copies/{table.name}", copies)
+        self._copies[table] = self._keep(table, "copies", copies)
 
     def judge(self, table: Table) -> None:
         rejected = rejected_rows(self._rows[table], table, self._copies[table], self.loaded)
-        self._rejected[table] = self._staging.write(f"rejected/{table.name}", rejected)
+        self._rejected[table] = self._keep(table, "rejected", rejected)
 
     def loaded(self, table: Table) -> DataFrame:
         accepted = self._rows[table].join(self._rejected[table], "row_id", "left_anti")
@@ -81,6 +83,9 @@ class _Triage:
             F.coalesce("outcome", F.lit("loaded")).alias("outcome"),
         )
 
+    def _keep(self, table: Table, step: str, rows: DataFrame) -> DataFrame:
+        return materialize(rows, f"{self._folder}/{table.name}/{step}")
+
 
 def _report_rows(triage: _Triage, exports: list[str]) -> Iterator[tuple]:
     outcomes = union_all(map(triage.outcomes, TABLES))
@@ -100,9 +105,8 @@ def load_with_quarantine(spark: SparkSession, raw: Tables, targets: Mapping[str,
     targets = {name: path for name, path in targets.items() if not is_already_loaded(spark, path)}
     if not targets:
         return small_frame(spark, [], _REPORT_COLUMNS)
-    staging = Staging(spark, targets)
-    try:
-        triage = _Triage(raw, staging)
+    with closing(Staging(spark, targets)) as staging, work_folder(spark, "triage") as scratch:
+        triage = _Triage(Tables(lambda table: staging.numbered(raw[table])), scratch.path)
         concurrently(spark, triage.stage, TABLES)
         for generation in _generations():
             concurrently(spark, triage.judge, generation)
@@ -114,6 +118,4 @@ def load_with_quarantine(spark: SparkSession, raw: Tables, targets: Mapping[str,
 
         schemas = {name: rows.drop(EXPORT).schema for name, rows in results.items()}
         concurrently(spark, lambda export: staging.publish(export, schemas), targets)
-        return report
-    finally:
-        staging.remove()
+    return report

@@ -64,5 +64,6 @@ class Staging:
             for name, schema in tables.items():
                 change.adopt(name, schema, self._folder, f"{name}/{share}")
 
-    def remove(self) -> None:
+    def close(self) -> None:
+        """Remove the folder, with whatever was not published."""
         self._folder.remove()

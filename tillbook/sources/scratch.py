@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.files import FileSystem, literal_path
+from tillbook.sources.files import FileSystem, WorkFolder, literal_path
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -25,10 +25,15 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def work_folder(spark: SparkSession, purpose: str) -> WorkFolder:
+    """A new, empty shared folder that is removed at the end of a ``with`` block."""
+    root = scratch_root(spark)
+    return FileSystem(spark, root).work_folder(root, purpose)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty shared folder that is removed when the application ends."""
-    root = scratch_root(spark)
-    folder = FileSystem(spark, root).work_folder(root, purpose)
+    folder = work_folder(spark, purpose)
     folder.remove_on_exit()
     return folder.path
 

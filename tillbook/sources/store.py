@@ -13,6 +13,7 @@ A store has one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tillbook.frames import near_ids, union_all
+from tillbook.frames import union_all
+from tillbook.joins import near_ids
 from tillbook.session import concurrently
 from tillbook.sources.files import FileSystem, WorkFolder, literal_path
 
@@ -28,6 +30,8 @@ from tillbook.sources.files import FileSystem, WorkFolder, literal_path
 # and the number of times a row is rewritten, logarithmic in the size of the table.
 PARTS_PER_FOLD = 8
 
+_VERSION_FOLDER = re.compile(r"v[0-9]+-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class _Entry:
@@ -81,7 +85,8 @@ class Store:
         """Folders that this version does not use, for a retention job to remove when idle."""
         used = {part.split("/")[0] for entry in self._entries.values() for part in entry.parts}
         folders = self._files.subfolders(self.root) if self._files.exists(self.root) else []
-        return [f"{self.root}/{folder}" for folder in folders if folder not in used]
+        versions = filter(_VERSION_FOLDER.fullmatch, folders)
+        return [f"{self.root}/{folder}" for folder in versions if folder not in used]
 
     def _entry(self, name: str) -> _Entry:
         if name not in self._entries:

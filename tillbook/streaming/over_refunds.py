@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.frames import near_ids
 from tillbook.functions.arithmetic import money
 from tillbook.incremental.merge import merge_into, stored, summed
+from tillbook.joins import near_ids
 from tillbook.operators.star import refunds_per
 from tillbook.sources.store import Change, Store
 from tillbook.streaming.runner import start_merging
