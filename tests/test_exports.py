@@ -18,9 +18,9 @@ def read_products(spark, folder, lines, line_end="\r\n"):
 
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
 def test_text_arrives_unchanged_with_either_line_end(spark, tmp_path, line_end):
-    lines = f'1,{TIME},"Top, ""big"""\n2,{TIME}, back\\slash \n#3,{TIME},こま\n'
+    lines = f'1,{TIME},"Top,\0""big"""\n2,{TIME}, back\\slash \n#3,{TIME},こま\n'
     raw = read_products(spark, tmp_path, lines, line_end)
-    expected = [("1", 'Top, "big"'), ("2", " back\\slash "), ("#3", "こま")]
+    expected = [("1", 'Top,\0"big"'), ("2", " back\\slash "), ("#3", "こま")]
     assert_rows(raw.select("product_id", "product_name"), expected)
 
 

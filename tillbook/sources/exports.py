@@ -67,6 +67,8 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = F
         spark.read.schema(table.text_schema(RAGGED_RECORD))
         # A parser that skips unused columns would not notice a wrong field count.
         .option("columnPruning", False)
+        # This defaults to the NUL character, which would then vanish from quoted fields.
+        .option("charToEscapeQuoteEscaping", '"')
         .option("columnNameOfCorruptRecord", RAGGED_RECORD)
         .csv(literal_path(path), header=True, escape='"', multiLine=line_breaks, mode="PERMISSIVE")
     )
