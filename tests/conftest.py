@@ -75,12 +75,6 @@ def sound_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return shops.write_shop(tmp_path_factory.mktemp("sound"), shops.sound_shop(), {})
 
 
-@pytest.fixture(params=["typical", "odd", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Runs a test on realistic tables, on tables full of odd rows, and on empty ones."""
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 @pytest.fixture(scope="session")
 def sound_tables(spark: SparkSession) -> Tables:
     return shops.tables_of(spark, shops.sound_shop())

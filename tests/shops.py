@@ -160,7 +160,7 @@ def write_export(folder: Path, files: Mapping[Table, str], line_end: str = "\r\n
     return str(folder)
 
 
-_NAMES = ["Kite", "kite", "Kite ", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "", " ", 'A, "b"', "Yo"]
+_NAMES = ["Kite", "kite", "Kite ", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "", " ", '"A", b', "Y"]
 _TAGS = [None, None, "zentaseek", "zentaseek", "No UTM", "NULL", "null ", " NULL", "\\N", "", "é"]
 _DEVICES = ["desktop", "desktop", "mobile", "mobile", "Mobile", "", "  ", "\t"]
 _URLS = ["/product/1", "/basket", "/delivery", "/payment", "/confirmation"]

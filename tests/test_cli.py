@@ -24,6 +24,21 @@ def test_a_query_is_written_in_full(spark, sound_dir, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/pairs")) == [("Alpha", "Beta", 2)]
 
 
+def test_a_query_takes_its_arguments_from_the_command_line(sound_dir, capsys):
+    days = ["first_day=2024-03-01", "last_day=2024-03-31"]
+    assert main(["query", "slice_by_date", sound_dir, "--set", *days]) == 0
+    assert "80.00" in capsys.readouterr().out
+    assert main(["query", "order_seasonality", sound_dir, "--set", "years=[2023]"]) == 0
+    assert "80.00" not in capsys.readouterr().out
+
+
+def test_a_model_is_trained_once_and_scores_later(spark, sound_dir, tmp_path):
+    arguments = ["refund-risk", sound_dir, f"{tmp_path}/model", "2024-03-01"]
+    assert main(["train", *arguments]) == 0
+    assert main(["score", *arguments, "--output", f"{tmp_path}/scores"]) == 0
+    assert sorted(row[0] for row in rows_of(spark.read.parquet(f"{tmp_path}/scores"))) == [6, 7]
+
+
 def test_measures_and_sql_are_shown(sound_dir, capsys):
     assert main(["measures", sound_dir, "--by", "calendar_year", "--user", "user_id = 10"]) == 0
     assert "125.00" in capsys.readouterr().out
@@ -46,6 +61,8 @@ def test_a_faulty_export_fails_to_load_is_diagnosed_and_can_be_salvaged(spark, t
     assert "someday" in findings and "6,cut off" in findings
     assert main(["salvage", source, target]) == 0
     assert Store(spark, target).read("quarantined_products").count() == 2
+    assert main(["show", target, "quarantined_products"]) == 0
+    assert "someday" in capsys.readouterr().out
 
 
 def test_batches_are_merged_from_folders(spark, sound_dir, tmp_path):

@@ -31,6 +31,12 @@ def views(request):
     ]
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffled":
+        monkeypatch.setattr("tillbook.joins.MAX_BROADCAST_BYTES", 0)
+
+
 def paths(views):
     by_session = defaultdict(list)
     for _, _, session, url in sorted(views):
@@ -38,7 +44,7 @@ def paths(views):
     return by_session
 
 
-def test_furthest_steps(spark, views):
+def test_furthest_steps(spark, views, either_join):
     steps = ["a", "b", "b", "c", "a"]
 
     def walk(path):
@@ -64,9 +70,7 @@ def test_page_moves(spark, sound_tables, views):
     )
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
-def test_the_horizon_includes_the_buying_move(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("tillbook.joins.MAX_BROADCAST_BYTES", broadcast_limit)
+def test_the_horizon_includes_the_buying_move(spark, either_join):
     corridor = [(f"{n}", f"{n - 1}", 1, 0) for n in range(2, 9)] + [("1", None, 4, 1)]
     loop = [("loop", "loop", 1, 0), ("loop", None, 1, 1)]
     columns = "pageview_url string, next_url string, moves long, purchases long"

@@ -119,6 +119,15 @@ def test_rows_in_any_one_table_skip_the_load(spark, export, tmp_path):
     assert rows_of(report.select("table_name", "status")) == [(REFUNDS.name, "skipped")]
 
 
+def test_an_unreadable_file_fails_only_its_own_export(spark, export, tmp_path):
+    others = {table: text for table, text in shops.SOUND_CSV.items() if table is not ORDERS}
+    broken = Export("broken", shops.write_export(tmp_path / "broken", others), f"{tmp_path}/other")
+    (tmp_path / "broken" / ORDERS.file_name).mkdir()
+    (tmp_path / "broken" / ORDERS.file_name / "part-1.csv.gz").write_text("not compressed at all")
+    load = Load(spark, [broken, export]).run()
+    assert load.status == {"broken": Status.FAILED, "shop": Status.LOADED}
+
+
 def test_exports_cannot_share_a_target(spark):
     with pytest.raises(ValueError, match="target of its own"):
         Load(spark, [Export("a", "in/a", "out"), Export("b", "in/b", "out")])

@@ -11,11 +11,10 @@ from pyspark.ml import PipelineModel
 
 from tests import shops
 from tests.comparison import assert_rows, rows_of, sql_rows
-from tillbook import open_star, open_tables
+from tillbook import open_tables
 from tillbook.frames import small_frame
-from tillbook.models.conversion import score_sessions
+from tillbook.models import conversion_propensity, refund_risk
 from tillbook.models.demand import forecast_demand
-from tillbook.models.refund_risk import score_items, sold_items
 from tillbook.queries import predictions
 from tillbook.schema import ITEMS, ORDERS, PRODUCTS, REFUNDS
 
@@ -35,7 +34,7 @@ def assert_scores_these_rows(result, expected):
 
 def assert_same_scores(first, second):
     scores = {row[0]: row[-1] for row in first}
-    assert scores and scores == pytest.approx({row[0]: row[-1] for row in second}, abs=1e-4)
+    assert scores and scores == pytest.approx({row[0]: row[-1] for row in second}, abs=1e-12)
 
 
 def test_conversion_propensity_beats_the_device_alone(spark, large_dir):
@@ -57,8 +56,8 @@ def test_conversion_scores_ignore_later_orders_and_come_from_the_kept_model(
     shop[ORDERS] = [row for row in shop[ORDERS] if row[1] < CUT_OFF]
     blind_dir, model_path = shops.write_shop(tmp_path / "blind", shop, {}), f"{tmp_path}/model"
     predictions.conversion_propensity(spark, blind_dir, model_path=model_path)
-    later = open_star(spark, blind_dir).fact_sessions.where("session_date >= '2024-10-01'")
-    assert_same_scores(result, rows_of(score_sessions(later, PipelineModel.load(model_path))))
+    tables, model = open_tables(spark, blind_dir), PipelineModel.load(model_path)
+    assert_same_scores(result, rows_of(conversion_propensity.score(tables, model, CUT_OFF.date())))
 
 
 def test_refund_risk_separates_items(spark, large_dir):
@@ -77,10 +76,8 @@ def test_refund_scores_ignore_later_refunds_and_come_from_the_kept_model(spark,
     shop[REFUNDS] = [row for row in shop[REFUNDS] if row[2] not in scored]
     blind_dir, model_path = shops.write_shop(tmp_path / "blind", shop, {}), f"{tmp_path}/model"
     predictions.refund_risk(spark, blind_dir, model_path=model_path)
-    tables = open_tables(spark, blind_dir)
-    later = sold_items(tables.items, tables.orders).where("order_date >= '2024-10-01'")
-    rescored = score_items(later, PipelineModel.load(model_path)).select("order_item_id", "score")
-    assert_same_scores(result, rows_of(rescored))
+    tables, model = open_tables(spark, blind_dir), PipelineModel.load(model_path)
+    assert_same_scores(result, rows_of(refund_risk.score(tables, model, CUT_OFF.date())))
 
 
 def test_a_shop_without_history_still_gets_scores(spark, sound_dir):

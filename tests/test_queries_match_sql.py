@@ -1,5 +1,7 @@
 """Every query that has a DuckDB statement returns exactly the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -8,7 +10,25 @@ from tillbook.queries.catalog import all_queries, sql_of
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected comparisons side by side, as each alone leaves most cores idle."""
+
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), sql_of(QUERIES[name]), folder)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        running = {}
+        for item in selected:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            folder = request.getfixturevalue(f"{tables}_dir")
+            running[name, tables] = pool.submit(compare, name, folder)
+        yield running
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["typical", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -1,14 +1,19 @@
 """The command line: ``python -m tillbook <command>``, or ``spark-submit tillbook/__main__.py``."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schema
 from tillbook.incremental.order_facts import merge_order_batch
 from tillbook.incremental.session_facts import merge_session_batch
+from tillbook.models import conversion_propensity, refund_risk
 from tillbook.operators import constraints, conversion
 from tillbook.operators.slicing import evaluate, slice_star
 from tillbook.plans import star_schema
@@ -21,6 +26,7 @@ from tillbook.queries.catalog import all_queries
 from tillbook.session import build_session
 from tillbook.sources.exports import find_exports, read_exports
 from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.store import Store
 from tillbook.sources.tables import open_tables
 from tillbook.streaming import jobs
 
@@ -104,7 +110,16 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries."""
-    _deliver(all_queries()[args.name](spark, args.data), args)
+    _deliver(all_queries()[args.name](spark, args.data, **dict(args.set)), args)
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Read a published table, or list the tables in a target."""
+    store = Store(spark, args.target)
+    if args.table:
+        _deliver(store.read(args.table), args)
+    else:
+        print(*store.names, sep="\n")
 
 
 def _measures(spark: SparkSession, args: Namespace) -> None:
@@ -137,18 +152,52 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     jobs.start(spark, args.job, args.inbox, args.target, args.data, args.every).awaitTermination()
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model on the history before a day and save it."""
+    tables = open_tables(spark, args.data)
+    _MODELS[args.model].fit(tables, before=args.day).save(args.model_path)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score the sessions or items from a day on with a saved model."""
+    tables, model = open_tables(spark, args.data), PipelineModel.load(args.model_path)
+    _deliver(_MODELS[args.model].score(tables, model, since=args.day), args)
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is a date, JSON or else plain text."""
+    name, value = text.split("=", 1)
+    for parse in (json.loads, date.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
+
+
+_MODELS = {"conversion": conversion_propensity, "refund-risk": refund_risk}
+
 _DATA_HELP = "folder with the six tables: a load's target or <table>.parquet files"
 
 _ARGUMENTS = {
     "source": {"help": "folder with an export's six CSV files, or with one subfolder per export"},
     "data": {"help": _DATA_HELP},
-    "target": {"help": "folder to publish into"},
+    "target": {"help": "folder that the job publishes into"},
     "batch": {"help": "folder with the batch's rows as <table>.parquet files"},
     "number": {"type": int, "help": "the batch's number; 0 is the initial build"},
     "inbox": {"help": "folder with one subfolder of arriving Parquet files per table"},
     "statement": {"help": "a SELECT statement"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "see the queries command"},
     "job": {"choices": jobs.NAMES},
+    "table": {"nargs": "?", "help": "the table to read"},
+    "model": {"choices": _MODELS},
+    "model_path": {"help": "folder of the saved model"},
+    "day": {"type": date.fromisoformat, "help": "a date such as 2024-10-01"},
+    "--set": {
+        "type": _setting,
+        "nargs": "+",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "keyword arguments of the query, such as count=20 or first_day=2024-01-01",
+    },
     "--data": {"help": f"{_DATA_HELP}, for jobs that look up sessions or items"},
     "--every": {"help": "interval such as '1 minute' (default: stop when caught up)"},
     "--report": {"help": "folder to keep the report in"},
@@ -172,12 +221,15 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "publish": (_publish, f"data target --database {_RESULT}"),
     "analyse": (_analyse, f"data target {_RESULT}"),
     "dashboard": (_dashboard, f"data target {_RESULT}"),
-    "query": (_query, f"name data {_RESULT}"),
+    "query": (_query, f"name data --set {_RESULT}"),
+    "show": (_show, f"target table {_RESULT}"),
     "measures": (_measures, f"data --by --date --product --user --marketing {_RESULT}"),
     "sql": (_sql, f"data statement {_RESULT}"),
     "merge-orders": (_merge_orders, "batch number data target"),
     "merge-sessions": (_merge_sessions, "batch number target"),
     "stream": (_stream, "job inbox target --data --every"),
+    "train": (_train, "model data model_path day"),
+    "score": (_score, f"model data model_path day {_RESULT}"),
 }
 
 

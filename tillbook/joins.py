@@ -7,6 +7,7 @@ from tillbook.functions.rules import any_of
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_BYTES_PER_NARROW_ROW = 48
 _NO_PARTITION_LIMIT = 2**31 - 1
 _HOT_KEY_SHARE = 0.01
 _LANES = 128
@@ -37,9 +38,9 @@ def salted_join(children: DataFrame, parents: DataFrame, key: str, how: str) ->
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
 
 
-def broadcast_if_small(frame: DataFrame, measured_bytes: int) -> DataFrame:
-    """The lookup side of a join: broadcast if it was measured to be small, or else shuffled."""
-    return F.broadcast(frame) if measured_bytes <= MAX_BROADCAST_BYTES else splittable(frame)
+def fits_broadcast(rows: int, text_bytes: int = 0) -> bool:
+    """Whether a narrow table, whose rows and text were counted, may be sent to every executor."""
+    return rows * _BYTES_PER_NARROW_ROW + text_bytes <= MAX_BROADCAST_BYTES
 
 
 def id_ranges(frame: DataFrame, column: str) -> list[tuple[int, int]]:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import midnight
 from tillbook.models import event_rate
-from tillbook.operators.star import fact_sessions
+from tillbook.operators.star import Star
+from tillbook.sources.tables import Tables
 
 FEATURES = (
     "is_repeat_session",
@@ -24,18 +25,18 @@ FEATURES = (
 _HALF_LIFE_DAYS = 180
 
 
-def fit_conversion_model(
-    sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, before: date
-) -> PipelineModel:
+def fit(tables: Tables, before: date) -> PipelineModel:
     """Learn from the sessions, pageviews and orders that were created before a day.
 
     Keep the result with its ``save`` method; ``PipelineModel.load`` brings it back.
     """
-    known = F.col("created_at") < midnight(before)
-    history = fact_sessions(sessions.where(known), pageviews.where(known), orders.where(known))
+    known = Tables(lambda table: tables[table].where(F.col("created_at") < midnight(before)))
+    history = Star(known).fact_sessions
     return event_rate.fit(history, FEATURES, "is_converted", "session_date", _HALF_LIFE_DAYS)
 
 
-def score_sessions(sessions: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the chance of an order as ``score`` to sessions that have a ``landing_page`` column."""
-    return event_rate.with_score(sessions, model)
+def score(tables: Tables, model: PipelineModel, since: date) -> DataFrame:
+    """The sessions from a day on: whether each has ordered so far, and its chance as ``score``."""
+    sessions = Star(tables).fact_sessions.where(F.col("session_date") >= since)
+    scored = event_rate.with_score(sessions, model)
+    return scored.select("website_session_id", "is_converted", "score")

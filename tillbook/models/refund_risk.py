@@ -10,6 +10,7 @@ from tillbook.functions.dates import day_of
 from tillbook.functions.rules import holds
 from tillbook.models import event_rate
 from tillbook.operators.star import refunds_per
+from tillbook.sources.tables import Tables
 
 # A product without history is judged by the other features alone.
 FEATURES = ("product_id", "is_primary_item", "price_band", "is_multi_item_order")
@@ -19,35 +20,35 @@ LABEL = "is_refunded_60d"
 _HALF_LIFE_DAYS = 365
 
 
-def sold_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The items whose order exists, with the time of the sale and the model's features."""
-    sales = orders.select(
+def _examples(tables: Tables) -> DataFrame:
+    """The items whose order exists, with the model's features and the label.
+
+    The label is 1 if a refund of any amount is dated less than 60 days after the order.
+    """
+    sales = tables.orders.select(
         "order_id",
-        F.col("created_at").alias("ordered_at"),
         day_of("created_at").alias("order_date"),
+        (F.col("created_at") + F.expr("INTERVAL 60 DAYS")).alias("deadline"),
         (F.col("items_purchased") > 1).alias("is_multi_item_order"),
     )
-    price_band = F.floor(F.log2(F.greatest("price_usd", F.lit(1))))
-    return items.join(sales, "order_id").withColumn("price_band", price_band)
-
-
-def with_refund_label(sold: DataFrame, refunds: DataFrame) -> DataFrame:
-    """Add the label: 1 if a refund of any amount is dated less than 60 days after the order."""
-    in_time = F.col("first_refund_at") < F.col("ordered_at") + F.expr("INTERVAL 60 DAYS")
-    return sold.join(refunds_per(refunds, "order_item_id"), "order_item_id", "left").select(
-        *sold.columns, holds(in_time).cast("int").alias(LABEL)
+    return (
+        tables.items.join(sales, "order_id")
+        .join(refunds_per(tables.refunds, "order_item_id"), "order_item_id", "left")
+        .withColumn("price_band", F.floor(F.log2(F.greatest("price_usd", F.lit(1)))))
+        .withColumn(LABEL, holds(F.col("first_refund_at") < F.col("deadline")).cast("int"))
     )
 
 
-def fit_refund_model(labelled: DataFrame, before: date) -> PipelineModel:
+def fit(tables: Tables, before: date) -> PipelineModel:
     """Learn from the items ordered before a day, which should lie at least 60 days back.
 
     Keep the result with its ``save`` method; ``PipelineModel.load`` brings it back.
     """
-    history = labelled.where(F.col("order_date") < before)
+    history = _examples(tables).where(F.col("order_date") < before)
     return event_rate.fit(history, FEATURES, LABEL, "order_date", _HALF_LIFE_DAYS)
 
 
-def score_items(sold: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the chance of a refund within 60 days as ``score`` to :func:`sold_items`."""
-    return event_rate.with_score(sold, model)
+def score(tables: Tables, model: PipelineModel, since: date) -> DataFrame:
+    """The items ordered from a day on: each one's label so far, and its chance as ``score``."""
+    items = _examples(tables).where(F.col("order_date") >= since)
+    return event_rate.with_score(items, model).select("order_item_id", LABEL, "score")

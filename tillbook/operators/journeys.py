@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillbook.frames import literal_rows, union_all
 from tillbook.functions.arithmetic import or_zero, ratio
-from tillbook.functions.rules import holds
-from tillbook.joins import broadcast_if_small, salted_join
+from tillbook.functions.rules import any_of, holds
+from tillbook.joins import fits_broadcast, salted_join, splittable
 from tillbook.operators.star import orders_per_session
 from tillbook.sources.scratch import checkpoint, materialize
 
@@ -29,7 +29,6 @@ CHECKOUT_STEPS = ("/product/%", "/basket", "/delivery", "/payment", "/confirmati
 _MAX_BLOCK_BITS = 20
 
 _MOVES_PER_CHECKPOINT = 5
-_ROW_OVERHEAD_BYTES = 48
 
 
 def _block_levels(pageviews: DataFrame) -> list[Column]:
@@ -86,8 +85,11 @@ def furthest_steps(pageviews: DataFrame, steps: Sequence[str]) -> DataFrame:
     """Per session with a pageview: how many of ``steps`` it took in order, without skipping one."""
     sessions = materialize(_steps_from_extremes(pageviews, steps))
     unclear = sessions.where(F.isnull("furthest_step")).select(SESSION)
-    unclear = broadcast_if_small(unclear, unclear.count() * _ROW_OVERHEAD_BYTES)
-    their_views = pageviews.join(unclear, SESSION, "left_semi")
+    step_views = pageviews.where(any_of(F.col("pageview_url").like(step) for step in steps))
+    if fits_broadcast(unclear.count()):
+        their_views = step_views.join(F.broadcast(unclear), SESSION, "left_semi")
+    else:
+        their_views = salted_join(step_views, unclear, SESSION, "left_semi")
     traced = _steps_from_blocks(their_views, steps, _block_levels(pageviews))
     return sessions.where(F.isnotnull("furthest_step")).unionByName(traced)
 
@@ -156,10 +158,12 @@ def purchase_probability(moves: DataFrame, horizon: int = 20) -> DataFrame:
     if horizon < 1:
         raise ValueError("The horizon must be at least one move")
     moves = checkpoint(moves)
-    page_bytes = F.octet_length("pageview_url") + _ROW_OVERHEAD_BYTES
-    (size,) = moves.select("pageview_url").distinct().agg(or_zero(F.sum(page_bytes))).first()
-    # With a broadcast, every step then works on these partitions and needs no shuffle of its own.
-    moves = moves.repartition("pageview_url")
+    urls = moves.select("pageview_url").distinct()
+    size = urls.agg(F.count("*"), or_zero(F.sum(F.octet_length("pageview_url")))).first()
+    as_lookup = splittable
+    if fits_broadcast(*size):
+        # Few pages also mean few moves per page, so all steps can share this one shuffle.
+        as_lookup, moves = F.broadcast, moves.repartition("pageview_url")
 
     def chances(successes: Column) -> list[Column]:
         chance = ratio(F.sum(successes), F.sum("moves"))
@@ -171,6 +175,6 @@ def purchase_probability(moves: DataFrame, horizon: int = 20) -> DataFrame:
         onward = pages.select("pageview_url", "purchase_probability").toDF("next_url", "onward")
         if taken % _MOVES_PER_CHECKPOINT == 0:
             onward = checkpoint(onward)
-        steps = moves.join(broadcast_if_small(onward, size), "next_url", "left")
+        steps = moves.join(as_lookup(onward), "next_url", "left")
         pages = steps.groupBy("pageview_url").agg(*one_move_more)
     return pages

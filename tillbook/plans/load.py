@@ -5,8 +5,11 @@ Any number of exports share the same Spark jobs, but each passes or fails on its
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from enum import Enum
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,51 +46,32 @@ class Load:
     def __init__(self, spark: SparkSession, exports: Sequence[Export]):
         self._spark = spark
         self._exports = exports
-        self._staging: Staging | None = None
+        self._clean_up = ExitStack()
+        self._staged_in: dict[str, Staging] = {}
         self._counts: dict[tuple[str, str], tuple[int, int]] = {}
         self.status = {export.name: Status.PENDING for export in exports}
         if len(self.status) < len(exports) or len({e.target for e in exports}) < len(exports):
             raise ValueError("Every export needs a name and a target of its own")
 
     def run(self) -> "Load":
-        """Stage, publish and clear the staging folder away."""
-        try:
+        """Stage, publish and clear the staging folders away."""
+        with self._clean_up:
             self.stage()
             self.publish()
-        finally:
-            if self._staging:
-                self._staging.close()
         return self
 
     def stage(self) -> None:
         """Write the files as typed tables outside the targets, and validate what was written."""
         self.status = dict(zip(self.status, concurrently(self._spark, self._admit, self._exports)))
-        pending = self._with_status(Status.PENDING)
-        if not pending:
-            return
-        raw = read_exports(self._spark, {export.name: export.source for export in pending})
-        staging = self._staging = Staging(self._spark, {e.name: e.target for e in pending})
-
-        def write(table: Table) -> tuple[str, DataFrame]:
-            typed = convert(staging.numbered(raw[table]), table)
-            return table.name, staging.write(table.name, typed, EXPORT, "is_valid")
-
-        staged = Tables.of(dict(concurrently(self._spark, write, TABLES)))
-        verdicts = dict.fromkeys(staging.exports, Status.STAGED)
-        for number, table_name, staged_rows, bad_rows in count_bad_rows(staged).collect():
-            name = staging.exports[number]
-            self._counts[name, table_name] = staged_rows, bad_rows
-            if bad_rows:
-                log.error("Export %s: %d bad rows in %s", name, bad_rows, table_name)
-                verdicts[name] = Status.FAILED
-        self.status |= verdicts
+        if pending := self._with_status(Status.PENDING):
+            self._stage_readable(pending)
 
     def publish(self) -> None:
         """Make the tables of every export that passed validation visible in its target."""
         schemas = {table.name: table.schema for table in TABLES}
 
         def publish_export(export: Export) -> None:
-            self._staging.publish(export.name, schemas, "is_valid=true")
+            self._staged_in[export.name].publish(export.name, schemas, "is_valid=true")
             self.status[export.name] = Status.LOADED
 
         concurrently(self._spark, publish_export, self._with_status(Status.STAGED))
@@ -113,6 +97,39 @@ class Load:
             return Status.FAILED
         return Status.PENDING
 
+    def _stage_readable(self, exports: Sequence[Export]) -> None:
+        """An unreadable file fails the shared jobs, so the exports are halved until it is found."""
+        try:
+            self._stage_together(exports)
+        except (PySparkException, Py4JJavaError):
+            if len(exports) == 1:
+                log.exception("Export %s could not be staged", exports[0].name)
+                self.status[exports[0].name] = Status.FAILED
+                return
+            half = len(exports) // 2
+            self._stage_readable(exports[:half])
+            self._stage_readable(exports[half:])
+
+    def _stage_together(self, exports: Sequence[Export]) -> None:
+        raw = read_exports(self._spark, {export.name: export.source for export in exports})
+        staging = Staging(self._spark, {export.name: export.target for export in exports})
+        self._clean_up.callback(staging.close)
+
+        def write(table: Table) -> tuple[str, DataFrame]:
+            typed = convert(staging.numbered(raw[table]), table)
+            return table.name, staging.write(table.name, typed, EXPORT, "is_valid")
+
+        staged = Tables.of(dict(concurrently(self._spark, write, TABLES)))
+        verdicts = dict.fromkeys(staging.exports, Status.STAGED)
+        for number, table_name, staged_rows, bad_rows in count_bad_rows(staged).collect():
+            name = staging.exports[number]
+            self._counts[name, table_name] = staged_rows, bad_rows
+            if bad_rows:
+                log.error("Export %s: %d bad rows in %s", name, bad_rows, table_name)
+                verdicts[name] = Status.FAILED
+        self._staged_in |= dict.fromkeys(staging.exports, staging)
+        self.status |= verdicts
+
     def _with_status(self, status: Status) -> list[Export]:
         return [export for export in self._exports if self.status[export.name] is status]
 

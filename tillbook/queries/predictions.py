@@ -7,11 +7,10 @@ The SQL beside each query gives the true outcomes, or a simple rule that the mod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.models import add_ons, conversion, demand
+from tillbook.models import add_ons, demand
+from tillbook.models import conversion_propensity as conversion
 from tillbook.models import refund_risk as risk
-from tillbook.operators.star import Star
 from tillbook.plans.star_schema import open_star
 from tillbook.sources.scratch import checkpoint, scratch_folder
 from tillbook.sources.tables import open_tables
@@ -24,13 +23,9 @@ def conversion_propensity(
 ) -> DataFrame:
     """Each later session's chance of ordering, judged by what is known when it lands."""
     tables = open_tables(spark, data_dir)
-    model = conversion.fit_conversion_model(
-        tables.sessions, tables.pageviews, tables.orders, before=cut_off
-    )
+    model = conversion.fit(tables, before=cut_off)
     model.save(model_path or f"{scratch_folder(spark, 'conversion')}/model")
-    later = Star(tables).fact_sessions.where(F.col("session_date") >= cut_off)
-    scored = conversion.score_sessions(later, model)
-    return scored.select("website_session_id", "is_converted", "score")
+    return conversion.score(tables, model, since=cut_off)
 
 
 CONVERSION_BY_DEVICE_SQL = f"""
@@ -54,11 +49,9 @@ def refund_risk(
     Learning stops two months before scoring starts, so that every training label is final by then.
     """
     tables = open_tables(spark, data_dir)
-    labelled = risk.with_refund_label(risk.sold_items(tables.items, tables.orders), tables.refunds)
-    model = risk.fit_refund_model(labelled, before=learn_before)
+    model = risk.fit(tables, before=learn_before)
     model.save(model_path or f"{scratch_folder(spark, 'refund-risk')}/model")
-    scored = risk.score_items(labelled.where(F.col("order_date") >= score_from), model)
-    return scored.select("order_item_id", risk.LABEL, "score")
+    return risk.score(tables, model, since=score_from)
 
 
 REFUND_LABELS_SQL = f"""

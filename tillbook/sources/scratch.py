@@ -41,8 +41,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage, for loops and for results that are read twice."""
     spark = frame.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_root(spark))
+    root, in_use = scratch_root(spark), spark.sparkContext.getCheckpointDir() or ""
+    if not in_use.startswith(FileSystem(spark, root).absolute(root)):
+        spark.sparkContext.setCheckpointDir(root)
     return frame.checkpoint()
 
 
