@@ -126,7 +126,8 @@ def _measures(spark: SparkSession, args: Namespace) -> None:
     """Evaluate the ten key measures at any grouping and under any filters."""
     star = star_schema.open_star(spark, args.data)
     filters = {name: getattr(args, name) for name in ("date", "product", "user", "marketing")}
-    _deliver(evaluate(slice_star(star, **filters), args.by), args)
+    result = evaluate(slice_star(star, **filters), args.by)
+    _deliver(result.orderBy(*args.by) if args.by else result, args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:

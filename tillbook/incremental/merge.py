@@ -10,8 +10,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.frames import cached
 from tillbook.functions.arithmetic import or_zero
+from tillbook.sources.scratch import materialize, work_folder
 from tillbook.sources.store import Change, Store
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,9 @@ def merge_into(
         return value.cast(rows.schema[column].dataType)
 
     values = [column for column in rows.columns if column not in key]
-    with cached(rows):
+    with work_folder(change.store.spark, "batch") as scratch:
+        # Once written, the batch has a known size and is not computed again for each use.
+        rows = materialize(rows, f"{scratch.path}/rows")
         before = change.store.lookup(name, rows).select(*key, F.struct(*values).alias("_stored"))
         after = rows.join(before, key, "left").withColumns({c: merged(c) for c in values})
         return change.upsert(name, after.select(*rows.columns), key)

@@ -32,10 +32,15 @@ def run_quality_gate(spark: SparkSession, tables: Tables, target: str) -> Store:
     }
     store = publish(spark, target, results)
     checks = store.read("quality_report").orderBy(F.desc("issue_count"), "check_name").collect()
-    for check in checks:
-        level = logging.WARNING if check.issue_count else logging.INFO
-        log.log(level, "%s %12d  %s", check.status, check.issue_count, check.check_name)
-    log.info("Reconciliation: %s", store.read("reconciliation").first())
-    if failed := [check.check_name for check in checks if check.issue_count]:
+    failed = [check.check_name for check in checks if check.issue_count]
+    totals = store.read("reconciliation").first().asDict()
+    # One message, so that the reports of exports that are checked side by side do not mix.
+    lines = [
+        f"Quality report, kept in {target}:",
+        *(f"  {check.status} {check.issue_count:12d}  {check.check_name}" for check in checks),
+        *(f"  {name}: {value}" for name, value in totals.items()),
+    ]
+    log.log(logging.WARNING if failed else logging.INFO, "\n".join(lines))
+    if failed:
         raise QualityGateError(failed)
     return store
