@@ -37,9 +37,15 @@ def test_quoted_line_breaks_are_detected_even_under_an_awkward_path(spark, tmp_p
     assert_rows(raw.select("product_id", "product_name"), expected)
 
 
+def test_a_quoted_line_break_is_detected_after_a_stray_quote(spark, tmp_path):
+    raw = read_products(spark, tmp_path, f'1",{TIME},"{'""x' * 20_000}\nend"\n')
+    assert_rows(raw.select("product_name"), [('"x' * 20_000 + "\nend",)])
+
+
 def test_a_file_without_quoted_line_breaks_is_split_between_tasks(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "16k"})
-    lines = "".join(f'{key},{TIME},"Kite, red"\n' for key in range(3000))
+    names = ['"Kite, red"', '5" nail', '"""Top"""', '"' + '""' * 20 + '"']
+    lines = "".join(f"{key},{TIME},{name}\n" for key, name in enumerate(names * 750))
     raw = read_products(spark, tmp_path, lines)
     assert raw.rdd.getNumPartitions() > 4
     assert raw.count() == 3000

@@ -7,8 +7,8 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook import Star, Tables, open_star, slice_star
-from tillbook.joins import splittable
+from tillbook import Star, Tables, open_star, open_tables, slice_star
+from tillbook.joins import near_ids, splittable
 from tillbook.operators.products import product_performance
 from tillbook.operators.quality import pageview_link_issues
 from tillbook.queries import sales, traffic
@@ -70,6 +70,13 @@ def test_filters_reach_the_scans(spark, sound_dir):
     assert "GreaterThanOrEqual(created_at," in plan_of(sliced.fact_orders)
 
 
+def test_a_batch_looks_up_only_its_own_id_ranges(spark, sound_dir, sound_tables):
+    batch = sound_tables.orders.where("order_id > 2")
+    nearby = near_ids(open_tables(spark, sound_dir).sessions, batch, "website_session_id")
+    assert "GreaterThanOrEqual(website_session_id,5)" in plan_of(nearby)
+    assert sorted(row.website_session_id for row in nearby.collect()) == [2, 5]
+
+
 def test_the_session_fact_shuffles_each_table_once(spark, configure, sound_dir):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert plan_of(open_star(spark, sound_dir).fact_sessions).count("Exchange") == 3

@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from decimal import Decimal
+from itertools import product
 from math import isfinite
 from statistics import fmean
 
@@ -16,7 +18,8 @@ from tillbook.frames import small_frame
 from tillbook.models import conversion_propensity, refund_risk
 from tillbook.models.demand import forecast_demand
 from tillbook.queries import predictions
-from tillbook.schema import ITEMS, ORDERS, PRODUCTS, REFUNDS
+from tillbook.queries.catalog import queries_in
+from tillbook.schema import ITEMS, ORDERS, PRODUCTS, REFUNDS, SESSIONS
 
 CUT_OFF = datetime(2024, 10, 1)
 
@@ -37,6 +40,44 @@ def assert_same_scores(first, second):
     assert scores and scores == pytest.approx({row[0]: row[-1] for row in second}, abs=1e-12)
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    """A shop with known rules, in which half of the visits lie after the cut-off.
+
+    Only visits from the newsletter order, product 1 goes with 9 and product 2 with 8, and only
+    product 2 is refunded. One visit has no tags, no pageview and a device never seen before.
+    """
+    shop, price = defaultdict(list), Decimal("10.00")
+    shop[PRODUCTS] = [(key, CUT_OFF, "Kite") for key in range(1, 10)]
+    shop[SESSIONS] = [(-1, CUT_OFF, 1, False, None, None, None, "fridge", None)]
+    kinds = product([datetime(2024, 7, 1), CUT_OFF], ["newsletter", "banner"], [1, 2], range(20))
+    for key, (time, source, toy, _) in enumerate(kinds, start=1):
+        shop[SESSIONS].append((key, time, key, False, source, None, None, "mobile", None))
+        if source == "newsletter":
+            shop[ORDERS].append((key, time, key, key, toy, 2, 2 * price, price))
+            shop[ITEMS].append((key, time, key, toy, True, price, price))
+            shop[ITEMS].append((-key, time, key, 10 - toy, False, price, price))
+            shop[REFUNDS] += [(key, time, key, key, price)] * (toy == 2)
+    return shops.write_shop(tmp_path_factory.mktemp("planted"), shop, {})
+
+
+@pytest.mark.parametrize("query", [predictions.conversion_propensity, predictions.refund_risk])
+def test_a_planted_rule_is_learned(spark, planted_dir, query):
+    _, labels, scores = zip(*rows_of(query(spark, planted_dir)))
+    assert area_under_roc(labels, scores) == 1
+    assert fmean(scores) == pytest.approx(fmean(labels), rel=0.05)
+
+
+def test_planted_add_ons_are_offered_first(spark, planted_dir):
+    offers = offers_by_product(spark, planted_dir)
+    assert (offers[1], offers[2], offers[9]) == ([9, 8, 2], [8, 9, 1], [8, 1, 2])
+
+
+@pytest.mark.parametrize("name", queries_in(predictions))
+def test_empty_tables_give_no_predictions(spark, empty_dir, name):
+    assert rows_of(getattr(predictions, name)(spark, empty_dir)) == []
+
+
 def test_conversion_propensity_beats_the_device_alone(spark, large_dir):
     result = rows_of(predictions.conversion_propensity(spark, large_dir))
     by_device = sql_rows(predictions.CONVERSION_BY_DEVICE_SQL, large_dir)
@@ -110,16 +151,16 @@ def test_demand_follows_last_year_and_does_not_dilute_a_launch(spark):
 
 def offers_by_product(spark, folder):
     offers = defaultdict(list)
-    for product, rank, add_on in sorted(rows_of(predictions.add_on_recommendations(spark, folder))):
-        offers[product].append(add_on)
-        assert rank == len(offers[product])
+    for primary, rank, add_on in sorted(rows_of(predictions.add_on_recommendations(spark, folder))):
+        offers[primary].append(add_on)
+        assert rank == len(offers[primary])
     return offers
 
 
 def assert_full_lists(offers, products):
     assert set(offers) == products
-    for product, add_ons in offers.items():
-        assert len(add_ons) == len(set(add_ons) & products - {product}) == min(3, len(products) - 1)
+    for primary, add_ons in offers.items():
+        assert len(add_ons) == len(set(add_ons) & products - {primary}) == min(3, len(products) - 1)
 
 
 def test_add_on_recommendations_beat_the_best_sellers(spark, large_dir):

@@ -46,6 +46,11 @@ def summed(*columns: str) -> dict[str, Column]:
     return {column: or_zero(column) + or_zero(stored(column)) for column in columns}
 
 
+def first_value(*columns: str) -> dict[str, Column]:
+    """The ``when_matched`` rules of columns that never change once they are set."""
+    return {column: F.coalesce(stored(column), column) for column in columns}
+
+
 def merge_into(
     change: Change,
     name: str,

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.arithmetic import money
-from tillbook.incremental.merge import apply_once, batch_number_of, merge_action, merge_into, summed
+from tillbook.incremental.merge import (
+    apply_once,
+    batch_number_of,
+    first_value,
+    merge_action,
+    merge_into,
+    summed,
+)
 from tillbook.joins import near_ids
 from tillbook.operators.star import order_fact_columns, refunds_per, with_session_columns
 from tillbook.sources.store import Change, Store
@@ -28,7 +35,11 @@ def merge_orders(
         money("refunded_usd").alias("newly_refunded_usd"),
     )
     rows = sales.withColumn("inserted_in", batch).join(payments, "order_id", "full")
-    when_matched = {**summed("refunded_usd"), "newly_refunded_usd": F.col("newly_refunded_usd")}
+    when_matched = {
+        **summed("refunded_usd"),
+        **first_value("inserted_in"),
+        "newly_refunded_usd": F.col("newly_refunded_usd"),
+    }
     return merge_into(
         change, TABLE, rows.withColumn("changed_in", batch), ["order_id"], when_matched
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.incremental.merge import (
     apply_once,
     batch_number_of,
+    first_value,
     merge_action,
     merge_into,
     stored,
@@ -35,6 +36,7 @@ def merge_sessions(
     lands_anew = F.col("landing_pageview_id") == landing_id
     when_matched = {
         **summed("pageview_count", "order_count", "ordered_usd"),
+        **first_value("inserted_in"),
         "landing_pageview_id": landing_id,
         "landing_page": F.when(lands_anew, F.col("landing_page")).otherwise(stored("landing_page")),
     }

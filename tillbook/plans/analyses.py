@@ -7,12 +7,13 @@ from tillbook.frames import union_all
 from tillbook.operators import baskets, customers, products, refunds, sales, traffic
 from tillbook.operators.star import Star
 from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, work_folder
 from tillbook.sources.store import Store, publish
 from tillbook.sources.tables import Tables
 
-# Three analyses read each of these.
+# Three analyses read each of these facts, and none of them reads their longest columns.
 _SHARED_FACTS = ("fact_orders", "fact_sessions")
+_UNUSED_TEXT = ("http_referer", "utm_content")
 
 
 def standard_analyses(tables: Tables, star: Star) -> dict[str, DataFrame]:
@@ -41,11 +42,16 @@ def run_analyses(
     Pass ``star`` if the star schema of these tables is already stored. Otherwise the facts that
     several analyses share are built once for this run.
     """
-    if star is None:
-        star = Star(tables)
-        shared = concurrently(spark, materialize, [star[name] for name in _SHARED_FACTS])
-        star = star.replace(**dict(zip(_SHARED_FACTS, shared)))
-    return publish(spark, target, standard_analyses(tables, star))
+    if star is not None:
+        return publish(spark, target, standard_analyses(tables, star))
+    star = Star(tables)
+    with work_folder(spark, "facts") as scratch:
+
+        def keep(name: str) -> tuple[str, DataFrame]:
+            return name, materialize(star[name].drop(*_UNUSED_TEXT), f"{scratch.path}/{name}")
+
+        shared = dict(concurrently(spark, keep, _SHARED_FACTS))
+        return run_analyses(spark, tables, target, star.replace(**shared))
 
 
 def delivered_row_counts(results: Store) -> DataFrame:

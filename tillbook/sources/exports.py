@@ -19,6 +19,10 @@ from tillbook.schema import EXPORT, RAGGED_RECORD, TABLES, Table
 from tillbook.sources.files import FileSystem, literal_path
 from tillbook.sources.tables import Tables
 
+# Whole fields, then a quoted one that is never closed. A quote within an unquoted field is text.
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+
 
 @dataclass(frozen=True)
 class Export:
@@ -75,8 +79,8 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = F
 
 
 def _paths_with_line_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    """The paths in which some line leaves a quote open, found without parsing any field."""
-    has_open_quote = F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    """The paths in which some line ends inside a quoted field."""
+    has_open_quote = F.col("value").contains('"') & F.col("value").rlike(_ENDS_INSIDE_QUOTES)
     lines = spark.read.text([literal_path(path) for path in paths]).where(has_open_quote)
     uris = lines.select("_metadata.file_path").distinct().collect()
     files = {FileSystem(spark, uri).absolute(unquote(uri)) for (uri,) in uris}

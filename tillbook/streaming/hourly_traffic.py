@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import hour_start
-from tillbook.incremental.merge import batch_number_of, merge_into, stored, summed
+from tillbook.incremental.merge import batch_number_of, first_value, merge_into, summed
 from tillbook.sources.store import Change, Store
 from tillbook.streaming.runner import start_merging
 
@@ -25,7 +25,7 @@ def _merge(change: Change, pageviews: DataFrame) -> None:
         .withColumn("inserted_in", batch)
     )
     added = (
-        merge_into(change, _SESSION_HOURS, visits, key, {"inserted_in": stored("inserted_in")})
+        merge_into(change, _SESSION_HOURS, visits, key, first_value("inserted_in"))
         .groupBy("hour_start")
         .agg(
             F.sum("new_pageviews").alias("pageviews"),
