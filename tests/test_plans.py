@@ -2,9 +2,11 @@
 
 import io
 import re
+import shutil
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tillbook import Star, Tables, open_star, open_tables, slice_star
@@ -62,6 +64,18 @@ def test_a_report_reads_only_the_tables_and_columns_it_needs(spark, sound_dir):
     assert "order_item_refunds" not in plan_of(sales.monthly_sales_growth(spark, sound_dir))
 
 
+def test_a_missing_table_fails_only_the_reports_that_need_it(spark, sound_dir, tmp_path):
+    for name in ("website_sessions", "shop_orders"):
+        shutil.copy(f"{sound_dir}/{name}.parquet", tmp_path)
+    assert traffic.repeat_vs_new(spark, str(tmp_path)).count() == 2
+    assert sales.monthly_sales_growth(spark, str(tmp_path)).count() == 3
+    for query in (traffic.landing_page_performance, sales.sales_kpis, sales.peak_months):
+        with pytest.raises(PySparkException, match="parquet is missing"):
+            query(spark, str(tmp_path)).collect()
+    with pytest.raises(PySparkException, match="parquet is missing"):
+        traffic.no_utm_referer_mix(spark, f"{tmp_path}/mistyped").collect()
+
+
 def test_filters_reach_the_scans(spark, sound_dir):
     assert "EqualTo(utm_source,search)" in plan_of(
         traffic.channel_device_trend(spark, sound_dir, source="search")
