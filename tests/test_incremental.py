@@ -15,7 +15,9 @@ def some(spark, table, *keys):
     return shops.frame(spark, table, [row for row in shops.sound_shop()[table] if row[0] in keys])
 
 
-def test_batches_in_any_order_equal_a_rebuild(spark, tmp_path):
+@pytest.mark.parametrize("full_read_bytes", [0, 2**30], ids=["looked up", "read whole"])
+def test_batches_in_any_order_equal_a_rebuild(spark, tmp_path, monkeypatch, full_read_bytes):
+    monkeypatch.setattr("tillbook.incremental.merge.MAX_FULL_READ_BYTES", full_read_bytes)
     shop = shops.odd_shop(2)
     whole = shops.tables_of(spark, shop)
     orders, sessions = f"{tmp_path}/orders", f"{tmp_path}/sessions"

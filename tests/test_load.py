@@ -1,6 +1,8 @@
 """The all-or-nothing load. The faulty lines are made up for the test."""
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparison import assert_rows, rows_of
@@ -128,6 +130,15 @@ def test_an_unreadable_file_fails_only_its_own_export(spark, export, tmp_path):
     assert load.status == {"broken": Status.FAILED, "shop": Status.LOADED}
 
 
+def test_a_failure_that_is_not_the_exports_fault_is_raised(spark, export, monkeypatch):
+    def write_to_a_full_disk(*_):
+        spark.range(1).select(F.raise_error("disk full")).collect()
+
+    monkeypatch.setattr("tillbook.plans.staging.Staging.write", write_to_a_full_disk)
+    with pytest.raises(PySparkException, match="disk full"):
+        Load(spark, [export]).run()
+
+
 def test_exports_cannot_share_a_target(spark):
     with pytest.raises(ValueError, match="target of its own"):
         Load(spark, [Export("a", "in/a", "out"), Export("b", "in/b", "out")])

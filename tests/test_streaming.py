@@ -36,8 +36,10 @@ def deliver(spark, tmp_path):
     return run
 
 
-@pytest.fixture
-def stream_odd_shop(deliver, odd_dir):
+@pytest.fixture(params=[0, 2**30], ids=["looked up", "read whole"])
+def stream_odd_shop(request, monkeypatch, deliver, odd_dir):
+    monkeypatch.setattr("tillbook.incremental.merge.MAX_FULL_READ_BYTES", request.param)
+
     def run(job, *tables):
         for part in shops.shuffled_parts(SHOP, 3):
             target = deliver(job, {t.name: (part[t], t.schema) for t in tables}, odd_dir)

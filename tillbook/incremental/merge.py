@@ -16,6 +16,9 @@ from tillbook.sources.store import Change, Store
 
 log = logging.getLogger(__name__)
 
+# Up to this size, reading a stored table whole is cheaper than finding a batch's rows in it.
+MAX_FULL_READ_BYTES = 16 * 2**20
+
 
 def apply_once(
     spark: SparkSession, target: str, batch_number: int, merge: Callable[[Change], object]
@@ -62,9 +65,10 @@ def merge_into(
 
     Where a key is already stored, ``when_matched`` computes a column from the batch's value and
     the :func:`stored` one. Any other column takes the batch's value unless that is null. Only the
-    rows of the batch's keys are read and written.
+    rows of the batch's keys are written, and of a large table only they are read.
     """
-    if name not in change.store.names:
+    store = change.store
+    if name not in store.names:
         return change.upsert(name, rows, key)
 
     def merged(column: str) -> Column:
@@ -72,13 +76,18 @@ def merge_into(
         value = F.when(F.isnull("_stored"), F.col(column)).otherwise(update)
         return value.cast(rows.schema[column].dataType)
 
-    values = [column for column in rows.columns if column not in key]
-    with work_folder(change.store.spark, "batch") as scratch:
+    def upsert(batch: DataFrame, current: DataFrame) -> DataFrame:
+        values = [column for column in batch.columns if column not in key]
+        before = current.select(*key, F.struct(*values).alias("_stored"))
+        after = batch.join(before, key, "left").withColumns({c: merged(c) for c in values})
+        return change.upsert(name, after.select(*batch.columns), key)
+
+    if store.size(name) <= MAX_FULL_READ_BYTES:
+        return upsert(rows, store.read(name))
+    with work_folder(store.spark, "batch") as scratch:
         # Once written, the batch has a known size and is not computed again for each use.
-        rows = materialize(rows, f"{scratch.path}/rows")
-        before = change.store.lookup(name, rows).select(*key, F.struct(*values).alias("_stored"))
-        after = rows.join(before, key, "left").withColumns({c: merged(c) for c in values})
-        return change.upsert(name, after.select(*rows.columns), key)
+        written = materialize(rows, f"{scratch.path}/rows")
+        return upsert(written, store.lookup(name, written))
 
 
 def batch_number_of(change: Change) -> Column:

@@ -101,9 +101,11 @@ class Load:
         """An unreadable file fails the shared jobs, so the exports are halved until it is found."""
         try:
             self._stage_together(exports)
-        except (PySparkException, Py4JJavaError):
+        except (PySparkException, Py4JJavaError) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
             if len(exports) == 1:
-                log.exception("Export %s could not be staged", exports[0].name)
+                log.exception("Export %s has an unreadable file", exports[0].name)
                 self.status[exports[0].name] = Status.FAILED
                 return
             half = len(exports) // 2

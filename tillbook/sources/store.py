@@ -63,6 +63,10 @@ class Store:
         """The current rows of a table."""
         return self._current(self._entry(name))
 
+    def size(self, name: str) -> int:
+        """The bytes that reading a table whole would scan."""
+        return sum(self._entry(name).parts.values())
+
     def location(self, name: str) -> str:
         """The Parquet folder of a table that was written whole, for readers outside the library."""
         (part,) = self._entry(name).parts
