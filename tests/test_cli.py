@@ -65,6 +65,12 @@ def test_a_faulty_export_fails_to_load_is_diagnosed_and_can_be_salvaged(spark, t
     assert "someday" in capsys.readouterr().out
 
 
+def test_an_incomplete_export_is_named_instead_of_read(tmp_path, caplog):
+    source = shops.write_export(tmp_path / "shop", {PRODUCTS: shops.SOUND_CSV[PRODUCTS]})
+    assert main(["diagnose", source]) == 0
+    assert "Export shop lacks website_sessions.csv" in caplog.text
+
+
 def test_batches_are_merged_from_folders(spark, sound_dir, tmp_path):
     assert main(["merge-orders", sound_dir, "0", sound_dir, f"{tmp_path}/orders"]) == 0
     assert main(["merge-sessions", sound_dir, "0", f"{tmp_path}/sessions"]) == 0

@@ -3,7 +3,7 @@
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from datetime import date
 
@@ -24,7 +24,7 @@ from tillbook.plans.quarantine import load_with_quarantine
 from tillbook.queries import publishing
 from tillbook.queries.catalog import all_queries
 from tillbook.session import build_session
-from tillbook.sources.exports import find_exports, read_exports
+from tillbook.sources.exports import Export, find_exports, missing_files, read_exports
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.store import Store
 from tillbook.sources.tables import open_tables
@@ -54,9 +54,17 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         raise CommandFailed("Some exports were not loaded; the diagnose command says why")
 
 
+def _complete_exports(spark: SparkSession, source: str, target: str = "") -> Iterator[Export]:
+    for export in find_exports(spark, source, target):
+        if missing := missing_files(spark, export.source):
+            log.error("Export %s lacks %s", export.name, ", ".join(missing))
+        else:
+            yield export
+
+
 def _salvage(spark: SparkSession, args: Namespace) -> None:
     """Load the sound rows of faulty CSV exports and put the others into quarantine."""
-    exports = find_exports(spark, args.source, args.target)
+    exports = list(_complete_exports(spark, args.source, args.target))
     raw = read_exports(spark, {export.name: export.source for export in exports})
     targets = {export.name: export.target for export in exports}
     _deliver(load_with_quarantine(spark, raw, targets), args)
@@ -64,7 +72,7 @@ def _salvage(spark: SparkSession, args: Namespace) -> None:
 
 def _diagnose(spark: SparkSession, args: Namespace) -> None:
     """Show the ragged records, malformed values and broken rules in CSV exports."""
-    exports = find_exports(spark, args.source, target="")
+    exports = list(_complete_exports(spark, args.source))
     raw = read_exports(spark, {export.name: export.source for export in exports})
     for findings in (
         conversion.ragged_records(raw),

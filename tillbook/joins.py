@@ -10,7 +10,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_NARROW_ROW = 48
 _NO_PARTITION_LIMIT = 2**31 - 1
 _HOT_KEY_SHARE = 0.01
-_LANES = 128
+_MIN_LANES = 128
 _MAX_ID_RANGES = 16
 
 
@@ -32,7 +32,8 @@ def salted_join(children: DataFrame, parents: DataFrame, key: str, how: str) ->
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``children`` starts with its id.
     """
     (frequent,) = children.freqItems([key], _HOT_KEY_SHARE).first()
-    lanes = F.when(F.col(key).isin(frequent), _LANES).otherwise(1)
+    cores = children.sparkSession.sparkContext.defaultParallelism
+    lanes = F.when(F.col(key).isin(frequent), max(cores, _MIN_LANES)).otherwise(1)
     dealt = children.withColumn("_lane", F.pmod(F.hash(children.columns[0]), lanes))
     copied = parents.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")

@@ -36,8 +36,8 @@ def _for_every_export(
 
 
 def _ids(raw: DataFrame, column: str) -> DataFrame:
-    """The well-formed values of an id column, as ``id``."""
-    return raw.select(EXPORT, parse_id(F.col(column)).alias("id")).where(F.isnotnull("id"))
+    """An id column parsed as ``id``. Counts skip its nulls; a filter would parse it twice."""
+    return raw.select(EXPORT, parse_id(F.col(column)).alias("id"))
 
 
 def validate_primary_keys(raw: Tables) -> DataFrame:
@@ -47,7 +47,7 @@ def validate_primary_keys(raw: Tables) -> DataFrame:
     )
     repeats = (
         keys.groupBy(EXPORT, "table_name", "id")
-        .agg((F.count("*") - 1).alias("surplus"))
+        .agg((F.count("id") - 1).alias("surplus"))
         .where("surplus > 0")
         .groupBy(EXPORT, "table_name")
         .agg(F.count("*").alias("violation_count"), F.sum("surplus").alias("surplus_rows"))
@@ -61,13 +61,14 @@ def validate_foreign_keys(raw: Tables) -> DataFrame:
 
     def orphans(table: Table, field: Field) -> DataFrame:
         parent = TABLES_BY_NAME[field.parent]
-        children = _ids(raw[table], field.name).groupBy(EXPORT, "id").count()
+        per_id = _ids(raw[table], field.name).groupBy(EXPORT, "id")
+        children = per_id.agg(F.count("id").alias("violation_count")).where("violation_count > 0")
         parents = _ids(raw[parent], parent.key).distinct()
         return children.join(parents, [EXPORT, "id"], "left_anti").select(
             EXPORT,
             F.lit(table.name).alias("table_name"),
             F.lit(field.name).alias("column_name"),
-            F.col("count").alias("violation_count"),
+            "violation_count",
             F.lit(1).alias("missing_keys"),
         )
 

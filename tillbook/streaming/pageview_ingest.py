@@ -21,7 +21,8 @@ def _merge(change: Change, raw: DataFrame) -> None:
     change.append(QUARANTINE, rows.where("NOT is_valid").select("delivered.*"))
 
     values = PAGEVIEWS.columns[1:]
-    firsts = rows.where("is_valid").groupBy(*_KEY).agg(F.min(F.struct(*values)).alias("first"))
+    first_valid = F.min(F.when(F.col("is_valid"), F.struct(*values)))
+    firsts = rows.groupBy(*_KEY).agg(first_valid.alias("first")).where(F.isnotnull("first"))
     winner = F.least(F.struct(*values), F.struct(*map(stored, values)))
     when_matched = {column: winner[column] for column in values}
     merge_into(change, TABLE, firsts.select(*_KEY, "first.*"), _KEY, when_matched)
