@@ -47,3 +47,10 @@ def test_a_link_needs_enough_shared_orders_for_both_products(spark):
         *together(5, 6, 5),
     ]
     assert_rows(strong_links(small_frame(spark, items, COLUMNS), min_orders=2, one_in=3), [(1, 2)])
+
+
+def test_a_huge_order_counts_towards_links_without_its_billion_pairs_being_listed(spark):
+    huge = [(1, key, key < 40_000) for key in range(80_000)]
+    others = [(2, 50_000, True), (2, 1, False), (3, 2, True), (3, 3, False)]
+    links = strong_links(small_frame(spark, huge + others, COLUMNS), min_orders=2, one_in=20)
+    assert_rows(links, [(1, 50_000)])

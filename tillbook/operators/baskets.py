@@ -97,21 +97,35 @@ def strong_links(sold: DataFrame, min_orders: int, one_in: int) -> DataFrame:
 
     They share at least ``min_orders`` orders, in either role, and at least one in ``one_in`` of
     the orders of each.
+
+    One order alone links nothing, so the pairs of the largest order are never listed. It is only
+    asked whether it also holds the pairs that the other orders have.
     """
-    shared = (
-        basket_pairs(sold)
+    if min_orders < 2:
+        raise ValueError("A link needs at least two shared orders")
+    (largest,) = sold.groupBy("order_id").count().agg(F.max_by("order_id", "count")).first()
+    in_largest, is_primary = F.col("order_id") == F.lit(largest), F.col("is_primary_item")
+    candidates = (
+        basket_pairs(sold.where(~in_largest))
         .where(F.col("primary") != F.col("add_on"))
         .groupBy(
             F.least("primary", "add_on").alias("a"), F.greatest("primary", "add_on").alias("b")
         )
-        .agg(F.count_distinct("order_id").alias("shared_orders"))
-        .where(F.col("shared_orders") >= min_orders)
+        .agg(F.count_distinct("order_id").alias("other_orders"))
+    )
+    facts = F.struct(
+        F.count_distinct("order_id").alias("orders"),
+        F.bool_or(in_largest & is_primary).alias("leads_largest"),
+        F.bool_or(in_largest & ~is_primary).alias("joins_largest"),
     )
-    orders = splittable(sold.groupBy("product_id").agg(F.count_distinct("order_id")))
+    per_product = splittable(sold.groupBy("product_id").agg(facts))
+    a, b = F.col("of_a"), F.col("of_b")
+    share_largest = (a.leads_largest & b.joins_largest) | (b.leads_largest & a.joins_largest)
+    shared = F.col("other_orders") + share_largest.cast("int")
     return (
-        shared.join(orders.toDF("a", "orders_of_a"), "a")
-        .join(orders.toDF("b", "orders_of_b"), "b")
-        .where(F.col("shared_orders") * one_in >= F.greatest("orders_of_a", "orders_of_b"))
+        candidates.join(per_product.toDF("a", "of_a"), "a")
+        .join(per_product.toDF("b", "of_b"), "b")
+        .where((shared >= min_orders) & (shared * one_in >= F.greatest(a.orders, b.orders)))
         .select("a", "b")
     )
 
