@@ -1,5 +1,6 @@
 """The streaming jobs reach the batch result from shuffled deliveries, restarts and replays."""
 
+import os
 from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
@@ -76,6 +77,24 @@ def test_hourly_traffic_counts_a_replayed_batch_once(spark, stream_odd_shop, del
     assert_rows(read_hourly_traffic(spark, target), expected)
 
 
+def test_a_running_job_picks_up_new_files_however_old_they_are(spark, tmp_path):
+    first, *later = shops.sound_shop()[PAGEVIEWS]
+    inbox, target = tmp_path / "inbox" / PAGEVIEWS.name, f"{tmp_path}/target"
+    shops.write_parquet(inbox / "new.parquet", [first], PAGEVIEWS.schema)
+    shops.write_parquet(tmp_path / "old.parquet", later, PAGEVIEWS.schema)
+    os.utime(tmp_path / "old.parquet", (10**9, 10**9))
+
+    query = jobs.start(spark, "hourly-traffic", str(inbox.parent), target, every="1 second")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "old.parquet").rename(inbox / "old.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = read_hourly_traffic(spark, target).select("pageviews", "active_sessions")
+    assert_rows(counts, [(3, 1), (1, 1), (1, 1)])
+
+
 def test_over_refunds(spark, stream_odd_shop):
     expected = []
     for item, *_, price, _ in SHOP[ITEMS]:
