@@ -31,8 +31,15 @@ class FileSystem:
 
     def subfolders(self, path: str) -> list[str]:
         """The sorted names of the folders in ``path``, without hidden ones."""
+        return self._visible(path, folders=True)
+
+    def files(self, path: str) -> list[str]:
+        """The sorted names of the files in ``path``, without hidden ones."""
+        return self._visible(path, folders=False)
+
+    def _visible(self, path: str, folders: bool) -> list[str]:
         entries = self._fs.listStatus(self._path(path))
-        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory() == folders)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def make_folder(self, path: str) -> None:
@@ -46,10 +53,13 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
