@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.frames import grand_total
 from tillbook.functions.rules import any_of
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -10,6 +11,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_NARROW_ROW = 48
 _NO_PARTITION_LIMIT = 2**31 - 1
 _HOT_KEY_SHARE = 0.01
+_SAMPLE_SHARE = 0.01
 _MIN_LANES = 128
 _MAX_ID_RANGES = 16
 
@@ -24,16 +26,25 @@ def splittable(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_NO_PARTITION_LIMIT)
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The at most 100 keys that have more than 1% of a sample of the rows."""
+    counts = rows.select(key).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
+    least = F.greatest(_HOT_KEY_SHARE * grand_total(counts, F.sum("count")), F.lit(1))
+    return [row[0] for row in counts.where(F.col("count") > least).collect()]
+
+
 def salted_join(children: DataFrame, parents: DataFrame, key: str, how: str) -> DataFrame:
     """Join rows to their parent, spreading the children of very frequent parents over many tasks.
 
-    One pass over the key column finds every key with more than 1% of the rows. Its children are
-    dealt into lanes and its parent row is copied into each, so the result equals a plain join.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``children`` starts with its id.
+    The children of a hot key are dealt into lanes and its parent row is copied into each, so the
+    result equals a plain join whichever keys the sample finds. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``; ``children`` starts with its id.
     """
-    (frequent,) = children.freqItems([key], _HOT_KEY_SHARE).first()
+    if not (hot := hot_keys(children, key)):
+        return children.join(parents, key, how)
     cores = children.sparkSession.sparkContext.defaultParallelism
-    lanes = F.when(F.col(key).isin(frequent), max(cores, _MIN_LANES)).otherwise(1)
+    is_hot = any_of([F.col(key).eqNullSafe(value) for value in hot])
+    lanes = F.when(is_hot, max(cores, _MIN_LANES)).otherwise(1)
     dealt = children.withColumn("_lane", F.pmod(F.hash(children.columns[0]), lanes))
     copied = parents.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
