@@ -142,6 +142,10 @@ class Change:
         self._entries = dict(store._entries)
         self._folder = self._files.work_folder(store.root, f"v{store.version + 1}")
 
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table as they will be once this change is committed."""
+        return self.store._current(self._entries[name])
+
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Create or replace tables, all at once, and return them as written."""
 
