@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,8 @@ _BINS = 256
 _RIDGE = 1.0
 _MIN_LEAF_ROWS = 3
 _MIN_GAIN = 1.0
+# Each tree sees this share of the features, so that no verdict rests on a single one of them.
+_FEATURE_SHARE = 0.5
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -62,15 +65,18 @@ class _Grower:
         self._learning_rate = learning_rate
         ranks = [np.searchsorted(np.sort(column), column) for column in features.T]
         self._bins = np.array(ranks) * _BINS // max(len(features), 1)
+        self._draws = np.random.default_rng(0)
         self.nodes: list[_Node] = []
 
     def add_tree(self, labels: np.ndarray, margins: np.ndarray, depth: int) -> int:
         """Fit a tree to the errors of ``margins``, add its values to them, and return its root."""
         chance = _sigmoid(margins)
         moments = np.stack([chance - labels, chance * (1 - chance), np.ones(len(labels))])
+        count = len(self._directions)
+        hidden = self._draws.permutation(count)[ceil(_FEATURE_SHARE * count) :]
 
         def grow(rows: np.ndarray, levels: int, low: float, high: float) -> int:
-            split = self._best_split(rows, moments[:, rows], low, high) if levels else None
+            split = self._best_split(rows, moments[:, rows], hidden, low, high) if levels else None
             if split is None:
                 step, _ = _best_step(moments[:, rows].sum(axis=1), low, high)
                 margins[rows] += self._learning_rate * step
@@ -91,7 +97,7 @@ class _Grower:
         return grow(np.arange(len(labels)), depth, -np.inf, np.inf)
 
     def _best_split(
-        self, rows: np.ndarray, moments: np.ndarray, low: float, high: float
+        self, rows: np.ndarray, moments: np.ndarray, hidden: np.ndarray, low: float, high: float
     ) -> tuple[int, np.ndarray, float] | None:
         """The feature, the rows that go left, and the middle between the two sides' steps."""
         bins = self._bins[:, rows]
@@ -104,6 +110,7 @@ class _Grower:
         gain = left_gain + right_gain - _best_step(total, low, high)[1]
         gain[np.minimum(on_left[2], len(rows) - on_left[2]) < _MIN_LEAF_ROWS] = 0
         gain[self._directions[:, None] * (right_step - left_step) < 0] = 0
+        gain[hidden] = 0
         feature, last_bin = best = np.unravel_index(gain.argmax(), gain.shape)
         if gain[best] < _MIN_GAIN:
             return None
