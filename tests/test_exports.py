@@ -1,10 +1,17 @@
 """Reading CSV files. The odd and broken records are made up for the test."""
 
+import csv
+import random
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparison import assert_rows
+from tillbook import Store
 from tillbook.operators.conversion import convert, ragged_records
+from tillbook.plans.recovery import recover_csv
 from tillbook.schema import EXPORT, PAGEVIEWS, PRODUCTS
 from tillbook.sources.exports import Export, find_exports, folder_name, read_exports
 
@@ -33,13 +40,13 @@ def test_only_the_first_line_is_a_header_and_its_names_do_not_matter(spark, tmp_
 def test_quoted_line_breaks_are_detected_even_under_an_awkward_path(spark, tmp_path):
     lines = f'1,{TIME},"two\n2,{TIME},lines"\n3,{TIME},Kite\n'
     raw = read_products(spark, tmp_path / "a [b]+c 100%41", lines)
-    expected = [("1", f"two\n2,{TIME},lines"), ("3", "Kite")]
+    expected = [("1", f"two\r\n2,{TIME},lines"), ("3", "Kite")]
     assert_rows(raw.select("product_id", "product_name"), expected)
 
 
 def test_a_quoted_line_break_is_detected_after_a_stray_quote(spark, tmp_path):
     raw = read_products(spark, tmp_path, f'1",{TIME},"{'""x' * 20_000}\nend"\n')
-    assert_rows(raw.select("product_name"), [('"x' * 20_000 + "\nend",)])
+    assert_rows(raw.select("product_name"), [('"x' * 20_000 + "\r\nend",)])
 
 
 def test_a_file_without_quoted_line_breaks_is_split_between_tasks(spark, configure, tmp_path):
@@ -51,6 +58,54 @@ def test_a_file_without_quoted_line_breaks_is_split_between_tasks(spark, configu
     assert raw.count() == 3000
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_text_survives_however_the_file_is_split(spark, configure, tmp_path, line_end, quoting):
+    configure({"spark.sql.files.maxPartitionBytes": "900"})
+    rng = random.Random(1)
+    bits = ['"', ",", "\n", "\n", "\r\n", "a", " ", "\\", "\N{LINE SEPARATOR}"]
+    rows = [["".join(rng.choices(bits, k=rng.randrange(5))) for _ in range(3)] for _ in range(1500)]
+    rows[700][1] = "across several splits\n" * 200
+    with open(tmp_path / "products.csv", "w", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=quoting)
+        writer.writerows([["a\nheader", "of two", "lines"], *rows])
+    raw = read_exports(spark, {"shop": str(tmp_path)}, [PRODUCTS])[PRODUCTS]
+    assert_rows(raw, [(*(text or None for text in row), None, "shop") for row in rows])
+
+
+def test_an_unclosed_quote_spoils_one_line_and_a_large_file_stays_split(spark, tmp_path):
+    # The stray quote on the last line is too far away to close the first.
+    sound = "".join(f"{key},{TIME},Kite\n" for key in range(1, 1_000_000))
+    raw = read_products(spark, tmp_path, f'0,{TIME},"cut\n{sound}1000000,{TIME},Nail 5"\n')
+    assert_rows(raw.where("ragged_record IS NOT NULL").select("product_id"), [("0",)])
+    per_task = Counter(raw.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+    assert per_task.total() == 1_000_001
+    assert max(per_task.values()) < per_task.total() / 2
+
+
+def test_a_line_of_blanks_is_a_damaged_record_but_an_empty_line_is_none(spark, tmp_path):
+    raw = read_products(spark, tmp_path, f"1,{TIME},Kite\n   \n\n\t\n")
+    assert_rows(raw.select("ragged_record"), [(None,), ("   ",), ("\t",)])
+
+
+def test_a_damaged_file_is_recovered_record_by_record(spark, tmp_path):
+    damaged = {
+        f'"2","{TIME}","cut': "unclosed_quote",
+        f'"3","{TIME}"': "too_few_fields",
+        f'"4","{TIME}","two\nlines","x"': "too_many_fields",
+        f'"5","{TIME}","cut at the end': "unclosed_quote",
+    }
+    lines = ["id,time,name", f'"1","{TIME}"," a\r\nb\n"', *damaged]
+    (tmp_path / "file.csv").write_bytes("\n".join(lines).encode())
+    records = recover_csv(spark, f"{tmp_path}/file.csv", PRODUCTS, f"{tmp_path}/out")
+    assert_rows(
+        records.select("product_id", "outcome", "product_name"),
+        [(1, "sound", " a\r\nb\n"), *((n, why, None) for n, why in enumerate(damaged.values(), 2))],
+    )
+    quarantine = Store(spark, f"{tmp_path}/out").read("quarantined_products")
+    assert_rows(quarantine.select("record", "outcome"), damaged.items())
+
+
 def test_a_wrong_field_count_makes_a_row_invalid(spark, tmp_path):
     extra, short = f"6,{TIME},1,/home,surplus", f"7,{TIME},1"
     files = shops.SOUND_CSV | {PAGEVIEWS: f"5,{TIME},1,/home\n{extra}\n{short}\n"}

@@ -23,6 +23,8 @@ FAULTS = {
     "missing_name": (PRODUCTS, f"5,{TIME},", 1),
     "long_device": (SESSIONS, f"6,{TIME},10,0,,,,{'d' * 21},", 1),
     "short_record": (SESSIONS, f"6,{TIME},10,0,,,,mobile", 1),
+    "unclosed_quote": (PAGEVIEWS, f'6,{TIME},1,"/a\n7,{TIME},1,/b\n8,{TIME},1,/c', 1),
+    "line_of_spaces": (ORDERS, "   ", 1),
     "respelled_key": (PRODUCTS, f"+01,{TIME},Delta", 2),
     "orphan": (PAGEVIEWS, f"6,{TIME},99,/home", 1),
     "orphan_and_invalid": (ITEMS, f"8,{TIME},99,99,0,-1.00,1.00", 1),

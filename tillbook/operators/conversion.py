@@ -55,7 +55,7 @@ def malformed_fields(raw: Tables) -> DataFrame:
 
 
 def ragged_records(raw: Tables) -> DataFrame:
-    """Every distinct CSV record with too few or too many fields, and how often it occurs."""
+    """Every distinct CSV record with a wrong field count or an unclosed quote, and its count."""
     # Spark refuses to read a bad record's text alone, so its first field is part of the grouping.
     columns = [EXPORT, "table_name", "first_field", RAGGED_RECORD]
     records = union_all(

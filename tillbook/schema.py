@@ -14,7 +14,7 @@ AMOUNT_TYPE = T.DecimalType(12, 2)
 # Names the storefront export that a raw row came in. Keys are unique within one export only.
 EXPORT = "export_name"
 
-# Holds the whole text of a CSV record with the wrong number of fields, and null for any other.
+# Holds the whole text of a CSV record with a wrong field count or an unclosed quote, else null.
 RAGGED_RECORD = "ragged_record"
 
 

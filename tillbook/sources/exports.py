@@ -17,12 +17,9 @@ from pyspark.sql import functions as F
 from tillbook.frames import empty_frame, union_all
 from tillbook.schema import EXPORT, RAGGED_RECORD, TABLES, Table
 from tillbook.sources.files import FileSystem, literal_path
+from tillbook.sources.records import irregular_files, read_records, split_fields
 from tillbook.sources.tables import Tables
 
-# Whole fields, then a quoted one that is never closed. A quote within an unquoted field is text.
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
-
 
 @dataclass(frozen=True)
 class Export:
@@ -62,11 +59,8 @@ def missing_files(spark: SparkSession, source: str) -> list[str]:
     return [table.file_name for table in TABLES if not files.exists(csv_path(source, table))]
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = False) -> DataFrame:
-    """One row of text per record; one with the wrong field count is also kept in ``ragged_record``.
-
-    With ``line_breaks``, quoted fields may span lines, but a file cannot be split between tasks.
-    """
+def _read_regular(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read files with exactly one record on each line that is not empty."""
     return (
         spark.read.schema(table.text_schema(RAGGED_RECORD))
         # A parser that skips unused columns would not notice a wrong field count.
@@ -74,15 +68,12 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = F
         # This defaults to the NUL character, which would then vanish from quoted fields.
         .option("charToEscapeQuoteEscaping", '"')
         .option("columnNameOfCorruptRecord", RAGGED_RECORD)
-        .csv(literal_path(path), header=True, escape='"', multiLine=line_breaks, mode="PERMISSIVE")
+        .csv(literal_path(path), header=True, escape='"', mode="PERMISSIVE")
     )
 
 
-def _paths_with_line_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    """The paths in which some line ends inside a quoted field."""
-    has_open_quote = F.col("value").contains('"') & F.col("value").rlike(_ENDS_INSIDE_QUOTES)
-    lines = spark.read.text([literal_path(path) for path in paths]).where(has_open_quote)
-    uris = lines.select("_metadata.file_path").distinct().collect()
+def _irregular_paths(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    uris = irregular_files(spark, paths).collect()
     files = {FileSystem(spark, uri).absolute(unquote(uri)) for (uri,) in uris}
     places = files | set(map(dirname, files))
     return {path for path in paths if places and FileSystem(spark, path).absolute(path) in places}
@@ -93,16 +84,19 @@ def read_exports(
 ) -> Tables:
     """The raw rows of several exports, given as folders by name; each row names its export.
 
-    Files are split between tasks by line, except those that turn out to have line breaks inside
-    quoted fields. Deliver those in several parts if they are large.
+    There is one row of text per record, and a damaged record is also kept in ``ragged_record``. All
+    files are split between tasks. Those with line breaks inside quotes, unclosed quotes or blank
+    lines are found by a pass over the text, and cost a shuffle to put their records together.
     """
     if not sources:
         return Tables(lambda table: empty_frame(spark, table.text_schema(RAGGED_RECORD, EXPORT)))
     paths = [csv_path(source, table) for source in sources.values() for table in tables]
-    unsplittable = _paths_with_line_breaks(spark, paths)
+    irregular = _irregular_paths(spark, paths)
 
     def read(name: str, table: Table) -> DataFrame:
         path = csv_path(sources[name], table)
-        return read_csv(spark, path, table, path in unsplittable).withColumn(EXPORT, F.lit(name))
+        if path in irregular:
+            return split_fields(read_records(spark, path), table).withColumn(EXPORT, F.lit(name))
+        return _read_regular(spark, path, table).withColumn(EXPORT, F.lit(name))
 
-    return Tables.of({t.name: union_all(read(name, t) for name in sources) for t in tables})
+    return Tables(lambda table: union_all(read(name, table) for name in sources))
