@@ -149,6 +149,22 @@ def test_demand_follows_last_year_and_does_not_dilute_a_launch(spark):
     assert by_product[2] > 0.5 * by_product[1]
 
 
+def test_a_month_without_sales_does_not_hide_the_season(spark, large_dir):
+    forecast = predictions.product_demand_forecast(spark, large_dir, first_month=date(2023, 10, 1))
+    months = sorted(rows_of(forecast.groupBy("month_start").sum("actual_units", "forecast_units")))
+    october, november, december = (predicted for *_, predicted in months)
+    assert october < november < december
+    assert all(0.7 < predicted / actual < 1.3 for _, actual, predicted in months)
+
+
+def test_every_earlier_year_shapes_the_season(spark):
+    months = [date(2022 + index // 12, index % 12 + 1, 1) for index in range(33)]
+    # The only December with sales lies almost two years back.
+    sold = [(1, m, 190 if m.month == 12 else 90) for m in months if m != date(2023, 12, 1)]
+    units = small_frame(spark, sold, "product_id long, month_start date, units long")
+    assert_rows(forecast_demand(units, CUT_OFF.date()).select("forecast_units"), zip([90, 90, 180]))
+
+
 def offers_by_product(spark, folder):
     offers = defaultdict(list)
     for primary, rank, add_on in sorted(rows_of(predictions.add_on_recommendations(spark, folder))):

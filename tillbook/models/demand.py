@@ -1,13 +1,16 @@
 """Forecasting each product's monthly units, from the top down.
 
 Most products sell too little to show a season of their own. So the shop's total is forecast first,
-as its recent level times last year's rise or fall from the same point, and is then divided among
-the products by their recent shares.
+as its recent level carried forward by the growth and month-of-year factors of its whole history,
+and is then divided among the products by their shares, of which recent months count the most.
+Months without any sale say nothing about demand, and are left out.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate
+from math import exp, log
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -18,14 +21,13 @@ from tillbook.functions.arithmetic import or_zero, ratio
 from tillbook.functions.dates import month_index, month_start
 from tillbook.operators.totals import item_totals
 
-# A month's age is 1 for the month before the forecast starts, 12 for the same month a year ago.
-_LEVEL_AGES = (1, 2, 3)
-_OLDEST_AGE = 12 + max(_LEVEL_AGES)
+# The level is that of this many of the latest months with sales.
+_LEVEL_MONTHS = 3
 
 # Each month counts this much of the following one towards a product's share.
 _SHARE_DECAY = 0.75
 
-# Added to both sides of last year's ratio, so that a few units do not pass for a season.
+# Added to every month before months are compared, so that a few units do not pass for a season.
 _SEASON_DAMPING_UNITS = 10
 
 
@@ -38,15 +40,42 @@ def monthly_units(fact_order_items: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+def _fit_seasons(units_by_age: Mapping[int, int]) -> tuple[float, dict[int, float]]:
+    """The growth per month and the factor of each month of the year, both as logarithms.
+
+    A month's age is 1 just before the forecast, and equal ages modulo 12 share a factor. This is
+    least squares, weighted by units. Growth shows only between the same months of different years,
+    so a history without such a pair has neither growth nor season.
+    """
+    logs = {age: log(units + _SEASON_DAMPING_UNITS) for age, units in units_by_age.items()}
+    years = defaultdict(list)
+    for age in sorted(units_by_age):
+        years[age % 12].append(age)
+    if len(years) == len(logs):
+        return 0.0, {}
+
+    def mean(month: int, values: Mapping[int, float]) -> float:
+        return fmean([values[age] for age in years[month]], map(units_by_age.get, years[month]))
+
+    ages = {age: age for age in logs}
+    older = {age: units_by_age[age] * (age - mean(age % 12, ages)) for age in logs}
+    growth = -sum(older[age] * logs[age] for age in logs) / sum(older[age] * age for age in logs)
+    today = {age: logs[age] + growth * age for age in logs}
+    return growth, {month: mean(month, today) for month in years}
+
+
 def _shop_forecast(units_by_age: Mapping[int, int], months_ahead: int) -> float:
-    """The shop's units in one month. Without a comparable year before, the level stays flat."""
-    level = fmean(units_by_age.get(age, 0) for age in _LEVEL_AGES)
-    year_before = [units_by_age.get(age + 12, 0) for age in _LEVEL_AGES]
-    same_month = units_by_age.get(12 - months_ahead, 0)
-    if not all([*year_before, same_month]):
+    """The shop's units in one month. A month of the year that never had a sale gets the level."""
+    recent = sorted(units_by_age)[:_LEVEL_MONTHS]
+    level = fmean([units_by_age[age] for age in recent] or [0])
+    growth, factors = _fit_seasons(units_by_age)
+    if -months_ahead % 12 not in factors:
         return level
-    damping = _SEASON_DAMPING_UNITS
-    return level * (same_month + damping) / (fmean(year_before) + damping)
+
+    def usual(age: int) -> float:
+        return exp(factors[age % 12] - growth * age)
+
+    return level * usual(-months_ahead) / fmean(map(usual, recent))
 
 
 def forecast_demand(units: DataFrame, first_month: date, months: int = 3) -> DataFrame:
@@ -58,15 +87,13 @@ def forecast_demand(units: DataFrame, first_month: date, months: int = 3) -> Dat
         raise ValueError("A forecast starts on the first of a month and covers 1 to 12 months")
     age = month_index(F.lit(first_month)) - month_index("month_start")
     history = units.withColumn("age", age).where("age > 0")
-    is_recent = F.col("age") <= _OLDEST_AGE
-    shop = dict(history.where(is_recent).groupBy("age").agg(F.sum("units")).collect())
+    shop = dict(history.groupBy("age").agg(F.sum("units")).collect())
 
     # A product is compared with the shop only since its first sale, so a launch is not diluted.
-    ages = range(1, _OLDEST_AGE + 1)
+    ages = range(1, max(shop, default=1) + 1)
     shop_units_since = list(accumulate(shop.get(age, 0) * _SHARE_DECAY**age for age in ages))
-    first_sale_age = F.least(F.max("age"), F.lit(_OLDEST_AGE))
-    own_units = F.sum(F.when(is_recent, F.col("units") * F.pow(_SHARE_DECAY, "age")))
-    share = or_zero(ratio(own_units, F.element_at(F.lit(shop_units_since), first_sale_age)))
+    own_units = F.sum(F.col("units") * F.pow(_SHARE_DECAY, "age"))
+    share = or_zero(ratio(own_units, F.element_at(F.lit(shop_units_since), F.max("age"))))
 
     forecasts = [
         (F.add_months(F.lit(first_month), ahead), F.col("share") * _shop_forecast(shop, ahead))
