@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.frames import union_all
+from tillbook.frames import literal_rows, union_all
 from tillbook.functions.arithmetic import money
 from tillbook.functions.dates import day_of
 from tillbook.schema import ORDERS, PAGEVIEWS, REFUNDS, SESSIONS, Table
@@ -58,23 +58,39 @@ def repeat_flag_mismatches(sessions: DataFrame) -> DataFrame:
 def activity_gaps(tables: Tables, baseline_days: int = 28) -> DataFrame:
     """Runs of days without any session, pageview or order, which point to an outage or a lost file.
 
-    ``expected_rows`` is what the gap would hold at the daily rate of the ``baseline_days`` before
-    it, and tells a real loss from a quiet spell.
+    Each of the three tables should have rows from the first to the last day of any of them, so a
+    feed that starts late, stops or is empty has a gap too. ``expected_rows`` is what the gap would
+    hold at the daily rate of the ``baseline_days`` before it, and tells a real loss from a quiet
+    spell. It is null if no row came before.
     """
-    days = union_all(
-        tables[table]
-        .groupBy(day_of("created_at").alias("day"))
-        .agg(F.count("*").alias("rows"), F.lit(table.name).alias("table_name"))
-        for table in (SESSIONS, PAGEVIEWS, ORDERS)
+    feeds = (SESSIONS, PAGEVIEWS, ORDERS)
+    events = union_all(
+        tables[table].select(day_of("created_at").alias("day"), F.lit(table.name).alias("feed"))
+        for table in feeds
     )
-    in_order = Window.partitionBy("table_name").orderBy(F.unix_date("day"))
+    counts = [(table.name, F.count_if(F.col("feed") == table.name)) for table in feeds]
+    # A row for each feed on every day on which the shop was active at all.
+    days = events.groupBy("day").agg(literal_rows(["table_name", "rows"], counts))
+    feed = Window.partitionBy("table_name")
+    marks = F.array(
+        F.when(F.col("day") == F.min("day").over(feed), F.date_sub("day", 1)),
+        F.when(F.col("rows") > 0, F.col("day")),
+        F.when(F.col("day") == F.max("day").over(feed), F.date_add("day", 1)),
+    )
+    # A gap lies between two marks: the feed's active days, and the days just outside the record.
+    marked = (
+        days.withColumn("marks", F.array_compact(marks))
+        .withColumn("mark", F.explode("marks"))
+        .withColumn("rows", F.when(F.col("mark") == F.col("day"), F.col("rows")))
+    )
+    in_order = feed.orderBy(F.unix_date("mark"))
     recent_rows = F.sum("rows").over(in_order.rangeBetween(1 - baseline_days, 0))
-    days_on_record = F.datediff("day", F.first("day").over(in_order)) + 1
-    daily_rate = recent_rows / F.least(days_on_record, F.lit(baseline_days))
-    idle_days = F.datediff(F.lead("day").over(in_order), "day") - 1
-    return days.select(
+    first_active = F.min(F.when(F.isnotnull("rows"), F.col("mark"))).over(in_order)
+    daily_rate = recent_rows / F.least(F.datediff("mark", first_active) + 1, F.lit(baseline_days))
+    idle_days = F.datediff(F.lead("mark").over(in_order), "mark") - 1
+    return marked.select(
         "table_name",
-        F.date_add("day", 1).alias("first_idle_date"),
+        F.date_add("mark", 1).alias("first_idle_date"),
         idle_days.alias("idle_days"),
         (idle_days * daily_rate).alias("expected_rows"),
     ).where("idle_days > 0")

@@ -56,8 +56,15 @@ WITH event AS (
     SELECT table_name, day, count(*) AS events FROM event GROUP BY ALL
 )
 SELECT table_name, this.day + 1 AS first_idle_date,
-       (min(other.day) FILTER (other.day > this.day) - this.day - 1)::INT AS idle_days,
+       (coalesce(min(other.day) FILTER (other.day > this.day), (SELECT max(day) + 1 FROM active))
+           - this.day - 1)::INT AS idle_days,
        idle_days * sum(other.events) FILTER (this.day - other.day BETWEEN 0 AND 27)
            / least(28, this.day - min(other.day) + 1) AS expected_rows
 FROM active this JOIN active other USING (table_name)
-GROUP BY table_name, this.day HAVING idle_days > 0"""
+GROUP BY table_name, this.day HAVING idle_days > 0
+UNION ALL
+SELECT feed, min(day),
+       (coalesce(min(day) FILTER (table_name = feed), max(day) + 1) - min(day))::INT AS late, NULL
+FROM (SELECT *, unnest(['website_sessions', 'website_pageviews', 'shop_orders']) AS feed
+      FROM active)
+GROUP BY feed HAVING late > 0"""
