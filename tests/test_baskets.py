@@ -1,28 +1,42 @@
 """Pairing primary products with add-ons."""
 
-from collections import Counter
-from itertools import product
+import random
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tillbook.frames import small_frame
-from tillbook.operators.baskets import basket_pairs, strong_links
+from tillbook.operators.baskets import (
+    add_on_sales,
+    basket_pairs,
+    basket_roles,
+    cross_sell_groups,
+    strong_links,
+)
 
 COLUMNS = "order_id long, product_id long, is_primary_item boolean"
 
 
-def test_a_crowded_order_yields_each_pair_once_and_is_spread_over_tasks(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def roles(spark, items):
+    return basket_roles(small_frame(spark, items, COLUMNS))
+
+
+def huge_order(order, first_product, size):
+    return [(order, first_product + key, key < size / 2) for key in range(size)]
+
+
+def groups(spark, items, products):
+    catalogue = spark.range(products).toDF("product_id")
+    return cross_sell_groups(small_frame(spark, items, COLUMNS), catalogue, min_orders=2, one_in=3)
+
+
+def test_a_crowded_order_yields_each_pair_once_and_is_spread_over_tasks(spark):
     primaries, add_ons = range(400), range(390, 420)
     crowded = [(1, key, True) for key in primaries] + [(1, key, False) for key in add_ons]
     others = [(2, 7, True), (2, 8, False), (3, 7, False), (3, 8, False), (4, 7, True)]
-    pairs = basket_pairs(small_frame(spark, crowded * 2 + others, COLUMNS))
+    pairs = basket_pairs(roles(spark, crowded * 2 + others))
 
     assert_rows(pairs, [*product([1], primaries, add_ons), (2, 7, 8)])
     per_task = Counter(task for (task,) in pairs.select(F.spark_partition_id()).collect())
@@ -46,11 +60,41 @@ def test_a_link_needs_enough_shared_orders_for_both_products(spark):
         *together(5, 5, 6),
         *together(5, 6, 5),
     ]
-    assert_rows(strong_links(small_frame(spark, items, COLUMNS), min_orders=2, one_in=3), [(1, 2)])
+    assert_rows(strong_links(roles(spark, items), min_orders=2, one_in=3), [(1, 2)])
 
 
-def test_a_huge_order_counts_towards_links_without_its_billion_pairs_being_listed(spark):
-    huge = [(1, key, key < 40_000) for key in range(80_000)]
+def test_huge_orders_count_towards_links_without_their_billions_of_pairs_being_listed(spark):
+    huge = huge_order(1, 0, 80_000) + huge_order(4, 80_000, 80_000) + huge_order(5, 10**6, 60_000)
     others = [(2, 50_000, True), (2, 1, False), (3, 2, True), (3, 3, False)]
-    links = strong_links(small_frame(spark, huge + others, COLUMNS), min_orders=2, one_in=20)
-    assert_rows(links, [(1, 50_000)])
+    others += [(6, 80_001, True), (6, 150_000, False)]
+    links = strong_links(roles(spark, huge + others), min_orders=2, one_in=20)
+    assert_rows(links, [(1, 50_000), (80_001, 150_000)])
+
+
+def test_a_huge_order_that_was_sent_twice_makes_one_group(spark):
+    result = groups(spark, huge_order(1, 5, 60_000) + huge_order(2, 5, 60_000), 60_005)
+    assert_rows(result.drop("product_id").distinct(), [*((n, 1) for n in range(5)), (5, 60_000)])
+
+
+def test_groups_among_crowded_orders_equal_those_from_all_pairs(spark):
+    rng, products = random.Random(1), range(400)
+    sizes = [70] * 5 + [2] * 150
+    orders = enumerate(rng.sample(products, size) for size in sizes)
+    items = [(order, key, rng.random() < 0.5) for order, keys in orders for key in keys]
+    leads, joins = defaultdict(set), defaultdict(set)
+    for order, key, is_primary in items:
+        (leads if is_primary else joins)[key].add(order)
+
+    group = list(products)
+    for a, b in combinations(products, 2):
+        shared = len(leads[a] & joins[b] | leads[b] & joins[a])
+        if shared >= 2 and all(3 * shared >= len(leads[key] | joins[key]) for key in (a, b)):
+            low, high = sorted([group[a], group[b]])
+            group = [low if own == high else own for own in group]
+    assert len(set(group)) < len(products) - 20
+    assert_rows(groups(spark, items, 400), zip(products, group, map(group.count, group)))
+
+
+def test_add_on_sales_count_pairs_with_other_products(spark):
+    items = [(1, 1, True), (1, 2, True), (1, 2, False), (1, 3, False), (2, 3, True), (2, 3, False)]
+    assert_rows(add_on_sales(roles(spark, [*items, (3, 4, False)])), [(2, 1), (3, 2)])

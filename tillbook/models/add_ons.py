@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.frames import grand_total, union_all
 from tillbook.functions.arithmetic import or_zero, ratio
-from tillbook.joins import splittable
-from tillbook.operators.baskets import of_known_products, pair_counts
-from tillbook.sources.scratch import checkpoint
+from tillbook.operators.baskets import add_on_sales, basket_roles, of_known_products, pair_counts
+from tillbook.sources.scratch import materialize
 
 # Every product starts with this many imagined add-on sales, spread like those of the whole shop.
 # A product with little history thus gets the usual add-ons, and one with a lot gets its own.
@@ -25,8 +24,9 @@ def recommend_add_ons(
     the product's own past add-ons and the few most popular ones. No other product could win.
     """
     sold = of_known_products(fact_order_items.where(F.col("order_date") < before), products)
-    pairs = checkpoint(pair_counts(sold).where(F.col("primary") != F.col("add_on")))
-    popularity = pairs.groupBy("add_on").agg(F.sum("orders_with_pair").alias("add_on_sales"))
+    roles = basket_roles(sold)
+    pairs = pair_counts(roles).where(F.col("primary") != F.col("add_on"))
+    popularity = materialize(add_on_sales(roles))
 
     # One more than is offered, because a product is not offered with itself.
     favourites = (
@@ -40,13 +40,13 @@ def recommend_add_ons(
         grand_total(favourites, F.collect_list("add_on")).alias("favourites"),
     ).select("primary", F.explode("favourites").alias("add_on"))
 
-    usual_share = ratio("add_on_sales", grand_total(pairs, F.sum("orders_with_pair")))
+    usual_share = ratio("add_on_sales", grand_total(popularity, F.sum("add_on_sales")))
     best_first = Window.partitionBy("primary").orderBy(F.desc("score"), "add_on")
     return (
         union_all([pairs, fallbacks.where(F.col("primary") != F.col("add_on"))])
         .groupBy("primary", "add_on")
         .agg(or_zero(F.sum("orders_with_pair")).alias("own_sales"))
-        .join(splittable(popularity), "add_on", "left")
+        .join(popularity, "add_on", "left")
         .withColumn("score", F.col("own_sales") + _PRIOR_SALES * or_zero(usual_share))
         .select("primary", F.row_number().over(best_first).alias("offer_rank"), "add_on")
         .where(F.col("offer_rank") <= offers)

@@ -5,15 +5,17 @@ products, normally one, and its distinct add-ons, and only these two sets are jo
 items an order has, it therefore yields no more pairs than the result has rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.frames import grand_total
-from tillbook.functions.arithmetic import ratio
+from tillbook.frames import grand_total, union_all
+from tillbook.functions.arithmetic import or_zero, ratio
 from tillbook.joins import splittable
 from tillbook.operators.graph import connected_components
 from tillbook.operators.totals import with_product_name
+from tillbook.sources.scratch import checkpoint, materialize
 
+# An order with more primary products than this is crowded.
 _PRIMARIES_PER_LANE = 16
 _MAX_LANES = 1024
 
@@ -23,42 +25,71 @@ def of_known_products(items: DataFrame, products: DataFrame) -> DataFrame:
     return splittable(items.join(products, "product_id", "left_semi"))
 
 
-def _in_role(items: DataFrame, product: str, role: str) -> DataFrame:
-    """The distinct ``(order_id, <role>)`` rows for the role ``primary`` or ``add_on``."""
-    in_role = items.where(F.col("is_primary_item") == (role == "primary"))
-    return in_role.select("order_id", F.col(product).alias(role)).distinct()
+def basket_roles(items: DataFrame, product: str = "product_id") -> DataFrame:
+    """The distinct ``(order_id, product, is_primary)`` rows, computed once for all later steps."""
+    roles = items.select("order_id", product, "is_primary_item").distinct()
+    return checkpoint(splittable(roles.toDF("order_id", "product", "is_primary")))
 
 
-def basket_pairs(items: DataFrame, product: str = "product_id") -> DataFrame:
-    """One ``(order_id, primary, add_on)`` row per order and pair of values of ``product``.
+def _crowded_orders(roles: DataFrame) -> DataFrame:
+    counts = roles.where("is_primary").groupBy("order_id").agg(F.count("*").alias("primaries"))
+    return counts.where(F.col("primaries") > _PRIMARIES_PER_LANE)
 
-    A faulty order with many primary products has few rows but many pairs, which Spark does not
-    recognize as skew. Its primary products are dealt into lanes that each meet all its add-ons.
-    """
-    primaries, add_ons = _in_role(items, product, "primary"), _in_role(items, product, "add_on")
-    needed = F.least(F.ceil(F.count("primary") / _PRIMARIES_PER_LANE), F.lit(_MAX_LANES))
-    crowded = primaries.groupBy("order_id").agg(needed.alias("lanes")).where("lanes > 1")
-    lanes = F.coalesce("lanes", F.lit(1))
 
-    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        return rows.join(crowded, "order_id", "left").select(*rows.columns, lane.alias("lane"))
+def basket_pairs(roles: DataFrame) -> DataFrame:
+    """One ``(order_id, primary, add_on)`` row per order and pair of its :func:`basket_roles`.
 
-    own_lane = in_lanes(primaries, F.pmod(F.xxhash64("primary"), lanes))
-    every_lane = in_lanes(add_ons, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return own_lane.join(every_lane, ["order_id", "lane"]).drop("lane")
+    A crowded order has few rows but very many pairs. Spark judges by bytes, and would broadcast it
+    or merge its tasks. So its primary products are dealt into lanes that each meet all its add-ons,
+    over a fixed number of tasks. Ordinary orders are joined by their id alone.
+    """
+    primaries = roles.where("is_primary").select("order_id", F.col("product").alias("primary"))
+    add_ons = roles.where("NOT is_primary").select("order_id", F.col("product").alias("add_on"))
+    if _crowded_orders(roles).isEmpty():
+        return primaries.join(add_ons, "order_id")
+
+    crowded = materialize(_crowded_orders(roles))
+    tasks = int(roles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.least(F.ceil(F.col("primaries") / _PRIMARIES_PER_LANE), F.lit(_MAX_LANES))
+    own_lane, every_lane = (
+        rows.join(crowded, "order_id")
+        .select(*rows.columns, lane.alias("lane"))
+        .repartition(tasks, "order_id", "lane")
+        for rows, lane in [
+            (primaries, F.pmod(F.xxhash64("primary"), lanes)),
+            (add_ons, F.explode(F.sequence(F.lit(0), lanes - 1))),
+        ]
+    )
+    ordinary = primaries.join(crowded, "order_id", "left_anti").join(add_ons, "order_id")
+    return ordinary.unionByName(own_lane.join(every_lane, ["order_id", "lane"]).drop("lane"))
 
 
-def pair_counts(items: DataFrame, product: str = "product_id") -> DataFrame:
+def pair_counts(roles: DataFrame) -> DataFrame:
     """``(primary, add_on, orders_with_pair)`` for every pair that was ever sold."""
-    pairs = basket_pairs(items, product)
+    pairs = basket_pairs(roles)
     return pairs.groupBy("primary", "add_on").agg(F.count("*").alias("orders_with_pair"))
 
 
+def add_on_sales(roles: DataFrame) -> DataFrame:
+    """``(add_on, add_on_sales)``: each add-on's pairs with other products, without listing them."""
+    in_order = roles.groupBy("order_id", F.col("product").alias("add_on")).agg(
+        F.count_if("is_primary").alias("own"), F.bool_and("is_primary").alias("is_only_primary")
+    )
+    per_order = roles.groupBy("order_id").agg(F.count_if("is_primary").alias("primaries"))
+    return (
+        in_order.where("NOT is_only_primary")
+        .join(splittable(per_order), "order_id")
+        .groupBy("add_on")
+        .agg(F.sum(F.col("primaries") - F.col("own")).alias("add_on_sales"))
+        .where("add_on_sales > 0")
+    )
+
+
 def cross_sell_pairs(items: DataFrame, products: DataFrame) -> DataFrame:
     """The number of orders per directed pair of product names, most common first."""
     named = splittable(with_product_name(items, products))
     return (
-        pair_counts(named, "product_name")
+        pair_counts(basket_roles(named, "product_name"))
         .toDF("primary_product", "cross_sell_product", "orders_with_pair")
         .orderBy(F.desc("orders_with_pair"), "primary_product", "cross_sell_product")
     )
@@ -70,16 +101,16 @@ def cross_sell_attach_rates(items: DataFrame, products: DataFrame) -> DataFrame:
     ``attach_rate`` is the share of the primary product's orders that hold the add-on. ``lift``
     divides it by the share of all orders that hold the add-on.
     """
-    sold = of_known_products(items, products)
+    roles = basket_roles(of_known_products(items, products))
 
     def orders_in_role(role: str) -> DataFrame:
-        per_product = _in_role(sold, "product_id", role).groupBy(role)
-        return splittable(per_product.agg(F.count("*").alias(f"{role}_orders")))
+        in_role = roles.where(F.col("is_primary") == (role == "primary"))
+        return splittable(in_role.groupBy("product").count().toDF(role, f"{role}_orders"))
 
     attach_rate = ratio("orders_with_pair", "primary_orders")
-    chance = ratio("add_on_orders", grand_total(sold, F.count_distinct("order_id")))
+    chance = ratio("add_on_orders", grand_total(roles, F.count_distinct("order_id")))
     return (
-        pair_counts(sold)
+        pair_counts(roles)
         .join(orders_in_role("primary"), "primary")
         .join(orders_in_role("add_on"), "add_on")
         .select(
@@ -92,55 +123,91 @@ def cross_sell_attach_rates(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def strong_links(sold: DataFrame, min_orders: int, one_in: int) -> DataFrame:
-    """Pairs ``(a, b)`` of different products that are often sold as primary item and add-on.
+def _shared_orders(roles: DataFrame) -> DataFrame:
+    """``(a, b, shared)``: orders with one of two products as primary and the other as add-on."""
+    ends = F.least("primary", "add_on").alias("a"), F.greatest("primary", "add_on").alias("b")
+    pairs = basket_pairs(roles).where(F.col("primary") != F.col("add_on"))
+    return pairs.groupBy(*ends).agg(F.count_distinct("order_id").alias("shared"))
 
-    They share at least ``min_orders`` orders, in either role, and at least one in ``one_in`` of
-    the orders of each.
 
-    One order alone links nothing, so the pairs of the largest order are never listed. It is only
-    asked whether it also holds the pairs that the other orders have.
+def _shared_despite_crowds(roles: DataFrame, crowded: DataFrame, needs: DataFrame) -> DataFrame:
+    """:func:`_shared_orders` for at least the pairs that share as many as both products need.
+
+    If a product needs n shared orders, one of them is not among its n - 1 most crowded ones. Those
+    are therefore never paired. They are only asked whether they hold the pairs found elsewhere.
     """
-    if min_orders < 2:
-        raise ValueError("A link needs at least two shared orders")
-    (largest,) = sold.groupBy("order_id").count().agg(F.max_by("order_id", "count")).first()
-    in_largest, is_primary = F.col("order_id") == F.lit(largest), F.col("is_primary_item")
-    candidates = (
-        basket_pairs(sold.where(~in_largest))
-        .where(F.col("primary") != F.col("add_on"))
-        .groupBy(
-            F.least("primary", "add_on").alias("a"), F.greatest("primary", "add_on").alias("b")
-        )
-        .agg(F.count_distinct("order_id").alias("other_orders"))
+    in_crowd = materialize(roles.join(crowded, "order_id").join(needs, "product"))
+    most_crowded = Window.partitionBy("product").orderBy(F.desc("primaries"), "order_id")
+    placed = in_crowd.withColumn("place", F.dense_rank().over(most_crowded))
+    candidates = union_all(
+        [
+            _shared_orders(checkpoint(roles.join(crowded, "order_id", "left_anti"))),
+            _shared_orders(checkpoint(placed.where("place >= needed"))).drop("shared"),
+        ]
     )
-    facts = F.struct(
-        F.count_distinct("order_id").alias("orders"),
-        F.bool_or(in_largest & is_primary).alias("leads_largest"),
-        F.bool_or(in_largest & ~is_primary).alias("joins_largest"),
+    candidates = checkpoint(candidates.groupBy("a", "b").agg(F.sum("shared").alias("ordinary")))
+
+    sides = in_crowd.select("order_id", "product", "is_primary")
+    together = (
+        candidates.join(sides.toDF("order_id", "a", "a_leads"), "a")
+        .join(sides.toDF("order_id", "b", "b_leads"), ["order_id", "b"])
+        .where("a_leads != b_leads")
+        .groupBy("a", "b")
+        .agg(F.count_distinct("order_id").alias("crowded"))
     )
-    per_product = splittable(sold.groupBy("product_id").agg(facts))
-    a, b = F.col("of_a"), F.col("of_b")
-    share_largest = (a.leads_largest & b.joins_largest) | (b.leads_largest & a.joins_largest)
-    shared = F.col("other_orders") + share_largest.cast("int")
+    shared = (or_zero("ordinary") + or_zero("crowded")).alias("shared")
+    return candidates.join(together, ["a", "b"], "left").select("a", "b", shared)
+
+
+def strong_links(roles: DataFrame, min_orders: int, one_in: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different products that are often sold as primary item and add-on.
+
+    They share at least ``min_orders`` orders, in either role, and at least one in ``one_in`` of
+    the orders of each.
+    """
+    needed = F.greatest(F.ceil(F.count_distinct("order_id") / one_in), F.lit(min_orders))
+    needs = materialize(roles.groupBy("product").agg(needed.alias("needed")))
+    if _crowded_orders(roles).isEmpty():
+        candidates = _shared_orders(roles)
+    else:
+        candidates = _shared_despite_crowds(roles, materialize(_crowded_orders(roles)), needs)
     return (
-        candidates.join(per_product.toDF("a", "of_a"), "a")
-        .join(per_product.toDF("b", "of_b"), "b")
-        .where((shared >= min_orders) & (shared * one_in >= F.greatest(a.orders, b.orders)))
+        candidates.join(needs.toDF("a", "a_needs"), "a")
+        .join(needs.toDF("b", "b_needs"), "b")
+        .where(F.col("shared") >= F.greatest("a_needs", "b_needs"))
         .select("a", "b")
     )
 
 
+def _twins(roles: DataFrame) -> DataFrame:
+    """``(product, first_twin, last_twin)``; twins have the same roles in just the same orders."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "order_id", "is_primary")) for seed in (1, 2)]
+    histories = roles.groupBy("product").agg(F.array(F.count("*"), *hashes).alias("history"))
+    ends = F.min("product").alias("first_twin"), F.max("product").alias("last_twin")
+    return histories.join(splittable(histories.groupBy("history").agg(*ends)), "history")
+
+
 def cross_sell_groups(
     items: DataFrame, products: DataFrame, min_orders: int = 2, one_in: int = 20
 ) -> DataFrame:
     """Every product's bundle candidates: all products tied to it by chains of strong links.
 
     A group is named after its lowest product id; a product without links is a group of one.
+
+    Huge orders that repeat each other link nearly all their products. Those are twins, which have
+    the same links, so two of them stand for all, and show whether they are linked with each other.
     """
-    links = strong_links(of_known_products(items, products), min_orders, one_in)
-    groups = connected_components(links).withColumnRenamed("node", "product_id")
+    roles = basket_roles(of_known_products(items, products))
+    twins = materialize(_twins(roles).drop("history"))
+    stand_ins = twins.where("product IN (first_twin, last_twin)")
+    their_roles = checkpoint(splittable(roles.join(stand_ins, "product", "left_semi")))
+    links = strong_links(their_roles, min_orders, one_in)
+    components = connected_components(links).select("node", "component")
+    members = twins.join(components.toDF("first_twin", "group_id"), "first_twin")
+    sizes = splittable(members.groupBy("group_id").count())
+    groups = members.join(sizes, "group_id").withColumnRenamed("product", "product_id")
     return products.join(groups, "product_id", "left").select(
         "product_id",
-        F.coalesce("component", "product_id").alias("group_id"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
+        F.coalesce("group_id", "product_id").alias("group_id"),
+        F.coalesce("count", F.lit(1)).alias("group_size"),
     )
