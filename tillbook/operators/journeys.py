@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.frames import literal_rows, union_all
 from tillbook.functions.arithmetic import or_zero, ratio
+from tillbook.functions.dates import seconds_between
 from tillbook.functions.rules import any_of, holds
 from tillbook.joins import fits_broadcast, salted_join, splittable
 from tillbook.operators.star import orders_per_session
@@ -113,41 +114,86 @@ def checkout_funnel(
 
 
 def _moves(rows: DataFrame, leaves_by: str, enters_by: str, within: Sequence[str]) -> DataFrame:
-    """From each row to the next of its group by ``position``; the last has a null ``next_url``."""
-    next_url = F.lead(enters_by).over(Window.partitionBy(*within).orderBy("position"))
-    return rows.select(SESSION, leaves_by, next_url).toDF(SESSION, "pageview_url", "next_url")
+    """From each row to the next of its group by ``position``; the last has a null ``next_page``."""
+    next_page = F.lead(enters_by).over(Window.partitionBy(*within).orderBy("position"))
+    return rows.select(SESSION, leaves_by, next_page).toDF(SESSION, "page", "next_page")
 
 
-def page_moves(pageviews: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """How often visitors went from ``pageview_url`` to ``next_url``, over existing sessions.
+def _with_next_page(
+    views: DataFrame, page: Column, levels: Sequence[Column], orders: DataFrame
+) -> DataFrame:
+    """One row per view: its ``page``, which is any value, and the ``next_page`` of its session.
 
-    A null ``next_url`` is the end of a session; ``purchases`` counts the ends of those sessions
-    that have an order. The summary of a block is its first and its last URL.
+    The last view of a session has no next page, and only it has the session's ``order_count``. The
+    summary of a block is its first and its last page.
     """
-    rows = salted_join(pageviews, sessions.select(SESSION), SESSION, "left_semi")
-    rows = rows.select(SESSION, F.col(VIEW).alias("position"), "pageview_url")
-    first_url = last_url = "pageview_url"
+    rows = views.select(SESSION, F.col(VIEW).alias("position"), page.alias("page"))
+    first = last = "page"
     in_block = [SESSION, "block"]
 
     moves = []
-    for block in _block_levels(pageviews):
+    for block in levels:
         # One shuffle serves both the moves inside the blocks and their summaries.
         blocks = rows.withColumn("block", block).repartition(*in_block)
-        moves.append(_moves(blocks, last_url, first_url, in_block).where(F.isnotnull("next_url")))
-        ends = F.min_by(first_url, "position"), F.max_by(last_url, "position")
-        first_url, last_url = "first_url", "last_url"
-        rows = blocks.groupBy(*in_block).agg(*ends).toDF(SESSION, "position", first_url, last_url)
-    between_blocks = _moves(rows, last_url, first_url, [SESSION])
-    moves.append(between_blocks.join(orders_per_session(orders), SESSION, "left"))
-
-    is_purchase = F.isnull("next_url") & F.isnotnull("order_count")
+        moves.append(_moves(blocks, last, first, in_block).where(F.isnotnull("next_page")))
+        ends = F.min_by(first, "position"), F.max_by(last, "position")
+        first, last = "first_page", "last_page"
+        rows = blocks.groupBy(*in_block).agg(*ends).toDF(SESSION, "position", first, last)
+    between_blocks = _moves(rows, last, first, [SESSION])
+    return union_all([*moves, between_blocks.join(orders_per_session(orders), SESSION, "left")])
+
+
+def page_moves(pageviews: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """How often visitors went from ``pageview_url`` to ``next_url``, over existing sessions.
+
+    A null ``next_url`` is the end of a session; ``purchases`` counts the ends of those sessions
+    that have an order.
+    """
+    views = salted_join(pageviews, sessions.select(SESSION), SESSION, "left_semi")
+    is_purchase = F.isnull("next_page") & F.isnotnull("order_count")
     return (
-        union_all(moves)
-        .groupBy("pageview_url", "next_url")
+        _with_next_page(views, F.col("pageview_url"), _block_levels(pageviews), orders)
+        .groupBy(F.col("page").alias("pageview_url"), F.col("next_page").alias("next_url"))
         .agg(F.count("*").alias("moves"), F.count_if(is_purchase).alias("purchases"))
     )
 
 
+def page_exits(pageviews: DataFrame, sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per page and device: how often visits end there, with no order too, and the median stay.
+
+    A stay lasts until the session's next view; a last view or a step back in time has none. The
+    median is exact. It is read from the count of each stay, so a busy page is no hot key.
+    """
+    views = salted_join(pageviews, sessions.select(SESSION, "device_type"), SESSION, "inner")
+    keys = ["pageview_url", "device_type"]
+    seconds = seconds_between(F.col("page.created_at"), F.col("next_page.created_at"))
+    stay, is_exit = F.when(seconds >= 0, seconds), F.isnull("next_page")
+    by_stay = (
+        _with_next_page(views, F.struct(*keys, "created_at"), _block_levels(pageviews), orders)
+        .groupBy("page.pageview_url", "page.device_type", stay.alias("stay"))
+        .agg(
+            F.count("*").alias("views"),
+            F.count(stay).alias("stays"),
+            F.count_if(is_exit).alias("ends"),
+            F.count_if(is_exit & F.isnull("order_count")).alias("idle_ends"),
+        )
+    )
+    on_page = Window.partitionBy(*keys)
+    up_to, half = F.sum("stays").over(on_page.orderBy("stay")), F.sum("stays").over(on_page) / 2
+    middle = F.when(half.between(up_to - F.col("stays"), up_to), F.col("stay"))
+    return (
+        by_stay.withColumn("middle", middle)
+        .groupBy(*keys)
+        .agg(
+            F.sum("views").alias("pageviews"),
+            F.sum("ends").alias("exits"),
+            ratio(F.sum("ends"), F.sum("views")).alias("exit_rate"),
+            F.sum("idle_ends").alias("exits_without_order"),
+            F.avg("middle").alias("median_stay_seconds"),
+        )
+    )
+
+
 def purchase_probability(moves: DataFrame, horizon: int = 20) -> DataFrame:
     """Each page's chance of leading to a purchase within ``horizon`` of the :func:`page_moves`.
 

@@ -33,6 +33,27 @@ SELECT *, sessions / nullif(lag(sessions) OVER (PARTITION BY device_type ORDER B
 FROM reached"""
 
 
+def page_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page and device, how often visits end there and how long visitors stay."""
+    tables = open_tables(spark, data_dir)
+    return journeys.page_exits(tables.pageviews, tables.sessions, tables.orders)
+
+
+PAGE_EXITS_SQL = """
+WITH step AS (
+    SELECT pageview_url, device_type,
+           date_diff('second', v.created_at, lead(v.created_at)
+               OVER (PARTITION BY website_session_id ORDER BY website_pageview_id)) AS stay,
+           website_session_id IN (SELECT website_session_id FROM shop_orders) AS bought
+    FROM website_pageviews v JOIN website_sessions USING (website_session_id)
+)
+SELECT pageview_url, device_type, count(*) AS pageviews, pageviews - count(stay) AS exits,
+       exits / pageviews AS exit_rate,
+       count(*) FILTER (stay IS NULL AND NOT bought) AS exits_without_order,
+       median(stay) FILTER (stay >= 0) AS median_stay_seconds
+FROM step GROUP BY pageview_url, device_type"""
+
+
 def page_purchase_probability(spark: SparkSession, data_dir: str, horizon: int = 20) -> DataFrame:
     """Every page valued by the chance that a visitor there, moving as visitors do, will buy."""
     tables = open_tables(spark, data_dir)
