@@ -9,7 +9,7 @@ from tillbook.cli import main
 from tillbook.incremental.order_facts import read_order_facts
 from tillbook.incremental.session_facts import read_session_facts
 from tillbook.queries.catalog import all_queries
-from tillbook.schema import PRODUCTS
+from tillbook.schema import PAGEVIEWS, PRODUCTS
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -65,6 +65,24 @@ def test_a_faulty_export_fails_to_load_is_diagnosed_and_can_be_salvaged(spark, t
     assert "someday" in capsys.readouterr().out
 
 
+def test_an_unclosed_quote_stops_a_run_and_salvage_keeps_the_rows_after_it(spark, tmp_path):
+    # The damaged line is made up for the test.
+    lines = [f"{key},2024-04-01 00:00:00,1,/a\n" for key in range(6, 27)]
+    damaged = shops.SOUND_CSV[PAGEVIEWS] + "".join(lines).replace("/a", '"/a', 1)
+    source = shops.write_export(tmp_path / "shop", shops.SOUND_CSV | {PAGEVIEWS: damaged})
+    target = f"{tmp_path}/out"
+    assert main(["run", source, target]) == 1
+    assert main(["salvage", source, target]) == 0
+    assert Store(spark, target).read(PAGEVIEWS.name).count() == 5 + 20
+    assert main(["reconcile", source, target]) == 1
+
+
+def test_a_report_is_shown_under_a_filter(sound_dir, capsys):
+    assert main(["report", "product_ranking", sound_dir, "--product", "product_name = 'Beta'"]) == 0
+    shown = capsys.readouterr().out
+    assert "105.00" in shown and "Alpha" not in shown
+
+
 def test_an_incomplete_export_is_named_instead_of_read(tmp_path, caplog):
     source = shops.write_export(tmp_path / "shop", {PRODUCTS: shops.SOUND_CSV[PRODUCTS]})
     assert main(["diagnose", source]) == 0

@@ -6,16 +6,17 @@ import shutil
 from contextlib import redirect_stdout
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tillbook import Star, Tables, open_star, open_tables, slice_star
 from tillbook.joins import near_ids, splittable
+from tillbook.operators.constraints import with_orphan_flag
+from tillbook.operators.customers import first_touch_revenue
 from tillbook.operators.products import product_performance
-from tillbook.operators.quality import pageview_link_issues
+from tillbook.operators.quality import order_link_issues, pageview_link_issues, quality_report
 from tillbook.queries import sales, traffic
 from tillbook.queries.catalog import all_queries
-from tillbook.schema import Kind
+from tillbook.schema import EXPORT, PAGEVIEWS, Kind
 
 # These write tables or measure a size and then broadcast, so their final plan says little.
 JOB_MODULES = ("publishing", "predictions", "journeys", "validation")
@@ -64,16 +65,25 @@ def test_a_report_reads_only_the_tables_and_columns_it_needs(spark, sound_dir):
     assert "order_item_refunds" not in plan_of(sales.monthly_sales_growth(spark, sound_dir))
 
 
-def test_a_missing_table_fails_only_the_reports_that_need_it(spark, sound_dir, tmp_path):
-    for name in ("website_sessions", "shop_orders"):
-        shutil.copy(f"{sound_dir}/{name}.parquet", tmp_path)
-    assert traffic.repeat_vs_new(spark, str(tmp_path)).count() == 2
-    assert sales.monthly_sales_growth(spark, str(tmp_path)).count() == 3
+def test_a_missing_table_fails_the_reports_that_open_it(spark, sound_dir, tmp_path):
+    shutil.copy(f"{sound_dir}/website_pageviews.parquet", tmp_path)
+    assert traffic.top_pages(spark, str(tmp_path)).count() == 3
     for query in (traffic.landing_page_performance, sales.sales_kpis, sales.peak_months):
-        with pytest.raises(PySparkException, match="parquet is missing"):
-            query(spark, str(tmp_path)).collect()
-    with pytest.raises(PySparkException, match="parquet is missing"):
-        traffic.no_utm_referer_mix(spark, f"{tmp_path}/mistyped").collect()
+        with pytest.raises(FileNotFoundError, match="parquet is missing"):
+            query(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="parquet is missing"):
+        traffic.no_utm_referer_mix(spark, f"{tmp_path}/mistyped")
+
+
+def test_the_gate_makes_one_pass_over_the_pageviews(spark, sound_dir):
+    plan = plan_of(quality_report(open_tables(spark, sound_dir)))
+    assert plan.count("website_pageviews.parquet") == 1
+
+
+def test_a_date_slice_reads_only_the_pageviews_of_its_sessions(spark, sound_dir):
+    sliced = slice_star(open_star(spark, sound_dir), date="year_month = '2024-01'")
+    (scan,) = re.findall(r"FileScan.*website_pageviews.parquet.*", plan_of(sliced.fact_sessions))
+    assert "GreaterThanOrEqual(website_session_id,3)" in scan and "created_at" not in scan
 
 
 def test_filters_reach_the_scans(spark, sound_dir):
@@ -139,6 +149,24 @@ def test_the_orders_of_a_hot_session_are_split(hot_tables):
     assert split_join_keys(revenue) == {"website_session_id"}
 
 
+def test_the_raw_pageviews_of_a_hot_session_are_split_when_they_look_for_it(hot_tables):
+    def of_one_export(table):
+        return hot_tables[table].withColumn(EXPORT, (F.col(table.key) < 0).cast("int"))
+
+    flagged = with_orphan_flag(of_one_export(PAGEVIEWS), PAGEVIEWS, of_one_export)
+    assert split_join_keys(flagged.agg(F.max_by(PAGEVIEWS.key, "is_orphan")))
+
+
+def test_hot_parents_are_split_in_link_checks_refunds_and_first_touch(hot_tables):
+    orders, sessions = hot_tables.orders, hot_tables.sessions
+    issues = order_link_issues(orders, sessions, hot_tables.products).agg(F.count("*"))
+    assert split_join_keys(issues) == {"website_session_id", "primary_product_id"}
+    refunds = Star(hot_tables).fact_refunds.agg(F.max("product_id"), F.max("user_id"))
+    assert split_join_keys(refunds) == {"order_item_id", "order_id"}
+    touches = first_touch_revenue(orders, sessions, hot_tables.refunds)
+    assert "website_session_id" in split_join_keys(touches.agg(F.sum("net_revenue_usd")))
+
+
 def test_a_hot_order_and_a_hot_product_are_split(hot_tables):
     star = Star(hot_tables)
     report = product_performance(star.fact_order_items, star.dim_product).limit(1)

@@ -6,9 +6,10 @@ from tests import shops
 from tests.comparison import assert_rows, rows_of
 from tillbook import Star, Store, open_star
 from tillbook.operators.star import RELATIONS
+from tillbook.plans import end_to_end
 from tillbook.plans.dashboard import refresh_dashboard
 from tillbook.plans.end_to_end import run_folder
-from tillbook.plans.star_schema import register_in_catalog
+from tillbook.plans.star_schema import publish_star, write_star
 from tillbook.queries.publishing import publish_star_schema
 from tillbook.queries.sales import sales_kpis
 from tillbook.schema import ORDERS, PRODUCTS
@@ -19,9 +20,8 @@ def test_the_star_schema_is_queryable_by_name_and_can_be_published_again(
 ):
     target = str(tmp_path)
     first = rows_of(publish_star_schema(spark, sound_dir, target))
-    assert_rows(publish_star_schema(spark, sound_dir, target), first)
+    assert_rows(publish_star_schema(spark, sound_dir, target, database="shop"), first)
 
-    register_in_catalog(Store(spark, target), "shop")
     for name in RELATIONS:
         assert spark.table(name).dtypes == spark.table(f"shop.{name}").dtypes
         assert spark.table(name).dtypes == sound_star[name].dtypes
@@ -32,6 +32,31 @@ def test_the_star_schema_is_queryable_by_name_and_can_be_published_again(
     assert rows_of(sales_kpis(spark, target)) == rows_of(sales_kpis(spark, sound_dir))
 
 
+def test_views_follow_each_finished_publication_and_no_stopped_one(spark, sound_tables, tmp_path):
+    def seen():
+        return rows_of(spark.sql("SELECT count(*), sum(net_revenue_usd) FROM live.fact_orders"))
+
+    earlier = shops.sound_shop() | {ORDERS: shops.sound_shop()[ORDERS][:1]}
+    publish_star(spark, shops.tables_of(spark, earlier), str(tmp_path), "live")
+    write_star(Store(spark, str(tmp_path)).change(), sound_tables)
+    assert seen() == [(1, 75)]
+    publish_star(spark, sound_tables, str(tmp_path))
+    assert seen() == [(4, 200)]
+
+
+def test_a_product_slicer_narrows_two_pages_and_leaves_the_model_whole(spark, sound_star, tmp_path):
+    store = refresh_dashboard(spark, sound_star, str(tmp_path), product="product_name = 'Beta'")
+    totals = store.read("headline_by_page").where("label IS NULL").collect()
+    assert {row.page: [value for value in row[2:] if value is not None] for row in totals} == {
+        "overview": [4, 255, 200, 63.75],
+        "product": [105, 4, 63, 0.25],
+        "marketing": [5, 3, 0.6, 2 / 3],
+        "refund": [1, 30],
+    }
+    assert_rows(store.read("refund_by_product"), [("Beta", 4, 1, 0.25, 30, 1)])
+    assert store.read("fact_order_items").count() == 7
+
+
 def test_a_dashboard_refresh_labels_the_model_and_replaces_the_last(spark, sound_star, tmp_path):
     earlier = shops.sound_shop() | {ORDERS: []}
     refresh_dashboard(spark, Star(shops.tables_of(spark, earlier)), str(tmp_path))
@@ -81,3 +106,17 @@ def test_each_export_stops_at_its_first_failed_stage_and_a_rerun_skips_the_load(
     assert versions("broken") == [0, 0, 0, 0]
     assert len(Store(spark, f"{tmp_path}/out/good/analyses").names) == 10
     assert Store(spark, f"{tmp_path}/out/good").superseded_folders() == []
+
+
+def test_a_crash_costs_only_its_own_export_and_loaded_tables_keep_their_names(
+    spark, deliveries, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(end_to_end, "run_analyses", lambda *_: 1 / 0)
+    outcomes = run_folder(spark, deliveries, f"{tmp_path}/out", database="run")
+    assert_rows(
+        outcomes.select("export_name", "outcome"),
+        [("good", "crashed"), ("blank", "gate_failed"), ("broken", "load_failed")],
+    )
+    assert spark.table("run_blank.products").count() == 5
+    assert not spark.catalog.tableExists("run_blank.fact_orders")
+    assert spark.table("run_good.fact_orders").count() == 4

@@ -8,7 +8,7 @@ import pytest
 from tests import shops
 from tests.comparison import rows_of
 from tillbook import Store
-from tillbook.operators.quality import Check, gate_verdict, quality_report
+from tillbook.operators.quality import Check, offending_rows, quality_report
 from tillbook.plans.gate import QualityGateError, run_quality_gate
 from tillbook.schema import ITEMS, ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, SESSIONS
 
@@ -57,8 +57,8 @@ def test_check_counts_the_rows_it_should(spark, check, table, key, values, issue
 
 def test_a_sound_shop_passes_the_gate(spark, sound_tables, tmp_path):
     report = run_quality_gate(spark, sound_tables, str(tmp_path)).read("quality_report")
-    assert report.count() == 10
-    assert rows_of(gate_verdict(report)) == [(0, True)]
+    assert rows_of(report.select("issue_count", "status")) == [(0, "PASS")] * 10
+    assert offending_rows(sound_tables).isEmpty()
 
 
 def test_the_gate_emits_its_whole_report_before_it_fails(spark, tmp_path, caplog):
@@ -70,5 +70,5 @@ def test_the_gate_emits_its_whole_report_before_it_fails(spark, tmp_path, caplog
     assert failure.value.failed_checks == worst_first
     assert all(check.value in caplog.text for check in Check)
     store = Store(spark, str(tmp_path))
-    assert rows_of(gate_verdict(store.read("quality_report"))) == [(2, False)]
+    assert store.read("quality_report").where("status = 'FAIL'").count() == 2
     assert rows_of(store.read("reconciliation")) == [(4, 5, 5, 4, 7, 4, 255, 255, 55)]

@@ -24,7 +24,7 @@ def test_a_new_version_replaces_tables_without_disturbing_running_readers(spark,
     second = publish(spark, root, {"a": spark.range(5), "b": spark.range(0)})
     assert (running.count(), second.read("a").count(), second.read("b").count()) == (2, 5, 0)
     (superseded,) = second.superseded_folders()
-    assert first.location("a").endswith(f"{superseded}/a")
+    assert first.locations("a")[0].endswith(f"{superseded}/a")
 
 
 def test_a_failed_write_publishes_none_of_the_tables(spark, tmp_path):

@@ -11,16 +11,20 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schema
+from tillbook.functions.measures import page_measures
 from tillbook.incremental.order_facts import merge_order_batch
 from tillbook.incremental.session_facts import merge_session_batch
 from tillbook.models import conversion_propensity, refund_risk
 from tillbook.operators import constraints, conversion
 from tillbook.operators.slicing import evaluate, slice_star
-from tillbook.plans import star_schema
+from tillbook.plans import dashboard, reconciliation, star_schema
+from tillbook.plans.append import append_deliveries
 from tillbook.plans.end_to_end import run_folder
 from tillbook.plans.gate import QualityGateError, run_quality_gate
 from tillbook.plans.load import load_csv_exports
 from tillbook.plans.quarantine import load_with_quarantine
+from tillbook.plans.recovery import recover_csv
+from tillbook.plans.sql import run_sql
 from tillbook.queries import publishing
 from tillbook.queries.catalog import all_queries
 from tillbook.session import build_session
@@ -54,6 +58,25 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         raise CommandFailed("Some exports were not loaded; the diagnose command says why")
 
 
+def _append(spark: SparkSession, args: Namespace) -> None:
+    """Add a later CSV delivery to loaded tables, all or nothing."""
+    report = append_deliveries(spark, find_exports(spark, args.source, args.target))
+    _deliver(report.orderBy(schema.EXPORT, "table_name"), args)
+    if not report.where("status = 'failed'").isEmpty():
+        raise CommandFailed("Some deliveries were not added")
+
+
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Compare loaded rows and money with the source, or with a CSV file of its control totals."""
+    reconciliation.reconcile(spark, args.source, args.target)
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Keep the sound records of one damaged CSV file and put the others into quarantine."""
+    records = recover_csv(spark, args.file, schema.TABLES_BY_NAME[args.contents], args.target)
+    _deliver(records.groupBy("outcome").count(), args)
+
+
 def _complete_exports(spark: SparkSession, source: str, target: str = "") -> Iterator[Export]:
     for export in find_exports(spark, source, target):
         if missing := missing_files(spark, export.source):
@@ -90,12 +113,15 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     run_quality_gate(spark, open_tables(spark, args.data), target)
 
 
+def _certify(spark: SparkSession, args: Namespace) -> None:
+    """After a failed check, set the offending rows aside and publish the rest."""
+    summary = publishing.certify_after_failed_gate(spark, args.data, args.target, args.database)
+    _deliver(summary, args)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the star schema and show its control totals."""
-    store = star_schema.publish_star(spark, open_tables(spark, args.data), args.target)
-    if args.database:
-        star_schema.register_in_catalog(store, args.database)
-    _deliver(star_schema.control_totals(star_schema.stored_star(store)), args)
+    _deliver(publishing.publish_star_schema(spark, args.data, args.target, args.database), args)
 
 
 def _analyse(spark: SparkSession, args: Namespace) -> None:
@@ -103,14 +129,24 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
     _deliver(publishing.run_analysis_suite(spark, args.data, args.target), args)
 
 
+def _slicers(args: Namespace) -> dict[str, str | None]:
+    return {name: getattr(args, name) for name in ("date", "product", "user", "marketing")}
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Show one of the dashboard's reports, under any filters."""
+    star = star_schema.open_star(spark, args.data)
+    _deliver(dashboard.report(star, args.chart, **_slicers(args)), args)
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Refresh the BI model and the tables behind the dashboard's pages."""
-    _deliver(publishing.refresh_dashboard(spark, args.data, args.target), args)
+    _deliver(publishing.refresh_dashboard(spark, args.data, args.target, **_slicers(args)), args)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Take CSV exports through load, quality gate, star schema and analyses."""
-    outcomes = run_folder(spark, args.source, args.target)
+    outcomes = run_folder(spark, args.source, args.target, args.database)
     _deliver(outcomes, args)
     if not outcomes.where("outcome != 'published'").isEmpty():
         raise CommandFailed("Some exports were not published")
@@ -131,17 +167,15 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 
 def _measures(spark: SparkSession, args: Namespace) -> None:
-    """Evaluate the ten key measures at any grouping and under any filters."""
-    star = star_schema.open_star(spark, args.data)
-    filters = {name: getattr(args, name) for name in ("date", "product", "user", "marketing")}
-    result = evaluate(slice_star(star, **filters), args.by)
+    """Evaluate the dashboard's measures at any grouping and under any filters."""
+    star = slice_star(star_schema.open_star(spark, args.data), **_slicers(args))
+    result = evaluate(star, args.by, measures=page_measures())
     _deliver(result.orderBy(*args.by) if args.by else result, args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run Spark SQL over the dimensions and facts."""
-    star_schema.register_views(star_schema.open_star(spark, args.data))
-    _deliver(spark.sql(args.statement), args)
+    """Run Spark SQL over the six tables, the dimensions and the facts."""
+    _deliver(run_sql(spark, args.data, args.statement), args)
 
 
 def _merge_orders(spark: SparkSession, args: Namespace) -> None:
@@ -158,7 +192,8 @@ def _merge_sessions(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current from arriving Parquet files."""
-    jobs.start(spark, args.job, args.inbox, args.target, args.data, args.every).awaitTermination()
+    folders = args.inbox, args.target, args.data
+    jobs.start(spark, args.job, *folders, args.every, args.archive).awaitTermination()
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -195,6 +230,9 @@ _ARGUMENTS = {
     "inbox": {"help": "folder with one subfolder of arriving Parquet files per table"},
     "statement": {"help": "a SELECT statement"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "see the queries command"},
+    "chart": {"choices": dashboard.REPORTS},
+    "file": {"help": "a CSV file, or a folder of them"},
+    "contents": {"choices": schema.TABLES_BY_NAME, "help": "the table whose rows the file holds"},
     "job": {"choices": jobs.NAMES},
     "table": {"nargs": "?", "help": "the table to read"},
     "model": {"choices": _MODELS},
@@ -209,8 +247,9 @@ _ARGUMENTS = {
     },
     "--data": {"help": f"{_DATA_HELP}, for jobs that look up sessions or items"},
     "--every": {"help": "interval such as '1 minute' (default: stop when caught up)"},
+    "--archive": {"help": "folder outside the inbox to which merged files are moved"},
     "--report": {"help": "folder to keep the report in"},
-    "--database": {"help": "also create lasting views in this catalog database"},
+    "--database": {"help": "catalog database whose views follow the published tables"},
     "--by": {"nargs": "+", "default": [], "help": "dimension columns or labels to group by"},
     "--date": {"help": "SQL condition on dim_date"},
     "--product": {"help": "SQL condition on dim_product"},
@@ -220,19 +259,25 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 50, "help": "rows to show (default: 50)"},
 }
 _RESULT = "--output --rows"
+_SLICERS = "--date --product --user --marketing"
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "run": (_run, f"source target {_RESULT}"),
+    "run": (_run, f"source target --database {_RESULT}"),
     "load": (_load, f"source target {_RESULT}"),
+    "append": (_append, f"source target {_RESULT}"),
+    "reconcile": (_reconcile, "source target"),
     "diagnose": (_diagnose, "source --rows"),
     "salvage": (_salvage, f"source target {_RESULT}"),
+    "recover": (_recover, f"file contents target {_RESULT}"),
     "check": (_check, "data --report"),
+    "certify": (_certify, f"data target --database {_RESULT}"),
     "publish": (_publish, f"data target --database {_RESULT}"),
     "analyse": (_analyse, f"data target {_RESULT}"),
-    "dashboard": (_dashboard, f"data target {_RESULT}"),
+    "dashboard": (_dashboard, f"data target {_SLICERS} {_RESULT}"),
+    "report": (_report, f"chart data {_SLICERS} {_RESULT}"),
     "query": (_query, f"name data --set {_RESULT}"),
     "show": (_show, f"target table {_RESULT}"),
-    "measures": (_measures, f"data --by --date --product --user --marketing {_RESULT}"),
+    "measures": (_measures, f"data --by {_SLICERS} {_RESULT}"),
     "sql": (_sql, f"data statement {_RESULT}"),
     "merge-orders": (_merge_orders, "batch number data target"),
     "merge-sessions": (_merge_sessions, "batch number target"),
@@ -265,7 +310,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     command, _ = _COMMANDS[args.command]
     try:
         command(build_session(), args)
-    except (CommandFailed, QualityGateError) as error:
+    except (CommandFailed, QualityGateError, reconciliation.ReconciliationError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -80,6 +80,11 @@ def revenue_per_session() -> Column:
     return ratio("session_revenue_usd", "sessions").alias("revenue_per_session_usd")
 
 
+def items_sold() -> Column:
+    """The number of items, each of which is one unit."""
+    return or_zero("items_sold").alias("items_sold")
+
+
 def product_gross_revenue() -> Column:
     """Item prices before refunds: the only revenue that may be split by product."""
     return money("item_revenue_usd").alias("product_gross_revenue_usd")
@@ -95,6 +100,11 @@ def item_refund_rate() -> Column:
     return ratio("refunded_items", "items_sold").alias("item_refund_rate")
 
 
+def refund_events() -> Column:
+    """The number of refunds, counted on the day they were paid."""
+    return or_zero("refund_events").alias("refund_events")
+
+
 def refunds_by_refund_date() -> Column:
     """Refunds counted on the day they were paid."""
     return money("refunds_paid_usd").alias("refunds_by_refund_date_usd")
@@ -114,3 +124,8 @@ def key_measures() -> list[Column]:
         product_gross_revenue(),
         refunds_by_refund_date(),
     ]
+
+
+def page_measures() -> list[Column]:
+    """The key measures, and the further ones of the dashboard's product and refund pages."""
+    return [*key_measures(), items_sold(), product_margin(), item_refund_rate(), refund_events()]

@@ -33,6 +33,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[0] for row in counts.where(F.col("count") > least).collect()]
 
 
+def _will_be_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's own estimate of a table's size is within the session's broadcast limit."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def salted_join(children: DataFrame, parents: DataFrame, key: str, how: str) -> DataFrame:
     """Join rows to their parent, spreading the children of very frequent parents over many tasks.
 
@@ -40,7 +46,7 @@ def salted_join(children: DataFrame, parents: DataFrame, key: str, how: str) ->
     result equals a plain join whichever keys the sample finds. ``how`` is ``inner``, ``left``,
     ``left_semi`` or ``left_anti``; ``children`` starts with its id.
     """
-    if not (hot := hot_keys(children, key)):
+    if _will_be_broadcast(parents) or not (hot := hot_keys(children, key)):
         return children.join(parents, key, how)
     cores = children.sparkSession.sparkContext.defaultParallelism
     is_hot = any_of([F.col(key).eqNullSafe(value) for value in hot])

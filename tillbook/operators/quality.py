@@ -4,7 +4,7 @@ A check counts the very rows that its listing returns, so a failed check can alw
 Equal times pass, and a row with several faults counts once per check.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -43,18 +43,16 @@ def _with_parent(rows: DataFrame, foreign_key: str, parent: DataFrame, role: str
     return rows.join(parent.toDF(*names), F.col(foreign_key) == F.col(names[0]), "left")
 
 
-def _flagged(rows: DataFrame, columns: list[Column | str], **flags: Column) -> DataFrame:
-    """The rows that raise at least one flag, with ``columns`` and all flags."""
+def _flagged(rows: DataFrame, **flags: Column) -> DataFrame:
+    """All rows, with a struct of ``flags`` that are never null, and ``has_issue`` if any is set."""
     named = [holds(condition).alias(name) for name, condition in flags.items()]
-    return rows.select(*columns, *named).where(any_of(map(F.col, flags)))
+    return rows.withColumns({"flags": F.struct(*named), "has_issue": holds(any_of(flags.values()))})
 
 
-def order_link_issues(orders: DataFrame, sessions: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders whose session or product is missing, or that disagree with their session."""
+def _linked_orders(orders: DataFrame, sessions: DataFrame, products: DataFrame) -> DataFrame:
     linked = _with_parent(orders, "website_session_id", sessions, "session")
     return _flagged(
         _with_parent(linked, "primary_product_id", products, "product"),
-        ["order_id"],
         missing_session=F.isnull("session_key"),
         missing_product=F.isnull("product_key"),
         user_mismatch=F.col("user_id") != F.col("session_user_id"),
@@ -62,44 +60,55 @@ def order_link_issues(orders: DataFrame, sessions: DataFrame, products: DataFram
     )
 
 
-def item_issues(
+def order_link_issues(orders: DataFrame, sessions: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders whose session or product is missing, or that disagree with their session."""
+    issues = _linked_orders(orders, sessions, products).where("has_issue")
+    return issues.select("order_id", "flags.*")
+
+
+def _linked_items(
     items: DataFrame, orders: DataFrame, products: DataFrame, refunds: DataFrame
 ) -> DataFrame:
-    """Items whose order or product is missing, or whose refunds add up to more than their price."""
     refunded = items.join(refunds_per(refunds, "order_item_id"), "order_item_id", "left")
     linked = _with_parent(refunded, "order_id", orders, "order")
     return _flagged(
         _with_parent(linked, "product_id", products, "product"),
-        ["order_item_id", "price_usd", money("refunded_usd").alias("refunded_usd")],
         missing_order=F.isnull("order_key"),
         missing_product=F.isnull("product_key"),
         over_refunded=F.col("refunded_usd") > F.col("price_usd"),
     )
 
 
-def pageview_link_issues(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Pageviews that have no session or are dated before it, and by how many seconds."""
+def item_issues(
+    items: DataFrame, orders: DataFrame, products: DataFrame, refunds: DataFrame
+) -> DataFrame:
+    """Items whose order or product is missing, or whose refunds add up to more than their price."""
+    issues = _linked_items(items, orders, products, refunds).where("has_issue")
+    refunded = money("refunded_usd").alias("refunded_usd")
+    return issues.select("order_item_id", "price_usd", refunded, "flags.*")
+
+
+def _linked_pageviews(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     starts = sessions.select("website_session_id", F.col("created_at").alias("started_at"))
-    viewed_at, started_at = F.col("created_at"), F.col("started_at")
-    is_orphan = started_at.isNull()
-    return (
-        salted_join(pageviews, starts, "website_session_id", "left")
-        .where(is_orphan | (viewed_at < started_at))
-        .select(
-            "website_pageview_id",
-            "website_session_id",
-            F.when(is_orphan, "missing_session").otherwise("before_session").alias("issue"),
-            seconds_between(viewed_at, started_at).alias("seconds_early"),
-        )
+    return _flagged(
+        salted_join(pageviews, starts, "website_session_id", "left"),
+        missing_session=F.isnull("started_at"),
+        before_session=F.col("created_at") < F.col("started_at"),
     )
 
 
-def refund_link_issues(refunds: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Refunds whose item or order is missing, or that disagree with their item."""
+def pageview_link_issues(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Pageviews that have no session or are dated before it, and by how many seconds."""
+    issue = F.when(F.col("flags.missing_session"), "missing_session").otherwise("before_session")
+    early = seconds_between(F.col("created_at"), F.col("started_at")).alias("seconds_early")
+    issues = _linked_pageviews(pageviews, sessions).where("has_issue")
+    return issues.select("website_pageview_id", "website_session_id", issue.alias("issue"), early)
+
+
+def _linked_refunds(refunds: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
     linked = _with_parent(refunds, "order_item_id", items, "item")
     return _flagged(
         _with_parent(linked, "order_id", orders, "order"),
-        ["order_item_refund_id"],
         missing_item=F.isnull("item_key"),
         missing_order=F.isnull("order_key"),
         order_mismatch=F.col("order_id") != F.col("item_order_id"),
@@ -107,6 +116,12 @@ def refund_link_issues(refunds: DataFrame, items: DataFrame, orders: DataFrame)
     )
 
 
+def refund_link_issues(refunds: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Refunds whose item or order is missing, or that disagree with their item."""
+    issues = _linked_refunds(refunds, items, orders).where("has_issue")
+    return issues.select("order_item_refund_id", "flags.*")
+
+
 def order_rollup_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders that differ from their items in count, price or cost, or lack one right primary item.
 
@@ -139,86 +154,118 @@ def order_rollup_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _value_faults(table: Table) -> dict[str, Column]:
-    """The kinds of bad value that a table can hold, each with the condition that finds it."""
+# The checks of single values, with the name that the listing gives to their issue.
+_VALUE_ISSUES = {
+    Check.NEGATIVE_AMOUNTS: "bad_amount",
+    Check.NULL_TOKENS: "null_token",
+    Check.BLANK_TEXT: "blank_text",
+}
+
+
+def _value_faults(table: Table) -> dict[Check, Column]:
+    """The checks of single values that a table can fail, each with the condition that fails it."""
     faults = {
-        "bad_amount": [
+        Check.NEGATIVE_AMOUNTS: [
             is_out_of_range(field, F.col(field.name))
             for field in table.fields_of(Kind.QUANTITY, Kind.AMOUNT)
         ],
-        "null_token": [
+        Check.NULL_TOKENS: [
             is_null_token(F.col(field.name)) for field in table.fields_of(Kind.MARKETING)
         ],
-        "blank_text": [is_blank(F.col(field.name)) for field in table.fields_of(Kind.TEXT)],
+        Check.BLANK_TEXT: [is_blank(F.col(field.name)) for field in table.fields_of(Kind.TEXT)],
     }
-    return {issue: any_of(conditions) for issue, conditions in faults.items() if conditions}
+    return {check: any_of(conditions) for check, conditions in faults.items() if conditions}
+
+
+def _one_row_per_fault(rows: DataFrame, table: Table, faults: dict[str, Column]) -> DataFrame:
+    names = F.array_compact(F.array(*[F.when(fault, name) for name, fault in faults.items()]))
+    found = rows.where(any_of(faults.values()))
+    found = found.select(F.lit(table.name), table.key, F.explode(names))
+    return found.toDF("table_name", "row_id", "issue")
 
 
 def value_issues(tables: Tables) -> DataFrame:
     """Rows of any table with a bad amount or quantity, a missing-value token or blank text."""
-    return union_all(
-        tables[table]
-        .where(condition)
-        .select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).alias("row_id"),
-            F.lit(issue).alias("issue"),
-        )
-        for table in schema.TABLES
-        for issue, condition in _value_faults(table).items()
-    )
 
+    def issues(table: Table) -> DataFrame:
+        faults = {_VALUE_ISSUES[check]: fault for check, fault in _value_faults(table).items()}
+        return _one_row_per_fault(tables[table], table, faults)
+
+    return union_all(map(issues, schema.TABLES))
 
-# Each listing, with the checks that it answers and the rows that count for them.
-_FINDINGS: list[tuple[Callable[[Tables], DataFrame], dict[Check, str]]] = [
+
+# Each pass over a table: how its rows meet other tables, and the rows that fail each check there.
+_PASSES: list[tuple[Table, Callable[[DataFrame, Tables], DataFrame], dict[Check, str]]] = [
+    (schema.PRODUCTS, lambda rows, t: rows, {}),
+    (schema.SESSIONS, lambda rows, t: rows, {}),
     (
-        lambda t: order_link_issues(t.orders, t.sessions, t.products),
-        {
-            Check.ORDER_LINKS: "missing_session OR missing_product OR user_mismatch",
-            Check.ORDER_BEFORE_SESSION: "before_session",
-        },
+        schema.PAGEVIEWS,
+        lambda rows, t: _linked_pageviews(rows, t.sessions),
+        {Check.PAGEVIEW_LINKS: "has_issue"},
     ),
     (
-        lambda t: item_issues(t.items, t.orders, t.products, t.refunds),
-        {Check.ITEM_LINKS: "missing_order OR missing_product", Check.OVER_REFUND: "over_refunded"},
+        schema.ORDERS,
+        lambda rows, t: _linked_orders(rows, t.sessions, t.products),
+        {
+            Check.ORDER_LINKS: (
+                "flags.missing_session OR flags.missing_product OR flags.user_mismatch"
+            ),
+            Check.ORDER_BEFORE_SESSION: "flags.before_session",
+        },
     ),
-    (lambda t: pageview_link_issues(t.pageviews, t.sessions), {Check.PAGEVIEW_LINKS: "true"}),
-    (lambda t: refund_link_issues(t.refunds, t.items, t.orders), {Check.REFUND_LINKS: "true"}),
-    (lambda t: order_rollup_mismatches(t.orders, t.items), {Check.ORDER_ROLLUP: "true"}),
     (
-        value_issues,
+        schema.ITEMS,
+        lambda rows, t: _linked_items(rows, t.orders, t.products, t.refunds),
         {
-            Check.NEGATIVE_AMOUNTS: "issue = 'bad_amount'",
-            Check.NULL_TOKENS: "issue = 'null_token'",
-            Check.BLANK_TEXT: "issue = 'blank_text'",
+            Check.ITEM_LINKS: "flags.missing_order OR flags.missing_product",
+            Check.OVER_REFUND: "flags.over_refunded",
         },
     ),
+    (
+        schema.REFUNDS,
+        lambda rows, t: _linked_refunds(rows, t.items, t.orders),
+        {Check.REFUND_LINKS: "has_issue"},
+    ),
 ]
 
 
-def quality_report(tables: Tables, checks: Collection[Check] = tuple(Check)) -> DataFrame:
-    """One row per check with its ``issue_count`` and ``PASS`` or ``FAIL``, worst first.
+def _findings(
+    tables: Tables, checks: Collection[Check]
+) -> Iterator[tuple[Table, DataFrame, dict[Check, Column]]]:
+    """Rows of a table, and for some of ``checks`` the condition under which they fail it.
 
-    Checks that share a listing are counted in one pass over it.
+    A table's own values are judged in the pass that checks its links, before the joins, so that
+    only their verdicts are shuffled.
     """
-    counts = []
-    for listing, conditions in _FINDINGS:
-        wanted = [check for check in conditions if check in checks]
-        if wanted:
-            counted = listing(tables).agg(
-                *[F.count_if(F.expr(conditions[check])).alias(check.name) for check in wanted]
-            )
-            rows = [(check.value, F.col(check.name)) for check in wanted]
-            counts.append(counted.select(literal_rows(["check_name", "issue_count"], rows)))
-    status = F.when(F.col("issue_count") == 0, "PASS").otherwise("FAIL")
-    report = union_all(counts).withColumn("status", status)
-    return report.orderBy(F.desc("issue_count"), "check_name")
+    for table, link, link_faults in _PASSES:
+        values = {check.name: fault for check, fault in _value_faults(table).items()}
+        faults = link_faults | {Check[name]: name for name in values}
+        if wanted := {check: F.expr(fault) for check, fault in faults.items() if check in checks}:
+            yield table, link(tables[table].withColumns(values), tables), wanted
+    if Check.ORDER_ROLLUP in checks:
+        mismatches = order_rollup_mismatches(tables.orders, tables.items)
+        yield schema.ORDERS, mismatches, {Check.ORDER_ROLLUP: F.lit(True)}
+
+
+def offending_rows(tables: Tables) -> DataFrame:
+    """``(table_name, row_id, check_name)`` for every row and every check that counts it."""
+    return union_all(
+        _one_row_per_fault(rows, table, {check.value: fault for check, fault in faults.items()})
+        for table, rows, faults in _findings(tables, Check)
+    ).withColumnRenamed("issue", "check_name")
 
 
-def gate_verdict(report: DataFrame) -> DataFrame:
-    """One row: the number of ``failed_checks`` in a report, and whether the data ``passed``."""
-    failed = F.count_if(F.col("issue_count") > 0)
-    return report.agg(failed.cast("int").alias("failed_checks"), (failed == 0).alias("passed"))
+def quality_report(tables: Tables, checks: Collection[Check] = tuple(Check)) -> DataFrame:
+    """One row per check with its ``issue_count`` and ``PASS`` or ``FAIL``, worst first."""
+    flags = union_all(
+        rows.select(*[fault.alias(check.name) for check, fault in faults.items()])
+        .where(any_of(F.col(check.name) for check in faults))
+        for _, rows, faults in _findings(tables, checks)
+    )
+    counts = [(check.value, F.count_if(check.name)) for check in checks]
+    report = flags.agg(literal_rows(["check_name", "issue_count"], counts))
+    status = F.when(F.col("issue_count") == 0, "PASS").otherwise("FAIL")
+    return report.withColumn("status", status).orderBy(F.desc("issue_count"), "check_name")
 
 
 def table_totals(tables: Tables, which: Collection[Table] = schema.TABLES) -> DataFrame:

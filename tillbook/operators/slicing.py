@@ -21,11 +21,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.frames import side_by_side, union_all
+from tillbook.frames import grand_total, side_by_side, union_all
 from tillbook.functions.dates import ALL_GRAINS, calendar_attributes, every_day, year_month
 from tillbook.functions.labels import item_labels, session_labels
 from tillbook.functions.measures import key_measures
-from tillbook.joins import splittable
+from tillbook.joins import near_ids, splittable
 from tillbook.operators import totals
 from tillbook.operators.star import DATE_KEYS, Star
 
@@ -88,13 +88,24 @@ def _through(
 def slice_by_date(star: Star, condition: Condition) -> Star:
     """Keep the days that meet ``condition``; each fact is filtered on its own date.
 
-    Calendar columns follow from the date alone, so this needs no join and reaches the scans.
+    Calendar columns follow from the date alone, so this needs no join. Stored facts are also given
+    the first and last selected day, which lets them skip files whatever the condition looks like.
+    A session fact that is still to be computed is given its sessions' id ranges instead. Those
+    reach the pageviews and orders, which belong to a session whatever their own date.
     """
+    days = star.dim_date.where(condition)
     facts = {
         fact: _where(star[fact], calendar_attributes(DATE_KEYS[fact]), condition)
         for fact in _ALL_FACTS
     }
-    return star.replace(dim_date=star.dim_date.where(condition), **facts)
+    if star.is_stored:
+        ends = days.agg(F.min("calendar_date"), F.max("calendar_date")).first()
+        for fact, rows in facts.items():
+            facts[fact] = rows.where(F.col(DATE_KEYS[fact]).between(*ends))
+    else:
+        sessions = facts["fact_sessions"]
+        facts["fact_sessions"] = near_ids(sessions, sessions, "website_session_id")
+    return star.replace(dim_date=days, **facts)
 
 
 def slice_by_product(star: Star, condition: Condition) -> Star:
@@ -182,13 +193,19 @@ def star_totals(star: Star, by: Sequence[str], members: DataFrame | None = None)
     return rows
 
 
-def evaluate(star: Star, by: Sequence[str] = (), members: DataFrame | None = None) -> DataFrame:
-    """The ten key measures, grouped by any dimension columns, labels or marketing columns.
+def evaluate(
+    star: Star,
+    by: Sequence[str] = (),
+    members: DataFrame | None = None,
+    measures: Sequence[Column] = (),
+) -> DataFrame:
+    """Measures grouped by any dimension columns, labels or marketing columns.
 
+    ``measures`` are any of :mod:`tillbook.functions.measures`, by default the ten key measures.
     A fact that an attribute does not reach repeats its total across that attribute's values.
     Groups without any activity appear only if they are listed in ``members``.
     """
-    return star_totals(star, by, members).select(*by, *key_measures())
+    return star_totals(star, by, members).select(*by, *(measures or key_measures()))
 
 
 def calendar_measures(star: Star, grains: Sequence[str] = ALL_GRAINS) -> DataFrame:
@@ -208,6 +225,15 @@ def monthly_measures(star: Star, first_day: date, last_day: date) -> DataFrame:
     return evaluate(sliced, ["year_month"], members=months)
 
 
+def product_month_measures(star: Star) -> DataFrame:
+    """The key measures for every product in every month of the calendar, sold or not."""
+    months = grand_total(star.dim_date, F.collect_set("year_month")).alias("months")
+    members = star.dim_product.select("product_id", months)
+    members = members.withColumn("year_month", F.explode("months"))
+    names = star.dim_product.select("product_id", "product_name")
+    return names.join(evaluate(star, ["product_id", "year_month"], members), "product_id")
+
+
 def product_measures(star: Star, condition: Condition) -> DataFrame:
     """One row: how many products meet ``condition``, and the key measures under that filter."""
     sliced = slice_by_product(star, condition)

@@ -231,11 +231,14 @@ class Star:
 
     def __init__(self, tables: Tables):
         self._tables = tables
+        self.is_stored = False
 
     @classmethod
     def of(cls, relations: Mapping[str, DataFrame]) -> "Star":
         """A star whose relations are already there, for example read back from storage."""
-        return cls(Tables.of({})).replace(**relations)
+        stored = cls(Tables.of({})).replace(**relations)
+        stored.is_stored = True
+        return stored
 
     def replace(self, **relations: DataFrame) -> "Star":
         """A copy in which the named relations are replaced."""

@@ -1,13 +1,37 @@
 """Refreshing the BI model and the tables behind the dashboard's four pages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.labels import item_labels, session_labels
-from tillbook.operators import products, refunds, sales, traffic
+from tillbook.operators import pages, products, refunds, sales, traffic
+from tillbook.operators.slicing import Condition, slice_star
 from tillbook.operators.star import RELATIONS, Star
 from tillbook.plans.star_schema import storage_order
 from tillbook.sources.store import Store
 
+# The headline figures, the figures of each page, and the table behind each ``<page>_<chart>``.
+REPORTS: dict[str, Callable[[Star], DataFrame]] = {
+    "headline": lambda s: sales.kpi_summary(
+        s.fact_orders, s.fact_order_items, s.fact_sessions, s.fact_refunds
+    ),
+    "headline_by_page": pages.page_summaries,
+    "overview_by_month": lambda s: sales.monthly_sales_growth(s.fact_orders),
+    "overview_by_device": lambda s: sales.revenue_by_device(s.fact_orders),
+    "overview_by_product": lambda s: products.product_performance(
+        s.fact_order_items, s.dim_product
+    ),
+    "product_ranking": lambda s: products.product_mix(s.fact_order_items, s.dim_product),
+    "product_by_month": lambda s: products.product_revenue_trend(s.fact_order_items, s.dim_product),
+    "product_by_item_type": lambda s: products.item_type_split(s.fact_order_items, s.dim_product),
+    "marketing_by_source": lambda s: traffic.source_performance(s.fact_sessions),
+    "marketing_by_campaign": lambda s: traffic.campaign_performance(s.fact_sessions),
+    "marketing_by_device": lambda s: traffic.device_performance(s.fact_sessions),
+    "refund_by_month": lambda s: refunds.refunds_by_month(s.fact_refunds),
+    "refund_by_product": lambda s: refunds.product_refund_rates(s.fact_order_items, s.dim_product),
+}
+
 
 def model_tables(star: Star) -> dict[str, DataFrame]:
     """The dimensions and the four measured facts, with the labels that slicers show."""
@@ -18,28 +42,19 @@ def model_tables(star: Star) -> dict[str, DataFrame]:
     return {name: storage_order(labelled, name) for name in RELATIONS if name != "fact_pageviews"}
 
 
-def page_tables(model: Star) -> dict[str, DataFrame]:
-    """The ``headline`` figures and the table behind each chart, named ``<page>_<chart>``."""
-    orders, items, sessions = model.fact_orders, model.fact_order_items, model.fact_sessions
-    payments, catalogue = model.fact_refunds, model.dim_product
-    return {
-        "headline": sales.kpi_summary(orders, items, sessions, payments),
-        "overview_by_month": sales.monthly_sales_growth(orders),
-        "overview_by_device": sales.revenue_by_device(orders),
-        "product_ranking": products.product_mix(items, catalogue),
-        "product_by_month": products.product_revenue_trend(items, catalogue),
-        "product_by_item_type": products.item_type_split(items, catalogue),
-        "marketing_by_source": traffic.source_performance(sessions),
-        "marketing_by_campaign": traffic.campaign_performance(sessions),
-        "marketing_by_device": traffic.device_performance(sessions),
-        "refund_by_month": refunds.refunds_by_month(payments),
-        "refund_by_product": refunds.product_refund_rates(items, catalogue),
-    }
-
-
-def refresh_dashboard(spark: SparkSession, star: Star, target: str) -> Store:
-    """Store the model, compute the pages from it, and replace the previous refresh in one step."""
+def report(star: Star, name: str, **slicers: Condition | None) -> DataFrame:
+    """One of the ``REPORTS`` under ``date``, ``product``, ``user`` and ``marketing`` slicers."""
+    return REPORTS[name](slice_star(star, **slicers))
+
+
+def refresh_dashboard(
+    spark: SparkSession, star: Star, target: str, **slicers: Condition | None
+) -> Store:
+    """Store the model, compute the reports from it, and replace the previous refresh in one step.
+
+    Slicers, as in :func:`report`, narrow the reports. The stored model stays whole.
+    """
     with Store(spark, target).change() as change:
-        model = Star.of(change.write(model_tables(star)))
-        change.write(page_tables(model))
+        sliced = slice_star(Star.of(change.write(model_tables(star))), **slicers)
+        change.write({name: build(sliced) for name, build in REPORTS.items()})
     return Store(spark, target)

@@ -19,9 +19,11 @@ from tillbook.frames import small_frame
 from tillbook.plans.analyses import run_analyses
 from tillbook.plans.gate import QualityGateError, run_quality_gate
 from tillbook.plans.load import Load, Status
+from tillbook.plans.names import show_in_database, update_catalog
 from tillbook.plans.star_schema import publish_star, stored_star
 from tillbook.session import concurrently
-from tillbook.sources.exports import Export, find_exports
+from tillbook.sources.exports import Export, find_exports, folder_name
+from tillbook.sources.store import Store
 from tillbook.sources.tables import open_tables
 
 log = logging.getLogger(__name__)
@@ -42,36 +44,53 @@ _OUTCOME_COLUMNS = (
 )
 
 
-def _certify_and_publish(spark: SparkSession, export: Export) -> _Outcome:
+def _certify_and_publish(spark: SparkSession, export: Export, database: str | None) -> _Outcome:
+    if database:
+        with Store(spark, export.target).change() as change:
+            show_in_database(change, database)
+        update_catalog(Store(spark, export.target))
     tables = open_tables(spark, export.target)
     try:
         quality = run_quality_gate(spark, tables, f"{export.target}/quality")
     except QualityGateError as error:
         log.error("Export %s: %s", export.name, error)
         return _Outcome(export.name, "gate_failed", len(error.failed_checks))
-    star = stored_star(publish_star(spark, tables, f"{export.target}/star"))
+    star = stored_star(publish_star(spark, tables, f"{export.target}/star", database))
     results = run_analyses(spark, tables, f"{export.target}/analyses", star)
     rows = quality.read("reconciliation").first()
     net_revenue = results.read("sales_kpis").first().net_revenue_usd or Decimal(0)
     return _Outcome(export.name, "published", 0, rows.session_rows, rows.order_rows, net_revenue)
 
 
-def run_exports(spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
+def run_exports(
+    spark: SparkSession, exports: Sequence[Export], database: str | None = None
+) -> DataFrame:
     """Take each export as far as it gets, and return one row per export with its outcome.
 
-    The outcome is ``load_failed``, ``gate_failed`` or ``published``. A failed gate keeps the loaded
-    tables and its report. A rerun skips finished loads and redoes the later stages.
+    The outcome is ``load_failed``, ``gate_failed`` or ``published``, or ``crashed`` if a stage
+    after the load broke off with an error, which is logged. A failed gate keeps the loaded tables
+    and its report. A rerun skips finished loads and redoes the later stages.
+
+    With ``database``, the loaded tables and the star schema get lasting SQL names in it, or, if
+    there are several exports, in ``<database>_<export>``.
     """
     load = Load(spark, exports).run()
 
     def finish(export: Export) -> _Outcome:
         if load.status[export.name] is Status.FAILED:
             return _Outcome(export.name, "load_failed")
-        return _certify_and_publish(spark, export)
+        suffix = f"_{folder_name(export.name).replace('-', '__')}" if len(exports) > 1 else ""
+        try:
+            return _certify_and_publish(spark, export, database and database + suffix)
+        except Exception:
+            log.exception("Export %s broke off after its load", export.name)
+            return _Outcome(export.name, "crashed")
 
     return small_frame(spark, concurrently(spark, finish, exports), _OUTCOME_COLUMNS)
 
 
-def run_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
+def run_folder(
+    spark: SparkSession, source: str, target: str, database: str | None = None
+) -> DataFrame:
     """:func:`run_exports` for the export in ``source``, or for each one in its subfolders."""
-    return run_exports(spark, find_exports(spark, source, target))
+    return run_exports(spark, find_exports(spark, source, target), database)

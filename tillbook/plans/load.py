@@ -13,10 +13,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.frames import small_frame, union_all
+from tillbook.frames import small_frame
+from tillbook.functions.arithmetic import money
 from tillbook.operators.constraints import count_bad_rows
 from tillbook.operators.conversion import convert
-from tillbook.operators.quality import table_totals
 from tillbook.plans.staging import Staging, is_already_loaded
 from tillbook.schema import EXPORT, TABLES, Table
 from tillbook.session import concurrently
@@ -138,26 +138,19 @@ class Load:
 
 def describe_targets(spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
     """Six rows per export, as a reader sees its target: row count, latest time and money total."""
-    totals = [
-        small_frame(
-            spark,
-            [(export.name, table.name, 0, None, None) for export in exports for table in TABLES],
-            f"{EXPORT} string, table_name string, row_count long, "
-            "last_created_at timestamp_ntz, amount_usd decimal(38,2)",
-        )
-    ]
+    labels = [(export.name, table.name, 0, None, None) for export in exports for table in TABLES]
+    columns = f"{EXPORT} string, table_name string, rows int, time timestamp_ntz, usd dec(12,2)"
+    rows = small_frame(spark, labels, columns)
     for export in exports:
-        if present := existing_tables(spark, export.target):
-            published = table_totals(open_tables(spark, export.target), present)
-            totals.append(published.withColumn(EXPORT, F.lit(export.name)))
-    return (
-        union_all(totals)
-        .groupBy(EXPORT, "table_name")
-        .agg(
-            F.max("row_count").alias("loaded_rows"),
-            F.max("last_created_at").alias("last_created_at"),
-            F.max("amount_usd").alias("amount_usd"),
-        )
+        tables = open_tables(spark, export.target)
+        for table in existing_tables(spark, export.target):
+            names = map(F.lit, (export.name, table.name, 1))
+            amount = table.control_amount or F.lit(None)
+            rows = rows.union(tables[table].select(*names, "created_at", amount))
+    return rows.groupBy(EXPORT, "table_name").agg(
+        F.sum("rows").alias("loaded_rows"),
+        F.max("time").alias("last_created_at"),
+        money(F.sum("usd")).alias("amount_usd"),
     )
 
 

@@ -53,16 +53,22 @@ class Staging:
         rows.write.partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(literal_path(path))
 
-    def publish(self, export: str, tables: Mapping[str, StructType], subfolder: str = "") -> None:
+    def publish(
+        self,
+        export: str,
+        tables: Mapping[str, StructType],
+        subfolder: str = "",
+        append: bool = False,
+    ) -> None:
         """Move one export's share of the tables into its target, where they appear together.
 
         The tables must have been partitioned by export first; ``subfolder`` picks a further
-        partition.
+        partition. With ``append`` the rows are added to those that the target holds.
         """
         share = f"{EXPORT}={self.exports.index(export)}/{subfolder}"
         with Store(self._spark, self._targets[export]).change() as change:
             for name, schema in tables.items():
-                change.adopt(name, schema, self._folder, f"{name}/{share}")
+                change.adopt(name, schema, self._folder, f"{name}/{share}", append)
 
     def close(self) -> None:
         """Remove the folder, with whatever was not published."""

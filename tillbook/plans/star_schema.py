@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.frames import union_all
 from tillbook.functions.arithmetic import money, or_zero
 from tillbook.operators.star import DATE_KEYS, RELATIONS, Star
-from tillbook.sources.files import literal_path
-from tillbook.sources.store import Store, publish
+from tillbook.plans.names import show_in_database, update_catalog
+from tillbook.sources.store import Change, Store
 from tillbook.sources.tables import Tables, open_tables
 
 
@@ -23,40 +23,34 @@ def open_star(spark: SparkSession, folder: str) -> Star:
 
 
 def storage_order(star: Star, name: str) -> DataFrame:
-    """A relation as it is written: facts by date within each file, so date filters skip the rest.
+    """A relation as it is written: each file of a fact holds its own range of dates.
 
-    Unlike a folder per month, this needs no further shuffle and makes no small files.
+    A date filter then skips most files whole. Unlike a folder per month, this makes files of even
+    size, and the id as second key splits a day that has a large part of the rows.
     """
-    return star[name].sortWithinPartitions(DATE_KEYS[name]) if name in DATE_KEYS else star[name]
+    rows = star[name]
+    return rows.orderBy(DATE_KEYS[name], rows.columns[0]) if name in DATE_KEYS else rows
 
 
-def publish_star(spark: SparkSession, tables: Tables, target: str) -> Store:
-    """Write the three dimensions and five facts; together they replace any earlier ones."""
+def write_star(change: Change, tables: Tables) -> None:
+    """Write the three dimensions and five facts. Nobody sees them until the change is committed."""
     star = Star(tables)
-    return publish(spark, target, {name: storage_order(star, name) for name in RELATIONS})
+    change.write({name: storage_order(star, name) for name in RELATIONS})
 
 
-def register_views(star: Star) -> None:
-    """Make the eight relations queryable by name in this session. Safe to repeat."""
-    for name in RELATIONS:
-        star[name].createOrReplaceTempView(name)
+def publish_star(
+    spark: SparkSession, tables: Tables, target: str, database: str | None = None
+) -> Store:
+    """Replace the star schema in ``target`` as a whole, and keep its SQL names current.
 
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def register_in_catalog(store: Store, database: str) -> None:
-    """Point lasting views in ``database`` at a published star schema, for other sessions."""
-    spark = store.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name in RELATIONS:
-        columns = ", ".join(store.read(name).columns)
-        files = _quoted(literal_path(store.location(name)))
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} "
-            f"AS SELECT {columns} FROM parquet.{files}"
-        )
+    The names are views in ``database`` and in any database that an earlier publication named.
+    """
+    with Store(spark, target).change() as change:
+        write_star(change, tables)
+        show_in_database(change, database)
+    published = Store(spark, target)
+    update_catalog(published)
+    return published
 
 
 def control_totals(star: Star) -> DataFrame:

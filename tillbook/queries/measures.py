@@ -38,6 +38,25 @@ FROM {by_period("calendar LEFT JOIN event USING (day)", "'day', 'month', 'quarte
 GROUP BY ALL"""
 
 
+def measures_by_product_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key measures per product and month; order and session figures repeat the month's."""
+    return slicing.product_month_measures(open_star(spark, data_dir))
+
+
+MEASURES_BY_PRODUCT_AND_MONTH_SQL = f"""{_WITH_EVENTS}{AND_CALENDAR}, shop AS (
+    SELECT strftime(day, '%Y-%m') AS year_month, {_MEASURES}
+    FROM calendar LEFT JOIN event USING (day) GROUP BY ALL
+), own AS (
+    SELECT product_id, strftime(day, '%Y-%m') AS year_month, sum(unit_price) AS sold,
+           sum(paid) AS paid
+    FROM event GROUP BY ALL
+)
+SELECT product_id, product_name,
+       shop.* REPLACE (sold AS product_gross_revenue_usd, paid AS refunds_by_refund_date_usd)
+FROM (SELECT *, unnest((SELECT list(year_month) FROM shop)) AS year_month FROM products)
+JOIN shop USING (year_month) LEFT JOIN own USING (product_id, year_month)"""
+
+
 def slice_by_date(
     spark: SparkSession,
     data_dir: str,

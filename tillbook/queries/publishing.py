@@ -5,20 +5,23 @@ Without a ``target`` they publish into a scratch folder that lasts as long as th
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import analyses, dashboard, star_schema
-from tillbook.queries import baskets, customers, products, refunds, sales, star, traffic
-from tillbook.queries.sql import for_each
+from tillbook.operators.slicing import Condition
+from tillbook.plans import analyses, certification, dashboard, sql, star_schema
+from tillbook.queries import baskets, customers, products, quality, refunds, sales, star, traffic
+from tillbook.queries.sql import WITH_ACTIVITY, for_each
+from tillbook.schema import TABLES
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.tables import open_tables
 
 
-def publish_star_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def publish_star_schema(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
     """Publish the dimensions and facts under their names, and return their control totals."""
-    tables = open_tables(spark, data_dir)
-    store = star_schema.publish_star(spark, tables, target or scratch_folder(spark, "star"))
-    published = star_schema.stored_star(store)
-    star_schema.register_views(published)
-    return star_schema.control_totals(published)
+    tables, target = open_tables(spark, data_dir), target or scratch_folder(spark, "star")
+    store = star_schema.publish_star(spark, tables, target, database)
+    sql.register_views({name: store.read(name) for name in store.names})
+    return star_schema.control_totals(star_schema.stored_star(store))
 
 
 _REVENUE = "coalesce(sum(gross_revenue_usd), 0)"
@@ -65,11 +68,108 @@ RUN_ANALYSIS_SUITE_SQL = for_each(
 )
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, target: str | None = None, **slicers: Condition | None
+) -> DataFrame:
     """Refresh the BI model and its four pages, and return their headline figures."""
     source = star_schema.open_star(spark, data_dir)
-    store = dashboard.refresh_dashboard(spark, source, target or scratch_folder(spark, "dashboard"))
-    return store.read("headline")
+    target = target or scratch_folder(spark, "dashboard")
+    return dashboard.refresh_dashboard(spark, source, target, **slicers).read("headline")
 
 
 REFRESH_DASHBOARD_SQL = sales.KPI_SUMMARY_SQL
+
+
+def sliced_report_pages(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    date: Condition | None = "calendar_year = 2024",
+    product: Condition | None = "product_created_at < '2023-01-01'",
+    user: Condition | None = "first_observed_session_at >= '2023-12-01'",
+    marketing: Condition | None = "device_type = 'mobile'",
+) -> DataFrame:
+    """Publish the dashboard's reports under four slicers, and return the figures of each page."""
+    source = star_schema.open_star(spark, data_dir)
+    target = target or scratch_folder(spark, "dashboard")
+    slicers = {"date": date, "product": product, "user": user, "marketing": marketing}
+    return dashboard.refresh_dashboard(spark, source, target, **slicers).read("headline_by_page")
+
+
+_IN_SLICE = """year(day) = 2024 AND user_id IN (
+    SELECT user_id FROM website_sessions GROUP BY user_id HAVING min(created_at) >= '2023-12-01')"""
+
+SLICED_REPORT_PAGES_SQL = f"""{WITH_ACTIVITY}, early AS (
+    SELECT product_id, product_name AS label FROM products WHERE year(created_at) < 2023
+)
+SELECT 'overview' AS page, label, count(*) AS total_orders, sum(price_usd) AS gross_revenue_usd,
+       sum(price_usd - refunded) AS net_revenue_usd, avg(price_usd) AS average_order_value_usd
+FROM sale JOIN (SELECT website_session_id, device_type AS label FROM website_sessions)
+    USING (website_session_id)
+WHERE {_IN_SLICE} GROUP BY ROLLUP (label)
+UNION ALL BY NAME
+SELECT 'product' AS page, label, count(*) AS items_sold, sum(price_usd) AS gross_revenue_usd,
+       sum(price_usd - cogs_usd) AS gross_margin_usd, avg((paybacks > 0)::INT) AS return_rate
+FROM unit JOIN early USING (product_id) WHERE {_IN_SLICE} GROUP BY ROLLUP (label)
+UNION ALL BY NAME
+SELECT 'marketing' AS page, label, count(*) AS total_sessions,
+       count(*) FILTER (bought = 1) AS converted_sessions, avg(bought) AS conversion_rate,
+       avg(bounced) AS bounce_rate
+FROM (SELECT *, coalesce(utm_source, 'No UTM') AS label FROM visit)
+WHERE device_type = 'mobile' AND {_IN_SLICE} GROUP BY ROLLUP (label)
+UNION ALL BY NAME
+SELECT 'refund' AS page, label, count(*) AS refund_events,
+       sum(refund_amount_usd) AS refund_amount_usd
+FROM payback JOIN early USING (product_id) WHERE {_IN_SLICE} GROUP BY ROLLUP (label)"""
+
+
+def certify_after_failed_gate(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Set offending rows and their dependents aside, publish the rest, and count both."""
+    tables, target = open_tables(spark, data_dir), target or scratch_folder(spark, "certified")
+    return certification.withheld_summary(certification.certify(spark, tables, target, database))
+
+
+_DEPENDS = {
+    "website_pageviews": "website_session_id IN (FROM bad_website_sessions)",
+    "shop_orders": "order_id IN (FROM spoilt)",
+    "order_items": "order_id IN (FROM spoilt)",
+    "order_item_refunds": """order_item_id IN (
+        SELECT order_item_id FROM order_items WHERE order_id IN (FROM spoilt))""",
+}
+_BAD_IDS = ", ".join(
+    f"bad_{table.name} AS (SELECT row_id FROM offender WHERE table_name = '{table.name}')"
+    for table in TABLES
+)
+
+CERTIFY_AFTER_FAILED_GATE_SQL = f"""
+WITH offender AS (
+    SELECT table_name, row_id FROM ({quality.VALUE_ISSUES_SQL}) WHERE issue <> 'null_token'
+    UNION SELECT 'website_pageviews', website_pageview_id FROM ({quality.PAGEVIEW_LINK_ISSUES_SQL})
+    UNION SELECT 'shop_orders', order_id FROM ({quality.ORDER_LINK_ISSUES_SQL})
+    UNION SELECT 'shop_orders', order_id FROM ({quality.ORDER_ROLLUP_MISMATCHES_SQL})
+    UNION SELECT 'order_items', order_item_id FROM ({quality.ITEM_ISSUES_SQL})
+    UNION SELECT 'order_item_refunds', order_item_refund_id FROM ({quality.REFUND_LINK_ISSUES_SQL})
+), {_BAD_IDS}, spoilt AS (
+    SELECT order_id FROM shop_orders
+    WHERE order_id IN (FROM bad_shop_orders) OR primary_product_id IN (FROM bad_products)
+       OR website_session_id IN (FROM bad_website_sessions)
+    UNION SELECT i.order_id FROM order_items i LEFT JOIN order_item_refunds USING (order_item_id)
+    WHERE order_item_id IN (FROM bad_order_items) OR product_id IN (FROM bad_products)
+       OR order_item_refund_id IN (FROM bad_order_item_refunds)
+)
+""" + for_each(
+    f"""SELECT '{table.name}' AS table_name, count(*) FILTER (offends) AS offending_rows,
+               count(*) FILTER (goes AND NOT offends) AS dependent_rows,
+               count(*) FILTER (NOT goes) AS kept_rows,
+               coalesce(sum(usd) FILTER (NOT goes), {none}) AS kept_amount_usd,
+               coalesce(sum(usd) FILTER (goes), {none}) AS set_aside_amount_usd
+        FROM (SELECT {table.key} IN (FROM bad_{table.name}) AS offends,
+                     {table.key} IN (FROM bad_{table.name})
+                         OR {_DEPENDS.get(table.name, "false")} AS goes,
+                     {table.control_amount or "NULL"}::DECIMAL(12, 2) AS usd
+              FROM {table.name})"""
+    for table in TABLES
+    for none in ["0" if table.control_amount else "NULL"]
+)

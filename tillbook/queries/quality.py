@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import quality
 from tillbook.operators.quality import Check
+from tillbook.plans.sql import run_sql
 from tillbook.queries.sql import for_each
 from tillbook.schema import TABLES
 from tillbook.sources.tables import open_tables
@@ -157,6 +158,53 @@ QUALITY_GATE_SQL = for_each(
 )
 
 
+# Spark SQL over the registered names. A table and its fact are stacked, never joined.
+_FACT_AUDIT = """
+SELECT table_name, trunc(CAST(created_at AS DATE), 'month') AS month_start,
+       count(base_usd) AS base_rows, CAST(sum(base_usd) AS DEC(38, 2)) AS base_amount_usd,
+       count(fact_usd) AS fact_rows,
+       CAST(coalesce(sum(fact_usd), 0) AS DEC(38, 2)) AS fact_amount_usd,
+       count(base_usd) - count(fact_usd) AS dropped_rows,
+       CAST(sum(base_usd) - coalesce(sum(fact_usd), 0) AS DEC(38, 2)) AS dropped_amount_usd
+FROM (
+    SELECT 'shop_orders' AS table_name, created_at, price_usd AS base_usd, NULL AS fact_usd
+    FROM shop_orders
+    UNION ALL SELECT 'shop_orders', created_at, NULL, gross_revenue_usd FROM fact_orders
+    UNION ALL SELECT 'order_items', created_at, price_usd, NULL FROM order_items
+    UNION ALL SELECT 'order_items', created_at, NULL, gross_revenue_usd FROM fact_order_items
+    UNION ALL
+    SELECT 'order_item_refunds', created_at, refund_amount_usd, NULL FROM order_item_refunds
+    UNION ALL SELECT 'order_item_refunds', created_at, NULL, refund_amount_usd FROM fact_refunds
+)
+GROUP BY ALL"""
+
+
+def sql_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and money of the loaded tables that their facts leave out, per month, by SQL."""
+    return run_sql(spark, data_dir, _FACT_AUDIT)
+
+
+SQL_FACT_AUDIT_SQL = """
+WITH loaded AS (
+    SELECT 'shop_orders' AS table_name, created_at, price_usd AS usd,
+           website_session_id IN (SELECT website_session_id FROM website_sessions) AS counts
+    FROM shop_orders
+    UNION ALL
+    SELECT 'order_items', created_at, price_usd, order_id IN (SELECT order_id FROM shop_orders)
+    FROM order_items
+    UNION ALL
+    SELECT 'order_item_refunds', created_at, refund_amount_usd,
+           order_id IN (SELECT order_id FROM shop_orders)
+               AND order_item_id IN (SELECT order_item_id FROM order_items)
+    FROM order_item_refunds
+)
+SELECT table_name, date_trunc('month', created_at)::DATE AS month_start, count(*) AS base_rows,
+       sum(usd) AS base_amount_usd, count(*) FILTER (counts) AS fact_rows,
+       sum(if(counts, usd, 0)) AS fact_amount_usd, count(*) FILTER (NOT counts) AS dropped_rows,
+       sum(if(counts, 0, usd)) AS dropped_amount_usd
+FROM loaded GROUP BY ALL"""
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's row count, latest time and money total, to see at a glance what is loaded."""
     return quality.table_totals(open_tables(spark, data_dir))

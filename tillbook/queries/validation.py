@@ -115,17 +115,16 @@ def _judged(table: Table) -> str:
     ), loaded_{table.name} AS (FROM judged_{table.name} WHERE outcome = 'loaded')"""
 
 
-LOAD_WITH_QUARANTINE_SQL = (
-    WITH_TYPED
-    + "".join(map(_judged, TABLES))
-    + for_each(
-        f"""SELECT export_name, '{table.name}' AS table_name, count(outcome) AS staged_rows,
-                   count(*) FILTER (outcome = 'invalid') AS invalid_rows,
-                   count(*) FILTER (outcome = 'conflicting') AS conflicting_rows,
-                   count(*) FILTER (outcome = 'duplicate') AS duplicate_rows,
-                   count(*) FILTER (outcome = 'orphan') AS orphan_rows,
-                   count(*) FILTER (outcome = 'loaded') AS loaded_rows
-            FROM delivery LEFT JOIN judged_{table.name} USING (export_name) GROUP BY ALL"""
-        for table in TABLES
-    )
+# Also each raw table as ``judged_<table>`` with every row's outcome, and as ``loaded_<table>``.
+WITH_TRIAGE = WITH_TYPED + "".join(map(_judged, TABLES))
+
+LOAD_WITH_QUARANTINE_SQL = WITH_TRIAGE + for_each(
+    f"""SELECT export_name, '{table.name}' AS table_name, count(outcome) AS staged_rows,
+               count(*) FILTER (outcome = 'invalid') AS invalid_rows,
+               count(*) FILTER (outcome = 'conflicting') AS conflicting_rows,
+               count(*) FILTER (outcome = 'duplicate') AS duplicate_rows,
+               count(*) FILTER (outcome = 'orphan') AS orphan_rows,
+               count(*) FILTER (outcome = 'loaded') AS loaded_rows
+        FROM delivery LEFT JOIN judged_{table.name} USING (export_name) GROUP BY ALL"""
+    for table in TABLES
 )

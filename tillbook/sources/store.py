@@ -9,6 +9,7 @@ nothing visible, a rerun needs no clean-up, and running queries keep their files
     <root>/v2-<id>/<table>/part-....parquet
 
 An upsert writes only the changed rows, as a further part of the table that overrides older parts.
+A manifest also carries the notes of the jobs, such as the batches that they have applied.
 A store has one writer at a time.
 """
 
@@ -16,6 +17,7 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from tillbook.sources.files import FileSystem, WorkFolder, literal_path
 # and the number of times a row is rewritten, logarithmic in the size of the table.
 PARTS_PER_FOLD = 8
 
+_NOTES = "_notes"
 _VERSION_FOLDER = re.compile(r"v[0-9]+-[0-9a-f]{32}")
 
 
@@ -51,8 +54,10 @@ class Store:
         self._files = FileSystem(spark, root)
         self.version = self._latest_version()
         self._entries: dict[str, _Entry] = {}
+        self.notes: dict[str, Any] = {}
         if self.version:
             manifest = json.loads(self._files.read_text(self._manifest(self.version)))
+            self.notes = manifest.pop(_NOTES, {})
             self._entries = {name: _Entry(**entry) for name, entry in manifest.items()}
 
     @property
@@ -67,16 +72,19 @@ class Store:
         """The bytes that reading a table whole would scan."""
         return sum(self._entry(name).parts.values())
 
-    def location(self, name: str) -> str:
-        """The Parquet folder of a table that was written whole, for readers outside the library."""
-        (part,) = self._entry(name).parts
-        return self._files.absolute(f"{self.root}/{part}")
+    def locations(self, name: str) -> list[str]:
+        """The Parquet folders with the rows of a table, for readers outside the library."""
+        entry = self._entry(name)
+        if entry.key and len(entry.parts) > 1:
+            raise ValueError(f"The folders of {name!r} also hold rows that were replaced")
+        filled = (part for part, size in entry.parts.items() if size)
+        return [self._files.absolute(f"{self.root}/{part}") for part in filled]
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The current rows of an upserted table whose key occurs in the batch ``wanted``."""
         entry = self._entry(name)
         rows = self._history(entry, list(entry.parts))
-        if isinstance(rows.schema[entry.key[0]].dataType, LongType):
+        if _leads_with_id(rows, entry.key):
             rows = near_ids(rows, wanted, entry.key[0])
         rows = rows.join(wanted.select(*entry.key), entry.key, "left_semi")
         return _newest(rows, entry.key, len(entry.parts))
@@ -140,6 +148,7 @@ class Change:
         self.store = store
         self._files = store._files
         self._entries = dict(store._entries)
+        self.notes = dict(store.notes)
         self._folder = self._files.work_folder(store.root, f"v{store.version + 1}")
 
     def read(self, name: str) -> DataFrame:
@@ -156,14 +165,18 @@ class Change:
         self._entries |= written
         return {name: self.store._current(entry) for name, entry in written.items()}
 
-    def adopt(self, name: str, schema: StructType, staged_in: WorkFolder, subfolder: str) -> None:
-        """Create or replace a table by moving in Parquet files that this run has staged."""
+    def adopt(
+        self, name: str, schema: StructType, staged_in: WorkFolder, subfolder: str, append: bool
+    ) -> None:
+        """Replace a table, or add to it, by moving in Parquet files that this run has staged."""
         staged, part = f"{staged_in.path}/{subfolder}", f"{self._folder.path}/{name}"
         if self._files.exists(staged):
             self._files.move(staged, part)
         else:
             self._files.make_folder(part)
-        self._entries[name] = _Entry(schema.jsonValue(), [], self._describe_part(name))
+        earlier = self._entries[name].parts if append and name in self._entries else {}
+        entry = _Entry(schema.jsonValue(), [], earlier | self._describe_part(name))
+        self._entries[name] = self._folded(name, entry)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key, and return them as written."""
@@ -172,7 +185,7 @@ class Change:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or replace rows, which must be unique in ``key``, and return them as written."""
         entry = self._entries.get(name) or _Entry(rows.schema.jsonValue(), list(key), {})
-        part = self._write_part(name, rows.sortWithinPartitions(*key) if key else rows)
+        part = self._write_part(name, _laid_out(rows, key))
         self._entries[name] = self._folded(name, replace(entry, parts=entry.parts | part))
         return self.store._scan(entry, list(part))
 
@@ -185,7 +198,7 @@ class Change:
             return
         manifest = {name: asdict(entry) for name, entry in self._entries.items()}
         draft = f"{self._folder.path}/_manifest.json"
-        self._files.write_text(draft, json.dumps(manifest))
+        self._files.write_text(draft, json.dumps(manifest | {_NOTES: self.notes}))
         self._files.move(draft, self.store._manifest(self.store.version + 1))
 
     def _write_part(self, folder: str, rows: DataFrame) -> dict[str, int]:
@@ -204,10 +217,19 @@ class Change:
         if len(parts) - first < PARTS_PER_FOLD:
             return entry
         rows = self.store._current(replace(entry, parts=dict(parts[first:])))
-        rows = rows.orderBy(*entry.key) if entry.key else rows
+        rows = _laid_out(rows, entry.key)
         return replace(entry, parts=dict(parts[:first]) | self._write_part(f"{name}-folded", rows))
 
 
+def _leads_with_id(rows: DataFrame, key: Sequence[str]) -> bool:
+    return bool(key) and isinstance(rows.schema[key[0]].dataType, LongType)
+
+
+def _laid_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each file its own range of ids, so that looking up a batch skips most files whole."""
+    return rows.orderBy(*key) if _leads_with_id(rows, key) else rows
+
+
 def _newest(history: DataFrame, key: Sequence[str], parts: int) -> DataFrame:
     """Each key's row from the newest of ``parts`` parts. A key has at most one row in each."""
     if parts == 1:

@@ -4,7 +4,6 @@ from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import schema
@@ -57,21 +56,10 @@ def parquet_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def _fails_when_read(spark: SparkSession, columns: StructType, message: str) -> DataFrame:
-    """The random condition and nullable values keep the optimizer from skipping the error."""
-    row = spark.range(1).where(F.assert_true(F.isnan(F.rand()), message).isNull())
-    unknown = F.nullif("id", F.lit(0)).cast("string")
-    return row.select(*[unknown.cast(field.dataType).alias(field.name) for field in columns])
-
-
 def _read(spark: SparkSession, folder: str, name: str, columns: StructType) -> DataFrame:
-    """A table of a plain data folder. If it is absent, a job fails once it needs the rows.
-
-    A fact joins tables that many reports never use, and those reports can run without them.
-    """
     path = parquet_path(folder, name)
     if not FileSystem(spark, path).exists(path):
-        return _fails_when_read(spark, columns, f"{path} is missing")
+        raise FileNotFoundError(f"{path} is missing")
     return spark.read.schema(columns).parquet(literal_path(path))
 
 
