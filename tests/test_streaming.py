@@ -6,12 +6,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparison import assert_rows, rows_of
 from tillbook import Star, Store, open_tables
-from tillbook.incremental.session_facts import read_session_facts
+from tillbook.incremental.order_facts import merge_order_batch
+from tillbook.incremental.session_facts import merge_session_batch, read_session_facts
 from tillbook.schema import EXPORT, ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SESSIONS
 from tillbook.streaming import jobs
 from tillbook.streaming.daily_revenue import read_daily_revenue
@@ -77,6 +79,63 @@ def test_hourly_traffic_counts_a_replayed_batch_once(spark, stream_odd_shop, del
     assert_rows(read_hourly_traffic(spark, target), expected)
 
 
+def test_a_stream_continues_a_backfilled_session_fact(spark, deliver, tmp_path, sound_star):
+    early, late = shops.shuffled_parts(shops.sound_shop(), 2)
+    first = shops.tables_of(spark, early)
+    merge_session_batch(f"{tmp_path}/target", 0, first.sessions, first.pageviews, first.orders)
+    files = {table.name: (late[table], table.schema) for table in (SESSIONS, PAGEVIEWS, ORDERS)}
+    merged = read_session_facts(spark, deliver("session-facts", files))
+    assert_rows(merged.drop("merge_action"), rows_of(sound_star.fact_sessions))
+
+
+def test_daily_revenue_includes_backfills_before_and_after_the_stream(
+    spark, deliver, tmp_path, sound_dir, sound_tables
+):
+    before, streamed, after = shops.shuffled_parts(shops.sound_shop(), 3)
+
+    def backfill(number, part):
+        batch, target = shops.tables_of(spark, part), f"{tmp_path}/target"
+        return merge_order_batch(target, number, batch.orders, batch.refunds, sound_tables.sessions)
+
+    backfill(0, before)
+    files = {table.name: (streamed[table], table.schema) for table in (ORDERS, REFUNDS)}
+    target = deliver("daily-revenue", files, sound_dir)
+    assert [backfill(0, before), backfill(1, after)] == [False, True]
+    days = read_daily_revenue(spark, target).drop("order_date")
+    assert_rows(days, [(2, 125, 25, 100), (1, 50, 0, 50), (1, 80, 30, 50)])
+
+
+def test_a_stream_that_lost_its_progress_is_refused_before_it_commits(spark, deliver):
+    files = {PAGEVIEWS.name: (shops.sound_shop()[PAGEVIEWS], PAGEVIEWS.schema)}
+    target = deliver("hourly-traffic", files)
+    Path(target, "_progress").rename(Path(target, "_mislaid"))
+    with pytest.raises(StreamingQueryException, match="count them twice"):
+        deliver("hourly-traffic", {})
+    assert not list(Path(target, "_progress").glob("commits/*"))
+    assert rows_of(read_hourly_traffic(spark, target).agg(F.sum("pageviews"))) == [(5,)]
+
+
+@pytest.mark.parametrize(
+    "job, read",
+    [
+        ("pageview-ingest", read_pageviews),
+        ("pageview-ingest", read_quarantined_pageviews),
+        ("hourly-traffic", read_hourly_traffic),
+        ("session-facts", read_session_facts),
+        ("daily-revenue", read_daily_revenue),
+        ("over-refunds", read_open_alerts),
+    ],
+)
+def test_an_empty_inbox_gives_an_empty_typed_table(spark, deliver, tmp_path, sound_dir, job, read):
+    files = {table.name: ([], table.schema) for table in (SESSIONS, PAGEVIEWS, ORDERS, REFUNDS)}
+    files["raw_website_pageviews"] = [], PAGEVIEWS.text_schema(EXPORT)
+    for folder in files:
+        (tmp_path / "inbox" / folder).mkdir(parents=True)
+    without_files = read(spark, deliver(job, {}, sound_dir))
+    assert without_files.isEmpty()
+    assert without_files.dtypes == read(spark, deliver(job, files, sound_dir)).dtypes
+
+
 def test_a_running_job_picks_up_new_files_however_old_they_are(spark, tmp_path):
     first, *later = shops.sound_shop()[PAGEVIEWS]
     inbox, target = tmp_path / "inbox" / PAGEVIEWS.name, f"{tmp_path}/target"

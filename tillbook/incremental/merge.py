@@ -9,8 +9,11 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillbook.frames import empty_frame
 from tillbook.functions.arithmetic import or_zero
+from tillbook.sources.files import FileSystem
 from tillbook.sources.scratch import materialize, work_folder
 from tillbook.sources.store import Change, Store
 
@@ -19,26 +22,51 @@ log = logging.getLogger(__name__)
 # Up to this size, reading a stored table whole is cheaper than finding a batch's rows in it.
 MAX_FULL_READ_BYTES = 16 * 2**20
 
+# The writer of the batches that are numbered by hand.
+MANUAL = "manual"
+
+_NEXT_BATCHES = "next_batches"
+
+
+def next_batches(store: Store) -> dict[str, int]:
+    """For each writer that has merged into a store, the number of the batch that it owes next."""
+    return store.notes.get(_NEXT_BATCHES, {MANUAL: store.version} if store.version else {})
+
 
 def apply_once(
-    spark: SparkSession, target: str, batch_number: int, merge: Callable[[Change], object]
+    spark: SparkSession,
+    target: str,
+    batch_number: int,
+    merge: Callable[[Change], object],
+    writer: str = MANUAL,
 ) -> bool:
-    """Apply batch number 0, 1, 2, ... to the store at ``target``; false if it was applied before.
+    """Apply a writer's batch 0, 1, 2, ... to the store at ``target``; false if it already was.
 
-    Each batch becomes one version of the store, so its rows and the fact that it was applied are
-    committed in the same step. Every source row must belong to exactly one batch.
+    Each writer, such as a backfill and the stream that follows it, numbers its own batches. A batch
+    becomes one version of the store, so its rows and the fact that it was applied are committed in
+    the same step. Every source row must belong to exactly one batch of one writer.
     """
     store = Store(spark, target)
-    if batch_number < store.version:
+    expected = next_batches(store).get(writer, 0)
+    if batch_number < expected:
         log.info("Batch %d is already part of %s", batch_number, target)
         return False
-    if batch_number > store.version:
-        raise ValueError(f"{target} expects batch {store.version} next, not {batch_number}")
+    if batch_number > expected:
+        raise ValueError(f"{target} expects batch {expected} next, not {batch_number}")
     with store.change() as change:
         merge(change)
+        change.notes[_NEXT_BATCHES] = next_batches(store) | {writer: batch_number + 1}
     return True
 
 
+def read_merged(store: Store, name: str, columns: StructType | str) -> DataFrame:
+    """A table that batches are merged into. In a target that has had no batch yet, it is empty."""
+    if not store.version and FileSystem(store.spark, store.root).exists(store.root):
+        schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+        return empty_frame(store.spark, schema)
+    return store.read(name)
+
+
 def stored(column: str) -> Column:
     """A column of the stored row that a batch row meets in :func:`merge_into`."""
     return F.col(f"_stored.{column}")
@@ -91,7 +119,7 @@ def merge_into(
 
 
 def batch_number_of(change: Change) -> Column:
-    """The number of the batch being merged, for the ``inserted_in`` and ``changed_in`` columns."""
+    """This batch's place among those of all writers, for ``inserted_in`` and ``changed_in``."""
     return F.lit(change.store.version).cast("long")
 
 

@@ -1,9 +1,10 @@
 """A stored order fact that takes in new orders and late refunds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.arithmetic import money
+from tillbook.functions.arithmetic import money, or_zero
+from tillbook.functions.dates import day_of
 from tillbook.incremental.merge import (
     apply_once,
     batch_number_of,
@@ -17,15 +18,34 @@ from tillbook.operators.star import order_fact_columns, refunds_per, with_sessio
 from tillbook.sources.store import Change, Store
 
 TABLE = "order_facts"
+DAILY_TOTALS = "daily_revenue"
+
+
+def _add_to_days(change: Change, rows: DataFrame, is_new: Column) -> None:
+    """A new order brings along all refunds that waited for it; a known one adds only new ones."""
+    refunded = F.when(is_new, F.col("refunded_usd")).otherwise(F.col("newly_refunded_usd"))
+    arrived = rows.where(F.isnotnull("inserted_in"))
+    added = arrived.groupBy(day_of("created_at").alias("order_date")).agg(
+        F.count_if(is_new).alias("orders"),
+        money(or_zero(F.sum(F.when(is_new, F.col("price_usd"))))).alias("gross_revenue_usd"),
+        money(or_zero(F.sum(refunded))).alias("refunds_usd"),
+    )
+    when_matched = summed("orders", "gross_revenue_usd", "refunds_usd")
+    merge_into(change, DAILY_TOTALS, added, ["order_date"], when_matched)
 
 
 def merge_orders(
-    change: Change, orders: DataFrame, refunds: DataFrame, sessions: DataFrame
-) -> DataFrame:
-    """Upsert a batch of orders and refunds by ``order_id``, and return the rows it touched.
+    change: Change,
+    orders: DataFrame,
+    refunds: DataFrame,
+    sessions: DataFrame,
+    with_daily_totals: bool = False,
+) -> None:
+    """Upsert a batch of orders and refunds by ``order_id``.
 
-    ``sessions`` is the whole session table; an order whose session it lacks is left out. Each row
-    notes in ``newly_refunded_usd`` what its last change added, so that totals can follow it.
+    ``sessions`` is the whole session table; an order whose session it lacks is left out. Daily
+    totals start from the whole stored fact when they are first asked for, and from then on follow
+    every batch, whoever merges it.
     """
     batch = batch_number_of(change)
     sales = with_session_columns(orders, near_ids(sessions, orders, "website_session_id"))
@@ -40,9 +60,12 @@ def merge_orders(
         **first_value("inserted_in"),
         "newly_refunded_usd": F.col("newly_refunded_usd"),
     }
-    return merge_into(
-        change, TABLE, rows.withColumn("changed_in", batch), ["order_id"], when_matched
-    )
+    rows = rows.withColumn("changed_in", batch)
+    touched = merge_into(change, TABLE, rows, ["order_id"], when_matched)
+    if DAILY_TOTALS in change.store.names:
+        _add_to_days(change, touched, is_new=F.col("inserted_in") == batch)
+    elif with_daily_totals:
+        _add_to_days(change, change.read(TABLE), is_new=F.lit(True))
 
 
 def merge_order_batch(

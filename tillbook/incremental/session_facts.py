@@ -1,18 +1,21 @@
 """A stored session fact that takes in new sessions, pageviews and orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.frames import empty_frame
 from tillbook.incremental.merge import (
     apply_once,
     batch_number_of,
     first_value,
     merge_action,
     merge_into,
+    read_merged,
     stored,
     summed,
 )
 from tillbook.operators.star import orders_per_session, pageviews_per_session, session_fact_columns
+from tillbook.schema import ORDERS, PAGEVIEWS, SESSIONS
 from tillbook.sources.store import Change, Store
 
 TABLE = "session_facts"
@@ -20,6 +23,13 @@ TABLE = "session_facts"
 _KEY = ["website_session_id"]
 
 
+def _rows(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, batch: Column) -> DataFrame:
+    """A batch as rows of the stored table."""
+    activity = pageviews_per_session(pageviews).join(orders_per_session(orders), _KEY, "full")
+    rows = sessions.withColumn("inserted_in", batch).join(activity, _KEY, "full")
+    return rows.withColumn("changed_in", batch)
+
+
 def merge_sessions(
     change: Change, sessions: DataFrame, pageviews: DataFrame, orders: DataFrame
 ) -> None:
@@ -28,10 +38,7 @@ def merge_sessions(
     A stored row keeps the id of its landing pageview, so a late view with a lower id replaces the
     landing page without any earlier pageview being read again.
     """
-    batch = batch_number_of(change)
-    activity = pageviews_per_session(pageviews).join(orders_per_session(orders), _KEY, "full")
-    rows = sessions.withColumn("inserted_in", batch).join(activity, _KEY, "full")
-
+    rows = _rows(sessions, pageviews, orders, batch_number_of(change))
     landing_id = F.least("landing_pageview_id", stored("landing_pageview_id"))
     lands_anew = F.col("landing_pageview_id") == landing_id
     when_matched = {
@@ -40,7 +47,7 @@ def merge_sessions(
         "landing_pageview_id": landing_id,
         "landing_page": F.when(lands_anew, F.col("landing_page")).otherwise(stored("landing_page")),
     }
-    merge_into(change, TABLE, rows.withColumn("changed_in", batch), _KEY, when_matched)
+    merge_into(change, TABLE, rows, _KEY, when_matched)
 
 
 def merge_session_batch(
@@ -61,5 +68,7 @@ def merge_session_batch(
 def read_session_facts(spark: SparkSession, target: str) -> DataFrame:
     """The stored session fact, with the ``merge_action`` of the latest batch on each row."""
     store = Store(spark, target)
-    arrived = store.read(TABLE).where(F.isnotnull("inserted_in"))
+    nothing = [empty_frame(spark, table.schema) for table in (SESSIONS, PAGEVIEWS, ORDERS)]
+    rows = read_merged(store, TABLE, _rows(*nothing, F.lit(0)).schema)
+    arrived = rows.where(F.isnotnull("inserted_in"))
     return arrived.select(*session_fact_columns(), merge_action(store))

@@ -6,28 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.arithmetic import money, or_zero
-from tillbook.functions.dates import day_of
-from tillbook.incremental.merge import batch_number_of, merge_into, summed
-from tillbook.incremental.order_facts import merge_orders
-from tillbook.sources.store import Change, Store
+from tillbook.functions.arithmetic import money
+from tillbook.incremental.merge import read_merged
+from tillbook.incremental.order_facts import DAILY_TOTALS, merge_orders
+from tillbook.sources.store import Store
 from tillbook.streaming.runner import start_merging
 
-TABLE = "daily_revenue"
-
-
-def _merge(change: Change, orders: DataFrame, refunds: DataFrame, sessions: DataFrame) -> None:
-    touched = merge_orders(change, orders, refunds, sessions).where(F.isnotnull("inserted_in"))
-    # A new order brings along all refunds that waited for it; a known one adds only the new ones.
-    is_new = F.col("inserted_in") == batch_number_of(change)
-    refunded = F.when(is_new, F.col("refunded_usd")).otherwise(F.col("newly_refunded_usd"))
-    added = touched.groupBy(day_of("created_at").alias("order_date")).agg(
-        F.count_if(is_new).alias("orders"),
-        money(or_zero(F.sum(F.when(is_new, F.col("price_usd"))))).alias("gross_revenue_usd"),
-        money(or_zero(F.sum(refunded))).alias("refunds_usd"),
-    )
-    when_matched = summed("orders", "gross_revenue_usd", "refunds_usd")
-    merge_into(change, TABLE, added, ["order_date"], when_matched)
+_COLUMNS = "order_date date, orders long, gross_revenue_usd dec(38,2), refunds_usd dec(38,2)"
 
 
 def start_daily_revenue(
@@ -41,11 +26,12 @@ def start_daily_revenue(
 
     ``sessions`` is a fixed table, and only orders whose session it holds count.
     """
-    merge = partial(_merge, sessions=sessions)
+    merge = partial(merge_orders, sessions=sessions, with_daily_totals=True)
     return start_merging({"orders": orders, "refunds": refunds}, target, merge, every)
 
 
 def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
     """Orders, gross revenue, refunds and net revenue for every day with an order so far."""
     net_revenue = money(F.col("gross_revenue_usd") - F.col("refunds_usd"))
-    return Store(spark, target).read(TABLE).withColumn("net_revenue_usd", net_revenue)
+    days = read_merged(Store(spark, target), DAILY_TOTALS, _COLUMNS)
+    return days.withColumn("net_revenue_usd", net_revenue)

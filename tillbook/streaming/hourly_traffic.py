@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.dates import hour_start
-from tillbook.incremental.merge import batch_number_of, first_value, merge_into, summed
+from tillbook.incremental.merge import batch_number_of, first_value, merge_into, read_merged, summed
 from tillbook.sources.store import Change, Store
 from tillbook.streaming.runner import start_merging
 
@@ -44,4 +44,5 @@ def start_hourly_traffic(
 
 def read_hourly_traffic(spark: SparkSession, target: str) -> DataFrame:
     """``(hour_start, pageviews, active_sessions)`` for every hour with a pageview so far."""
-    return Store(spark, target).read(TABLE)
+    columns = "hour_start timestamp_ntz, pageviews long, active_sessions long"
+    return read_merged(Store(spark, target), TABLE, columns)

@@ -22,15 +22,17 @@ def start(
     target: str,
     data_dir: str | None = None,
     every: str | None = None,
+    archive: str | None = None,
 ) -> StreamingQuery:
     """Start a job on the Parquet files that arrive in ``<inbox>/<table>``.
 
     Raw pageviews arrive in ``<inbox>/raw_website_pageviews``. Two jobs also look up a fixed table
-    in ``data_dir``: ``daily-revenue`` the sessions and ``over-refunds`` the items.
+    in ``data_dir``: ``daily-revenue`` the sessions and ``over-refunds`` the items. Files that were
+    merged stay in the inbox, unless an ``archive`` folder is named for them.
     """
 
     def arriving(table: Table) -> DataFrame:
-        return read_arrivals(spark, f"{inbox}/{table.name}", table.schema)
+        return read_arrivals(spark, f"{inbox}/{table.name}", table.schema, archive=archive)
 
     def fixed() -> Tables:
         if data_dir is None:
@@ -40,7 +42,7 @@ def start(
     match job:
         case "pageview-ingest":
             folder = f"{inbox}/raw_{PAGEVIEWS.name}"
-            raw = read_arrivals(spark, folder, PAGEVIEWS.text_schema(EXPORT))
+            raw = read_arrivals(spark, folder, PAGEVIEWS.text_schema(EXPORT), archive=archive)
             return start_pageview_ingest(raw, target, every)
         case "hourly-traffic":
             return start_hourly_traffic(arriving(PAGEVIEWS), target, every)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.arithmetic import money
-from tillbook.incremental.merge import merge_into, stored, summed
+from tillbook.incremental.merge import merge_into, read_merged, stored, summed
 from tillbook.joins import near_ids
 from tillbook.operators.star import refunds_per
 from tillbook.sources.store import Change, Store
@@ -59,4 +59,6 @@ def start_over_refund_alerts(
 
 def read_open_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The over-refunded items, with their price and the sum, count and last time of refunds."""
-    return Store(spark, target).read(ALERTS).where("is_open").drop("is_open")
+    columns = """order_item_id long, price_usd dec(12,2), refunded_usd dec(38,2),
+        refund_events long, last_refund_at timestamp_ntz, is_open boolean"""
+    return read_merged(Store(spark, target), ALERTS, columns).where("is_open").drop("is_open")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.incremental.merge import merge_into, stored
+from tillbook.incremental.merge import merge_into, read_merged, stored
 from tillbook.operators.conversion import convert
 from tillbook.schema import EXPORT, PAGEVIEWS
 from tillbook.sources.store import Change, Store
@@ -39,9 +39,10 @@ def start_pageview_ingest(raw: DataFrame, target: str, every: str | None = None)
 
 def read_pageviews(spark: SparkSession, target: str) -> DataFrame:
     """The typed pageviews ingested so far."""
-    return Store(spark, target).read(TABLE).select(EXPORT, *PAGEVIEWS.columns)
+    rows = read_merged(Store(spark, target), TABLE, PAGEVIEWS.schema.add(EXPORT, "string"))
+    return rows.select(EXPORT, *PAGEVIEWS.columns)
 
 
 def read_quarantined_pageviews(spark: SparkSession, target: str) -> DataFrame:
     """The invalid raw pageviews received so far."""
-    return Store(spark, target).read(QUARANTINE)
+    return read_merged(Store(spark, target), QUARANTINE, PAGEVIEWS.text_schema(EXPORT))

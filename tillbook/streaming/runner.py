@@ -10,23 +10,43 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.frames import cached, union_all
-from tillbook.incremental.merge import apply_once
+from tillbook.incremental.merge import MANUAL, apply_once, next_batches
+from tillbook.sources.store import Store
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    max_files_per_batch: int = 1000,
+    archive: str | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive anywhere under ``folder``, however old they are."""
+    """A stream of the Parquet files that arrive anywhere under ``folder``, however old they are.
+
+    Each trigger lists the whole folder. To keep that short, name an ``archive`` folder outside it,
+    to which Spark moves the files that it is done with.
+    """
+    archiving = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
     return (
         spark.readStream.schema(schema)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", max_files_per_batch)
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, **archiving)
         # By default, files last modified a week before the newest one are silently ignored.
         .option("maxFileAge", "36500d")
         .parquet(folder)
     )
 
 
+def _writer(spark: SparkSession, target: str) -> str:
+    """The identity of the running query, which lasts exactly as long as its progress folder."""
+    writer = f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+    if set(next_batches(Store(spark, target))) - {writer, MANUAL}:
+        raise ValueError(
+            f"{target} was fed by a stream whose progress is gone, and reading its files again "
+            "would count them twice. Restore the _progress folder, or rebuild into a new target."
+        )
+    return writer
+
+
 def start_merging(
     streams: Mapping[str, DataFrame],
     target: str,
@@ -37,7 +57,8 @@ def start_merging(
 
     The query runs at the interval ``every``, such as ``"1 minute"``; without one it stops when it
     has caught up. Its progress is kept inside ``target``, so the two cannot drift apart, and a
-    batch that is replayed after a failure is recognized by its number.
+    batch that is replayed after a failure is recognized by its number. The target may already hold
+    a backfill. If the progress is lost, the query fails before it commits anything.
     """
     tagged = union_all(rows.withColumn("_stream", F.lit(name)) for name, rows in streams.items())
 
@@ -46,9 +67,10 @@ def start_merging(
             name: batch.where(F.col("_stream") == name).select(*stream.columns)
             for name, stream in streams.items()
         }
+        spark = batch.sparkSession
         # Picking out one stream's rows would otherwise read the files of all streams again.
         with cached(batch) if len(streams) > 1 else nullcontext():
-            apply_once(batch.sparkSession, target, batch_number, partial(merge, **rows))
+            apply_once(spark, target, batch_number, partial(merge, **rows), _writer(spark, target))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
