@@ -1,5 +1,6 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import re
 from collections.abc import Iterable, Sequence
 from math import isclose
 from pathlib import Path
@@ -7,6 +8,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+_SPARK_NAMES = {
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "VARCHAR": "string",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
@@ -56,8 +64,14 @@ def sql_rows(sql: str, folder: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+def _spark_type(name: str) -> str:
+    """Spark's name for a type of either engine. Of a decimal, only the scale is compared."""
+    return _SPARK_NAMES.get(name) or re.sub(r"decimal\([0-9]+,", "decimal(_,", name.lower())
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     with duckdb_over(folder) as connection:
         result = connection.execute(sql)
-        assert frame.columns == [column[0] for column in result.description]
+        expected = [(name, _spark_type(str(kind))) for name, kind, *_ in result.description]
+        assert [(name, _spark_type(kind)) for name, kind in frame.dtypes] == expected
         assert_rows(frame, result.fetchall())

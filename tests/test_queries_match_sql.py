@@ -1,6 +1,7 @@
 """Every query that has a DuckDB statement returns exactly the rows of that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -22,13 +23,15 @@ def comparisons(request, spark):
         running = {}
         for item in selected:
             name, tables = item.callspec.params["name"], item.callspec.params["tables"]
-            folder = request.getfixturevalue(f"{tables}_dir")
-            running[name, tables] = pool.submit(compare, name, folder)
+            with suppress(pytest.skip.Exception):
+                folder = request.getfixturevalue(f"{tables}_dir")
+                running[name, tables] = pool.submit(compare, name, folder)
         yield running
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["typical", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(comparisons, name, tables):
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    request.getfixturevalue(f"{tables}_dir")
     comparisons[name, tables].result()
