@@ -7,7 +7,7 @@ Months without any sale say nothing about demand, and are left out.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 from math import exp, log
@@ -30,6 +30,9 @@ _SHARE_DECAY = 0.75
 # Added to every month before months are compared, so that a few units do not pass for a season.
 _SEASON_DAMPING_UNITS = 10
 
+# Time in business starts this long before the first sale, so that the first months do not dominate.
+_HEAD_START_MONTHS = 3
+
 
 def monthly_units(fact_order_items: DataFrame, products: DataFrame) -> DataFrame:
     """``(product_id, month_start, units)`` for existing products, by the month of the order."""
@@ -40,42 +43,45 @@ def monthly_units(fact_order_items: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
-def _fit_seasons(units_by_age: Mapping[int, int]) -> tuple[float, dict[int, float]]:
-    """The growth per month and the factor of each month of the year, both as logarithms.
+def _usual_units(units_by_age: Mapping[int, int], ages: Sequence[int]) -> list[float] | None:
+    """What growth and season give for some months; none if the history cannot tell.
 
-    A month's age is 1 just before the forecast, and equal ages modulo 12 share a factor. This is
-    least squares, weighted by units. Growth shows only between the same months of different years,
-    so a history without such a pair has neither growth nor season.
+    A month's age is 1 just before the forecast, and ages that are equal modulo 12 share a factor.
+    Growth is a power of the time in business, so it slows as a shop matures. Both are fitted to the
+    logarithms by least squares, weighted by units. Growth shows only between the same months of
+    different years, so without such a pair it cannot be told from a season.
     """
-    logs = {age: log(units + _SEASON_DAMPING_UNITS) for age, units in units_by_age.items()}
     years = defaultdict(list)
     for age in sorted(units_by_age):
         years[age % 12].append(age)
-    if len(years) == len(logs):
-        return 0.0, {}
+    if len(years) == len(units_by_age) or any(age % 12 not in years for age in ages):
+        return None
+
+    def log_units(age: int) -> float:
+        return log(units_by_age[age] + _SEASON_DAMPING_UNITS)
+
+    def log_time(age: int) -> float:
+        return log(max(units_by_age) - age + _HEAD_START_MONTHS)
+
+    def month_mean(measure: Callable[[int], float], age: int) -> float:
+        return fmean(list(map(measure, years[age % 12])), map(units_by_age.get, years[age % 12]))
 
-    def mean(month: int, values: Mapping[int, float]) -> float:
-        return fmean([values[age] for age in years[month]], map(units_by_age.get, years[month]))
+    def lateness(age: int) -> float:
+        return log_time(age) - month_mean(log_time, age)
 
-    ages = {age: age for age in logs}
-    older = {age: units_by_age[age] * (age - mean(age % 12, ages)) for age in logs}
-    growth = -sum(older[age] * logs[age] for age in logs) / sum(older[age] * age for age in logs)
-    today = {age: logs[age] + growth * age for age in logs}
-    return growth, {month: mean(month, today) for month in years}
+    def moment(measure: Callable[[int], float]) -> float:
+        return sum(units * lateness(age) * measure(age) for age, units in units_by_age.items())
+
+    power = moment(log_units) / moment(log_time)
+    return [exp(month_mean(log_units, age) + power * lateness(age)) for age in ages]
 
 
 def _shop_forecast(units_by_age: Mapping[int, int], months_ahead: int) -> float:
-    """The shop's units in one month. A month of the year that never had a sale gets the level."""
+    """The shop's units in one month. Where its season is unknown, the level stays flat."""
     recent = sorted(units_by_age)[:_LEVEL_MONTHS]
     level = fmean([units_by_age[age] for age in recent] or [0])
-    growth, factors = _fit_seasons(units_by_age)
-    if -months_ahead % 12 not in factors:
-        return level
-
-    def usual(age: int) -> float:
-        return exp(factors[age % 12] - growth * age)
-
-    return level * usual(-months_ahead) / fmean(map(usual, recent))
+    usual = _usual_units(units_by_age, [-months_ahead, *recent])
+    return level * usual[0] / fmean(usual[1:]) if usual else level
 
 
 def forecast_demand(units: DataFrame, first_month: date, months: int = 3) -> DataFrame:
