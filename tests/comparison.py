@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from math import isclose
 from pathlib import Path
 
@@ -20,6 +22,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def _sort_key(row: Sequence) -> list:
     """Exact values first, so that rounding noise in doubles cannot change the order of rows."""
     exact = [(1, value) if not isinstance(value, float | None) else (0, 0) for value in row]

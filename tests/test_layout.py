@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.test_plans import plan_of
+from tests.comparison import plan_of
 from tillbook import Tables, open_star, slice_star
 from tillbook.incremental.session_facts import merge_session_batch
 from tillbook.plans.star_schema import publish_star

@@ -1,13 +1,12 @@
 """The physical plans have the shape that large and skewed tables need."""
 
-import io
 import re
 import shutil
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import plan_of
 from tillbook import Star, Tables, open_star, open_tables, slice_star
 from tillbook.joins import near_ids, splittable
 from tillbook.operators.constraints import with_orphan_flag
@@ -32,12 +31,6 @@ BOUNDED_WINDOWS = {
 }
 
 
-def plan_of(frame):
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
-
-
 @pytest.fixture(autouse=True)
 def whole_scan_details(configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
