@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, with_clashing_columns, words_of
 from tillbook.frames import small_frame
 from tillbook.llm.mixing import mix_sources, plan_mix, source_targets
@@ -87,8 +87,7 @@ def test_mixing_repeats_whole_rows_and_leaves_out_sources_without_weight(spark,
 
 def test_mixing_runs_no_python_on_the_executors(spark, corpus):
     mixed = mix_sources(small_frame(spark, corpus, COLUMNS).where(F.col("doc_id") < 9), **MIX)
-    plan = mixed._jdf.queryExecution().executedPlan().toString()
-    assert not any(name in plan for name in ("Python", "Pandas", "Arrow"))
+    assert not any(name in plan_of(mixed) for name in ("Python", "Pandas", "Arrow"))
 
 
 def test_no_documents_give_no_mix(spark):
