@@ -7,74 +7,27 @@ The texts are shuffled once, into ranges of ids. Each task then encodes and comp
 shard at a time. The index is written last, so a folder without one is incomplete.
 """
 
-import os
 from collections.abc import Iterable, Iterator
-from functools import cached_property
-from itertools import batched, chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillbook.llm.common.binary_files import write_binary_files
 from tillbook.llm.common.lookups import lookup_table
 from tillbook.llm.common.ragged import binary_array, offsets_of
 from tillbook.llm.common.tasks import PIECE_BYTES, Columns, as_columns, map_batches, pieces
-from tillbook.llm.common.word_cache import TOKEN_ID, WordCache
-from tillbook.llm.common.words import Words
+from tillbook.llm.tokens.encoding import Encoder
 from tillbook.llm.tokens.grammar import Grammar
 from tillbook.llm.tokens.shard import Shard, read_shards
 from tillbook.sources.files import literal_path
 
-_WORDS_PER_CALL = 200
 _DOCUMENTS_PER_READ = 128
 
 
-class _Encoder:
-    """The ``tokenizers`` library at work on Arrow arrays, loaded where it is first used."""
-
-    def __init__(self, tokenizer_file: str, by_word: bool):
-        self._spec = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._by_word = by_word
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task on each core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self._spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        spaced = tokenizer.encode(" a\tb \n c", add_special_tokens=False)
-        apart = tokenizer.encode(list("abc"), is_pretokenized=True, add_special_tokens=False)
-        if self._by_word and spaced.ids != apart.ids:
-            raise ValueError("This tokenizer keeps white space, so it cannot encode by word")
-        return tokenizer
-
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache()
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for some in batched(np.asarray(words.cast(pa.string())), _WORDS_PER_CALL):
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += found.ids
-            counts.append(np.bincount(np.array(found.word_ids, np.intp), minlength=len(some)))
-        return np.array(ids, TOKEN_ID), offsets_of(np.concatenate(counts))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._by_word:
-            return self._cache.encode(Words.of(texts), self._encode_words)
-        whole = texts.fill_null("").to_pylist()
-        ids = [text.ids for text in self._tokenizer.encode_batch(whole, add_special_tokens=False)]
-        return np.fromiter(chain(*ids), TOKEN_ID), offsets_of([len(text) for text in ids])
-
-
 def _shards(
-    batches: Iterable[pa.RecordBatch], encoder: _Encoder, end_id: int, shard_tokens: int
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, shard_tokens: int
 ) -> Iterator[Shard]:
     """Encode rows of ``(doc_id, text)``, closing a shard with the document that fills it."""
     doc_ids, documents, size = [], [], 0
@@ -133,14 +86,13 @@ def write_token_files(
 ) -> None:
     """Encode ``(doc_id, text)``, append ``end_id`` to each document and write a new folder.
 
-    ``by_word`` has each worker encode a distinct word only once, which is several times faster. It
-    gives the same ids with any tokenizer that cuts texts at white space and drops it.
+    ``by_word`` is a faster way for some tokenizers; see :class:`Encoder`.
 
     A null or empty text is just the end id. A document is never split, so a very long one makes a
     shard longer. Rows without an id come first, and rows with the same id are ordered by text.
     """
     spark = documents.sparkSession
-    encoder = spark.sparkContext.broadcast(_Encoder(tokenizer_file, by_word))
+    encoder = spark.sparkContext.broadcast(Encoder(tokenizer_file, by_word))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in _shards(batches, encoder.value, end_id, shard_tokens):
