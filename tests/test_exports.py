@@ -68,7 +68,7 @@ def test_any_text_survives_however_the_file_is_split(spark, configure, tmp_path,
     rows[700][1] = "across several splits\n" * 200
     with open(tmp_path / "products.csv", "w", newline="") as file:
         writer = csv.writer(file, lineterminator=line_end, quoting=quoting)
-        writer.writerows([["a\nheader", "of two", "lines"], *rows])
+        writer.writerows([PRODUCTS.columns, *rows])
     raw = read_exports(spark, {"shop": str(tmp_path)}, [PRODUCTS])[PRODUCTS]
     assert_rows(raw, [(*(text or None for text in row), None, "shop") for row in rows])
 
@@ -88,6 +88,13 @@ def test_a_line_of_blanks_is_a_damaged_record_but_an_empty_line_is_none(spark, t
     assert_rows(raw.select("ragged_record"), [(None,), ("   ",), ("\t",)])
 
 
+@pytest.mark.parametrize("line_end, records", [("\n", 2), ("\r", 1)])
+def test_a_damaged_header_takes_no_records_along(spark, tmp_path, line_end, records):
+    lines = ['id,time,"name', f"1,{TIME},Kite", f'2,{TIME},Nail 5"']
+    (tmp_path / "products.csv").write_bytes(line_end.join(lines).encode())
+    assert read_exports(spark, {"shop": str(tmp_path)}, [PRODUCTS])[PRODUCTS].count() == records
+
+
 def test_a_damaged_file_is_recovered_record_by_record(spark, tmp_path):
     damaged = {
         f'"2","{TIME}","cut': "unclosed_quote",

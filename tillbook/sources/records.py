@@ -35,6 +35,10 @@ _UP_TO_AN_OPEN_QUOTE = rf'(?:{_FIELD},)*+"{_IN_QUOTES}\z'
 _SPLIT = ["file", "split"]
 
 
+def _in_split() -> WindowSpec:
+    return Window.partitionBy(*_SPLIT).orderBy("number")
+
+
 def _ends_inside_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf"\A{_UP_TO_AN_OPEN_QUOTE}")
 
@@ -51,20 +55,33 @@ def irregular_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return irregular.select("_metadata.file_path").distinct()
 
 
-def _classified_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines in order, with what each does at the start of a record and inside an open quote."""
-    line = F.col("value")
-    has_quote = line.contains('"') & line.rlike(rf'\A{_IN_QUOTES}"')
-    can_close = line.contains('"') & line.rlike(rf'\A{_IN_QUOTES}"(?:,|\r?\z)')
-    reopens = line.rlike(rf'\A{_IN_QUOTES}",{_UP_TO_AN_OPEN_QUOTE}')
-    return spark.read.text(literal_path(path), lineSep="\n").select(
+def _lines_after_header(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their place in their file. They keep any carriage return."""
+    lines = spark.read.text(literal_path(path), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("number"),
-        line.alias("line"),
-        _ends_inside_quotes(line).alias("opens"),
-        (can_close & ~reopens).alias("closes"),
-        (has_quote & ~can_close).alias("breaks"),
+        F.col("value").alias("line"),
+    )
+    is_first = (F.col("split") == 0) & (F.row_number().over(_in_split()) == 1)
+    # Where lines end in a lone carriage return, the whole file is one line and must not vanish.
+    is_header = is_first & ~F.col("line").rlike(r"\r[^\r]")
+    return lines.withColumn("is_header", is_header).where("NOT is_header")
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    """Add what each line does at the start of a record, and what inside an open quote."""
+    line = F.col("line")
+
+    def begins(pattern: str) -> Column:
+        return line.contains('"') & line.rlike(rf'\A{_IN_QUOTES}"{pattern}')
+
+    return lines.withColumns(
+        {
+            "opens": _ends_inside_quotes(line),
+            "closes": begins(rf"(?:,(?!{_UP_TO_AN_OPEN_QUOTE})|\r?\z)"),
+            "breaks": begins(r"(?!,|\r?\z)"),
+        }
     )
 
 
@@ -80,16 +97,15 @@ def _effect(flips: Column, leaves: Column, rows: WindowSpec) -> tuple[Column, Co
 
 def _traced(lines: DataFrame) -> DataFrame:
     """Add each line's state ``if_outside`` and ``if_inside`` quotes where its split begins."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("number")
     opens, closes, breaks = F.col("opens"), F.col("closes"), F.col("breaks")
     leaves = F.when((opens != closes) | breaks, opens)
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _in_split().rowsBetween(Window.unboundedPreceding, -1)
     fixed, flipped = _effect(opens & closes, leaves, earlier)
 
     def state(entered_inside: bool) -> Column:
         continues = (F.coalesce("fixed", F.lit(entered_inside)) != F.col("flipped")) & ~breaks
         return F.struct(
-            F.count_if(~continues).over(in_split).alias("records"),
+            F.count_if(~continues).over(_in_split()).alias("records"),
             continues.alias("continues"),
             F.when(continues, ~closes).otherwise(opens).alias("ends_inside"),
         )
@@ -126,7 +142,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Every line that is not empty ends up in exactly one record.
     """
-    lines = _numbered(materialize(_traced(_classified_lines(spark, path))))
+    lines = _numbered(materialize(_traced(_classified(_lines_after_header(spark, path)))))
     is_part = F.col("continues") | F.col("ends_inside")
     parts, key = lines.where(is_part), ["file", "record"]
     fits = F.sum(F.octet_length("line") + 1) <= MAX_RECORD_BYTES
@@ -134,12 +150,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     unclosed = materialize(verdicts.where("NOT is_closed"))
 
     in_order = F.sort_array(F.collect_list(F.struct("split", "number", "line")))
-    joined = parts.join(unclosed, key, "left_anti").where("record > 1").groupBy(*key)
+    joined = parts.join(unclosed, key, "left_anti").groupBy(*key)
     alone = union_all([lines.where(~is_part), parts.join(unclosed, key, "left_semi")])
     records = union_all(
         [
             joined.agg(F.array_join(in_order["line"], "\n").alias("line")).select("line"),
-            alone.where("record > 1 OR continues").select("line"),
+            alone.select("line"),
         ]
     )
     text = F.left("line", F.length("line") - F.col("line").endswith("\r").cast("int"))

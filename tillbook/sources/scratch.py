@@ -5,6 +5,7 @@ They are kept in the shared folder that the cluster names in ``spark.checkpoint.
 
 import re
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,10 @@ def scratch_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    disk = Path(tempfile.gettempdir()).as_uri()
+    own = FileSystem(spark, disk).work_folder(disk, "tillbook")
+    own.remove_on_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
