@@ -53,10 +53,11 @@ WITH event AS (
     UNION ALL SELECT 'website_pageviews', created_at::DATE FROM website_pageviews
     UNION ALL SELECT 'shop_orders', created_at::DATE FROM shop_orders
 ), active AS (
-    SELECT table_name, day, count(*) AS events FROM event GROUP BY ALL
+    SELECT table_name, day, count(*) AS events, max(day) OVER () AS last_day
+    FROM event GROUP BY table_name, day
 )
 SELECT table_name, this.day + 1 AS first_idle_date,
-       (coalesce(min(other.day) FILTER (other.day > this.day), (SELECT max(day) + 1 FROM active))
+       (coalesce(min(other.day) FILTER (other.day > this.day), max(this.last_day) + 1)
            - this.day - 1)::INT AS idle_days,
        idle_days * sum(other.events) FILTER (this.day - other.day BETWEEN 0 AND 27)
            / least(28, this.day - min(other.day) + 1) AS expected_rows
