@@ -25,7 +25,7 @@ from tillbook.llm.common.ragged import (
     ranges,
     values_of,
 )
-from tillbook.llm.common.tasks import PIECE_BYTES, Columns, annotate
+from tillbook.llm.common.tasks import Columns, annotate
 from tillbook.llm.common.word_cache import TOKEN_ID, WordCache
 
 
@@ -100,8 +100,7 @@ def encode(
 
     added = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
     added += ", decoded string" if with_decoded else ""
-    text = F.make_valid_utf8("text")
-    return annotate(documents, [text], compute, added, drop=["text"], max_bytes=2 * PIECE_BYTES)
+    return annotate(documents, [F.make_valid_utf8("text")], compute, added, drop=["text"])
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -22,6 +22,8 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 PIECE_BYTES = 2 * 2**20
 PIECE_ROWS = 2048
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _contexts_with_library: WeakSet = WeakSet()
 
 
@@ -40,6 +42,15 @@ def _ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(spark.sparkContext)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send small batches, unless the session has chosen a size.
+
+    By default a batch of long texts takes hundreds of megabytes outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 3 * PIECE_BYTES)
+
+
 def pieces(
     batches: Iterable[pa.RecordBatch], max_bytes: int = PIECE_BYTES, max_rows: int = PIECE_ROWS
 ) -> Iterator[pa.RecordBatch]:
@@ -72,6 +83,7 @@ def map_batches(
 ) -> DataFrame:
     """Run ``work`` on each partition's batches. It yields the columns that ``result`` declares."""
     _ship_library(frame.sparkSession)
+    _bound_batches(frame.sparkSession)
     schema = StructType.fromDDL(result) if isinstance(result, str) else result
     arrow_schema = to_arrow_schema(schema)
 
