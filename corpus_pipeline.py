@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and its result is
 written as Parquet before the next stage reads it. All stages but the last return the columns that
-they were given. An empty table stays empty, and other odd rows fare as the operators describe.
+they were given, whatever their names. Every stage reads whole texts of any length, and an empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,19 @@ from tillbook.sources.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or the trees reject, which includes null and empty texts."""
+    """Drop what the base rules or the trees reject, which includes null and empty texts.
+
+    Each row is judged by its text alone, so repeated rows and rows with other nulls fare the same.
+    """
     return keep_good_documents(docs, fit_quality_trees(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that many documents share and update ``n_chars``. Even emptied rows stay."""
+    """Drop lines that many documents share and update ``n_chars``. Even emptied rows stay.
+
+    A null text becomes empty, repeated rows count as one document, and a row without an id keeps
+    its lines.
+    """
     rest = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = drop_common_lines(docs.select("doc_id", "text", rest))
     row = F.col("row").withField("text", F.col("text"))
@@ -32,19 +40,26 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of exact and near copies."""
+    """Keep the document with the lowest id of each class of exact and near copies.
+
+    Null ids come last, one of several repeated rows stays, and all texts without words are a class.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source meets its target."""
+    """Leave out or repeat documents so that each source meets its target.
+
+    Null is a source of its own, a null text has no words, and repeated rows are drawn together.
+    """
     return mix_sources(docs, **MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, source, n_tokens, token_ids, is_lossless)`` for each row.
 
-    ``is_lossless`` tells whether decoding the ids gives the text back. Null counts as empty.
+    ``is_lossless`` tells whether decoding the ids gives the text back. A null text counts as
+    empty, and a repeated row is encoded each time.
     """
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
     texts = docs.select("doc_id", "source", "text", digest)
