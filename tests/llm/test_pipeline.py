@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparison import assert_rows
-from tests.llm.corpora import ODD_TEXTS, labelled_corpus, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, labelled_corpus, prose, with_clashing_columns
 from tillbook.frames import small_frame
 from tillbook.llm.queries import BYTE_TOKENIZER, tokenizer_file
 
@@ -20,11 +20,19 @@ FOOTER = "This footer is made up, and stands below many of the documents."
 def data_folder(spark, folder, texts, qualities):
     rows = [(n, text, None, [None, "a", "b"][n % 3], None) for n, text in enumerate(texts)]
     columns = "doc_id long, text string, lang string, source string, n_chars long"
-    documents = with_clashing_columns(small_frame(spark, rows + rows[:3], columns))
-    documents.write.parquet(f"{folder}/documents.parquet")
+    given = with_clashing_columns(small_frame(spark, rows + rows[:3], columns))
+    given.write.parquet(f"{folder}/documents.parquet")
     labels = small_frame(spark, enumerate(qualities), "doc_id long, quality int")
     labels.write.parquet(f"{folder}/labels.parquet")
-    return documents
+    return given
+
+
+@pytest.fixture
+def odd_corpus(spark, tmp_path):
+    empty = data_folder(spark, tmp_path, [], [])
+    text = prose(random.Random(2), 50)
+    texts = documents(spark, [*enumerate([*ODD_TEXTS, text]), (7, text), (None, text)])
+    return empty.unionByName(texts, allowMissingColumns=True), str(tmp_path)
 
 
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
@@ -33,11 +41,11 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     original = prose(rng, 30_000)
     texts += [f"{prose(rng, 90)}\n{FOOTER}" for _ in range(6)]
     texts += [original, original, f"{original} and a little more.", *ODD_TEXTS]
-    documents = data_folder(spark, tmp_path, texts, qualities)
+    given = data_folder(spark, tmp_path, texts, qualities)
 
     result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
     tables = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
-    assert all(table.dtypes == documents.dtypes for table in tables[:-1])
+    assert all(table.dtypes == given.dtypes for table in tables[:-1])
     good, without_lines, distinct, mixed = (table.collect() for table in tables[:-1])
 
     clean = {n for n, quality in enumerate(qualities) if quality} | set(range(200, 209))
@@ -54,6 +62,26 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    "name, ids",
+    [
+        ("quality_rules", [None, 7, 7]),
+        ("line_dedup", [None, *range(8), 7]),
+        ("near_dedup", [0, 3, 4, 5, 6, 7]),
+        ("bpe_encoding", [None, *range(8), 7]),
+    ],
+)
+def test_a_stage_takes_odd_rows_itself(spark, odd_corpus, name, ids):
+    result = dict(corpus_pipeline.STAGES)[name](spark, *odd_corpus)
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
+
+
+def test_the_mix_takes_each_odd_row_of_its_only_source_once_or_twice(spark, odd_corpus):
+    given = Counter(odd_corpus[0].collect())
+    mixed = Counter(corpus_pipeline.mix(spark, *odd_corpus).collect())
+    assert {mixed[row] / given[row] for row in given | mixed} == {1, 2}
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     data_folder(spark, tmp_path, [], [])
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])

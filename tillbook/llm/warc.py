@@ -46,7 +46,7 @@ def mark_revisits(captures: DataFrame, min_bytes: int = 1000) -> DataFrame:
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     digested = captures.select(
         F.col("page_id").cast("long"),
-        F.coalesce(F.nullif("url", F.lit("")), F.lit(_NO_URL)).alias("url"),
+        F.coalesce(F.nullif(F.make_valid_utf8("url"), F.lit("")), F.lit(_NO_URL)).alias("url"),
         payload.alias("payload"),
         F.sha1(payload).alias("digest"),
     )
