@@ -9,12 +9,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.llm.corpora import documents, words_of
 from tillbook.frames import small_frame
 from tillbook.llm.common.binary_files import write_binary_files
 from tillbook.llm.common.examples import labelled_examples
-from tillbook.llm.common.lookups import look_up
+from tillbook.llm.common.lookups import look_up, lookup_table
 from tillbook.llm.common.ragged import bytes_of
 from tillbook.llm.common.tasks import annotate, pieces
 from tillbook.llm.common.word_cache import WordCache
@@ -89,6 +89,22 @@ def test_a_hot_binary_key_is_spread_when_its_table_cannot_be_broadcast(
     assert max(per_task.values()) < 14_000
 
 
+def test_a_join_with_a_large_lookup_table_is_split_at_its_hot_key(spark, no_broadcasts, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.shuffle.partitions": "64",
+        }
+    )
+    rows = spark.range(60_000).selectExpr("xxhash64(id) AS value", "if(id % 3 = 0, 0, id) AS key")
+    joined = rows.join(lookup_table(rows.groupBy("key").count()), "key")
+    summary = joined.agg(F.max("count"), F.max("value"))
+    assert summary.collect()[0][0] == 20_000
+    assert "skew=true" in plan_of(summary)
+
+
 def test_the_sample_of_examples_is_bounded_and_skips_unusable_labels(spark):
     texts = documents(spark, [(n, "a" * n) for n in range(50)] + [(3, "aaa"), (None, "a")])
     given_labels = [(n, 1) for n in range(3, 60)] + [(0, None), (1, 7), (3, 0), (None, 1)]
