@@ -181,28 +181,29 @@ def _unsettled(members: DataFrame, token_sets: DataFrame, threshold: float) -> D
 
 
 def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
-    """``(bucket, low, high, node, class)``: a tile for every two blocks of a bucket that must meet.
+    """``(hub, low, high, node, class)``: a tile for every two blocks around a hub that must meet.
 
-    The hub's class fills the last blocks, which need not meet one another.
+    The buckets of one hub hold much the same nodes, so they are pooled. The hub's class fills the
+    last blocks of the pool, which need not meet one another.
     """
+    pools = _in_mixed_buckets(members).select("hub", "hub_class", "node", "class", "weight")
+    pools = materialize(pools.distinct())
     with_hub = F.col("class") == F.col("hub_class")
     room = F.greatest(F.col("weight") / block_nodes, F.lit(1))
 
     def blocks(condition: Column) -> Column:
         return F.ceil(F.sum(F.when(condition, room).otherwise(0)) / block_nodes)
 
-    layouts = members.groupBy("bucket").agg(
-        blocks(~with_hub).alias("loose"),
-        blocks(with_hub).alias("joined"),
-        (F.min("class") != F.max("class")).alias("is_mixed"),
+    layouts = pools.groupBy("hub").agg(
+        blocks(~with_hub).alias("loose"), blocks(with_hub).alias("joined")
     )
     loose, joined, lot = F.col("loose"), F.col("joined"), F.xxhash64("node")
     own = F.when(with_hub, loose + F.pmod(lot, joined)).otherwise(F.pmod(lot, loose))
     others = F.sequence(F.lit(0), F.when(with_hub, loose).otherwise(loose + joined) - 1)
     return (
-        members.join(lookup_table(layouts.where("is_mixed")), "bucket")
-        .select("bucket", "node", "class", own.alias("own"), F.explode(others).alias("other"))
-        .selectExpr("bucket", "least(own, other) low", "greatest(own, other) high", "node", "class")
+        pools.join(lookup_table(layouts), "hub")
+        .select("hub", "node", "class", own.alias("own"), F.explode(others).alias("other"))
+        .selectExpr("hub", "least(own, other) low", "greatest(own, other) high", "node", "class")
     )
 
 
@@ -218,7 +219,7 @@ def _tile_links(members: DataFrame, token_sets: DataFrame, similarity: Similarit
     return (
         _tiles(members, similarity.block_nodes)
         .join(token_sets, "node")
-        .groupBy("bucket", "low", "high")
+        .groupBy("hub", "low", "high")
         .applyInArrow(compare, "a long, b long")
         .distinct()
     )
