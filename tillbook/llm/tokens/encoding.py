@@ -1,12 +1,14 @@
 """The ``tokenizers`` library at work on Arrow arrays."""
 
 import os
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillbook.llm.common.ragged import binary_array, bytes_of, offsets_of
@@ -71,13 +73,43 @@ class Encoder:
     def _cache(self) -> WordCache:
         return WordCache()
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether the vocabulary marks its token as the end of a word."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        marked = [vocabulary[token] for token in vocabulary if suffix and token.endswith(suffix)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), marked)
+
+    def _encode_apart(self, words: Sequence[str]) -> pa.Array:
+        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(found.word_ids, np.intp), minlength=len(words))
+        return binary_array(np.array(found.ids, TOKEN_ID), offsets_of(counts))
+
+    def _encode_joined(self, words: Sequence[str]) -> pa.Array:
+        """Encode words of letters as one text, which spares the library tracking their places.
+
+        Each gives at least one marked token, so if there are no more of them than words, they are
+        the words' ends.
+        """
+        (found,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, TOKEN_ID)
+        offsets = np.flatnonzero(np.append(True, self._ends_word[ids]))
+        if len(offsets) - 1 != len(words):
+            return self._encode_apart(words)
+        return binary_array(ids, offsets)
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for some in batched(np.asarray(words.cast(pa.string())), _WORDS_PER_CALL):
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += found.ids
-            counts.append(np.bincount(np.array(found.word_ids, np.intp), minlength=len(some)))
-        return np.array(ids, TOKEN_ID), offsets_of(np.concatenate(counts))
+        words = words.cast(pa.string())
+        joins = np.asarray(pc.utf8_is_alpha(words)) & self._ends_word.any()
+        words = np.asarray(words)
+        encoded = [
+            *map(self._encode_apart, batched(words[~joins], _WORDS_PER_CALL)),
+            *map(self._encode_joined, batched(words[joins], _WORDS_PER_CALL)),
+        ]
+        places = np.argsort(np.argsort(joins, kind="stable"))
+        data, offsets = bytes_of(pa.concat_arrays(encoded).take(places))
+        return data.view(TOKEN_ID), offsets // TOKEN_ID.itemsize
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
