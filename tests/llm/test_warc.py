@@ -7,12 +7,12 @@ from datetime import UTC, datetime
 from hashlib import sha1
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 
 from tests.comparison import assert_rows
 from tests.llm.corpora import with_clashing_columns
 from tillbook.frames import small_frame
-from tillbook.llm.warc import read_archives, resolve_revisits, write_archives
+from tillbook.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
 
 COLUMNS = "page_id long, url string, payload binary"
 
@@ -90,6 +90,15 @@ def test_an_address_cannot_add_header_lines(spark, tmp_path):
     )
 
 
+def test_two_crawls_are_rewritten_to_share_their_payloads(spark, tmp_path):
+    for crawl, pages in (("old", [1, 2]), ("new", [3, 4])):
+        archived(spark, tmp_path / "crawls" / crawl, [(page, None, b"p" * 1000) for page in pages])
+    deduplicate_archives(spark, f"{tmp_path}/crawls", f"{tmp_path}/merged")
+    records = resolve_revisits(read_archives(spark, f"{tmp_path}/merged"))
+    expected = [(page, 4 if page < 4 else None, b"p" * 1000) for page in (1, 2, 3, 4)]
+    assert_rows(records.select("page_id", "refers_to", "payload"), expected)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert_rows(archived(spark, tmp_path, []), [])
 
@@ -106,6 +115,8 @@ def test_foreign_records_are_read_and_a_revisit_may_lack_its_response(spark, tmp
         records.select("record_type", "payload", "refers_to"),
         [("warcinfo", b"a: b\r\n", None), ("revisit", None, None)],
     )
+    with pytest.raises(PySparkException, match="No response for the revisit"):
+        deduplicate_archives(spark, str(tmp_path), f"{tmp_path}/merged")
 
 
 def test_a_record_that_was_cut_off_is_an_error(spark, tmp_path):

@@ -185,7 +185,7 @@ def _record_row(archive: str, fields: dict[str, str], block: bytes, with_payload
 
 
 def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
-    """One row per record of the ``.warc.gz`` files in ``path``; a damaged file is an error.
+    """One row per record of the ``.warc.gz`` files under ``path``; a damaged file is an error.
 
     A task streams through a file and holds one record at a time. The digest of a stored payload is
     computed from its bytes. A revisit has only its digest until :func:`resolve_revisits`.
@@ -197,10 +197,9 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
             for fields, block in _split_records(archive, map(itemgetter(1), fragments)):
                 yield _record_row(archive, fields, block, with_payloads)
 
-    text = spark.read.text(
-        literal_path(path), lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz"
-    )
-    fragments = text.select("_metadata.file_name", F.col("value").cast("binary"))
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    text = reader.text(literal_path(path), lineSep=_BLANK_LINE.decode())
+    fragments = text.select("_metadata.file_path", F.col("value").cast("binary"))
     return map_batches(fragments, lambda batches: as_columns(rows(batches)), _RECORD_COLUMNS)
 
 
@@ -232,3 +231,21 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .select("record.*", "refers_to")
     )
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
+
+
+def deduplicate_archives(
+    spark: SparkSession, source: str, target: str, min_revisit_bytes: int = 1000
+) -> None:
+    """Rewrite the responses and revisits of some archives so that they share equal payloads.
+
+    Each keeps its URL and payload under fresh headers; other kinds of record are left out. A record
+    without a page id gets a hash of its record id. A revisit without its response is an error.
+    """
+    records = read_archives(spark, source).where("record_type IN ('response', 'revisit')")
+    missing = F.raise_error(F.concat_ws(" ", F.lit("No response for the revisit"), "record_id"))
+    captures = resolve_revisits(records).select(
+        F.coalesce("page_id", F.xxhash64("record_id")).alias("page_id"),
+        "url",
+        F.coalesce("payload", missing).alias("payload"),
+    )
+    write_archives(captures, target, min_revisit_bytes)
