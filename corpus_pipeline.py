@@ -6,6 +6,8 @@ they were given, whatever their names. Every stage reads whole texts of any leng
 table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillbook.llm.dedup.near import drop_near_duplicates
 from tillbook.llm.mixing import mix_sources
 from tillbook.llm.quality.rules import fit_quality_trees, keep_good_documents
 from tillbook.llm.queries import BYTE_TOKENIZER, MIX, read_table, tokenizer_file
+from tillbook.session import build_session
 from tillbook.sources.scratch import materialize
 
 
@@ -86,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), target and f"{target}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="new folder that receives one table per stage")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.target)
