@@ -50,6 +50,7 @@ def test_a_difference_of_one_cent_is_reported_and_then_fails(spark, tmp_path, ca
     source, target = shops.write_export(tmp_path / "shop", shops.SOUND_CSV), f"{tmp_path}/out"
     load_csv_exports(spark, source, target)
     reconcile(spark, source, target)
+    caplog.clear()
 
     a_cent_more = shops.SOUND_CSV[ORDERS].replace("25.00", "25.01")
     shops.write_export(tmp_path / "shop", {ORDERS: a_cent_more})
