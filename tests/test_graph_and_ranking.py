@@ -6,6 +6,7 @@ from itertools import pairwise
 
 from tests.comparison import assert_rows
 from tillbook.frames import small_frame
+from tillbook.operators import graph
 from tillbook.operators.graph import connected_components
 from tillbook.operators.ranking import with_rank
 
@@ -27,3 +28,11 @@ def test_rank_across_bands_with_ties_and_negative_amounts(spark):
     amounts += [Decimal(rng.randrange(-300, 900)) * Decimal("7.77") for _ in range(300)]
     ranked = with_rank(small_frame(spark, zip(amounts), "usd decimal(38,2)"), "usd", "rank")
     assert_rows(ranked, [(own, 1 + sum(other > own for other in amounts)) for own in amounts])
+
+
+def test_nodes_that_point_to_one_centre_merge_in_a_single_pass(spark, monkeypatch):
+    passes, leaders = [], graph._leaders
+    monkeypatch.setattr(graph, "_leaders", lambda *given: passes.append(1) or leaders(*given))
+    star = spark.range(1, 5000).selectExpr("id AS a", "5000L AS b")
+    assert_rows(connected_components(star).select("component", "size").distinct(), [(1, 5000)])
+    assert len(passes) == 1

@@ -3,6 +3,9 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 Each pass removes a constant share of the nodes on average, so a chain of any length takes a
 logarithmic number of passes, and no step gathers a node's neighbours in one place.
+
+Random ranks only halve a star. So every other pass follows the edges as they are given, from ``a``
+to ``b``, which merges at once all nodes that point to the same centre.
 """
 
 from itertools import count
@@ -16,10 +19,11 @@ from tillbook.sources.scratch import checkpoint
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours with the lowest seeded hash."""
+    """For each node, the one with the lowest seeded hash among the leading ends of its edges."""
     a, b = F.col("a"), F.col("b")
     lower = F.when(F.xxhash64(a, F.lit(seed)) < F.xxhash64(b, F.lit(seed)), a).otherwise(b)
-    offers = edges.select(literal_rows(["node", "offer"], [(a, lower), (b, lower)]))
+    leading = lower if seed % 2 else b
+    offers = edges.select(literal_rows(["node", "offer"], [(a, leading), (b, leading)]))
     leader = F.min_by("offer", F.xxhash64("offer", F.lit(seed)))
     return offers.groupBy("node").agg(leader.alias("leader"))
 
@@ -42,8 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = checkpoint(_leaders(edges, seed))
         contractions.append(leaders)
         contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where("a != b")
-        undirected = contracted.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-        edges = checkpoint(undirected.distinct())
+        edges = checkpoint(contracted.distinct())
         if edges.isEmpty():
             break
 
