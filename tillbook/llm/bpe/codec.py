@@ -25,9 +25,11 @@ from tillbook.llm.common.ragged import (
     ranges,
     values_of,
 )
-from tillbook.llm.common.tasks import Columns, annotate
+from tillbook.llm.common.tasks import PIECE_BYTES, Columns, annotate
 from tillbook.llm.common.word_cache import TOKEN_ID, WordCache
 
+_CACHE_BYTES = 15 * 2**20
+
 
 class Codec:
     """A vocabulary at work on Arrow arrays. Its tables are built where they are first used."""
@@ -42,7 +44,7 @@ class Codec:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache()
+        return WordCache(_CACHE_BYTES)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -100,7 +102,8 @@ def encode(
 
     added = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
     added += ", decoded string" if with_decoded else ""
-    return annotate(documents, [F.make_valid_utf8("text")], compute, added, drop=["text"])
+    text = F.make_valid_utf8("text")
+    return annotate(documents, [text], compute, added, drop=["text"], max_bytes=PIECE_BYTES // 2)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -94,6 +94,8 @@ def map_batches(
                 for column, kind in zip(columns, arrow_schema.types, strict=True)
             ]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        # The worker lives on, and its next task may need the memory for something else.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 

@@ -14,7 +14,8 @@ WordEncoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 TOKEN_ID = np.dtype("<u4")
 
-_SLOT_BITS = 23
+# An entry takes about 45 bytes, so few entries meet in a slot.
+_BYTES_PER_SLOT = 16
 
 
 class _Strings:
@@ -47,16 +48,17 @@ class WordCache:
     A hash only proposes a remembered word; the bytes are compared, so results are exact.
     """
 
-    def __init__(self, max_bytes: int = 80 * 2**20):
+    def __init__(self, max_bytes: int):
         self._max_bytes = max_bytes
+        self._slot_bits = max((max_bytes // _BYTES_PER_SLOT).bit_length(), 16)
         self._clear()
 
     def _clear(self) -> None:
-        self._entry_at = np.zeros(2**_SLOT_BITS, np.int32)
+        self._entry_at = np.zeros(2**self._slot_bits, np.int32)
         self._words, self._ids = _Strings(), _Strings()
 
     def _entries(self, distinct: pa.Array, encode_words: WordEncoder) -> np.ndarray:
-        slots = (string_hashes(distinct) >> (64 - _SLOT_BITS)).view(np.int64)
+        slots = (string_hashes(distinct) >> (64 - self._slot_bits)).view(np.int64)
         entries = self._entry_at[slots]
         new = np.flatnonzero(pc.not_equal(self._words.take(entries), distinct))
         if len(new):

@@ -15,6 +15,7 @@ from tillbook.llm.common.ragged import binary_array, bytes_of, offsets_of
 from tillbook.llm.common.word_cache import TOKEN_ID, WordCache
 from tillbook.llm.common.words import Words
 
+_CACHE_BYTES = 80 * 2**20
 _WORDS_PER_CALL = 200
 _SENTENCE_MARKS = b".,;:!?"
 # No character whose first byte is below this one combines with the letter before it.
@@ -71,7 +72,7 @@ class Encoder:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache()
+        return WordCache(_CACHE_BYTES)
 
     @cached_property
     def _ends_word(self) -> np.ndarray:
