@@ -136,6 +136,17 @@ def test_an_empty_inbox_gives_an_empty_typed_table(spark, deliver, tmp_path, sou
     assert without_files.dtypes == read(spark, deliver(job, files, sound_dir)).dtypes
 
 
+def test_merged_files_can_be_moved_to_an_archive(spark, configure, tmp_path):
+    configure({"spark.sql.streaming.fileSource.cleaner.numThreads": "0"})
+    inbox, archive, target = tmp_path / "inbox", tmp_path / "archive", f"{tmp_path}/target"
+    for view in shops.sound_shop()[PAGEVIEWS][:2]:
+        shops.write_parquet(inbox / PAGEVIEWS.name / f"{view[0]}.parquet", [view], PAGEVIEWS.schema)
+        query = jobs.start(spark, "hourly-traffic", str(inbox), target, archive=str(archive))
+        query.awaitTermination()
+    assert list(archive.rglob("1.parquet")) and not list(inbox.rglob("1.parquet"))
+    assert_rows(read_hourly_traffic(spark, target).select("pageviews"), [(2,)])
+
+
 def test_a_running_job_picks_up_new_files_however_old_they_are(spark, tmp_path):
     first, *later = shops.sound_shop()[PAGEVIEWS]
     inbox, target = tmp_path / "inbox" / PAGEVIEWS.name, f"{tmp_path}/target"
