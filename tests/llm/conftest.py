@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tillbook import joins
+from tillbook.llm.common import lookups
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +21,16 @@ def no_broadcasts(monkeypatch: pytest.MonkeyPatch, configure) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
+@pytest.fixture
+def only_sieves(monkeypatch: pytest.MonkeyPatch, configure) -> None:
+    """Makes the decisions count as too large to broadcast, but not the sieves of their keys."""
+    monkeypatch.setattr(lookups, "_is_small", lambda *_: False)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture(params=["broadcast", "sieved", "shuffled"])
 def either_join(request: pytest.FixtureRequest) -> None:
+    if request.param == "sieved":
+        request.getfixturevalue("only_sieves")
     if request.param == "shuffled":
         request.getfixturevalue("no_broadcasts")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.joins import fits_broadcast, salted_join
+from tillbook.llm.common.sieve import Sieve
 from tillbook.sources.scratch import materialize
 
 
@@ -34,3 +35,31 @@ def look_up(
     if _is_small(stored, text_bytes):
         return rows.join(F.broadcast(stored), key, how)
     return salted_join(rows, stored, key, how)
+
+
+def look_up_few(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str,
+    text_bytes: Column | int = 0,
+    salted: bool = False,
+) -> DataFrame:
+    """An ``inner`` or ``left`` join for wide ``rows``, most of which have no partner in ``table``.
+
+    If the table is too large to broadcast, a sieve of its keys is sent instead, and only the rows
+    that pass it are shuffled. Beyond some 88 million keys all rows are. The result is the same in
+    each case. ``rows`` may be read twice, and ``salted`` spreads hot keys as in :func:`look_up`.
+    """
+    stored = materialize(table)
+    if _is_small(stored, text_bytes):
+        return rows.join(F.broadcast(stored), key, how)
+
+    def join(some: DataFrame) -> DataFrame:
+        return salted_join(some, stored, key, how) if salted else some.join(stored, key, how)
+
+    if not (sieve := Sieve.of(stored, key, stored.count())):
+        return join(rows)
+    passed, others = sieve.split(rows)
+    joined = join(passed)
+    return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
