@@ -90,6 +90,14 @@ def test_small_tiles_and_shuffled_joins_lose_no_link(spark, tangled_rows, no_bro
     assert_rows(classes, classes_from_all_pairs(tangled_rows))
 
 
+def test_sieved_joins_keep_one_row_of_each_class(spark, tangled_rows, only_sieves):
+    nameless = prose(random.Random(1), 200)
+    rows = [*tangled_rows, *tangled_rows[:9], (None, nameless), (-1, f"{nameless} more")]
+    classes = classes_from_all_pairs(rows)
+    firsts = {row for row, (doc_id, class_id, _) in zip(rows, classes) if doc_id == class_id}
+    assert_rows(drop_near_duplicates(documents(spark, rows)), firsts)
+
+
 def test_large_groups_and_common_passages_are_settled_without_tiles(spark, monkeypatch):
     rng, tiled, tiles = random.Random(8), [], near._tiles
     base, passage = prose(rng, 150), prose(rng, 60)

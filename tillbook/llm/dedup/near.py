@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.joins import splittable
-from tillbook.llm.common.lookups import look_up, lookup_table
+from tillbook.llm.common.lookups import look_up, look_up_few, lookup_table
 from tillbook.llm.common.ragged import list_array, values_of
 from tillbook.llm.common.tasks import Columns, annotate
 from tillbook.llm.dedup.darts import dart_signatures
@@ -110,17 +110,18 @@ def _members(nodes: DataFrame) -> DataFrame:
 def _token_sets(
     documents: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """``(node, tokens)`` for the nodes that share a bucket. Other texts are not moved."""
+    """``(node, tokens)`` for the nodes that share a bucket, each from one copy of its text."""
 
     def compute(texts: pa.Array) -> Columns:
         bags = Bags.of(texts, similarity.shingle_words)
         return [list_array(bags.tokens, bags.token_offsets)]
 
-    row = F.struct("doc_id", "digest").alias("row")
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")
+    row = F.concat("digest", doc_id).alias("row")
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select(row, "node")
-    wanted = lookup_table(wanted, _DIGEST_BYTES)
-    texts = _texts(documents).select(row, "text").join(wanted, "row").select("node", "text")
-    texts = texts.dropDuplicates(["node"])
+    texts = _texts(documents).select(row, "text")
+    texts = look_up_few(texts, wanted, "row", "inner", F.length("row"))
+    texts = texts.select("node", "text").dropDuplicates(["node"])
     return materialize(annotate(texts, ["text"], compute, "tokens array<long>", ["text"]))
 
 
@@ -134,9 +135,8 @@ def _hub_links(members: DataFrame, token_sets: DataFrame, threshold: float) -> D
     may_link = (F.col("node") != F.col("hub")) & _reaches(F.least(*weights), *weights, threshold)
     pairs = members.where(may_link).select("node", "weight", "hub", "hub_weight")
     pairs = materialize(pairs.distinct())
-    hub_sets = token_sets.toDF("hub", "hub_tokens").join(
-        lookup_table(pairs.select("hub").distinct()), "hub", "left_semi"
-    )
+    hubs = pairs.select("hub").distinct()
+    hub_sets = look_up_few(token_sets.toDF("hub", "hub_tokens"), hubs, "hub", "inner")
     overlap = F.size(F.array_intersect("tokens", "hub_tokens"))
     return (
         look_up(pairs, hub_sets, "hub", "inner", 8 * F.size("hub_tokens").cast("long"))
@@ -162,15 +162,12 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return members.join(lookup_table(mixed.where("is_mixed")), "bucket", "left_semi")
 
 
-def _unsettled(members: DataFrame, token_sets: DataFrame, threshold: float) -> DataFrame:
+def _unsettled(members: DataFrame, open_sets: DataFrame, threshold: float) -> DataFrame:
     """The members that may still have a link with another class in their bucket.
 
     Such a link rests on tokens that some other class holds too. Even if one partner held all of
     them, it would weigh no less than they do, and no less than the bucket's lightest member.
     """
-    members = materialize(_in_mixed_buckets(members.where("size > 2")))
-    open_nodes = lookup_table(members.select("node", "class").distinct())
-    open_sets = token_sets.join(open_nodes, "node")
     tokens = open_sets.select("node", "class", F.explode("tokens").alias("token"))
     spread = tokens.groupBy("token").agg((F.min("class") != F.max("class")).alias("is_shared"))
     shared = tokens.join(lookup_table(spread.where("is_shared")), "token", "left_semi")
@@ -234,8 +231,10 @@ def _classified_nodes(documents: DataFrame, signed: DataFrame, similarity: Simil
     around_hubs = _classes(_hub_links(members, token_sets, similarity.threshold))
     members = _classify(members, "node", around_hubs, "class")
     members = _classify(members, "hub", around_hubs, "hub_class")
-    unsettled = _unsettled(members, token_sets, similarity.threshold)
-    merged = _classes(_tile_links(unsettled, token_sets, similarity))
+    members = materialize(_in_mixed_buckets(members.where("size > 2")))
+    open_sets = look_up_few(token_sets, members.select("node", "class").distinct(), "node", "inner")
+    unsettled = _unsettled(members, open_sets, similarity.threshold)
+    merged = _classes(_tile_links(unsettled, open_sets.drop("class"), similarity))
 
     nodes = _classify(nodes.drop("buckets"), "node", around_hubs, "class")
     nodes = _classify(nodes, "class", merged, "class")
@@ -281,6 +280,6 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     duplicates = _duplicates(documents, sign(documents, similarity), similarity)
     digest = _digest(F.col("text")).alias("digest")
     rows = documents.select("doc_id", digest, F.struct("*").alias("row"))
-    rows = look_up(rows, duplicates, "digest", "left", _DIGEST_BYTES)
+    rows = look_up_few(rows, duplicates, "digest", "left", _DIGEST_BYTES, salted=True)
     firsts = rows.where("is_first AND doc_id <=> class_id").dropDuplicates(["digest"])
     return rows.where("class_size IS NULL").unionByName(firsts).select("row.*")
