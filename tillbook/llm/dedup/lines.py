@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillbook.frames import small_frame
 from tillbook.joins import fits_broadcast
-from tillbook.llm.common.lookups import look_up, lookup_table
+from tillbook.llm.common.lookups import look_up, look_up_few, lookup_table
 from tillbook.llm.common.ragged import run_offsets
 from tillbook.llm.common.tasks import Columns, annotate, map_batches, pieces
 from tillbook.llm.dedup.cuckoo import KEY_BYTES, CuckooFilter, ShardedFilters
@@ -150,13 +150,12 @@ class LineIndex:
             .groupBy("doc_id")
             .agg(F.collect_set("key").alias("keys"))
         )
-        unwanted = lookup_table(unwanted, F.size("keys").cast("long") * (KEY_BYTES + 8))
+        size = F.size("keys").cast("long") * (KEY_BYTES + 8)
         rest = F.struct("*").withField("text", F.lit("")).alias("row")
         rows = documents.select("doc_id", "text", rest)
+        rows = look_up_few(rows, unwanted, "doc_id", "left", size)
         added = "text string, n_lines long, n_dropped long"
-        cleaned = annotate(
-            rows.join(unwanted, "doc_id", "left"), ["text", "keys"], without, added, ["keys"]
-        )
+        cleaned = annotate(rows, ["text", "keys"], without, added, ["keys"])
         row = F.col("row")
         for name in ("text", "n_lines", "n_dropped"):
             row = row.withField(name, F.col(name))
