@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.common.binary_files import write_binary_files
-from tillbook.llm.common.lookups import look_up
+from tillbook.llm.common.lookups import look_up, look_up_few
 from tillbook.llm.common.tasks import Columns, as_columns, map_batches, pieces
 from tillbook.sources.files import literal_path
 from tillbook.sources.scratch import materialize
@@ -57,7 +57,8 @@ def mark_revisits(captures: DataFrame, min_bytes: int = 1000) -> DataFrame:
         .where("copies > 1")
         .drop("copies")
     )
-    joined = look_up(digested, originals, "digest", "left", F.octet_length("original.url") + 64)
+    size = F.octet_length("original.url") + 64
+    joined = look_up_few(digested, originals, "digest", "left", size, salted=True)
     is_copy = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     return joined.select(*digested.columns, F.when(is_copy, F.col("original")).alias("original"))
 
