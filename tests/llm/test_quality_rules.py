@@ -1,6 +1,7 @@
 """Document statistics, boosted trees and the verdicts that they give."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,17 @@ def test_statistics_equal_counting_by_hand(texts):
     assert list(zip(*[counts[name] for name in BASE])) == list(map(counted_by_hand, texts))
 
 
+def test_a_text_of_nothing_but_repeats_takes_a_few_numbers_of_memory_per_word():
+    words = 2_000_000
+    texts = pa.array(["a b " * (words // 2)])
+    tracemalloc.start()
+    counts = text_statistics(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counts["n_repeat_words"].tolist() == [words]
+    assert peak < 64 * words
+
+
 def test_constrained_features_act_in_one_direction_whatever_the_data_say():
     rng = np.random.default_rng(0)
     features = rng.random((3000, 3))

@@ -46,24 +46,32 @@ def _distinct_per_text(numbers: np.ndarray, texts: int) -> np.ndarray:
     return np.bincount(ordered[run_offsets(ordered)[:-1]] >> 32, minlength=texts)
 
 
-def _in_repeated_window(words: np.ndarray) -> np.ndarray:
-    """Which of the numbered words lie in a window that their text holds more than once.
-
-    Hashes rule out most windows, and the rest are compared word by word. A window across the end of
-    a text cannot occur twice, as the numbers tell the texts apart.
-    """
+def _suspect_windows(words: np.ndarray) -> np.ndarray:
+    """The starts of the windows that lie within one text and may equal another, by their hashes."""
     hashes = window_hashes(scramble(words), REPEAT_WINDOW)
     ordered = np.sort(hashes)
     is_suspect = np.zeros(2**_SLOT_BITS, bool)
     is_suspect[ordered[1:][ordered[1:] == ordered[:-1]] >> (64 - _SLOT_BITS)] = True
     starts = np.flatnonzero(is_suspect[hashes >> (64 - _SLOT_BITS)])
+    return starts[words[starts] >> 32 == words[REPEAT_WINDOW - 1 :][starts] >> 32]
+
 
-    places = starts[:, None] + np.arange(REPEAT_WINDOW)
-    window_type = pa.binary(words.itemsize * REPEAT_WINDOW)
-    windows = pa.Array.from_buffers(window_type, len(starts), [None, pa.py_buffer(words[places])])
-    kinds = windows.dictionary_encode().indices.to_numpy()
+def _in_repeated_window(words: np.ndarray) -> np.ndarray:
+    """Which of the numbered words lie in a window that their text holds more than once.
+
+    Hashes rule out most windows. The rest are told apart by one word after the other, so that even
+    a text of nothing but repeats is never spelled out window by window.
+    """
+    starts = _suspect_windows(words)
+    kinds = words[starts] >> 32
+    for step in range(REPEAT_WINDOW):
+        kinds <<= 32
+        kinds |= words[step:][starts] & 0xFFFFFFFF
+        kinds = pa.array(kinds).dictionary_encode().indices.to_numpy().astype(np.int64)
+    starts = starts[(np.bincount(kinds) > 1)[kinds]]
     covered = np.zeros(len(words), bool)
-    covered[places[np.bincount(kinds)[kinds] > 1]] = True
+    for step in range(REPEAT_WINDOW):
+        covered[step:][starts] = True
     return covered
 
 
