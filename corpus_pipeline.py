@@ -18,6 +18,7 @@ from tillbook.llm.mixing import mix_sources
 from tillbook.llm.quality.rules import fit_quality_trees, keep_good_documents
 from tillbook.llm.queries import BYTE_TOKENIZER, MIX, read_table, tokenizer_file
 from tillbook.session import build_session
+from tillbook.sources.files import FileSystem, literal_path
 from tillbook.sources.scratch import materialize
 
 
@@ -80,14 +81,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, target: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the folder's documents.
 
     Each stage's table is kept under its name in ``target``, or else in the shared scratch folder.
+    ``resume`` goes on after the stages that an earlier run over the same documents has finished
+    there. A table that it left half written is an error, and is neither read nor removed.
     """
+    if resume and not target:
+        raise ValueError("Only a run with a target can be resumed")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), target and f"{target}/{name}")
+        path = target and f"{target}/{name}"
+        resume = resume and FileSystem(spark, path).exists(f"{path}/_SUCCESS")
+        if resume:
+            docs = spark.read.parquet(literal_path(path))
+        else:
+            docs = materialize(stage(spark, docs, sf_dir), path)
     return docs
 
 
@@ -95,5 +107,6 @@ if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("target", help="new folder that receives one table per stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages already in target")
     args = parser.parse_args()
-    run(build_session(), args.data, args.target)
+    run(build_session(), args.data, args.target, args.resume)
