@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -82,6 +83,29 @@ def test_the_mix_takes_each_odd_row_of_its_only_source_once_or_twice(spark, odd_
     assert {mixed[row] / given[row] for row in given | mixed} == {1, 2}
 
 
+def test_a_resumed_run_skips_finished_stages_and_refuses_half_a_table(spark, tmp_path, monkeypatch):
+    data_folder(spark, tmp_path, list("abcde"), [])
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def run(stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(dropping, range(stages))))
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", resume=True)
+
+    run(2)
+    assert_rows(run(3).select("doc_id"), [(3,), (4,)])
+    assert started == [0, 1, 2]
+    (tmp_path / "out/without_3/_temporary").mkdir(parents=True)
+    with pytest.raises(AnalysisException, match="already exists"):
+        run(4)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     data_folder(spark, tmp_path, [], [])
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
