@@ -10,7 +10,7 @@ from tests.comparison import plan_of
 from tillbook import Star, Tables, open_star, open_tables, slice_star
 from tillbook.joins import near_ids, splittable
 from tillbook.operators.constraints import with_orphan_flag
-from tillbook.operators.customers import first_touch_revenue
+from tillbook.operators.customers import first_touch_revenue, time_to_first_order
 from tillbook.operators.products import product_performance
 from tillbook.operators.quality import order_link_issues, pageview_link_issues, quality_report
 from tillbook.queries import sales, traffic
@@ -160,6 +160,10 @@ def test_hot_parents_are_split_in_link_checks_refunds_and_first_touch(hot_tables
     assert "website_session_id" in split_join_keys(touches.agg(F.sum("net_revenue_usd")))
 
 
+def test_the_visits_of_a_hot_user_are_split(hot_tables):
+    assert "user_id" in split_join_keys(time_to_first_order(Star(hot_tables).fact_sessions))
+
+
 def test_a_hot_order_and_a_hot_product_are_split(hot_tables):
     star = Star(hot_tables)
     report = product_performance(star.fact_order_items, star.dim_product).limit(1)

@@ -1,15 +1,19 @@
 """Reports about buyers.
 
 A shared guest account can own a large part of all sessions and orders, so each user's rows are
-reduced by an aggregate before any window or join sees them.
+reduced by an aggregate before any window sees them, and meet only joins that can be split.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.frames import grand_total
 from tillbook.functions import labels, measures
 from tillbook.functions.arithmetic import money, or_zero, ratio
-from tillbook.functions.dates import month_index, month_start
+from tillbook.functions.dates import day_of, month_index, month_start
+from tillbook.joins import splittable
 from tillbook.operators.star import refunds_per
 from tillbook.operators.totals import add_up, order_totals, sums_of
 
@@ -76,3 +80,109 @@ def first_touch_revenue(orders: DataFrame, sessions: DataFrame, refunds: DataFra
     return add_up(closings.join(first_touch, "user_id"), *sources).select(
         *sources, "orders", measures.gross_revenue(), measures.net_revenue()
     )
+
+
+def shared_touch_revenue(
+    orders: DataFrame, sessions: DataFrame, refunds: DataFrame, days: int = 30
+) -> DataFrame:
+    """Orders and net revenue per source, if a visitor's recent sessions share each order equally.
+
+    Recent are the ``days`` whole calendar days that end with that of the ordering session. Orders
+    are never paired with sessions. Over one row per visitor and day, a window backwards counts the
+    sessions that share the day's orders, and a window forwards adds up what one session earns.
+    """
+    if days < 1:
+        raise ValueError(f"An order must be shared over at least one day, not {days}")
+    sales = (
+        orders.join(refunds_per(refunds, "order_id"), "order_id", "left")
+        .groupBy("website_session_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum(F.col("price_usd") - or_zero("refunded_usd")).alias("net_revenue_usd"),
+        )
+    )
+    shared, visits = ["orders", "net_revenue_usd"], F.count("*").alias("sessions")
+    day = F.unix_date(day_of("created_at")).alias("day")
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    behind, ahead = by_day.rangeBetween(1 - days, 0), by_day.rangeBetween(0, days - 1)
+    earned = [or_zero(F.sum(ratio(name, "sharers")).over(ahead)).alias(name) for name in shared]
+    per_session = (
+        sessions.join(sales, "website_session_id", "left")
+        .groupBy("user_id", day)
+        .agg(visits, *[F.sum(name).alias(name) for name in shared])
+        .withColumn("sharers", F.sum("sessions").over(behind))
+        .select("user_id", "day", *earned)
+    )
+    credited = [F.sum(F.col("sessions") * F.col(name)).alias(f"credited_{name}") for name in shared]
+    return (
+        sessions.groupBy("user_id", day, labels.traffic_source())
+        .agg(visits)
+        .join(per_session, ["user_id", "day"])
+        .groupBy("traffic_source")
+        .agg(F.sum("sessions").alias("sessions"), *credited)
+    )
+
+
+def time_to_first_order(fact_sessions: DataFrame) -> DataFrame:
+    """How many visits and days buyers took, by the source that first brought them.
+
+    Both are counted from a visitor's first session up to the first that has an order.
+    """
+    arrival = F.struct("created_at", "website_session_id")
+    buyers = (
+        fact_sessions.groupBy("user_id")
+        .agg(
+            F.min_by(labels.traffic_source(), arrival).alias("first_source"),
+            F.min(arrival).alias("opening"),
+            F.min(F.when(F.col("is_converted") == 1, arrival)).alias("closing"),
+        )
+        .where(F.isnotnull("closing"))
+    )
+    closes, opens = arrival == F.col("closing"), arrival == F.col("opening")
+    waited = F.date_diff("session_date", day_of("opening.created_at"))
+    return (
+        fact_sessions.join(splittable(buyers), "user_id")
+        .where(arrival <= F.col("closing"))
+        .groupBy("first_source")
+        .agg(
+            F.count_if(closes).alias("buyers"),
+            F.count_if(closes & opens).alias("first_visit_buyers"),
+            ratio(F.count("*"), F.count_if(closes)).alias("average_visits"),
+            F.avg(F.when(closes, waited)).alias("average_days"),
+        )
+    )
+
+
+def _band(value: Column, starts: Sequence[int]) -> Column:
+    """The highest of ``starts`` that ``value`` reaches."""
+    return F.coalesce(*[F.when(value >= start, start) for start in sorted(starts, reverse=True)])
+
+
+def buyer_segments(
+    fact_orders: DataFrame,
+    idle_days: Sequence[int] = (0, 31, 91, 366),
+    order_counts: Sequence[int] = (1, 2, 3, 5),
+) -> DataFrame:
+    """Buyers and their worth, by how lately and how often they ordered.
+
+    The arguments give the lowest value of each band. Days count back from the shop's last order.
+    """
+    buyers = fact_orders.groupBy("user_id").agg(
+        F.max("order_date").alias("last_day"),
+        F.count("*").alias("orders"),
+        F.sum("net_revenue_usd").alias("spent"),
+    )
+    today = grand_total(fact_orders, F.max("order_date"))
+    return (
+        buyers.withColumn("idle_days", F.date_diff(today, "last_day"))
+        .groupBy(
+            _band(F.col("idle_days"), idle_days).alias("idle_days_from"),
+            _band(F.col("orders"), order_counts).alias("orders_from"),
+        )
+        .agg(
+            F.count("*").alias("buyers"),
+            F.sum("orders").alias("orders"),
+            money(F.sum("spent")).alias("net_revenue_usd"),
+        )
+        .withColumn("net_revenue_per_buyer_usd", ratio("net_revenue_usd", "buyers"))
+    )

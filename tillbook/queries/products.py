@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import products
+from tillbook.operators import prices, products
 from tillbook.plans.star_schema import open_star
 from tillbook.queries.sql import WITH_ACTIVITY
 
@@ -72,3 +72,29 @@ SELECT product_name, CASE WHEN is_primary_item THEN 'Primary' ELSE 'Add-on' END
        count(*) AS units, sum(price_usd) AS revenue_usd,
        units / sum(units) OVER (PARTITION BY product_name) AS unit_share
 FROM named_unit GROUP BY product_name, item_type"""
+
+
+def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's runs of months at one usual price, with the change in price and demand."""
+    return prices.price_periods(open_star(spark, data_dir).fact_order_items)
+
+
+PRICE_PERIODS_SQL = f"""{WITH_ACTIVITY}, usual AS (
+    SELECT product_id, date_trunc('month', day)::DATE AS sold_in, price_usd,
+           sum(count(*)) OVER (PARTITION BY product_id, sold_in) AS sold
+    FROM unit GROUP BY product_id, sold_in, price_usd
+    QUALIFY row_number() OVER (PARTITION BY product_id, sold_in ORDER BY -count(*), price_usd) = 1
+), island AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY sold_in)
+              - row_number() OVER (PARTITION BY product_id, price_usd ORDER BY sold_in) AS others
+    FROM usual
+), run AS (
+    SELECT product_id, price_usd, min(sold_in) AS first_month, max(sold_in) AS last_month,
+           sum(sold) AS units, units / (date_diff('month', first_month, last_month) + 1) AS pace
+    FROM island GROUP BY product_id, price_usd, others
+)
+SELECT product_id, row_number() OVER in_order AS period, price_usd AS usual_price_usd, first_month,
+       last_month, units, pace AS units_per_month,
+       price_usd::DOUBLE / nullif(lag(price_usd) OVER in_order, 0) - 1 AS price_change,
+       pace / lag(pace) OVER in_order - 1 AS demand_change
+FROM run WINDOW in_order AS (PARTITION BY product_id ORDER BY first_month)"""
