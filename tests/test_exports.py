@@ -2,18 +2,20 @@
 
 import csv
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import shops
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tillbook import Store
 from tillbook.operators.conversion import convert, ragged_records
 from tillbook.plans.recovery import recover_csv
 from tillbook.schema import EXPORT, PAGEVIEWS, PRODUCTS
 from tillbook.sources.exports import Export, find_exports, folder_name, read_exports
+from tillbook.sources.records import read_records
 
 TIME = "2024-01-01 00:00:00"
 
@@ -83,6 +85,15 @@ def test_an_unclosed_quote_spoils_one_line_and_a_large_file_stays_split(spark, t
     assert max(per_task.values()) < per_task.total() / 2
 
 
+def test_lines_are_not_shuffled_again_to_learn_how_their_split_begins(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    records = [f'{key},{TIME},"two\nlines"' for key in range(20_000)]
+    (tmp_path / "products.csv").write_text("\n".join(["id,time,name", *records]))
+    found = read_records(spark, f"{tmp_path}/products.csv")
+    assert not re.search(r"Exchange hashpartitioning\(file#\w+, split#", plan_of(found))
+    assert_rows(found, zip(records))
+
+
 def test_a_line_of_blanks_is_a_damaged_record_but_an_empty_line_is_none(spark, tmp_path):
     raw = read_products(spark, tmp_path, f"1,{TIME},Kite\n   \n\n\t\n")
     assert_rows(raw.select("ragged_record"), [(None,), ("   ",), ("\t",)])

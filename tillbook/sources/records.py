@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.frames import union_all
-from tillbook.joins import splittable
 from tillbook.schema import RAGGED_RECORD, Table
 from tillbook.sources.files import literal_path
 from tillbook.sources.scratch import materialize
@@ -130,8 +129,9 @@ def _numbered(lines: DataFrame) -> DataFrame:
         .select(*_SPLIT, "entered_inside", F.sum(state["records"]).over(earlier).alias("earlier"))
     )
     record = F.coalesce("earlier", F.lit(0)) + state["records"]
+    # Once written, the summaries have a known size, so the lines need no shuffle to meet them.
     return (
-        lines.join(splittable(splits), _SPLIT)
+        lines.join(materialize(splits), _SPLIT)
         .select(*_SPLIT, "number", "line", record.alias("record"), state.alias("state"))
         .select("*", "state.continues", "state.ends_inside")
     )
