@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import plan_of
-from tillbook import Tables, open_star, slice_star
+from tests.comparison import assert_rows, plan_of, rows_of
+from tillbook import Star, Tables, open_star, slice_star
 from tillbook.incremental.session_facts import merge_session_batch
-from tillbook.plans.star_schema import publish_star
+from tillbook.plans import star_schema
+from tillbook.plans.star_schema import publish_star, storage_order
 from tillbook.schema import Kind
 
 
@@ -61,3 +62,19 @@ def test_one_month_concerns_few_files_of_a_published_fact(spark, two_years, tmp_
         assert 0 < share_of_files(files, day, date(2024, 5, 1), date(2024, 5, 31)) <= 0.25
         assert f"LessThanOrEqual({day},2024-05-31)" in plan_of(may[fact])
         assert may[fact].count() == 31 * 24
+
+
+def test_unordered_pageviews_get_compact_files_by_date_without_a_shuffle(
+    spark, two_years, tmp_path, monkeypatch
+):
+    assert "Exchange" not in plan_of(storage_order(Star(two_years), "fact_pageviews"))
+    monkeypatch.setitem(star_schema.FILE_OPTIONS, "maxRecordsPerFile", 1000)
+    unordered = Tables(lambda t: two_years[t].repartition(2).sortWithinPartitions(F.hash(t.key)))
+    store = publish_star(spark, unordered, str(tmp_path))
+
+    files = list(tmp_path.rglob("fact_pageviews/*.parquet"))
+    assert 0 < share_of_files(files, "pageview_date", date(2024, 5, 1), date(2024, 5, 31)) <= 0.25
+    ids = pq.read_metadata(files[0]).row_group(0).column(0)
+    assert ids.compression == "ZSTD" and "DELTA_BINARY_PACKED" in ids.encodings
+    for fact in ("fact_pageviews", "fact_orders"):
+        assert_rows(store.read(fact), rows_of(Star(two_years)[fact]))

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from tillbook.frames import union_all
 from tillbook.functions.arithmetic import money, or_zero
-from tillbook.operators.star import DATE_KEYS, RELATIONS, Star
+from tillbook.operators.star import DATE_KEYS, RELATIONS, Star, fact_orders
 from tillbook.plans.names import show_in_database, update_catalog
 from tillbook.sources.store import Change, Store
 from tillbook.sources.tables import Tables, open_tables
 
+# Version 2 of Parquet stores ids and times as differences, which are small in sorted rows.
+FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2", "maxRecordsPerFile": 2**20}
+
 
 def stored_star(store: Store) -> Star:
     """The star schema that a store holds."""
@@ -27,15 +30,25 @@ def storage_order(star: Star, name: str) -> DataFrame:
 
     A date filter then skips most files whole. Unlike a folder per month, this makes files of even
     size, and the id as second key splits a day that has a large part of the rows.
+
+    The pageviews are by far the most rows and meet no other table, so they are not shuffled. Each
+    task sorts its own and cuts them into files; the ranges of different tasks may overlap.
     """
     rows = star[name]
-    return rows.orderBy(DATE_KEYS[name], rows.columns[0]) if name in DATE_KEYS else rows
+    if name not in DATE_KEYS:
+        return rows
+    sort = rows.sortWithinPartitions if name == "fact_pageviews" else rows.orderBy
+    return sort(DATE_KEYS[name], rows.columns[0])
 
 
 def write_star(change: Change, tables: Tables) -> None:
     """Write the three dimensions and five facts. Nobody sees them until the change is committed."""
     star = Star(tables)
-    change.write({name: storage_order(star, name) for name in RELATIONS})
+    first = {name: storage_order(star, name) for name in RELATIONS if name != "fact_orders"}
+    # The session fact knows which sessions have an order, so only those are shuffled again.
+    converted = change.write(first, FILE_OPTIONS)["fact_sessions"].where("is_converted = 1")
+    star = star.replace(fact_orders=fact_orders(tables.orders, converted, tables.refunds))
+    change.write({"fact_orders": storage_order(star, "fact_orders")}, FILE_OPTIONS)
 
 
 def publish_star(

@@ -155,11 +155,17 @@ class Change:
         """The rows of a table as they will be once this change is committed."""
         return self.store._current(self._entries[name])
 
-    def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Create or replace tables, all at once, and return them as written."""
+    def write(
+        self, tables: Mapping[str, DataFrame], options: Mapping[str, str | int] | None = None
+    ) -> dict[str, DataFrame]:
+        """Create or replace tables, all at once, and return them as written.
+
+        ``options`` are passed to Spark's Parquet writer.
+        """
 
         def write_table(name: str) -> _Entry:
-            return _Entry(tables[name].schema.jsonValue(), [], self._write_part(name, tables[name]))
+            part = self._write_part(name, tables[name], **(options or {}))
+            return _Entry(tables[name].schema.jsonValue(), [], part)
 
         written = dict(zip(tables, concurrently(self.store.spark, write_table, tables)))
         self._entries |= written
@@ -201,8 +207,8 @@ class Change:
         self._files.write_text(draft, json.dumps(manifest | {_NOTES: self.notes}))
         self._files.move(draft, self.store._manifest(self.store.version + 1))
 
-    def _write_part(self, folder: str, rows: DataFrame) -> dict[str, int]:
-        rows.write.parquet(f"{self._folder.path}/{folder}")
+    def _write_part(self, folder: str, rows: DataFrame, **options: str | int) -> dict[str, int]:
+        rows.write.options(**options).parquet(f"{self._folder.path}/{folder}")
         return self._describe_part(folder)
 
     def _describe_part(self, folder: str) -> dict[str, int]:
