@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 from tillbook.frames import small_frame
 from tillbook.joins import id_ranges, salted_join
 
@@ -23,6 +23,22 @@ def test_a_salted_join_spreads_hot_keys_without_adaptive_execution(spark, config
     assert max(per_task.values()) < per_task.total() / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot", [[], [7, None] * 1000], ids=["even", "hot"])
+def test_narrow_parents_are_hashed_by_more_tasks_as_they_grow(
+    spark, configure, monkeypatch, how, hot
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("tillbook.joins._HASHED_ROWS_PER_TASK", 100)
+    children = small_frame(spark, enumerate([*hot, None, *range(1000)]), "id long, key long")
+    parents = small_frame(spark, enumerate([7, None, *range(900)]), "value long, key long")
+
+    joined = salted_join(children, parents, "key", how, narrow=True)
+    assert "Sort" not in plan_of(joined)
+    assert joined.rdd.getNumPartitions() >= 10
+    assert_rows(joined, rows_of(children.join(parents, "key", how)))
+
+
 def test_id_ranges_hold_every_id_and_skip_wide_gaps(spark):
     ids = [-(2**63), 0, 1, *range(10**9, 10**9 + 50), *(3**n for n in range(20, 40)), 2**63 - 1]
     ranges = id_ranges(small_frame(spark, zip(ids), "id long"), "id")

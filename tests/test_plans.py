@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,13 @@ from tillbook.joins import near_ids, splittable
 from tillbook.operators.constraints import with_orphan_flag
 from tillbook.operators.customers import first_touch_revenue, time_to_first_order
 from tillbook.operators.products import product_performance
-from tillbook.operators.quality import order_link_issues, pageview_link_issues, quality_report
+from tillbook.operators.quality import (
+    Check,
+    order_link_issues,
+    order_rollup_mismatches,
+    pageview_link_issues,
+    quality_report,
+)
 from tillbook.queries import sales, traffic
 from tillbook.queries.catalog import all_queries
 from tillbook.schema import EXPORT, PAGEVIEWS, Kind
@@ -73,6 +80,12 @@ def test_the_gate_makes_one_pass_over_the_pageviews(spark, sound_dir):
     assert plan.count("website_pageviews.parquet") == 1
 
 
+def test_pageviews_are_not_sorted_to_meet_their_sessions(spark, configure, sound_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(quality_report(open_tables(spark, sound_dir), [Check.PAGEVIEW_LINKS]))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_date_slice_reads_only_the_pageviews_of_its_sessions(spark, sound_dir):
     sliced = slice_star(open_star(spark, sound_dir), date="year_month = '2024-01'")
     (scan,) = re.findall(r"FileScan.*website_pageviews.parquet.*", plan_of(sliced.fact_sessions))
@@ -137,6 +150,16 @@ def test_the_pageviews_of_a_hot_session_are_checked_by_many_tasks(hot_tables):
     assert len({task for session, task in placed if session == 0}) > 8
 
 
+def test_orders_meet_their_items_in_more_tasks_as_they_grow(hot_tables, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"})
+    monkeypatch.setattr("tillbook.joins._HASHED_ROWS_PER_TASK", 1000)
+    mismatches = order_rollup_mismatches(hot_tables.orders, hot_tables.items)
+    per_task = Counter(task for (task,) in mismatches.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 60_000
+    assert max(per_task.values()) < 1200
+
+
 def test_the_orders_of_a_hot_session_are_split(hot_tables):
     revenue = Star(hot_tables).fact_orders.agg(F.sum("net_revenue_usd"))
     assert split_join_keys(revenue) == {"website_session_id"}

@@ -14,6 +14,7 @@ _HOT_KEY_SHARE = 0.01
 _SAMPLE_SHARE = 0.01
 _MIN_LANES = 128
 _MAX_ID_RANGES = 16
+_HASHED_ROWS_PER_TASK = 500_000
 
 
 def splittable(frame: DataFrame) -> DataFrame:
@@ -39,21 +40,53 @@ def _will_be_broadcast(frame: DataFrame) -> bool:
     return int(str(estimate)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def salted_join(children: DataFrame, parents: DataFrame, key: str, how: str) -> DataFrame:
+def _tasks_for(rows: DataFrame) -> int:
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, rows.count() // _HASHED_ROWS_PER_TASK + 1)
+
+
+def with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Left-join one row of totals per key to a table, in so many tasks that each has few rows.
+
+    Adaptive execution merges tasks by their compressed bytes, and in a union it leaves the smaller
+    branches a single task, however much memory their rows take. It keeps these tasks as they are.
+    """
+    if not _will_be_broadcast(rows):
+        tasks = _tasks_for(rows)
+        rows, totals = rows.repartition(tasks, key), totals.repartition(tasks, key)
+    return rows.join(totals, key, "left")
+
+
+def _hash_join(children: DataFrame, parents: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Stream the children past hashed parents, in so many tasks that each holds few of those."""
+    tasks = _tasks_for(parents)
+    hashed = parents.repartition(tasks, *keys).hint("shuffle_hash")
+    return children.repartition(tasks, *keys).join(hashed, keys, how)
+
+
+def salted_join(
+    children: DataFrame, parents: DataFrame, key: str, how: str, narrow: bool = False
+) -> DataFrame:
     """Join rows to their parent, spreading the children of very frequent parents over many tasks.
 
     The children of a hot key are dealt into lanes and its parent row is copied into each, so the
     result equals a plain join whichever keys the sample finds. ``how`` is ``inner``, ``left``,
     ``left_semi`` or ``left_anti``; ``children`` starts with its id.
+
+    Set ``narrow`` if the parents are a few short columns that are cheap to count. The children are
+    then not sorted, and the memory of a task does not grow with either table.
     """
-    if _will_be_broadcast(parents) or not (hot := hot_keys(children, key)):
+    if _will_be_broadcast(parents):
         return children.join(parents, key, how)
+    join = _hash_join if narrow else DataFrame.join
+    if not (hot := hot_keys(children, key)):
+        return join(children, parents, [key], how)
     cores = children.sparkSession.sparkContext.defaultParallelism
     is_hot = any_of([F.col(key).eqNullSafe(value) for value in hot])
     lanes = F.when(is_hot, max(cores, _MIN_LANES)).otherwise(1)
     dealt = children.withColumn("_lane", F.pmod(F.hash(children.columns[0]), lanes))
     copied = parents.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+    return join(dealt, copied, [key, "_lane"], how).drop("_lane")
 
 
 def fits_broadcast(rows: int, text_bytes: int = 0) -> bool:

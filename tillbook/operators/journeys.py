@@ -149,7 +149,7 @@ def page_moves(pageviews: DataFrame, sessions: DataFrame, orders: DataFrame) ->
     A null ``next_url`` is the end of a session; ``purchases`` counts the ends of those sessions
     that have an order.
     """
-    views = salted_join(pageviews, sessions.select(SESSION), SESSION, "left_semi")
+    views = salted_join(pageviews, sessions.select(SESSION), SESSION, "left_semi", narrow=True)
     is_purchase = F.isnull("next_page") & F.isnotnull("order_count")
     return (
         _with_next_page(views, F.col("pageview_url"), _block_levels(pageviews), orders)
@@ -164,7 +164,8 @@ def page_exits(pageviews: DataFrame, sessions: DataFrame, orders: DataFrame) ->
     A stay lasts until the session's next view; a last view or a step back in time has none. The
     median is exact. It is read from the count of each stay, so a busy page is no hot key.
     """
-    views = salted_join(pageviews, sessions.select(SESSION, "device_type"), SESSION, "inner")
+    devices = sessions.select(SESSION, "device_type")
+    views = salted_join(pageviews, devices, SESSION, "inner", narrow=True)
     keys = ["pageview_url", "device_type"]
     seconds = seconds_between(F.col("page.created_at"), F.col("next_page.created_at"))
     stay, is_exit = F.when(seconds >= 0, seconds), F.isnull("next_page")

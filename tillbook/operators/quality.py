@@ -16,7 +16,7 @@ from tillbook.functions.arithmetic import money, or_zero
 from tillbook.functions.dates import seconds_between
 from tillbook.functions.parsing import is_null_token
 from tillbook.functions.rules import any_of, holds, is_blank, is_out_of_range
-from tillbook.joins import salted_join
+from tillbook.joins import salted_join, with_totals
 from tillbook.operators.star import refunds_per
 from tillbook.schema import Kind, Table
 from tillbook.sources.tables import Tables
@@ -91,7 +91,7 @@ def item_issues(
 def _linked_pageviews(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     starts = sessions.select("website_session_id", F.col("created_at").alias("started_at"))
     return _flagged(
-        salted_join(pageviews, starts, "website_session_id", "left"),
+        salted_join(pageviews, starts, "website_session_id", "left", narrow=True),
         missing_session=F.isnull("started_at"),
         before_session=F.col("created_at") < F.col("started_at"),
     )
@@ -142,7 +142,7 @@ def order_rollup_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     }
     has_gap = any_of(F.col(name) != 0 for name in gaps)
     return (
-        orders.join(baskets, "order_id", "left")
+        with_totals(orders, baskets, "order_id")
         .select(
             "order_id",
             or_zero("items").alias("item_count"),

@@ -30,7 +30,7 @@ def page_reach(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each URL's exact views with its estimated distinct sessions and users."""
     users = sessions.select("website_session_id", "user_id")
     return (
-        salted_join(pageviews, users, "website_session_id", "left")
+        salted_join(pageviews, users, "website_session_id", "left", narrow=True)
         .groupBy("pageview_url")
         .agg(
             F.count("*").alias("pageviews"),
