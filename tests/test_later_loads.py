@@ -3,13 +3,14 @@
 import pytest
 
 from tests import shops
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 from tillbook import Store, open_star, open_tables
 from tillbook.operators.quality import Check
 from tillbook.plans.append import append_deliveries
 from tillbook.plans.certification import certify, withheld_summary
 from tillbook.plans.load import load_csv_exports
 from tillbook.plans.reconciliation import ReconciliationError, reconcile
+from tillbook.plans.staging import Staging
 from tillbook.schema import ITEMS, ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, SESSIONS, TABLES
 from tillbook.sources.exports import Export
 
@@ -46,6 +47,30 @@ def test_deliveries_add_new_rows_once_and_nothing_if_one_row_is_bad(spark, tmp_p
     assert_rows(open_tables(spark, f"{tmp_path}/out/sound").pageviews, pageviews)
 
 
+def test_rows_are_judged_in_and_around_the_stored_ids_without_a_shuffle(
+    spark, tmp_path, monkeypatch
+):
+    def deliver(number, files):
+        source = shops.write_export(tmp_path / str(number), dict.fromkeys(TABLES, "") | files)
+        report = append_deliveries(spark, [Export("shop", source, f"{tmp_path}/out/shop")])
+        return report.where(report.table_name == PAGEVIEWS.name).select(report.columns[2:])
+
+    def views(*keys, session=1, url="/home"):
+        return "".join(f"{key},{TIME},{session},{url}\n" for key in keys)
+
+    def watched(staging, name, rows, *partition_by):
+        plans[name] = plan_of(rows)
+        return write(staging, name, rows, *partition_by)
+
+    plans, write = {}, Staging.write
+    monkeypatch.setattr(Staging, "write", watched)
+    deliver(1, shops.SOUND_CSV | {PAGEVIEWS: views(10, 12, 14, 16)})
+    known, new = views(10, 16), views(9, 11, 17)
+    bad = views(12, 12, 20, 20, "x", "y") + views(14, url="/other") + views(13, 21, session=99)
+    assert_rows(deliver(2, {PAGEVIEWS: known + new + bad}), [(14, 9, 2, "failed", 4)])
+    assert not any("Exchange hashpartitioning" in plans[table.name] for table in TABLES)
+
+
 def test_a_difference_of_one_cent_is_reported_and_then_fails(spark, tmp_path, caplog):
     source, target = shops.write_export(tmp_path / "shop", shops.SOUND_CSV), f"{tmp_path}/out"
     load_csv_exports(spark, source, target)
