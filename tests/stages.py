@@ -1,22 +1,52 @@
 """Watching how the jobs of a piece of code are spread over tasks."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 @contextmanager
-def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that, after the block, holds the number of tasks of each stage that ran in it."""
-    context, group, tasks = spark.sparkContext, uuid4().hex, []
+def _stage_ids(spark: SparkSession) -> Iterator[list[int]]:
+    context, group, stages = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield tasks
+        yield stages
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
-        tasks += [tracker.getStageInfo(stage).numTasks for stage in job.stageIds]
+        stages += job.stageIds
+
+
+@contextmanager
+def tasks_per_stage(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of tasks of each stage that ran in it."""
+    tasks, tracker = [], spark.sparkContext.statusTracker()
+    with _stage_ids(spark) as stages:
+        yield tasks
+    tasks += [tracker.getStageInfo(stage).numTasks for stage in stages]
+
+
+class Work(NamedTuple):
+    tasks: int
+    rows_read: int
+    rows_from_shuffle: int
+
+
+@contextmanager
+def work_per_stage(spark: SparkSession) -> Iterator[list[Work]]:
+    """A list that, after the block, holds what each stage that ran in it took in."""
+    work, status = [], spark.sparkContext._jsc.sc().statusStore()
+    with _stage_ids(spark) as stages:
+        yield work
+    for number in sorted(set(stages)):
+        # In a long session, Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError):
+            stage = status.lastStageAttempt(number)
+            work.append(Work(stage.numTasks(), stage.inputRecords(), stage.shuffleReadRecords()))
+    assert work, "No stage was seen"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparison import assert_rows, plan_of
+from tests.stages import work_per_stage
 from tillbook import Store
 from tillbook.operators.conversion import convert, ragged_records
 from tillbook.plans.recovery import recover_csv
@@ -94,6 +95,46 @@ def test_lines_are_not_shuffled_again_to_learn_how_their_split_begins(spark, con
     assert_rows(found, zip(records))
 
 
+@pytest.mark.parametrize("quote, odd_every", [('"', 100), ("", 10_000)], ids=["quoted", "bare"])
+def test_lines_that_are_whole_records_are_not_shuffled(
+    spark, tmp_path, monkeypatch, quote, odd_every
+):
+    monkeypatch.setattr("tillbook.sources.records._LINES_PER_BLOCK", 500)
+    records = [f"{quote}{key}{quote},{TIME},Kite" for key in range(20_000)]
+    for key in range(0, len(records), odd_every):
+        records[key] = f'{key},{TIME},"three\nshort\nlines"'
+    (tmp_path / "products.csv").write_text("\n".join(["id,time,name", *records]))
+    with work_per_stage(spark) as stages:
+        assert_rows(read_records(spark, f"{tmp_path}/products.csv"), zip(records))
+    assert sum(stage.rows_from_shuffle for stage in stages) < len(records) / 5
+
+
+def test_more_lines_inside_quotes_get_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.records._LINES_PER_BLOCK", 500)
+    monkeypatch.setattr("tillbook.sources.records._BYTES_PER_TASK", 2**17)
+    records = [f'{key},{TIME},"two\nlines"' for key in range(10_000)]
+    (tmp_path / "products.csv").write_text("\n".join(["id,time,name", *records]))
+    with work_per_stage(spark) as stages:
+        assert_rows(read_records(spark, f"{tmp_path}/products.csv"), zip(records))
+    assert min(stage.tasks for stage in stages if stage.rows_from_shuffle >= 20_000) >= 10
+
+
+@pytest.mark.parametrize("lines_per_block", [1, 3, 7, 1000])
+def test_odd_and_repeated_records_do_not_depend_on_where_blocks_end(
+    spark, tmp_path, monkeypatch, lines_per_block
+):
+    monkeypatch.setattr("tillbook.sources.records._LINES_PER_BLOCK", lines_per_block)
+    header, sound = '"id","name"', '"1","Kite"'
+    # A sound record between two stray quotes keeps them from enclosing a field.
+    strays = ['2,"cut', "3,Top", sound, "4,Top", '5,Nail 5"', '6,"cut', sound, '7,Nail 5"']
+    spread = ['8,"a' + "\n\nb" * 10 + '\n"', '9,"a\nb","c\nd"']
+    records = [sound, sound, header, *strays, ",", *spread, "  ", '"",""'] * 3
+    files = {"a": [header, *records], "b": ['id,"name', *records], "c": [header], "d": []}
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    assert_rows(read_records(spark, str(tmp_path)), zip(records * 2))
+
+
 def test_a_line_of_blanks_is_a_damaged_record_but_an_empty_line_is_none(spark, tmp_path):
     raw = read_products(spark, tmp_path, f"1,{TIME},Kite\n   \n\n\t\n")
     assert_rows(raw.select("ragged_record"), [(None,), ("   ",), ("\t",)])

recover_damaged_csv: sort only the lines an open quote may reach

Symptom: Recovering a large damaged CSV file spilled to disk.
Evidence: Every line was shuffled with its file's path, sorted and held by stacked windows a whole split at a time; at ten times sf0.1 that stage took in 4.66 million lines, held 285 MB in a task and made all of the spill.
Fix: Lines that neither open nor can continue a quote skip the shuffle; the others are traced without the path, in blocks of at most 65,536 lines, over a number of tasks that grows with their bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1622 -> 1218 s, shuffle 1.55 -> 0.12 GB, spill 2.12 -> 0.00 GB, read 10.66 -> 8.35 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 1074 -> 42 MB; at 6 GB of input CPU 8131 -> 5748 s, shuffle 9.92 -> 1.64 GB, spill 23.84 -> 0.00 GB, read 64.71 -> 50.96 GB, longest task 70 -> 44 s, peak JVM execution memory of a task 1040 -> 210 MB; with hot keys, at 1 GB of input CPU 1541 -> 1329 s, shuffle 1.56 -> 0.12 GB, spill 2.81 -> 0.00 GB, read 10.59 -> 8.28 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 906 -> 42 MB.

@@ -8,8 +8,9 @@ swallow all that follows. Here the lines are read in parallel splits and then pu
 - If the next quote is of any other kind, or the file ends first, the quote was never closed. That
   spoils its own line only, and every later line counts on its own.
 
-Whether a line begins inside quotes depends on the lines before it. Windows work that out within
-each split, for both ways of entering it, and one summary row per split settles which way applies.
+A line that opens no quote and cannot continue one is a record as it stands, and is never shuffled.
+Whether any other begins inside quotes depends on the lines before it. Windows work that out within
+blocks of lines, for both ways of entering one, and a summary row per block settles which applies.
 """
 
 from collections.abc import Sequence
@@ -31,11 +32,21 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _UP_TO_AN_OPEN_QUOTE = rf'(?:{_FIELD},)*+"{_IN_QUOTES}\z'
 
-_SPLIT = ["file", "split"]
+# A window holds one block at most, and a task sorts about so many bytes, however large the file.
+_LINES_PER_BLOCK = 2**16
+_BYTES_PER_TASK = 8 * 2**20
+_ROW_OVERHEAD_BYTES = 64
 
+_PLACE = ["file", "split", "stretch"]
 
-def _in_split() -> WindowSpec:
-    return Window.partitionBy(*_SPLIT).orderBy("number")
+
+def _in_block() -> WindowSpec:
+    return Window.partitionBy("block").orderBy("number")
+
+
+def _earlier_blocks() -> WindowSpec:
+    in_file = Window.partitionBy("file").orderBy("split", "block")
+    return in_file.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _ends_inside_quotes(line: Column) -> Column:
@@ -54,7 +65,7 @@ def irregular_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return irregular.select("_metadata.file_path").distinct()
 
 
-def _lines_after_header(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their place in their file. They keep any carriage return."""
     lines = spark.read.text(literal_path(path), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
@@ -62,10 +73,7 @@ def _lines_after_header(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("number"),
         F.col("value").alias("line"),
     )
-    is_first = (F.col("split") == 0) & (F.row_number().over(_in_split()) == 1)
-    # Where lines end in a lone carriage return, the whole file is one line and must not vanish.
-    is_header = is_first & ~F.col("line").rlike(r"\r[^\r]")
-    return lines.withColumn("is_header", is_header).where("NOT is_header")
+    return lines.withColumn("stretch", F.expr(f"number DIV {_LINES_PER_BLOCK}"))
 
 
 def _classified(lines: DataFrame) -> DataFrame:
@@ -84,6 +92,36 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(lines: DataFrame) -> DataFrame:
+    """One row per stretch of a split. Such a ``block`` goes by the number of its first line."""
+    opens, closes, breaks = F.col("opens"), F.col("closes"), F.col("breaks")
+    size = F.octet_length("line") + _ROW_OVERHEAD_BYTES
+    blocks = lines.groupBy(*_PLACE).agg(
+        F.min("number").alias("block"),
+        F.max("number").alias("last"),
+        F.bool_or(opens).alias("opens"),
+        F.max_by(opens, F.when(opens | closes | breaks, F.col("number"))).alias("may_end_inside"),
+        F.sum(F.when(opens | ~breaks, size)).alias("bytes_to_trace"),
+    )
+    may_begin_inside = F.last("may_end_inside", ignorenulls=True).over(_earlier_blocks())
+    return blocks.select(
+        *_PLACE,
+        "block",
+        "last",
+        "bytes_to_trace",
+        (opens | may_begin_inside.eqNullSafe(True)).alias("may_have_open_quote"),
+        ((F.col("split") == 0) & (F.count("*").over(_earlier_blocks()) == 0)).alias("begins_file"),
+    )
+
+
+def _lines_after_header(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """All lines but the first of each file, with the columns of their block."""
+    is_first = F.col("begins_file") & (F.col("number") == F.col("block"))
+    # Where lines end in a lone carriage return, the whole file is one line and must not vanish.
+    is_header = is_first & ~F.col("line").rlike(r"\r[^\r]")
+    return lines.join(blocks, _PLACE).where(~is_header)
+
+
 def _effect(flips: Column, leaves: Column, rows: WindowSpec) -> tuple[Column, Column]:
     """What some rows do to being inside quotes, if each ``leaves`` a fixed state or ``flips`` it.
 
@@ -94,70 +132,90 @@ def _effect(flips: Column, leaves: Column, rows: WindowSpec) -> tuple[Column, Co
     return fixed, F.coalesce(F.count_if(flips).over(rows), F.lit(0)) % 2 == 1
 
 
-def _traced(lines: DataFrame) -> DataFrame:
-    """Add each line's state ``if_outside`` and ``if_inside`` quotes where its split begins."""
-    opens, closes, breaks = F.col("opens"), F.col("closes"), F.col("breaks")
+def _traced(lines: DataFrame, tasks: int) -> DataFrame:
+    """Add each line's state ``if_outside`` and ``if_inside`` quotes where its block begins.
+
+    Lines that are whole records may be missing, except for the first and last of a block.
+    """
+    number, opens, closes, breaks = map(F.col, ("number", "opens", "closes", "breaks"))
+    follows_gap = number - F.coalesce(F.lag(number).over(_in_block()), number) > 1
     leaves = F.when((opens != closes) | breaks, opens)
-    earlier = _in_split().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _in_block().rowsBetween(Window.unboundedPreceding, -1)
     fixed, flipped = _effect(opens & closes, leaves, earlier)
 
     def state(entered_inside: bool) -> Column:
         continues = (F.coalesce("fixed", F.lit(entered_inside)) != F.col("flipped")) & ~breaks
         return F.struct(
-            F.count_if(~continues).over(_in_split()).alias("records"),
+            F.max(F.when(~continues, number)).over(_in_block()).alias("record"),
             continues.alias("continues"),
             F.when(continues, ~closes).otherwise(opens).alias("ends_inside"),
         )
 
-    return lines.withColumns({"fixed": fixed, "flipped": flipped}).select(
-        *_SPLIT, "number", "line", state(False).alias("if_outside"), state(True).alias("if_inside")
+    states = state(False).alias("if_outside"), state(True).alias("if_inside")
+    return (
+        lines.repartition(tasks, "block")
+        .withColumn("breaks", breaks | follows_gap)
+        .withColumns({"fixed": fixed, "flipped": flipped})
+        .select("block", "number", "line", *states)
     )
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Traced lines with their true state and the number of their ``record`` in its file."""
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Traced lines with their true state and their ``record``, the number of its first line."""
     state = F.when(F.col("entered_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    last_states = [F.max_by(name, "number").alias(name) for name in ("if_outside", "if_inside")]
     from_outside, from_inside = F.col("if_outside.ends_inside"), F.col("if_inside.ends_inside")
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     leaves = F.when(from_outside == from_inside, from_outside)
-    fixed, flipped = _effect(from_outside & ~from_inside, leaves, earlier)
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(*last_states)
+    fixed, flipped = _effect(from_outside & ~from_inside, leaves, _earlier_blocks())
+    earlier = F.last(state["record"], ignorenulls=True).over(_earlier_blocks())
+    summaries = (
+        lines.join(blocks.select("file", "split", F.col("last").alias("number")), "number")
         .withColumn("entered_inside", F.coalesce(fixed, F.lit(False)) != flipped)
-        .select(*_SPLIT, "entered_inside", F.sum(state["records"]).over(earlier).alias("earlier"))
+        .select("split", "block", "entered_inside", earlier.alias("earlier"))
     )
-    record = F.coalesce("earlier", F.lit(0)) + state["records"]
+    record = F.coalesce(state["record"], "earlier")
     # Once written, the summaries have a known size, so the lines need no shuffle to meet them.
     return (
-        lines.join(materialize(splits), _SPLIT)
-        .select(*_SPLIT, "number", "line", record.alias("record"), state.alias("state"))
+        lines.join(materialize(summaries), "block")
+        .select("split", "number", "line", record.alias("record"), state.alias("state"))
         .select("*", "state.continues", "state.ends_inside")
     )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each ``record`` after the header of a file, or of each file in a folder.
-
-    Every line that is not empty ends up in exactly one record.
-    """
-    lines = _numbered(materialize(_traced(_classified(_lines_after_header(spark, path)))))
+def _put_together(lines: DataFrame, tasks: int) -> DataFrame:
+    """Numbered lines, with those of a properly closed record joined into one ``line``."""
     is_part = F.col("continues") | F.col("ends_inside")
-    parts, key = lines.where(is_part), ["file", "record"]
+    parts, key = lines.where(is_part), "record"
     fits = F.sum(F.octet_length("line") + 1) <= MAX_RECORD_BYTES
-    verdicts = parts.groupBy(*key).agg((fits & ~F.bool_and("ends_inside")).alias("is_closed"))
+    verdicts = parts.groupBy(key).agg((fits & ~F.bool_and("ends_inside")).alias("is_closed"))
     unclosed = materialize(verdicts.where("NOT is_closed"))
 
     in_order = F.sort_array(F.collect_list(F.struct("split", "number", "line")))
-    joined = parts.join(unclosed, key, "left_anti").groupBy(*key)
+    joined = parts.join(unclosed, key, "left_anti").repartition(tasks, key).groupBy(key)
     alone = union_all([lines.where(~is_part), parts.join(unclosed, key, "left_semi")])
-    records = union_all(
+    return union_all(
         [
             joined.agg(F.array_join(in_order["line"], "\n").alias("line")).select("line"),
             alone.select("line"),
         ]
     )
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each ``record`` after the header of a file, or of each file in a folder.
+
+    Every line that is not empty ends up in exactly one record.
+    """
+    # Written first, because another scan could split the files and number the lines differently.
+    lines = materialize(_classified(_lines(spark, path)))
+    blocks = materialize(_blocks(lines))
+    lines = _lines_after_header(lines, blocks)
+    (size,) = blocks.where("may_have_open_quote").agg(F.sum("bytes_to_trace")).first()
+    tasks = (size or 0) // _BYTES_PER_TASK + 1
+
+    is_whole = ~F.col("opens") & (F.col("breaks") | ~F.col("may_have_open_quote"))
+    is_traced = ~is_whole | F.col("number").isin(F.col("block"), F.col("last"))
+    traced = _numbered(materialize(_traced(lines.where(is_traced), tasks)), blocks)
+    records = union_all([lines.where(~is_traced).select("line"), _put_together(traced, tasks)])
     text = F.left("line", F.length("line") - F.col("line").endswith("\r").cast("int"))
     return records.where(~F.col("line").isin("", "\r")).select(text.alias("record"))
 
