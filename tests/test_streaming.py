@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from tests import shops
 from tests.comparison import assert_rows, rows_of
+from tests.stages import work_per_stage
 from tillbook import Star, Store, open_tables
 from tillbook.incremental.order_facts import merge_order_batch
-from tillbook.incremental.session_facts import merge_session_batch, read_session_facts
+from tillbook.incremental.session_facts import (
+    merge_session_batch,
+    merge_sessions,
+    read_session_facts,
+)
 from tillbook.schema import EXPORT, ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SESSIONS
 from tillbook.streaming import jobs
 from tillbook.streaming.daily_revenue import read_daily_revenue
 from tillbook.streaming.hourly_traffic import read_hourly_traffic
 from tillbook.streaming.over_refunds import read_open_alerts
 from tillbook.streaming.pageview_ingest import read_pageviews, read_quarantined_pageviews
+from tillbook.streaming.runner import read_arrivals, start_merging
 
 SHOP = shops.odd_shop(1)
 
@@ -57,6 +63,24 @@ def test_session_facts(spark, stream_odd_shop, odd_dir):
     assert_rows(read_session_facts(spark, target).drop("merge_action"), expected)
 
 
+def test_the_branches_of_a_merge_do_not_read_the_arriving_files_again(spark, tmp_path, odd_dir):
+    streams, rows_read, target = {}, [], f"{tmp_path}/target"
+    for name, table in {"sessions": SESSIONS, "pageviews": PAGEVIEWS, "orders": ORDERS}.items():
+        shops.write_parquet(tmp_path / name / "0.parquet", SHOP[table], table.schema)
+        streams[name] = read_arrivals(spark, f"{tmp_path}/{name}", table.schema)
+
+    def merge(change, **rows):
+        with work_per_stage(spark) as stages:
+            merge_sessions(change, **rows)
+        rows_read.extend(stage.rows_read for stage in stages)
+
+    start_merging(streams, target, merge).awaitTermination()
+    # Spark counts each cached block, here one per file, as a single row.
+    assert max(rows_read) <= len(streams)
+    expected = rows_of(Star(open_tables(spark, odd_dir)).fact_sessions)
+    assert_rows(read_session_facts(spark, target).drop("merge_action"), expected)
+
+
 def test_daily_revenue(spark, stream_odd_shop, odd_dir):
     target = stream_odd_shop("daily-revenue", ORDERS, REFUNDS)
     sums = map(F.sum, ["gross_revenue_usd", "refund_amount_usd", "net_revenue_usd"])

stream_session_facts: read each arriving file once

Symptom: A job that merges several streams read many of its arriving files two or three times in each batch.
Evidence: The batch was cached lazily, so the branches for sessions, pageviews and orders each started a stage to fill the cache, and these raced over the same partitions: nine such stages for three batches.
Fix: The cache is filled by one stage before the merge is planned, and not at all for a batch that was already applied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1560 -> 1401 s, shuffle 3.90 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 20.72 -> 14.23 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 638 -> 462 MB; at 6 GB of input CPU 6385 -> 5227 s, shuffle 28.02 -> 27.57 GB, spill 5.26 -> 2.49 GB, read 120.98 -> 81.14 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1588 -> 1360 s, shuffle 3.87 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 14.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 456 MB.

@@ -45,9 +45,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that several jobs read; a lost partition is recomputed from its lineage."""
+    """Keep a batch that several jobs read; a lost partition is recomputed from its lineage.
+
+    It is read at once, as the branches of a plan would otherwise race to fill the cache, and each
+    compute the partitions that the others have not finished.
+    """
     frame.persist()
     try:
+        frame.select().write.format("noop").mode("append").save()
         yield frame
     finally:
         frame.unpersist()

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.frames import cached, union_all
 from tillbook.incremental.merge import MANUAL, apply_once, next_batches
-from tillbook.sources.store import Store
+from tillbook.sources.store import Change, Store
 
 
 def read_arrivals(
@@ -62,15 +62,19 @@ def start_merging(
     """
     tagged = union_all(rows.withColumn("_stream", F.lit(name)) for name, rows in streams.items())
 
-    def merge_batch(batch: DataFrame, batch_number: int) -> None:
+    def merge_streams(batch: DataFrame, change: Change) -> None:
         rows = {
             name: batch.where(F.col("_stream") == name).select(*stream.columns)
             for name, stream in streams.items()
         }
-        spark = batch.sparkSession
         # Picking out one stream's rows would otherwise read the files of all streams again.
         with cached(batch) if len(streams) > 1 else nullcontext():
-            apply_once(spark, target, batch_number, partial(merge, **rows), _writer(spark, target))
+            merge(change, **rows)
+
+    def merge_batch(batch: DataFrame, batch_number: int) -> None:
+        spark = batch.sparkSession
+        writer = _writer(spark, target)
+        apply_once(spark, target, batch_number, partial(merge_streams, batch), writer)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
