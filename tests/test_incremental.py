@@ -3,12 +3,14 @@
 import pytest
 
 from tests import shops
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 from tillbook import Star, Store
-from tillbook.incremental.merge import apply_once
+from tillbook.frames import small_frame
+from tillbook.incremental.merge import apply_once, merge_into, summed
 from tillbook.incremental.order_facts import merge_order_batch, merge_orders, read_order_facts
 from tillbook.incremental.session_facts import merge_session_batch, read_session_facts
 from tillbook.schema import ORDERS, PAGEVIEWS, REFUNDS, SESSIONS
+from tillbook.sources.store import Change
 
 
 def some(spark, table, *keys):
@@ -34,6 +36,25 @@ def test_batches_in_any_order_equal_a_rebuild(spark, tmp_path, monkeypatch, full
         assert_rows(merged.drop("merge_action"), rows_of(rebuilt))
 
 
+def test_a_large_batch_with_repeated_keys_meets_the_stored_rows_in_one_join(
+    spark, configure, tmp_path, monkeypatch
+):
+    def watched(change, name, rows, key):
+        plans.append(plan_of(rows))
+        return upsert(change, name, rows, key)
+
+    plans, upsert = [], Change.upsert
+    monkeypatch.setattr(Change, "upsert", watched)
+    monkeypatch.setattr("tillbook.incremental.merge.MAX_FULL_READ_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for keys in ([None, 1, 1, 2, 3], [3, 3, 4], [1, 3, 5, 5]):
+        rows = small_frame(spark, [(key, 1) for key in keys], "id long, total long")
+        with Store(spark, str(tmp_path)).change() as change:
+            merged = merge_into(change, "table", rows, ["id"], summed("total"))
+    assert_rows(merged, [(1, 2), (3, 3), (5, 1), (5, 1)])
+    assert (plans[-1].count("Join"), plans[-1].count("FileScan")) == (1, 3)
+
+
 def test_refunds_count_once_through_a_crash_and_a_second_delivery(spark, sound_tables, tmp_path):
     target, sessions = str(tmp_path), sound_tables.sessions
     merge_order_batch(target, 0, some(spark, ORDERS, 1, 2, 3), some(spark, REFUNDS, 1, 4), sessions)

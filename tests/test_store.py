@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tillbook.frames import small_frame
 from tillbook.sources.scratch import scratch_folder, scratch_root
 from tillbook.sources.store import PARTS_PER_FOLD, Store, publish
@@ -64,6 +64,31 @@ def test_upserts_keep_the_newest_row_and_fold_without_rewriting_a_large_base(spa
     assert "v1" in versions and len(versions) == 4
 
 
+def upserted(spark, root, batches):
+    for batch in batches:
+        with Store(spark, str(root)).change() as change:
+            change.upsert("table", pairs(spark, batch), ["id"])
+    return Store(spark, str(root))
+
+
+def test_a_table_whose_rows_lie_mostly_in_newer_parts_scans_each_part_once(spark, tmp_path):
+    batches = [[(key, f"part {n}") for key in range(50 * n, 50 * n + 100)] for n in range(3)]
+    rows = upserted(spark, tmp_path, batches).read("table")
+    assert plan_of(rows).count("FileScan") == len(batches)
+    assert_rows(rows, dict(sum(batches, [])).items())
+
+
+@pytest.mark.parametrize("base_rows", [0, 5000], ids=["small base", "large base"])
+def test_null_and_repeated_keys_are_read_alike_whichever_parts_are_larger(
+    spark, tmp_path, base_rows
+):
+    kept = [(None, "old"), (1, "old")] * 2 + [(key + 9, f"{key**3}") for key in range(base_rows)]
+    replaced = [(2, "old")] * 2
+    second, third = [(None, "new"), (2, None), (3, "new")] * 2, [(None, "last"), (3, "last")] * 2
+    rows = upserted(spark, tmp_path, [kept + replaced, second, third]).read("table")
+    assert_rows(rows, [*kept, (None, "last"), (2, None), (3, "last")])
+
+
 def session_on(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

stream_session_facts: stop rescanning merged rows for their keys

Symptom: Merging a large batch, and reading a table that has had several, scanned and shuffled rows a second time just for their keys.
Evidence: A semi join reread the batch ahead of a join on the same key, and an anti join reread all newer parts; at ten times sf0.1 that was 2.3 million rows, and the merge held 113 MB in a task.
Fix: Both key-only joins are left out where they save little: a large batch that cannot be broadcast meets the stored rows of its id ranges directly, and a table that lies mostly in newer parts is resolved by one window. Small batches and tables with few changes keep their joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1560 -> 1401 s, shuffle 3.90 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 20.72 -> 14.23 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 638 -> 462 MB; at 6 GB of input CPU 6385 -> 5227 s, shuffle 28.02 -> 27.57 GB, spill 5.26 -> 2.49 GB, read 120.98 -> 81.14 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1588 -> 1360 s, shuffle 3.87 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 20.83 -> 14.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 456 MB.

@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 # Up to this size, reading a stored table whole is cheaper than finding a batch's rows in it.
 MAX_FULL_READ_BYTES = 16 * 2**20
 
+# Below this share of a table's bytes, a batch's keys pick their stored rows in a join of their own.
+_SMALL_BATCH_SHARE = 0.25
+
 # The writer of the batches that are numbered by hand.
 MANUAL = "manual"
 
@@ -115,7 +118,9 @@ def merge_into(
     with work_folder(store.spark, "batch") as scratch:
         # Once written, the batch has a known size and is not computed again for each use.
         written = materialize(rows, f"{scratch.path}/rows")
-        return upsert(written, store.lookup(name, written))
+        size = FileSystem(store.spark, scratch.path).size(scratch.path)
+        is_small = size < _SMALL_BATCH_SHARE * store.size(name)
+        return upsert(written, store.lookup(name, written, exact=is_small))
 
 
 def batch_number_of(change: Change) -> Column:

@@ -34,7 +34,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[0] for row in counts.where(F.col("count") > least).collect()]
 
 
-def _will_be_broadcast(frame: DataFrame) -> bool:
+def will_be_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's own estimate of a table's size is within the session's broadcast limit."""
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -51,7 +51,7 @@ def with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     Adaptive execution merges tasks by their compressed bytes, and in a union it leaves the smaller
     branches a single task, however much memory their rows take. It keeps these tasks as they are.
     """
-    if not _will_be_broadcast(rows):
+    if not will_be_broadcast(rows):
         tasks = _tasks_for(rows)
         rows, totals = rows.repartition(tasks, key), totals.repartition(tasks, key)
     return rows.join(totals, key, "left")
@@ -76,7 +76,7 @@ def salted_join(
     Set ``narrow`` if the parents are a few short columns that are cheap to count. The children are
     then not sorted, and the memory of a task does not grow with either table.
     """
-    if _will_be_broadcast(parents):
+    if will_be_broadcast(parents):
         return children.join(parents, key, how)
     join = _hash_join if narrow else DataFrame.join
     if not (hot := hot_keys(children, key)):

@@ -19,12 +19,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tillbook.frames import union_all
-from tillbook.joins import near_ids
+from tillbook.functions.rules import any_of
+from tillbook.joins import near_ids, will_be_broadcast
 from tillbook.session import concurrently
 from tillbook.sources.files import FileSystem, WorkFolder, literal_path
 
@@ -80,13 +81,18 @@ class Store:
         filled = (part for part, size in entry.parts.items() if size)
         return [self._files.absolute(f"{self.root}/{part}") for part in filled]
 
-    def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The current rows of an upserted table whose key occurs in the batch ``wanted``."""
+    def lookup(self, name: str, wanted: DataFrame, exact: bool = True) -> DataFrame:
+        """The current rows of an upserted table whose key occurs in the batch ``wanted``.
+
+        Without ``exact``, other current rows may come along if it takes a shuffle to drop them.
+        """
         entry = self._entry(name)
         rows = self._history(entry, list(entry.parts))
         if _leads_with_id(rows, entry.key):
             rows = near_ids(rows, wanted, entry.key[0])
-        rows = rows.join(wanted.select(*entry.key), entry.key, "left_semi")
+        keys = wanted.select(*entry.key)
+        if exact or will_be_broadcast(keys):
+            rows = rows.join(keys, entry.key, "left_semi")
         return _newest(rows, entry.key, len(entry.parts))
 
     def change(self) -> "Change":
@@ -134,8 +140,10 @@ class Store:
     def _current(self, entry: _Entry) -> DataFrame:
         if not entry.key or len(entry.parts) == 1:
             return self._scan(entry, list(entry.parts))
-        # The oldest part holds most rows; an anti join spares it the shuffle if few were changed.
         oldest, *newer = entry.parts
+        if len(newer) > 1 and entry.parts[oldest] <= sum(entry.parts[part] for part in newer):
+            return _overlaid(self._history(entry, list(entry.parts)), entry.key)
+        # The oldest part holds most rows; an anti join spares it the shuffle if few were changed.
         changed = self._history(entry, newer)
         unchanged = self._scan(entry, [oldest]).join(changed, entry.key, "left_anti")
         return _newest(changed, entry.key, len(newer)).unionByName(unchanged)
@@ -236,12 +244,28 @@ def _laid_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.orderBy(*key) if _leads_with_id(rows, key) else rows
 
 
+def _newest_first(key: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*key).orderBy(F.desc("_part"))
+
+
 def _newest(history: DataFrame, key: Sequence[str], parts: int) -> DataFrame:
     """Each key's row from the newest of ``parts`` parts. A key has at most one row in each."""
     if parts == 1:
         return history.drop("_part")
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_part")))
-    return history.withColumn("_age", age).where("_age = 1").drop("_age", "_part")
+    # For a row number, Spark would also sort each part before the shuffle, and drop nothing.
+    newer = F.lag("_part").over(_newest_first(key))
+    return history.withColumn("_newer", newer).where("_newer IS NULL").drop("_newer", "_part")
+
+
+def _overlaid(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The current rows in one scan of each part, for when most rows must be shuffled anyway.
+
+    As in an anti join, a row of the oldest part stays unless a newer part has an equal key.
+    """
+    is_newest = F.row_number().over(_newest_first(key)) == 1
+    is_unmatched = (F.rank().over(_newest_first(key)) == 1) | any_of(map(F.isnull, key))
+    stays = is_newest | ((F.col("_part") == 0) & is_unmatched)
+    return history.withColumn("_stays", stays).where("_stays").drop("_stays", "_part")
 
 
 def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> Store:
