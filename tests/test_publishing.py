@@ -1,10 +1,13 @@
 """The jobs that publish the star schema, the dashboard and everything from CSV files on."""
 
+from datetime import datetime
+
 import pytest
 
 from tests import shops
 from tests.comparison import assert_rows, rows_of
-from tillbook import Star, Store, open_star
+from tests.stages import work_per_stage
+from tillbook import Star, Store, open_star, open_tables
 from tillbook.operators.star import RELATIONS
 from tillbook.plans import end_to_end
 from tillbook.plans.dashboard import refresh_dashboard
@@ -12,7 +15,7 @@ from tillbook.plans.end_to_end import run_folder
 from tillbook.plans.star_schema import publish_star, write_star
 from tillbook.queries.publishing import publish_star_schema
 from tillbook.queries.sales import sales_kpis
-from tillbook.schema import ORDERS, PRODUCTS
+from tillbook.schema import ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, SESSIONS
 
 
 def test_the_star_schema_is_queryable_by_name_and_can_be_published_again(
@@ -44,6 +47,34 @@ def test_views_follow_each_finished_publication_and_no_stopped_one(spark, sound_
     assert seen() == [(4, 200)]
 
 
+def test_a_publication_reads_the_pageviews_only_for_their_two_facts(spark, tmp_path):
+    views = [(key, datetime(2024, 1, 1), 1, "/home") for key in range(5000)]
+    folder = shops.write_shop(tmp_path, shops.sound_shop() | {PAGEVIEWS: views}, {})
+    with work_per_stage(spark) as stages:
+        publish_star(spark, open_tables(spark, folder), f"{tmp_path}/star")
+    assert sum(stage.rows_read for stage in stages) // len(views) == 2
+
+
+def odd_calendars():
+    shop, early, late = shops.sound_shop(), datetime(2023, 3, 1), datetime(2025, 1, 1, 23, 59, 59)
+    views = [(8, early, None, None), (8, early, None, None), (9, None, 1, "/home")]
+    lost_order = shops.changed(shop, ORDERS, 1, created_at=early, website_session_id=99)
+    return {
+        "traffic": shops.changed(shop, SESSIONS, 4, created_at=late) | {PAGEVIEWS: views},
+        "orphans": shops.changed(lost_order, REFUNDS, 1, created_at=late, order_item_id=99),
+        "undated": shop | {SESSIONS: [], PAGEVIEWS: views[2:]},
+        "no sales": shop | {ORDERS: [], REFUNDS: []},
+        "empty": {},
+    }
+
+
+@pytest.mark.parametrize("shop", odd_calendars().values(), ids=odd_calendars())
+def test_the_published_calendar_covers_all_activity_however_odd(spark, tmp_path, shop):
+    tables = shops.tables_of(spark, shop)
+    calendar = publish_star(spark, tables, str(tmp_path)).read("dim_date")
+    assert_rows(calendar, rows_of(Star(tables).dim_date))
+
+
 def test_a_product_slicer_narrows_two_pages_and_leaves_the_model_whole(spark, sound_star, tmp_path):
     store = refresh_dashboard(spark, sound_star, str(tmp_path), product="product_name = 'Beta'")
     totals = store.read("headline_by_page").where("label IS NULL").collect()

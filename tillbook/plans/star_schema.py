@@ -1,11 +1,13 @@
 """Publishing the star schema for SQL and BI users."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.frames import union_all
 from tillbook.functions.arithmetic import money, or_zero
-from tillbook.operators.star import DATE_KEYS, RELATIONS, Star, fact_orders
+from tillbook.operators.star import DATE_KEYS, RELATIONS, Star, dim_date, fact_orders
 from tillbook.plans.names import show_in_database, update_catalog
 from tillbook.sources.store import Change, Store
 from tillbook.sources.tables import Tables, open_tables
@@ -41,14 +43,37 @@ def storage_order(star: Star, name: str) -> DataFrame:
     return sort(DATE_KEYS[name], rows.columns[0])
 
 
+def _calendar(tables: Tables, written: Mapping[str, DataFrame]) -> DataFrame:
+    """The date dimension, without another pass over all sessions and pageviews.
+
+    They can widen it only on days before or after all orders and refunds. Their written facts keep
+    every row and are sorted by date, so a filter for those days skips the rest unread.
+    """
+    sales, day = dim_date(tables.orders, tables.refunds), F.unix_date("calendar_date")
+    low, high = sales.agg(F.min(day), F.max(day)).first()
+    traffic = union_all(
+        written[name].select(F.col(DATE_KEYS[name]).alias("created_at"))
+        for name in ("fact_sessions", "fact_pageviews")
+    )
+    if low is None:
+        return dim_date(traffic)
+    first, last = F.date_from_unix_date(F.lit(low)), F.date_from_unix_date(F.lit(high))
+    ends = sales.sparkSession.tvf.explode(F.array(first, last)).toDF("created_at")
+    return dim_date(ends, traffic.where(~F.col("created_at").between(first, last)))
+
+
 def write_star(change: Change, tables: Tables) -> None:
     """Write the three dimensions and five facts. Nobody sees them until the change is committed."""
-    star = Star(tables)
-    first = {name: storage_order(star, name) for name in RELATIONS if name != "fact_orders"}
+    star, later = Star(tables), ("dim_date", "fact_orders")
+    first = {name: storage_order(star, name) for name in RELATIONS if name not in later}
+    written = change.write(first, FILE_OPTIONS)
     # The session fact knows which sessions have an order, so only those are shuffled again.
-    converted = change.write(first, FILE_OPTIONS)["fact_sessions"].where("is_converted = 1")
-    star = star.replace(fact_orders=fact_orders(tables.orders, converted, tables.refunds))
-    change.write({"fact_orders": storage_order(star, "fact_orders")}, FILE_OPTIONS)
+    converted = written["fact_sessions"].where("is_converted = 1")
+    star = star.replace(
+        dim_date=_calendar(tables, written),
+        fact_orders=fact_orders(tables.orders, converted, tables.refunds),
+    )
+    change.write({name: storage_order(star, name) for name in later}, FILE_OPTIONS)
 
 
 def publish_star(
